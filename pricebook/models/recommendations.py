@@ -75,7 +75,7 @@ def _peer_groups(held: DataFrame) -> tuple[DataFrame, int]:
         stages = [
             HashingTF(inputCol="lines", outputCol="basket", numFeatures=_BASKET_FEATURES, binary=True),
             Normalizer(inputCol="basket", outputCol="features"),
-            KMeans(k=groups, seed=1, maxIter=10, tol=1e-2, predictionCol="peer_group"),
+            KMeans(k=groups, seed=1, solver="row", maxIter=10, tol=1e-2, predictionCol="peer_group"),
         ]
         grouped = Pipeline(stages=stages).fit(baskets).transform(baskets)
     peers = grouped.selectExpr("st", "peer_group", "size(lines) AS line_count")

@@ -29,7 +29,9 @@ def segment_ship_tos(quotes: DataFrame, segments: int = 5, rules: Rules = DEFAUL
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS segment")
     points = profiles.withColumn("features", _standard_scores(profiles))
-    starts = [KMeans(k=segments, seed=seed, maxIter=60, tol=1e-2, predictionCol="segment") for seed in _SEEDS]
+    # Only the row solver copes with fewer distinct points than segments.
+    settings = {"k": segments, "solver": "row", "maxIter": 60, "tol": 1e-2, "predictionCol": "segment"}
+    starts = [KMeans(seed=seed, **settings) for seed in _SEEDS]
     models = in_parallel(quotes.sparkSession, *[partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.sql import listed
+from pricebook.runtime import reads_little, spread_evenly
 
 PARTNERS_PER_BLOCK = 256
 
@@ -52,15 +53,26 @@ def flag_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], flag: str) -
     return joined.selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
 
 
-def fan_out_join(
+def fan_out_join(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have very many rows on both sides.
+
+    Adaptive execution sizes tasks by their input, so it misses a key whose input is modest and whose
+    output is huge. Where the partners come from tables small enough to broadcast, both sides are dealt
+    evenly over all tasks, since Spark may broadcast either. Larger ones are joined in blocks.
+    """
+    if reads_little(partners):
+        return balanced_join(spread_evenly(rows), spread_evenly(partners), key)
+    return blocked_join(rows, partners, key)
+
+
+def blocked_join(
     rows: DataFrame, partners: DataFrame, key: Sequence[str], block_size: int = PARTNERS_PER_BLOCK
 ) -> DataFrame:
-    """An inner join for keys that may have very many rows on both sides.
+    """An inner join in which no row meets more than about ``block_size`` partners in one task.
 
-    Adaptive execution only sees the input of a join, so it misses a key whose input is modest and whose
-    output is huge. Here the partners of such a key are dealt into blocks of about ``block_size``, and
-    each row goes to every block. The blocks land in different tasks, and a task's output is in
-    proportion to its input. Keys with few partners have one block and are not copied.
+    The partners of a crowded key are dealt into blocks, and each of its rows goes to every block. The
+    blocks land in different tasks, and a task's output is in proportion to its input, which adaptive
+    execution can see and split. Keys with few partners have one block and are not copied.
     """
     block_counts = partners.groupBy(*key).agg(F.expr(f"int(ceil(count(*) / {block_size})) AS _blocks"))
     crowded = block_counts.where("_blocks > 1")
@@ -71,4 +83,4 @@ def fan_out_join(
     copied = balanced_join(rows, crowded, key, "left").selectExpr(
         "* EXCEPT (_blocks)", f"explode(sequence(0, {blocks} - 1)) AS _block"
     )
-    return copied.join(dealt, [*key, "_block"]).drop("_block")
+    return balanced_join(copied, dealt.hint("merge"), [*key, "_block"]).drop("_block")

@@ -19,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the aggregation after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One sync generates several hundred classes, many of them alike. Keeping them saves compiling them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording Python call sites costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,6 +64,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the tables behind the rows are together within the session's size limit for a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size())) <= limit
+
+
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows over as many tasks as the cluster runs at once, however few bytes they are."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that none waits for the last task of another.
 

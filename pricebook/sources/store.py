@@ -18,7 +18,7 @@ from pricebook.runtime import in_parallel
 from pricebook.sources.csv_feed import read_csv_feed, write_csv_feed
 from pricebook.sources.manifest import Manifests
 from pricebook.sources.schemas import FEEDS, PAIRED_FILES, PRICE_TABLES, STORE_TABLES
-from pricebook.sources.tables import empty_table, read_snapshot_table
+from pricebook.sources.tables import conform, empty_table, read_snapshot_table
 
 
 class StoreView:
@@ -134,7 +134,7 @@ class Draft(StoreView):
         stored = self.table(name)
         location = self._new_location(f"tables/{name}")
         folder = f"{self.root}/{location}"
-        self.numbered(name, changes).to(STORE_TABLES[name]).write.parquet(f"{folder}/written")
+        conform(self.numbered(name, changes), STORE_TABLES[name]).write.parquet(f"{folder}/written")
         written = self._read(name, f"{folder}/written")
         in_parallel(
             self.spark,
@@ -156,7 +156,7 @@ class Draft(StoreView):
     def write_feed(self, name: str, rows: DataFrame) -> None:
         """Replace a feed with a new delivery."""
         location = self._new_location(f"feeds/{name}")
-        write_csv_feed(rows.to(FEEDS[name]), f"{self.root}/{location}")
+        write_csv_feed(conform(rows, FEEDS[name]), f"{self.root}/{location}")
         self.outputs[f"feeds/{name}"] = location
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
@@ -174,7 +174,7 @@ class Draft(StoreView):
 
     def _write_table(self, name: str, rows: DataFrame) -> None:
         location = self._new_location(f"tables/{name}")
-        rows.to(STORE_TABLES[name]).write.parquet(f"{self.root}/{location}")
+        conform(rows, STORE_TABLES[name]).write.parquet(f"{self.root}/{location}")
         self.outputs[f"tables/{name}"] = location
 
     def _new_location(self, output: str) -> str:

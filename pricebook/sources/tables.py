@@ -29,6 +29,13 @@ def read_snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFram
     return read_table(spark, folder, name)
 
 
+def conform(rows: DataFrame, columns: StructType) -> DataFrame:
+    """The declared columns of the rows, in their order and types. A missing one is an error, not null."""
+    if missing := set(columns.names) - set(rows.columns):
+        raise ValueError(f"the rows lack the columns {sorted(missing)}")
+    return rows.to(columns)
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as Parquet to a folder that does not exist yet, and return them as read back."""
     rows.write.parquet(folder)
