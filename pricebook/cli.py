@@ -107,7 +107,7 @@ def _set_marks(run: Run, options: argparse.Namespace) -> None:
 
 def _status(run: Run, options: argparse.Namespace) -> None:
     """Print the marks, and where the current tables and feeds are, as JSON."""
-    folders = {output: run.store.folder(output) for output in run.store.outputs}
+    folders = {output: run.store.folders(output) for output in run.store.outputs}
     print(json.dumps({"version": run.store.version, "marks": run.store.marks, "outputs": folders}, indent=2))
 
 

@@ -45,7 +45,7 @@ def decode_clock(code: str) -> str:
 
 def decode_moment(day: str, second: str = "0") -> str:
     """The timestamp at a given second of a CYYDDD day."""
-    return f"(CAST({decode_day(day)} AS TIMESTAMP_NTZ) + INTERVAL 1 SECOND * ({second}))"
+    return f"(TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * (unix_date({decode_day(day)}) * 86400L + {second}))"
 
 
 def decode_amount(raw: str, places: int) -> str:

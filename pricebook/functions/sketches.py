@@ -1,12 +1,11 @@
 """Aggregates that estimate in fixed memory."""
 
-from pricebook.functions.sql import all_known, listed
-
 # 2^14 buckets give a standard error of 0.8%, so an error of 5% is six standard errors away.
 _LOG2_BUCKETS = 14
 
 
-def estimated_distinct(*values: str) -> str:
-    """About how many distinct combinations of the values occur, leaving out those with a null."""
-    fingerprint = f"IF({all_known(values)}, xxhash64({listed(values)}), NULL)"
+def estimated_distinct(value: str) -> str:
+    """About how many distinct values occur, null aside."""
+    # The sketch takes only some types and skips empty strings, so it is given hashes.
+    fingerprint = f"IF({value} IS NULL, NULL, xxhash64({value}))"
     return f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, {_LOG2_BUCKETS}))"

@@ -8,11 +8,11 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.operators.joins import balanced_join
+from pricebook.operators.joins import balanced_join, fan_out_join
 from pricebook.operators.mutations import delete_by_keys
 from pricebook.operators.ship_tos import select_ship_tos
 from pricebook.rules import ACTIVE_SHIP_TO
-from pricebook.runtime import checkpoint
+from pricebook.runtime import checkpoint, spread_evenly
 
 # The peer group of ship-tos without any quotes.
 _EVERYONE = -1
@@ -26,8 +26,8 @@ _PRIOR_PEERS = 20
 
 def held_lines(quotes: DataFrame, members: DataFrame) -> DataFrame:
     """The distinct ``st`` and ``ppl`` with stored terms, whether for the line or for one of its SKUs."""
-    items = balanced_join(quotes.select("sku", "st", "ppl"), members.selectExpr("sku", "ppl AS line"), ["sku"], "left")
-    return items.selectExpr("st", "explode(array(ppl, line)) AS ppl").where("ppl IS NOT NULL").distinct()
+    by_sku = fan_out_join(quotes.select("sku", "st").distinct(), members, ["sku"])
+    return by_sku.select("st", "ppl").union(quotes.where("ppl IS NOT NULL").select("st", "ppl")).distinct()
 
 
 def recommend_product_lines(quotes: DataFrame, members: DataFrame, ship_tos: DataFrame, top: int = 5) -> DataFrame:
@@ -45,7 +45,7 @@ def recommend_product_lines(quotes: DataFrame, members: DataFrame, ship_tos: Dat
     rankings = checkpoint(_rank_lines(held, peers, members.select("ppl").distinct(), holders))
 
     customers = select_ship_tos(ship_tos, ACTIVE_SHIP_TO).join(peers, "st", "left")
-    wanted = customers.selectExpr(
+    wanted = spread_evenly(customers).selectExpr(
         "st",
         "coalesce(group_size, 0) AS own_group_size",
         "peer_group AS own_group",

@@ -5,7 +5,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 
 from pricebook.functions.sql import literal
-from pricebook.operators.joins import balanced_join
+from pricebook.operators.joins import balanced_join, flag_keys
 from pricebook.rules import DEFAULT_RULES, Rules
 from pricebook.sources.schemas import FEEDS
 
@@ -29,16 +29,12 @@ def product_feed(
         f"e1_updated_date >= {literal(since)} AS price_changed",
         f"{starts_tomorrow} AS starts_tomorrow",
     )
-    reasons = balanced_join(products, prices, ["product"], "left").selectExpr(
-        "product",
-        "discontinued",
-        "business_unit",
-        f"""stack(2,
-            updated_date >= {literal(since)}, IF(discontinued, NULL, list_price),
-            starts_tomorrow OR (price_changed AND NOT discontinued), list_price
-        ) AS (applies, list_price)""",
+    priced = balanced_join(prices, products, ["product"]).where(
+        f"starts_tomorrow OR (NOT discontinued AND (price_changed OR updated_date >= {literal(since)}))"
     )
-    return reasons.where("applies").to(FEEDS["product"]).distinct()
+    changed = flag_keys(written_since(products, since), prices.select("product").distinct(), ["product"], "has_price")
+    unpriced = changed.where("discontinued OR NOT has_price")
+    return priced.unionByName(unpriced, allowMissingColumns=True).to(FEEDS["product"]).distinct()
 
 
 def action_feed(actions: DataFrame, since: datetime) -> DataFrame:

@@ -22,11 +22,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def balanced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join whose hot keys adaptive execution is always free to split.
+    """An inner, left, semi or anti join whose hot keys adaptive execution is free to split.
 
     Spark does not split a join that shares its partitioning with an aggregation before or after it, so
     "aggregate by SKU, then join back" leaves a hot SKU in one task. The key's hash as an additional join
-    key gives the join a partitioning of its own. The columns of ``rows`` come first, in their order.
+    key gives the join a partitioning of its own. Only an inner join can be split on the side of ``other``.
+    The columns of ``rows`` come first, in their order.
     """
     renamed = {column: f"_other_{column}" for column in key}
     matches = [f"hash({listed(renamed)}) = hash({listed(renamed.values())})"]
@@ -44,7 +45,12 @@ def balanced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: st
 
 def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``. Repeats among the keys multiply nothing."""
-    return balanced_join(rows, keys, key, "left_semi")
+    return balanced_join(rows, key_set(keys, key), key, "left_semi")
+
+
+def key_set(keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key side of a semi or anti join. Spark cannot split that side, so a large one loses its repeats first."""
+    return keys if reads_little(keys) else keys.selectExpr(*key).distinct()
 
 
 def flag_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

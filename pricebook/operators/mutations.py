@@ -8,8 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from pricebook.functions.sql import all_known, literal
-from pricebook.operators.joins import balanced_join
+from pricebook.functions.sql import all_known, listed, literal
+from pricebook.operators.groups import count_copies
+from pricebook.operators.joins import balanced_join, key_set
 from pricebook.rules import DEFAULT_RULES, Rules
 
 
@@ -30,14 +31,15 @@ def stamp(rows: DataFrame, moment: datetime, rules: Rules = DEFAULT_RULES) -> Da
 
 def refuse_repeated_keys(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise ``RepeatedKeyError`` with an example if two rows have the same key. This runs a job."""
-    example = rows.where(all_known(key)).groupBy(*key).count().where("count > 1").first()
-    if example is not None:
-        raise RepeatedKeyError(f"rows to merge repeat a key: {example.asDict()}")
+    repeated = count_copies(rows.where(all_known(key)).selectExpr(*key), "_copies").where("_copies > 1")
+    number, example = repeated.selectExpr("count(*)", f"min(struct({listed(key)}))").first()
+    if number:
+        raise RepeatedKeyError(f"the rows to merge repeat {number} of their keys, such as {example.asDict()}")
 
 
 def delete_by_keys(table: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table without the rows whose key occurs in ``keys``."""
-    return balanced_join(table, keys, key, "left_anti")
+    return balanced_join(table, key_set(keys, key), key, "left_anti")
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -42,13 +42,11 @@ def purge_expired(prices: DataFrame, moment: datetime) -> DataFrame:
     return prices.where(f"NOT {expired(moment)}")
 
 
-def move_old_actions(
-    actions: DataFrame, backup: DataFrame, moment: datetime, rules: Rules = DEFAULT_RULES
-) -> tuple[DataFrame, DataFrame]:
-    """Move actions older than the retention period; return the actions and the backup. Undated ones stay."""
+def split_old_actions(actions: DataFrame, moment: datetime, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """The actions that stay, undated ones among them, and those that are older than the retention period."""
     cutoff = f"{literal(moment)} - make_ym_interval(0, {literal(rules.action_retention_months)})"
     old = f"(updated_date IS NOT NULL AND updated_date < {cutoff})"
-    return actions.where(f"NOT {old}"), backup.unionByName(actions.where(old))
+    return actions.where(f"NOT {old}"), actions.where(old)
 
 
 def all_prices(price_tables: Mapping[str, DataFrame]) -> DataFrame:

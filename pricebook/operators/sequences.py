@@ -27,7 +27,7 @@ def running_totals(rows: DataFrame, key: Sequence[str], order: str, block: str,
     ``order`` must be unique in a group, and ``block`` an expression that never falls as it rises. Neither
     they nor the key may be null.
     """
-    blocked = rows.selectExpr("*", f"{block} AS _block")
+    blocked = rows.selectExpr("*", f"{block} AS _block").where("_block IS NOT NULL")
     in_block = [*key, "_block"]
     in_group = f"PARTITION BY {listed(key)}" if key else ""
     sums = blocked.groupBy(*in_block).agg(*[F.expr(f"sum({amount}) AS {amount}") for amount in amounts])
@@ -55,7 +55,7 @@ def with_neighbours(rows: DataFrame, key: Sequence[str], order: str, columns: Se
     in_block = [*key, "_block"]
     far_reaching = rows.where(f"{order} >= {_STEPS_PER_BLOCK} OR {order} <= -{_STEPS_PER_BLOCK}")
     edges = (
-        restrict_to_keys(blocked, far_reaching.selectExpr(*key).distinct(), key)
+        restrict_to_keys(blocked, far_reaching, key)
         .groupBy(*in_block)
         .agg(
             F.expr("count(*) AS size"),

@@ -20,14 +20,14 @@ CLEANED_TABLES = (
 def run_cleanup(run: Run) -> None:
     """Archive flagged SKUs, delete their prices and all expired ones, and back up old actions.
 
-    Each table is rewritten once. Run this after the export, which still needs the rows.
+    Each table is written once. Run this after the export, which still needs the rows.
     """
     products = run.store.table("product")
     prices = {
         name: retention.purge_discontinued(retention.purge_expired(rows, run.time), products)
         for name, rows in run.store.price_tables().items()
     }
-    run.store.write(**prices, **_archived_products(run), **_backed_up_actions(run))
+    run.together(lambda: run.store.write(**prices, **_archived_products(run)), lambda: archive_old_actions(run))
 
 
 @job
@@ -50,14 +50,10 @@ def purge_expired_prices(run: Run) -> None:
 @job
 def archive_old_actions(run: Run) -> None:
     """Move product actions that are older than the retention period to the backup table."""
-    run.store.write(**_backed_up_actions(run))
+    recent, old = retention.split_old_actions(run.store.table("product_action"), run.time, run.rules)
+    run.together(lambda: run.store.write(product_action=recent), lambda: run.store.append("product_action_backup", old))
 
 
 def _archived_products(run: Run) -> dict[str, DataFrame]:
     names = ("product", "product_discontinued")
     return dict(zip(names, retention.archive_flagged_products(*map(run.store.table, names))))
-
-
-def _backed_up_actions(run: Run) -> dict[str, DataFrame]:
-    names = ("product_action", "product_action_backup")
-    return dict(zip(names, retention.move_old_actions(*map(run.store.table, names), run.time, run.rules)))

@@ -98,10 +98,9 @@ def resync_changed_quotes(run: Run) -> None:
     changed = checkpoint(lines.select(*QUOTE).distinct())
     selection = selected_quotes(run).limited_to(changed)
     untouched = delete_by_keys(run.store.table("quote_price"), changed, QUOTE)
-    resolved = run.store.numbered("quote_price", run.stamp(resolve_quotes(selection)))
     rejected = restrict_to_keys(fractional_quantities(selection.lines), changed, QUOTE)
     run.together(
-        lambda: run.store.write(quote_price=untouched.unionByName(resolved)),
+        lambda: run.store.append("quote_price", run.stamp(resolve_quotes(selection)), keeping=untouched),
         lambda: run.store.set_aside("quote_line", rejected),
     )
     run.store.set_mark(SYNC, run.time)
@@ -125,7 +124,7 @@ def backfill_new_scope(run: Run, since: datetime | None = None) -> DataFrame:
     audience = flag_keys(quote_audience(selection), new_ship_tos, ["st"], "new_ship_to")
     in_new_scope = give_to_audience(terms, audience).where("new_sku OR new_line OR new_ship_to")
     missing = delete_by_keys(in_new_scope, run.store.table("quote_price"), QUOTE_KEY)
-    return _store_quotes(run, selection, run.stamp(missing))
+    return run.store.append("quote_price", run.stamp(missing))
 
 
 @job
@@ -172,12 +171,11 @@ def _assign_to_syncs(lines: DataFrame, starts: Sequence[datetime]) -> DataFrame:
     return numbered.where("sync_number IS NOT NULL")
 
 
-def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame) -> DataFrame:
-    written, _ = run.together(
+def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame) -> None:
+    run.together(
         lambda: run.store.merge("quote_price", changes, QUOTE_KEY),
         lambda: run.store.set_aside("quote_line", fractional_quantities(selection.lines)),
     )
-    return written
 
 
 def _required_mark(run: Run) -> datetime:

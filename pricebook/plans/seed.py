@@ -9,7 +9,7 @@ from pricebook.plans.run import Run, job
 from pricebook.rules import ACTIVE_SHIP_TO, LINE, SKU
 from pricebook.sources.key_lists import read_key_list
 from pricebook.sources.schemas import PRODUCT_KEY, STORE_TABLES
-from pricebook.sources.tables import conform, empty_table
+from pricebook.sources.tables import empty_table
 
 _PRODUCT_TYPES = {"sku": SKU, "line": LINE}
 KEY_LISTS = (*_PRODUCT_TYPES, "ship_to")
@@ -52,8 +52,7 @@ def seed_master_data(run: Run, kind: str, path: str) -> None:
 @job
 def record_actions(run: Run, actions: DataFrame) -> None:
     """Append product actions that another system reports."""
-    added = conform(actions, STORE_TABLES["product_action"])
-    run.store.write(product_action=run.store.table("product_action").unionByName(added))
+    run.store.append("product_action", actions)
 
 
 @job

@@ -1,4 +1,4 @@
-"""Quick looks at the size and shape of the quotes, each in one aggregation."""
+"""Quick looks at the size and shape of the quotes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pricebook.functions.erp_values import DISCOUNT_PLACES, decode_amount, decode_day
 from pricebook.functions.sketches import estimated_distinct
 from pricebook.functions.sql import listed, one_of
-from pricebook.operators.joins import balanced_join
+from pricebook.operators.groups import count_copies
+from pricebook.operators.joins import fan_out_join
 from pricebook.rules import DEFAULT_RULES, Rules
 
 PERCENTILES = (50, 90, 99)
@@ -16,12 +17,15 @@ _ACCURACY = 1000
 
 
 def quote_reach(quotes: DataFrame, members: DataFrame) -> DataFrame:
-    """For each product line, the stored quotes on its SKUs and about how many ship-tos and pairs hold them."""
-    by_line = balanced_join(quotes.select("sku", "st"), members, ["sku"]).groupBy("ppl")
+    """For each product line, the stored quotes on its SKUs and about how many ship-tos and pairs hold them.
+
+    Quotes are counted for each pair first, so that a much-quoted SKU is not repeated for all of its lines.
+    """
+    by_line = fan_out_join(count_copies(quotes.select("sku", "st")), members, ["sku"]).groupBy("ppl")
     return by_line.agg(
-        F.expr("count(*) AS row_count"),
+        F.expr("sum(copies) AS row_count"),
         F.expr(f"{estimated_distinct('st')} AS approx_ship_tos"),
-        F.expr(f"{estimated_distinct('st', 'sku')} AS approx_pairs"),
+        F.expr("count(*) AS approx_pairs"),
     )
 
 

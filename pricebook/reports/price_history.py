@@ -124,11 +124,13 @@ def _offers_by_start(periods: DataFrame) -> DataFrame:
 
 
 def _turns(spans: DataFrame) -> DataFrame:
-    """From one span for each start day, which of them leads from each ``day`` ``until`` the next boundary."""
+    """From one span for each start day, which of them leads from each ``day`` ``until`` the next boundary.
+
+    A span leads on its own first day. The others are searched only where a span stops and none starts.
+    """
     per_sku = spans.groupBy("sku").agg(F.expr("collect_list(struct(starts, stops)) AS spans"))
-    leader = "array_max(transform(spans, span -> IF(span.starts <= day AND day < span.stops, span.starts, NULL)))"
-    turns = per_sku.selectExpr("sku", "spans", "sort_array(array_union(spans.starts, spans.stops)) AS days").selectExpr(
-        "sku",
-        f"inline(transform(days, (day, at) -> named_struct('day', day, 'until', get(days, at + 1), 'starts', {leader})))",
-    )
-    return turns.selectExpr("*", "starts IS NULL AS uncovered")
+    leader = "array_max(filter(spans, span -> span.starts <= day AND day < span.stops).starts)"
+    takeovers = "transform(spans.starts, day -> named_struct('day', day, 'starts', day))"
+    fallbacks = f"transform(array_except(spans.stops, spans.starts), day -> named_struct('day', day, 'starts', {leader}))"
+    turns = per_sku.selectExpr("sku", f"inline(concat({takeovers}, {fallbacks}))")
+    return turns.selectExpr("*", f"lead(day) {_BY_DAY} AS until", "starts IS NULL AS uncovered")

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BYTES_TO_OCCUPY_A_CORE = 16 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -64,16 +66,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all the tables behind the rows are together within the session's size limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the tables behind the rows. A table of unknown size counts as huge."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size())) <= limit
+    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether the tables behind the rows are together within the session's size limit for a broadcast."""
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def spread_evenly(rows: DataFrame) -> DataFrame:
-    """Deal rows over as many tasks as the cluster runs at once, however few bytes they are."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Deal rows over all cores before they are multiplied, unless their input keeps all cores busy anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if input_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.operators.mutations import delete_by_keys, refuse_repeated_keys
+from pricebook.operators.joins import balanced_join, union_all
+from pricebook.operators.mutations import refuse_repeated_keys
 from pricebook.runtime import in_parallel
 from pricebook.sources.csv_feed import read_csv_feed, write_csv_feed
 from pricebook.sources.manifest import Manifests
@@ -32,7 +33,7 @@ class StoreView:
         spark: SparkSession,
         root: str,
         snapshot: str | None,
-        outputs: Mapping[str, str],
+        outputs: Mapping[str, list[str]],
         marks: Mapping[str, str],
     ):
         self.spark = spark
@@ -41,9 +42,9 @@ class StoreView:
         self.outputs = dict(outputs)
         self.marks = dict(marks)
 
-    def folder(self, output: str) -> str:
-        """Where an output such as ``feeds/product`` or ``tables/ship_to`` currently lies."""
-        return f"{self.root}/{self.outputs[output]}"
+    def folders(self, output: str) -> list[str]:
+        """Where an output such as ``feeds/product`` or ``tables/ship_to`` lies. Only tables have several parts."""
+        return [f"{self.root}/{part}" for part in self.outputs[output]]
 
     def has_written(self, name: str) -> bool:
         """Whether any job has written this table."""
@@ -52,7 +53,7 @@ class StoreView:
     def table(self, name: str) -> DataFrame:
         """The rows of a store table, with its declared schema."""
         if self.has_written(name):
-            return self._read(name, self.folder(f"tables/{name}"))
+            return self._read(name, self.folders(f"tables/{name}"))
         if self.snapshot is None:
             return empty_table(self.spark, STORE_TABLES[name])
         return read_snapshot_table(self.spark, self.snapshot, name)
@@ -69,11 +70,11 @@ class StoreView:
 
     def feed(self, name: str) -> DataFrame:
         """The records of the current delivery of a feed."""
-        return read_csv_feed(self.spark, self.folder(f"feeds/{name}"), FEEDS[name])
+        return read_csv_feed(self.spark, *self.folders(f"feeds/{name}"), FEEDS[name])
 
     def rejected(self, name: str) -> DataFrame:
         """The source rows that were last set aside under this name."""
-        return self.spark.read.parquet(self.folder(f"rejected/{name}"))
+        return self.spark.read.parquet(*self.folders(f"rejected/{name}"))
 
     def mark(self, job: str) -> datetime | None:
         """When the last successful run of a job started, if it ever ran."""
@@ -83,8 +84,8 @@ class StoreView:
         """This state, unaffected by later updates."""
         return StoreView(self.spark, self.root, self.snapshot, self.outputs, self.marks)
 
-    def _read(self, name: str, folder: str) -> DataFrame:
-        return self.spark.read.schema(STORE_TABLES[name]).parquet(folder, recursiveFileLookup=True)
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(STORE_TABLES[name]).parquet(*folders)
 
 
 class Store(StoreView):
@@ -122,48 +123,50 @@ class Draft(StoreView):
 
     def write(self, **tables: DataFrame) -> None:
         """Replace the named tables."""
-        in_parallel(self.spark, *[partial(self._write_table, name, rows) for name, rows in tables.items()])
+        parts = in_parallel(self.spark, *[partial(self._write_part, name, rows) for name, rows in tables.items()])
+        self.outputs.update({f"tables/{name}": [part] for name, part in zip(tables, parts)})
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Upsert rows into a price table and return them as written.
+    def append(self, name: str, rows: DataFrame, keeping: DataFrame | None = None) -> DataFrame:
+        """Add rows to a table, or to just the stored rows given as ``keeping``; return them as written.
+
+        If all stored rows stay and have been written before, they are not written again.
+        """
+        add = partial(self._write_part, name, self._numbered(name, rows))
+        if keeping is None and self.has_written(name):
+            parts = [*self.outputs[f"tables/{name}"], add()]
+        else:
+            kept = self.table(name) if keeping is None else keeping
+            parts = in_parallel(self.spark, partial(self._write_part, name, kept), add)
+        self.outputs[f"tables/{name}"] = parts
+        return self._read(name, [f"{self.root}/{parts[-1]}"])
+
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
+        """Upsert rows into a table. Changes that repeat a key are refused.
 
         The changes are computed once and go straight to their place in the new table. Only their keys
-        are read back, to refuse repeats and to find the stored rows that stay. Spark then knows their
+        are read back, to look for repeats and to find the stored rows that stay. Spark then knows their
         size, and a small update does not shuffle the stored table.
         """
-        stored = self.table(name)
-        location = self._new_location(f"tables/{name}")
-        folder = f"{self.root}/{location}"
-        conform(self.numbered(name, changes), STORE_TABLES[name]).write.parquet(f"{folder}/written")
-        written = self._read(name, f"{folder}/written")
-        in_parallel(
+        changed = self._write_part(name, self._numbered(name, changes))
+        written = self._read(name, [f"{self.root}/{changed}"])
+        kept, _ = in_parallel(
             self.spark,
+            lambda: self._write_part(name, balanced_join(self.table(name), written, key, "left_anti")),
             lambda: refuse_repeated_keys(written, key),
-            lambda: delete_by_keys(stored, written, key).write.parquet(f"{folder}/kept"),
         )
-        self.outputs[f"tables/{name}"] = location
-        return written
-
-    def numbered(self, name: str, rows: DataFrame) -> DataFrame:
-        """Give rows ids above all stored ones. Tables that share an id column take alternate numbers."""
-        column = PRICE_TABLES[name]
-        sharing = [table for table, serial in PRICE_TABLES.items() if serial == column]
-        stored = self.paired_table(sharing[0]) if len(sharing) > 1 else self.table(name)
-        step = len(sharing)
-        start = stored.selectExpr(f"(coalesce(max({column}), 0) DIV {step} + 1) * {step} + {sharing.index(name)}")
-        return rows.withColumn(column, start.scalar() + F.expr(f"monotonically_increasing_id() * {step}"))
+        self.outputs[f"tables/{name}"] = [kept, changed]
 
     def write_feed(self, name: str, rows: DataFrame) -> None:
         """Replace a feed with a new delivery."""
-        location = self._new_location(f"feeds/{name}")
-        write_csv_feed(conform(rows, FEEDS[name]), f"{self.root}/{location}")
-        self.outputs[f"feeds/{name}"] = location
+        part = self._new_part(f"feeds/{name}")
+        write_csv_feed(conform(rows, FEEDS[name]), f"{self.root}/{part}")
+        self.outputs[f"feeds/{name}"] = [part]
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep source rows that a job cannot use, so that someone can correct them."""
-        location = self._new_location(f"rejected/{name}")
-        rows.write.parquet(f"{self.root}/{location}")
-        self.outputs[f"rejected/{name}"] = location
+        part = self._new_part(f"rejected/{name}")
+        rows.write.parquet(f"{self.root}/{part}")
+        self.outputs[f"rejected/{name}"] = [part]
 
     def set_mark(self, job: str, moment: datetime | None) -> None:
         """Record a job's start time, or forget it so that the job's next run is a full one."""
@@ -172,10 +175,21 @@ class Draft(StoreView):
         else:
             self.marks[job] = moment.isoformat(sep=" ")
 
-    def _write_table(self, name: str, rows: DataFrame) -> None:
-        location = self._new_location(f"tables/{name}")
-        conform(rows, STORE_TABLES[name]).write.parquet(f"{self.root}/{location}")
-        self.outputs[f"tables/{name}"] = location
-
-    def _new_location(self, output: str) -> str:
+    def _new_part(self, output: str) -> str:
         return f"{output}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _write_part(self, name: str, rows: DataFrame) -> str:
+        part = self._new_part(f"tables/{name}")
+        conform(rows, STORE_TABLES[name]).write.parquet(f"{self.root}/{part}")
+        return part
+
+    def _numbered(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give new prices ids above all stored ones. Tables that share an id column take alternate numbers."""
+        if name not in PRICE_TABLES:
+            return rows
+        column = PRICE_TABLES[name]
+        sharing = [table for table, serial in PRICE_TABLES.items() if serial == column]
+        step = len(sharing)
+        stored = union_all(self.table(table).selectExpr(column) for table in sharing)
+        start = stored.selectExpr(f"(coalesce(max({column}), 0) DIV {step} + 1) * {step} + {sharing.index(name)}")
+        return rows.withColumn(column, start.scalar() + F.expr(f"monotonically_increasing_id() * {step}"))

@@ -21,7 +21,7 @@ def command(spark, tmp_path, capsys):
 
 
 def feed_records(command, name):
-    folder = Path(json.loads(command("status"))["outputs"][f"feeds/{name}"])
+    folder = Path(json.loads(command("status"))["outputs"][f"feeds/{name}"][0])
     return sorted(line for file in folder.glob("*.csv") for line in file.read_text().splitlines()[1:])
 
 
