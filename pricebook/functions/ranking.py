@@ -1,4 +1,4 @@
-"""Orders of preference, usable both in a window and as the key of an aggregate."""
+"""Criteria for choosing among rows, usable both in a window and as the key of an aggregate."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,30 +6,30 @@ from typing import NamedTuple
 from pricebook.functions.sql import listed
 
 
-class Preference(NamedTuple):
-    """One criterion of an order of preference. Null always loses."""
+class Criterion(NamedTuple):
+    """A column and which end of it is best. Null always loses."""
 
     column: str
     descending: bool
 
 
-def highest(column: str) -> Preference:
+def highest(column: str) -> Criterion:
     """Prefer the highest value of an integer column."""
-    return Preference(column, True)
+    return Criterion(column, True)
 
 
-def lowest(column: str) -> Preference:
+def lowest(column: str) -> Criterion:
     """Prefer the lowest value of a column."""
-    return Preference(column, False)
+    return Criterion(column, False)
 
 
-def order_by(preferences: Sequence[Preference]) -> str:
+def order_by(criteria: Sequence[Criterion]) -> str:
     """An ``ORDER BY`` clause that puts the preferred row first."""
-    terms = (f"{column} {'DESC' if descending else 'ASC'} NULLS LAST" for column, descending in preferences)
+    terms = (f"{column} {'DESC' if descending else 'ASC'} NULLS LAST" for column, descending in criteria)
     return f"ORDER BY {listed(terms)}"
 
 
-def sort_key(preferences: Sequence[Preference]) -> str:
+def sort_key(criteria: Sequence[Criterion]) -> str:
     """A struct that is smallest for the preferred row. Flipping the bits reverses without overflow."""
-    fields = (f"{column} IS NULL, {'~' if descending else ''}{column}" for column, descending in preferences)
+    fields = (f"{column} IS NULL, {'~' if descending else ''}{column}" for column, descending in criteria)
     return f"struct({listed(fields)})"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pricebook.functions.erp_values import day_code, decode_day
 from pricebook.functions.sql import literal
 from pricebook.operators.catalog import on_sale
-from pricebook.operators.joins import union_all
 from pricebook.rules import DEFAULT_RULES, Rules
 from pricebook.runtime import checkpoint, in_parallel
 from pricebook.sources.erp import Erp

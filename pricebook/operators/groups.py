@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.functions.ranking import Preference, order_by, sort_key
+from pricebook.functions.ranking import Criterion, order_by, sort_key
 from pricebook.functions.sql import listed
 from pricebook.operators.joins import restrict_to_keys
 
@@ -20,21 +20,21 @@ def drop_repeated_rows(rows: DataFrame) -> DataFrame:
     return count_copies(rows, "_copies").where("_copies = 1").drop("_copies")
 
 
-def keep_group_extreme(rows: DataFrame, key: Sequence[str], preference: Preference) -> DataFrame:
+def keep_group_extreme(rows: DataFrame, key: Sequence[str], criterion: Criterion) -> DataFrame:
     """The rows that equal their group's highest or lowest value, ties included. Nulls never do."""
-    column, descending = preference
+    column, descending = criterion
     extremes = rows.groupBy(*key).agg(F.expr(f"{'max' if descending else 'min'}({column}) AS {column}"))
     return restrict_to_keys(rows, extremes, [*key, column])
 
 
-def leading_rows(rows: DataFrame, key: Sequence[str], preferences: Sequence[Preference]) -> DataFrame:
+def leading_rows(rows: DataFrame, key: Sequence[str], criteria: Sequence[Criterion]) -> DataFrame:
     """The preferred row of each group and all that are tied with it."""
-    rank = f"rank() OVER (PARTITION BY {listed(key)} {order_by(preferences)})"
+    rank = f"rank() OVER (PARTITION BY {listed(key)} {order_by(criteria)})"
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def best_row(rows: DataFrame, key: Sequence[str], preferences: Sequence[Preference]) -> DataFrame:
+def best_row(rows: DataFrame, key: Sequence[str], criteria: Sequence[Criterion]) -> DataFrame:
     """The one preferred row of each group. As an aggregate, this also works on a stream."""
     values = [column for column in rows.columns if column not in key]
-    best = f"min_by(struct({listed(values)}), {sort_key(preferences)}) AS _best"
+    best = f"min_by(struct({listed(values)}), {sort_key(criteria)}) AS _best"
     return rows.groupBy(*key).agg(F.expr(best)).selectExpr(*key, "_best.*")

@@ -39,6 +39,7 @@ POLICY = (
 LONGEST_VALID = highest("raw_expiry")
 
 TERM_KEY = ["sku", *QUOTE, "raw_quantity"]
+LINE_TERM_KEY = [*QUOTE, "ppl", "raw_quantity"]
 RAW_TERMS = ["raw_discount", "raw_fixed_price", "raw_effective", "raw_expiry", "raw_update_day", "raw_update_clock"]
 
 # Which rows of ``offered_terms`` compete in each tier.
@@ -95,7 +96,7 @@ def sku_level_terms(selection: QuoteSelection, within: Sequence[str] = ()) -> Da
 def line_level_terms(selection: QuoteSelection, within: Sequence[str] = ()) -> DataFrame:
     """The raw terms of the lines that name a product line, repeats included."""
     lines = _usable_lines(selection).where("ppl IS NOT NULL")
-    return lines.selectExpr(*QUOTE, "ppl", "raw_quantity", *within, *RAW_TERMS)
+    return lines.selectExpr(*LINE_TERM_KEY, *within, *RAW_TERMS)
 
 
 def expand_line_quotes(line_terms: DataFrame, members: DataFrame) -> DataFrame:
@@ -108,9 +109,9 @@ def offered_terms(sku_terms: DataFrame, line_terms: DataFrame, members: DataFram
     return expand_line_quotes(line_terms, members).unionByName(sku_terms, allowMissingColumns=True)
 
 
-def term_candidates(selection: QuoteSelection, prepare: Step = lambda terms: terms) -> DataFrame:
-    """The candidates of each ``tier`` without header and ship-to. ``prepare`` runs before the expansion."""
-    offers = offered_terms(prepare(sku_level_terms(selection)), prepare(line_level_terms(selection)), selection.members)
+def term_candidates(sku_terms: DataFrame, line_terms: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``offered_terms`` once for each ``tier`` in which they compete."""
+    offers = offered_terms(sku_terms, line_terms, members)
     tiers = listed(f"IF({competes}, {tier}, NULL)" for tier, competes in TIERS.items())
     tiered = offers.selectExpr("* EXCEPT (line_tracked, sku_tracked)", f"explode(array({tiers})) AS tier")
     return tiered.where("tier IS NOT NULL")
@@ -119,7 +120,8 @@ def term_candidates(selection: QuoteSelection, prepare: Step = lambda terms: ter
 def quote_candidates(selection: QuoteSelection) -> DataFrame:
     """Every candidate, repeats included. This is for inspection; resolving does not need it."""
     routes = resolve_quote_ship_tos(selection.assignments, selection.addresses).drop("account")
-    candidates = give_to_audience(term_candidates(selection), balanced_join(routes, selection.headers, QUOTE))
+    terms = term_candidates(sku_level_terms(selection), line_level_terms(selection), selection.members)
+    candidates = give_to_audience(terms, balanced_join(routes, selection.headers, QUOTE))
     return candidates.selectExpr(
         "tier", "quote_type", "quote_number", "quote_status", "sku", "ppl", "st", "raw_quantity", *RAW_TERMS
     )
@@ -127,8 +129,9 @@ def quote_candidates(selection: QuoteSelection) -> DataFrame:
 
 def pick_winning_quotes(selection: QuoteSelection) -> DataFrame:
     """The raw terms that the five criteria leave in each ``tier``. Ties stay, as several rows."""
-    leaders = leading_rows(term_candidates(selection, drop_repeated_rows), [*TERM_KEY, "tier"], POLICY)
-    return leaders.where(_decided())
+    best_of_line = leading_rows(drop_repeated_rows(line_level_terms(selection)), LINE_TERM_KEY, POLICY)
+    candidates = term_candidates(drop_repeated_rows(sku_level_terms(selection)), best_of_line, selection.members)
+    return leading_rows(candidates, [*TERM_KEY, "tier"], POLICY).where(meets_policy())
 
 
 def tier_winners(
@@ -139,11 +142,8 @@ def tier_winners(
     Ties go to the latest expiry and then to the smallest product line. Lines compete only with lines
     that are equal in the columns named by ``within``.
     """
-    best_of_line = best_row(
-        settle_repeats(line_level_terms(selection, within)),
-        [*QUOTE, "ppl", "raw_quantity", *within],
-        [*POLICY, LONGEST_VALID],
-    )
+    line_terms = settle_repeats(line_level_terms(selection, within))
+    best_of_line = best_row(line_terms, [*LINE_TERM_KEY, *within], [*POLICY, LONGEST_VALID])
     offers = offered_terms(settle_repeats(sku_level_terms(selection, within)), best_of_line, selection.members)
     ranked = offers.selectExpr(
         "*",
@@ -153,7 +153,7 @@ def tier_winners(
     leaders = ranked.groupBy(*TERM_KEY, *within).agg(
         *[F.expr(f"min_by(terms, standing) FILTER (WHERE {test}) AS tier_{tier}") for tier, test in TIERS.items()]
     )
-    winners = [f"IF({_decided(f'tier_{tier}.')}, tier_{tier}, NULL) AS tier_{tier}" for tier in TIERS]
+    winners = [f"IF({meets_policy(f'tier_{tier}.')}, tier_{tier}, NULL) AS tier_{tier}" for tier in TIERS]
     return leaders.selectExpr(*TERM_KEY, *within, *winners)
 
 
@@ -172,9 +172,10 @@ def decode_terms(terms: DataFrame) -> DataFrame:
     return null_sentinels(normalize_erp_amounts(normalize_erp_dates(terms)).drop("raw_quantity", *RAW_TERMS))
 
 
-def _usable_lines(selection: QuoteSelection) -> DataFrame:
-    return restrict_to_keys(selection.lines.where(is_whole_quantity("raw_quantity")), selection.headers, QUOTE)
+def meets_policy(prefix: str = "") -> str:
+    """A row may win: none of its five criteria is null. ``prefix`` names a struct that holds them."""
+    return all_known(f"{prefix}{criterion.column}" for criterion in POLICY)
 
 
-def _decided(prefix: str = "") -> str:
-    return all_known(f"{prefix}{criterion.column}" for criterion in POLICY)
+def _usable_lines(selection: QuoteSelection) -> DataFrame:
+    return restrict_to_keys(selection.lines.where(is_whole_quantity("raw_quantity")), selection.headers, QUOTE)

@@ -42,7 +42,9 @@ def purge_expired(prices: DataFrame, moment: datetime) -> DataFrame:
     return prices.where(f"NOT {expired(moment)}")
 
 
-def split_old_actions(actions: DataFrame, moment: datetime, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+def split_old_actions(
+    actions: DataFrame, moment: datetime, rules: Rules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
     """The actions that stay, undated ones among them, and those that are older than the retention period."""
     cutoff = f"{literal(moment)} - make_ym_interval(0, {literal(rules.action_retention_months)})"
     old = f"(updated_date IS NOT NULL AND updated_date < {cutoff})"

@@ -4,7 +4,9 @@ WITH stamped AS (
         if(listed, TIMESTAMP '2021-06-15 20:00:00', updated_date) AS updated_date
     )
     FROM (
-        SELECT *, NOT archived AND product IN (SELECT product FROM ${classify_discontinued} WHERE discontinued) AS listed
+        SELECT *,
+               NOT archived AND product IN (SELECT product FROM ${classify_discontinued} WHERE discontinued)
+               AS listed
         FROM product
     )
 )

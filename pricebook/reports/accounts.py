@@ -15,7 +15,8 @@ def account_parents(addresses: DataFrame) -> DataFrame:
     """Each account as ``node`` with its ``parent``: the smallest other known account that it names, or null."""
     links = addresses.where("st IS NOT NULL")
     known = flag_keys(links, links.selectExpr("st AS parent").distinct(), ["parent"], "known")
-    return known.groupBy(F.expr("st AS node")).agg(F.expr("min(parent) FILTER (WHERE known AND parent != st) AS parent"))
+    smallest = "min(parent) FILTER (WHERE known AND parent != st)"
+    return known.groupBy(F.expr("st AS node")).agg(F.expr(f"{smallest} AS parent"))
 
 
 def account_roots(addresses: DataFrame) -> DataFrame:
@@ -35,9 +36,11 @@ def missed_descendants(
     assignments: DataFrame, addresses: DataFrame, ship_tos: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The active ship-tos below a parent-level quote's accounts that the sync, looking one level down, misses."""
-    quoted = routed_assignments(assignments, rules).where("via_parent").selectExpr("quote_number", "account AS ancestor")
+    parent_level = routed_assignments(assignments, rules).where("via_parent")
+    quoted = parent_level.selectExpr("quote_number", "account AS ancestor")
     active = active_addresses(addresses, ship_tos).selectExpr("st AS node", "parent AS ancestor")
-    paths = ancestors_among(account_parents(addresses).where("parent IS NOT NULL"), quoted.select("ancestor").distinct())
+    parents = account_parents(addresses).where("parent IS NOT NULL")
+    paths = ancestors_among(parents, quoted.select("ancestor").distinct())
     # The links that the sync does follow enter with distance 0, so that one minimum rules them out.
     links = restrict_to_keys(paths, active, ["node"]).unionByName(active.distinct().selectExpr("*", "0L AS distance"))
     return (
@@ -67,5 +70,7 @@ def research_group_clusters(links: DataFrame) -> DataFrame:
     labelled = groups.join(connected_components(edges), "node", "left").selectExpr(
         "node AS research_group_id", "coalesce(component, node) AS cluster_id", "ship_tos"
     )
-    sizes = labelled.groupBy("cluster_id").agg(F.expr("count(*) AS group_count"), F.expr("sum(ship_tos) AS ship_to_count"))
+    sizes = labelled.groupBy("cluster_id").agg(
+        F.expr("count(*) AS group_count"), F.expr("sum(ship_tos) AS ship_to_count")
+    )
     return balanced_join(labelled.drop("ship_tos"), sizes, ["cluster_id"])

@@ -52,7 +52,8 @@ def best_prices(
 
     own = offers(quotes, ["sku", "st", "list_price"], "own")
     both = balanced_join(own, offers(dummy_quotes, ["sku"], "common"), ["sku"], "left")
-    return both.selectExpr("*", f"posexplode(array({listed(map(literal, quantities))})) AS (size, quantity)").selectExpr(
+    orders = both.selectExpr("*", f"posexplode(array({listed(map(literal, quantities))})) AS (size, quantity)")
+    return orders.selectExpr(
         "st",
         "sku",
         "quantity",

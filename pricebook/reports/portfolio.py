@@ -69,7 +69,10 @@ def daily_in_force(quotes: DataFrame, first_day: date, last_day: date) -> DataFr
     first_missed_noon = "CAST(expiration_date + INTERVAL 12 HOURS AS DATE)"
     active = quotes.where(ACTIVE)
     spans = active.where(_HAS_PERIOD).selectExpr(
-        "quote_type", "st", f"greatest({first_noon}, {start}) AS enters", f"least({first_missed_noon}, {stop}) AS leaves"
+        "quote_type",
+        "st",
+        f"greatest({first_noon}, {start}) AS enters",
+        f"least({first_missed_noon}, {stop}) AS leaves",
     )
     per_ship_to = (
         spans.where("enters < leaves")
@@ -89,7 +92,10 @@ def daily_in_force(quotes: DataFrame, first_day: date, last_day: date) -> DataFr
         .groupBy("calendar_day", "quote_type")
         .agg(F.expr("sum(change) AS change"), F.expr("sum(joined) AS joined"))
         .selectExpr(
-            "calendar_day", "quote_type", f"sum(change) {by_type} AS row_count", f"sum(joined) {by_type} AS ship_to_count"
+            "calendar_day",
+            "quote_type",
+            f"sum(change) {by_type} AS row_count",
+            f"sum(joined) {by_type} AS ship_to_count",
         )
     )
 

@@ -86,11 +86,12 @@ def line_index(
     The level is the geometric mean over the line's SKUs that have a positive price on both days.
     """
     days = f"transform(sequence(0, {months}), month -> add_months({literal(base_day)}, month))"
+    covered = f"filter({days}, first -> day <= first AND first < until)"
     samples = (
         price_steps(prices, rules)
         .selectExpr("*", f"lead(day) {_BY_DAY} AS until")
         .where("raw_price > 0")
-        .selectExpr("sku", "raw_price", f"explode(filter({days}, first -> day <= first AND first < until)) AS month_start")
+        .selectExpr("sku", "raw_price", f"explode({covered}) AS month_start")
     )
     base_price = f"max(IF(month_start = {literal(base_day)}, raw_price, NULL)) OVER (PARTITION BY sku)"
     ratios = samples.selectExpr("sku", "month_start", f"raw_price / {base_price} AS ratio")
@@ -116,7 +117,8 @@ def _list_price_rows(prices: DataFrame, rules: Rules) -> DataFrame:
 
 def _offers_by_start(periods: DataFrame) -> DataFrame:
     """Among periods that start together, each holds only from the day, ``begins``, when all better ones stop."""
-    better = f"PARTITION BY sku, starts {order_by(PRICE_POLICY)}, stops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ranking = f"PARTITION BY sku, starts {order_by(PRICE_POLICY)}, stops"
+    better = f"{ranking} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offers = periods.selectExpr(
         "sku", "starts", "stops", "raw_price", f"coalesce(max(stops) OVER ({better}), starts) AS begins"
     )
@@ -131,6 +133,7 @@ def _turns(spans: DataFrame) -> DataFrame:
     per_sku = spans.groupBy("sku").agg(F.expr("collect_list(struct(starts, stops)) AS spans"))
     leader = "array_max(filter(spans, span -> span.starts <= day AND day < span.stops).starts)"
     takeovers = "transform(spans.starts, day -> named_struct('day', day, 'starts', day))"
-    fallbacks = f"transform(array_except(spans.stops, spans.starts), day -> named_struct('day', day, 'starts', {leader}))"
+    lapses = "array_except(spans.stops, spans.starts)"
+    fallbacks = f"transform({lapses}, day -> named_struct('day', day, 'starts', {leader}))"
     turns = per_sku.selectExpr("sku", f"inline(concat({takeovers}, {fallbacks}))")
     return turns.selectExpr("*", f"lead(day) {_BY_DAY} AS until", "starts IS NULL AS uncovered")

@@ -10,10 +10,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricebook.functions.ranking import order_by
 from pricebook.functions.sql import listed
 from pricebook.operators.groups import best_row, count_copies
 from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, restrict_to_keys
 from pricebook.operators.quote_resolution import (
+    LINE_TERM_KEY,
     POLICY,
     TERM_KEY,
     count_routes,
@@ -21,6 +23,7 @@ from pricebook.operators.quote_resolution import (
     expand_line_quotes,
     give_to_audience,
     line_level_terms,
+    meets_policy,
     pick_winning_quotes,
     quote_audience,
     quote_statuses,
@@ -36,13 +39,28 @@ from pricebook.sources.schemas import QUOTE, QUOTE_KEY, QUOTE_KEY_COLUMNS, QUOTE
 
 _AMOUNTS = ("discount", "fixed_price")
 _PERIOD = ("effective_date", "expiration_date")
-_AFTER_CRITERION = ("after_effective", "after_update_date", "after_update_clock", "after_discount", "after_fixed_price")
+
+# The stages of the funnel, and for each the criteria in which a row must equal the leader to be left.
+_CRITERIA = [criterion.column for criterion in POLICY]
+_STAGES = (
+    "after_repeats",
+    "after_effective",
+    "after_update_date",
+    "after_update_clock",
+    "after_discount",
+    "after_fixed_price",
+)
+_LEVEL_WITH_LEADER = {
+    stage: " AND ".join(["true", *[f"{column} = leader.{column}" for column in _CRITERIA[:depth]]])
+    for depth, stage in enumerate(_STAGES)
+}
 
 
 def reconcile(resolved: DataFrame, stored: DataFrame) -> DataFrame:
     """The quote keys that are ``missing`` from the store, ``obsolete`` in it, or ``outdated`` in some columns."""
     values = [name for name in RESOLVED_QUOTES.names if name not in QUOTE_KEY]
-    sides = _packed(resolved, QUOTE_KEY, values, "erp").join(_packed(stored, QUOTE_KEY, values, "held"), QUOTE_KEY, "full")
+    held = _packed(stored, QUOTE_KEY, values, "held")
+    sides = _packed(resolved, QUOTE_KEY, values, "erp").join(held, QUOTE_KEY, "full")
     differing = listed(f"IF(erp.{name} <=> held.{name}, NULL, '{name}')" for name in values)
     return sides.where("NOT erp <=> held").selectExpr(
         *QUOTE_KEY_COLUMNS,
@@ -128,33 +146,40 @@ def tie_conflicts(selection: QuoteSelection) -> DataFrame:
 
 
 def policy_funnel(selection: QuoteSelection) -> DataFrame:
-    """For each quote type and tier, how many candidates there are and how many each rule leaves."""
-    criteria = [criterion.column for criterion in POLICY]
-    contest = [*TERM_KEY, "tier"]
-    candidates = term_candidates(selection, count_copies).selectExpr(*contest, *criteria, "copies")
-    leaders = best_row(candidates.where("copies = 1").drop("copies"), contest, POLICY)
-    decided = " AND ".join(f"{column} IS NOT NULL" for column in criteria)
-    leaders = leaders.selectExpr(
-        *contest,
-        *[f"{column} AS best_{column}" for column in criteria],
-        f"max(IF({decided}, tier, NULL)) OVER (PARTITION BY {listed(TERM_KEY)}) AS top_tier",
-    )
-    matches = ["copies = 1", *[f"{column} = best_{column}" for column in criteria]]
-    stages = {name: " AND ".join(matches[:depth]) for depth, name in enumerate(("after_repeats", *_AFTER_CRITERION), 1)}
-    survivors = (
-        balanced_join(candidates, leaders.drop("top_tier"), contest, "left")
+    """For each quote type and tier, how many candidates there are and how many each rule leaves.
+
+    The versions of a SKU's or product line's terms are first counted against their own leader. After
+    the expansion, those counts stand for as long as that leader keeps up with the leader of the tier.
+    """
+    rivals = term_candidates(
+        _stage_counts(sku_level_terms(selection), TERM_KEY),
+        _stage_counts(line_level_terms(selection), LINE_TERM_KEY),
+        selection.members,
+    )
+    # A key now has at most two rows for each line of its SKU, so one shuffle can serve both windows.
+    in_key = f"PARTITION BY {listed(TERM_KEY)}"
+    in_tier = f"{in_key}, tier {order_by(POLICY)} ROWS UNBOUNDED PRECEDING"
+    ranked = rivals.repartition(*TERM_KEY).selectExpr(
+        "*",
+        f"first(struct({listed(_CRITERIA)})) OVER ({in_tier}) AS leader",
+        f"row_number() OVER ({in_tier}) = 1 AND {meets_policy()} AS wins",
+    )
+    per_quote = (
+        ranked.selectExpr("*", f"wins AND tier = max(IF(wins, tier, NULL)) OVER ({in_key}) AS chosen")
         .groupBy(*QUOTE, "tier")
-        .agg(F.expr("sum(copies) AS terms"), *[F.expr(f"count_if({test}) AS {name}") for name, test in stages.items()])
+        .agg(
+            F.expr("sum(terms) AS terms"),
+            *[F.expr(f"sum(IF({level}, {stage}, 0)) AS {stage}") for stage, level in _LEVEL_WITH_LEADER.items()],
+            F.expr("count_if(chosen) AS chosen"),
+        )
     )
-    chosen = leaders.where("tier = top_tier").groupBy(*QUOTE, "tier").agg(F.expr("count(*) AS chosen"))
     return (
-        survivors.unionByName(chosen, allowMissingColumns=True)
-        .join(_audience_counts(selection), QUOTE)
+        per_quote.join(_audience_counts(selection), QUOTE)
         .groupBy("quote_type", "tier")
         .agg(
             F.expr("sum(terms * headers * routes) AS candidates"),
-            *[F.expr(f"sum({name} * single_headers * single_routes) AS {name}") for name in stages],
-            F.expr("coalesce(sum(IF(single_headers > 0, chosen * single_routes, 0)), 0) AS resolved"),
+            *[F.expr(f"sum({stage} * single_headers * single_routes) AS {stage}") for stage in _STAGES],
+            F.expr("sum(IF(single_headers > 0, chosen * single_routes, 0)) AS resolved"),
         )
     )
 
@@ -173,7 +198,9 @@ def fan_out_sizes(selection: QuoteSelection) -> DataFrame:
             "quote_type", "quote_number", "terms * headers * routes AS candidate_rows", "ship_to_count", "sku_count"
         )
     )
-    histogram = sizes.groupBy("candidate_rows").agg(F.expr("count(*) AS quotes"), F.expr("sum(candidate_rows) AS total"))
+    histogram = sizes.groupBy("candidate_rows").agg(
+        F.expr("count(*) AS quotes"), F.expr("sum(candidate_rows) AS total")
+    )
     standings = running_totals(histogram, [], "candidate_rows", magnitude_block("candidate_rows"), ["quotes", "total"])
     return balanced_join(sizes, standings, ["candidate_rows"]).selectExpr(
         *sizes.columns, "candidate_rows / total_overall AS row_share", "quotes_overall - quotes_so_far + 1 AS size_rank"
@@ -184,6 +211,20 @@ def _packed(rows: DataFrame, key: Sequence[str], values: Sequence[str], name: st
     return rows.selectExpr(*key, f"struct({listed(values)}) AS {name}")
 
 
+def _stage_counts(terms: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, its leader's criteria, the number of its ``terms``, and how many each stage leaves."""
+    versions = count_copies(terms).selectExpr(*key, *_CRITERIA, "copies")
+    leaders = _packed(best_row(versions.where("copies = 1"), key, POLICY), key, _CRITERIA, "leader")
+    return (
+        balanced_join(versions, leaders, key, "left")
+        .groupBy(*key, *[F.expr(f"leader.{column} AS {column}") for column in _CRITERIA])
+        .agg(
+            F.expr("sum(copies) AS terms"),
+            *[F.expr(f"count_if(copies = 1 AND {level}) AS {stage}") for stage, level in _LEVEL_WITH_LEADER.items()],
+        )
+    )
+
+
 def _header_counts(selection: QuoteSelection) -> DataFrame:
     by_quote = count_copies(selection.headers).groupBy(*QUOTE)
     return by_quote.agg(F.expr("sum(copies) AS headers"), F.expr("count_if(copies = 1) AS single_headers"))

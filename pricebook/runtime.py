@@ -22,6 +22,11 @@ SESSION_SETTINGS = {
     # One sync generates several hundred classes, many of them alike. Keeping them saves compiling them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The streams never forget a key, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording Python call sites costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

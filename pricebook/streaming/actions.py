@@ -13,10 +13,10 @@ from pricebook.streaming.running import Stream, maintain_aggregate, start
 
 def stream_action_feed(actions: DataFrame, folder: str, every: str | None = None) -> Stream:
     """Append every dated action that is not archived to the CSV files in ``<folder>/feed``, exactly once."""
-    feed = f"{folder}/feed"
+    spark, feed = actions.sparkSession, f"{folder}/feed"
     rows = action_feed(actions.where("NOT archived"), FIRST_EXPORT_MARK)
-    query = start(rows.writeStream.format("csv").options(path=feed, **WRITE_OPTIONS), f"{folder}/checkpoint", every)
-    return Stream([query], lambda: read_csv_feed(actions.sparkSession, feed, FEEDS["product_action"]))
+    query = start(spark, rows.writeStream.format("csv").options(path=feed, **WRITE_OPTIONS), folder, every)
+    return Stream([query], lambda: read_csv_feed(spark, feed, FEEDS["product_action"]))
 
 
 def stream_latest_action(actions: DataFrame, folder: str, every: str | None = None) -> Stream:

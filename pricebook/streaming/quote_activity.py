@@ -51,7 +51,7 @@ def stream_quote_edit_sessions(
 
     edits = _edits(raw_lines, slot_seconds=gap_minutes * 60).where("quote_number IS NOT NULL")
     writer = edits.select(*QUOTE, "slot", "edited_at").writeStream.foreachBatch(merge_batch)
-    return Stream([start(writer, f"{folder}/checkpoint", every)], target.read)
+    return Stream([start(spark, writer, folder, every)], target.read)
 
 
 def merge_sessions(sessions: DataFrame, gap_minutes: int) -> DataFrame:

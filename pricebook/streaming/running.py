@@ -3,16 +3,18 @@
 No job here sets a watermark: the ERP delivers rows up to months late, and every one of them counts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricebook.sources.schemas import schema
 from pricebook.streaming.targets import KeyedTable
 
 _POLL_SECONDS = 1
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -37,10 +39,11 @@ class Stream:
             query.stop()
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query with a batch ``every`` interval, such as "1 minute". Without one it ends once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _state_sized_to_cluster(spark):
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
 def maintain_aggregate(aggregate: DataFrame, key: Sequence[str], folder: str, every: str | None) -> Stream:
@@ -48,11 +51,24 @@ def maintain_aggregate(aggregate: DataFrame, key: Sequence[str], folder: str, ev
     columns = schema(**{field.name: field.dataType for field in aggregate.schema})
     target = KeyedTable(aggregate.sparkSession, f"{folder}/table", columns, key)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(target.upsert)
-    return Stream([start(writer, f"{folder}/checkpoint", every)], target.read)
+    return Stream([start(aggregate.sparkSession, writer, folder, every)], target.read)
 
 
 def append_rows(rows: DataFrame, folder: str, every: str | None) -> Stream:
     """Append a stream to a Parquet table. Spark's file sink logs the files of finished batches."""
     table = f"{folder}/table"
-    query = start(rows.writeStream.format("parquet").option("path", table), f"{folder}/checkpoint", every)
+    query = start(rows.sparkSession, rows.writeStream.format("parquet").option("path", table), folder, every)
     return Stream([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+
+
+@contextmanager
+def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """A query keeps the partitions that it first starts with. Unless their number is set, take one for each core."""
+    unset = spark.conf.get(_PARTITIONS_SETTING, None) is None
+    if unset:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_PARTITIONS_SETTING)

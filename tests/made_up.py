@@ -88,7 +88,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         made = [make() for _ in range(count)]
         return made + rng.sample(made, count // 12)
 
-    skus = ["A", "a", "B", "007", 'C,"1"', "µ　", "😀", "￮", "G", "H", "I", "J", "K", "L1", "NULL"]
+    skus = ["A", "a", "B", "007", 'C,"1"', "µ\u3000", "😀", "\uffee", "G", "H", "I", "J", "K", "L1", "NULL"]
     lines = ["L1", "L2", "007", "7", "l1"]
     accounts = [90714, *range(1, 25)]
     quotes = list(product("FEDP", range(1, 7)))
@@ -172,7 +172,9 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             {**quote(*key), "quote_status": pick(["A", "A "], ["a", " ", "C", "H"], 0.2), "country": country()}
             for key in quotes + rng.choices(quotes, k=10)
         ],
-        "quote_customer": rows(90, lambda: {**quote(*rng.choice(quotes)), "account": pick(accounts + [90714] * 3, [99])}),
+        "quote_customer": rows(
+            90, lambda: {**quote(*rng.choice(quotes)), "account": pick(accounts + [90714] * 3, [99])}
+        ),
         "quote_line": rows(2500, quote_line),
         "address_book": [
             {"st": st, "parent": pick([st, *accounts[:9]], [0, 99], 0.15), "status": pick(["S", "S "], ["s", " ", "X"])}

@@ -38,7 +38,8 @@ def test_each_export_replaces_the_feeds_with_what_is_new(command, tmp_path):
 
 
 def test_rules_come_from_a_file(command, tmp_path):
-    (tmp_path / "rules.json").write_text(json.dumps({"business_unit": "LAB", "night_starts": "21:00", "quote_types": ["E"]}))
+    rules = {"business_unit": "LAB", "night_starts": "21:00", "quote_types": ["E"]}
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
     (tmp_path / "lines.txt").write_text("007\n")
     command("seed", "line", tmp_path / "lines.txt", "--rules", tmp_path / "rules.json")
     command("archive-old-actions")

@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 from pricebook.functions.erp_values import clock_code, day_code
 from pricebook.functions.pricing import discounted
 from pricebook.functions.sql import literal, one_of
-from pricebook.operators.normalize import normalize_erp_amounts, normalize_erp_codes, normalize_erp_dates, null_sentinels
+from pricebook.operators.normalize import (
+    normalize_erp_amounts,
+    normalize_erp_codes,
+    normalize_erp_dates,
+    null_sentinels,
+)
 from tests.made_up import LARGEST
 from tests.support import bag, frame
 
@@ -44,7 +49,8 @@ def test_a_period_ends_with_the_last_second_of_its_day(spark):
 
 
 def test_clocks_that_are_no_time_of_day_give_null(spark):
-    rows = frame(spark, "raw_update_day int, raw_update_clock int", [(121166, c) for c in (126100, 120060, 240000, -1, None)])
+    stamps = [(121166, clock) for clock in (126100, 120060, 240000, -1, None)]
+    rows = frame(spark, "raw_update_day int, raw_update_clock int", stamps)
     assert column(normalize_erp_dates(rows), "e1_updated_date") == [None] * 5
 
 
@@ -57,22 +63,23 @@ def test_encoding_then_decoding_returns_the_moment(spark, moments):
 
 
 def test_amounts_are_exact_up_to_the_largest_integer(spark):
-    raw = frame(spark, "raw_price long, raw_discount long, raw_quantity long", [(1234567, 1250000, 100), (LARGEST, -1, 150)])
+    amounts = [(1234567, 1250000, 100), (LARGEST, -1, 150)]
+    raw = frame(spark, "raw_price long, raw_discount long, raw_quantity long", amounts)
     assert bag(normalize_erp_amounts(raw), "list_price", "discount", "min_order_quantity") == bag(
         [(Decimal("123.4567"), Decimal("12.5"), 1), (Decimal("922337203685477.5807"), Decimal("-0.00001"), None)]
     )
 
 
 def test_zero_and_nan_mean_none_only_in_the_named_columns(spark):
-    rows = frame(spark, "discount double, fixed_price long, other long", [(float("nan"), 0, 0), (0.0, 2, 0), (1.5, None, 1)])
+    amounts = [(float("nan"), 0, 0), (0.0, 2, 0), (1.5, None, 1)]
+    rows = frame(spark, "discount double, fixed_price long, other long", amounts)
     assert bag(null_sentinels(rows)) == bag([(None, None, 0), (None, 2, 0), (1.5, None, 1)])
 
 
 def test_only_spaces_are_trimmed_and_only_blank_item_codes_are_null(spark):
-    raw = frame(
-        spark, "iblitm string, ibmcu string, ibsrp3 string, ibstkt string", [(" a　 ", "  CN", "007", " "), (" ", "", " ", "d")]
-    )
-    assert bag(normalize_erp_codes(raw, "item_branch")) == bag([("a　", "CN", "007", ""), (None, "", None, "d")])
+    codes = [(" a\u3000 ", "  CN", "007", " "), (" ", "", " ", "d")]
+    raw = frame(spark, "iblitm string, ibmcu string, ibsrp3 string, ibstkt string", codes)
+    assert bag(normalize_erp_codes(raw, "item_branch")) == bag([("a\u3000", "CN", "007", ""), (None, "", None, "d")])
 
 
 _UNITS = st.integers(-(10**18), 10**18)
@@ -84,13 +91,14 @@ _UNITS = st.integers(-(10**18), 10**18)
 def test_a_discounted_price_is_exact_before_its_one_rounding(spark, pairs):
     amounts = [(Decimal(price).scaleb(-4), Decimal(percent).scaleb(-5)) for price, percent in pairs]
     with localcontext(prec=60):
-        expected = [(price * (1 - percent / 100)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for price, percent in amounts]
+        expected = [(price * (1 - off / 100)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for price, off in amounts]
     rows = frame(spark, "price decimal(19,4), off decimal(19,5)", amounts)
     assert column(rows.selectExpr(f"{discounted('price', 'off')} AS net"), "net") == expected
 
 
 def test_literals_survive_whatever_they_hold(spark):
-    values = ["it's", "back\\slash\\", "'; --", "", "线", True, -5, date(2021, 6, 15), datetime(2021, 3, 14, 2, 30, 0, 1)]
+    values = ["it's", "back\\slash\\", "'; --", "", "线", True, -5]
+    values += [date(2021, 6, 15), datetime(2021, 3, 14, 2, 30, 0, 1)]
     assert list(spark.range(1).selectExpr(*map(literal, values), one_of("id", [])).first()) == [*values, False]
 
 

@@ -33,7 +33,7 @@ def test_an_empty_feed_has_its_header(spark, tmp_path):
     assert written_text(frame(spark, "sku string, action string", []), tmp_path / "feed") == "sku,action\n"
 
 
-texts = st.none() | st.text(st.sampled_from(' ",\\\r\n\t#\0﻿a线') | st.characters(codec="utf-8"), max_size=6)
+texts = st.none() | st.text(st.sampled_from(' ",\\\r\n\t#\0\ufeffa线') | st.characters(codec="utf-8"), max_size=6)
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -54,15 +54,15 @@ def test_tomorrows_price_is_announced_at_night_even_for_a_discontinued_product(s
         product=[{"discontinued": True, "updated_date": MARK}],
         list_price=[{"list_price": Decimal(9), "effective_date": datetime(2021, 6, 16, 23, 59)}],
     )
-    delivery = Delivery(spark, folder)
-    feed = feeds.product_feed(delivery.table("product"), delivery.table("list_price"), MARK, datetime.combine(NOW, clock))
+    delivery, moment = Delivery(spark, folder), datetime.combine(NOW, clock)
+    feed = feeds.product_feed(delivery.table("product"), delivery.table("list_price"), MARK, moment)
     assert bag(feed, "list_price") == bag([(None,), (9,)] if night else [(None,)])
 
 
 def test_a_link_is_sent_for_a_changed_group_or_ship_to_but_not_for_itself(spark, tmp_path):
     folder = write_delivery(
         tmp_path,
-        ship_to=[{"st": 1, "updated_date": None}, {"st": 2, "updated_date": MARK}, {"st": 3, "updated_date": MARK - TICK}],
+        ship_to=[{"st": st, "updated_date": moment} for st, moment in enumerate([None, MARK, MARK - TICK], 1)],
         research_group_link=[
             {"st": 1, "updated_date": MARK},
             {"st": 2, "updated_date": None},

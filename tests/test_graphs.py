@@ -23,7 +23,8 @@ def test_ancestors_in_chains_cycles_and_their_tails(spark):
     parents |= {300: 301, 301: 300, 302: 300}
     parents |= dict.fromkeys(range(400, 450), 64)
     wanted = {130, 65, 64, 203, 204, 999}
-    found = ancestors_among(frame(spark, "node long, parent long", parents.items()), frame(spark, "ancestor long", zip(wanted)))
+    links = frame(spark, "node long, parent long", parents.items())
+    found = ancestors_among(links, frame(spark, "ancestor long", zip(wanted)))
     assert bag(found) == bag(walk_up(parents, wanted))
 
 

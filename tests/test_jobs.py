@@ -91,7 +91,7 @@ def test_catching_up_equals_running_each_sync_on_time(spark, run_on, tmp_path):
     late = Run.open(spark, folder, str(tmp_path / "late"), NOW)
     set_marks(late, sync=since, export=None)
     quote_sync.catch_up_daily_syncs(late)
-    on_time, caught_up = (store.table("quote_price").drop("quote_price_id") for store in (run_on(folder).store, late.store))
+    on_time, caught_up = (run.store.table("quote_price").drop("quote_price_id") for run in (run_on(folder), late))
     assert bag(caught_up) == bag(on_time)
     assert bag(caught_up, "min_order_quantity", "discount") == bag([(1, 9), (5, 5)])
     assert (late.store.mark(SYNC), late.store.mark(DUMMY_SYNC)) == (NOW, since)
@@ -153,16 +153,18 @@ def test_the_retention_period_ends_on_the_last_day_of_a_short_month(run_on, tmp_
 
 def test_key_lists_add_absent_keys_and_set_bad_ones_aside(run_on, tmp_path):
     run = run_on(write_delivery(tmp_path / "input", product=[{"discontinued": True}], ship_to=[{"status": "X"}]))
-    seed.seed_master_data(run, "sku", text_file(tmp_path / "skus", f"A\r\n 001　\r\n\r\n001\n\t1\r{'x' * 26}"))
+    seed.seed_master_data(run, "sku", text_file(tmp_path / "skus", f"A\r\n 001\u3000\r\n\r\n001\n\t1\r{'x' * 26}"))
     seed.seed_master_data(run, "ship_to", text_file(tmp_path / "ship_tos", f"10\r\n011\r\n11\r\n1.5\r\nabc\r\n{2**63}"))
-    assert bag(run.store.table("product"), "product", "discontinued") == bag([("A", True), ("001", False), ("1", False)])
+    products = run.store.table("product")
+    assert bag(products, "product", "discontinued") == bag([("A", True), ("001", False), ("1", False)])
     assert bag(run.store.table("ship_to"), "st", "status") == bag([(10, "X"), (11, "S")])
     assert bag(run.store.rejected("sku_list"), "problem") == bag([("long_code",)])
     assert bag(run.store.rejected("ship_to_list"), "key") == bag([("1.5",), ("abc",), (str(2**63),)])
 
 
 def test_the_quarantine_keeps_the_raw_values(spark, tmp_path):
-    folder = write_delivery(tmp_path / "input", quote_line=[{}, {"sku": "B  ", "raw_quantity": 150, "raw_effective": 0}])
+    broken = {"sku": "B  ", "raw_quantity": 150, "raw_effective": 0}
+    folder = write_delivery(tmp_path / "input", quote_line=[{}, broken])
     clean, quarantine = ingest_quote_lines(Erp.from_folder(spark, folder), str(tmp_path / "ingested"))
     assert bag(clean, "sku") == bag([("A",)])
     assert bag(quarantine, "problem", "raw.q5litm", "raw.q5qty") == bag([("bad_quantity", "B  ", 150)])

@@ -1,6 +1,6 @@
 """The rules of quote resolution, case by case. Each case is one quote, and all are resolved together."""
 
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -51,7 +51,10 @@ LINE_CASES = {
         [("A", "L2", 1), ("U", "L1", 1)],
     ),
     "lines with both codes are copies as SKU terms only": ([off(1, ppl="L2"), off(1)], [("A", "L2", 1)]),
-    "a line is open on its last day": ([off(1, raw_expiry=121166), off(9, raw_expiry=121165, **NEWER)], [("A", None, 1)]),
+    "a line is open on its last day": (
+        [off(1, raw_expiry=121166), off(9, raw_expiry=121165, **NEWER)],
+        [("A", None, 1)],
+    ),
     "fractions and other countries are left out": ([off(1, raw_quantity=150), off(1, country="cn")], []),
 }
 

@@ -60,7 +60,8 @@ def test_a_merge_overwrites_with_nulls_and_keeps_ids_unique_across_both_quote_ta
             lambda: draft.merge("quote_price", change, QUOTE_KEY),
             lambda: draft.merge("dummy_quote_price", change, QUOTED_ITEM),
         )
-    assert bag(store.table("quote_price"), "sku", "discount", "quote_price_id > 9") == bag([("A", None, True), ("B", 5, False)])
+    merged = store.table("quote_price")
+    assert bag(merged, "sku", "discount", "quote_price_id > 9") == bag([("A", None, True), ("B", 5, False)])
     assert store.paired_table("quote_price").select("quote_price_id").distinct().count() == 3
 
 

@@ -68,4 +68,5 @@ def test_the_best_row_is_found_among_extreme_values(spark):
 def test_products_can_be_selected_by_code_from_a_table_without_a_flag(spark):
     archive = frame(spark, "product string, product_type string", [("A", "S"), ("A", "P"), ("B", "S")])
     codes = frame(spark, "product string", [("A",), ("A",)])
-    assert bag(select_products(archive, ["product", "discontinued"], product_type="S", codes=codes)) == bag([("A", None)])
+    selected = select_products(archive, ["product", "discontinued"], product_type="S", codes=codes)
+    assert bag(selected) == bag([("A", None)])
