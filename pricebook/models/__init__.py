@@ -1 +1 @@
-"""Learned scores, segments and suggestions, trained with Spark ML."""
+"""Scores, segments and suggestions that are learned from the data."""

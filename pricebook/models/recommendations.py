@@ -1,100 +1,80 @@
 """Which product lines to quote next to each ship-to, going by what similar ship-tos have negotiated."""
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.operators.joins import balanced_join, fan_out_join
+from pricebook.operators.groups import count_copies
+from pricebook.operators.joins import balanced_join, fan_out_join, restrict_to_keys
 from pricebook.operators.mutations import delete_by_keys
 from pricebook.operators.ship_tos import select_ship_tos
 from pricebook.rules import ACTIVE_SHIP_TO
-from pricebook.runtime import checkpoint, spread_evenly
-
-# The peer group of ship-tos without any quotes.
-_EVERYONE = -1
+from pricebook.runtime import checkpoint, in_parallel, spread_evenly
 
-_MAX_PEER_GROUPS = 64
-_BASKET_FEATURES = 1024
+# Stands in for a signature line in the ranking of lines among all ship-tos.
+_EVERYONE = "'(all)'"
 
-# How many ship-tos' worth of weight the habits of all customers have within a peer group.
-_PRIOR_PEERS = 20
+# How many ship-tos' worth of weight the habits of all customers have among a ship-to's peers.
+_PRIOR_PEERS = 100
 
 
 def held_lines(quotes: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct ``st`` and ``ppl`` with stored terms, whether for the line or for one of its SKUs."""
-    by_sku = fan_out_join(quotes.select("sku", "st").distinct(), members, ["sku"])
-    return by_sku.select("st", "ppl").union(quotes.where("ppl IS NOT NULL").select("st", "ppl")).distinct()
+    """Each ``st`` and ``ppl`` with the number of that line's ``skus`` for which the ship-to has stored terms."""
+    by_sku = fan_out_join(quotes.where("ppl IS NULL").select("sku", "st").distinct(), members, ["sku"])
+    by_line = quotes.where("ppl IS NOT NULL").select("sku", "st", "ppl")
+    return count_copies(by_sku.unionByName(by_line).distinct().drop("sku"), "skus")
 
 
-def recommend_product_lines(quotes: DataFrame, members: DataFrame, ship_tos: DataFrame, top: int = 5) -> DataFrame:
-    """For each active ship-to, the ``top`` sellable lines on which it has no terms yet, by ``rank``.
+def recommend_product_lines(held: DataFrame, members: DataFrame, ship_tos: DataFrame, top: int = 5) -> DataFrame:
+    """For each active ship-to, the ``top`` sellable lines that are not among its ``held_lines``, by ``rank``.
 
-    Ship-tos are clustered into peer groups by the lines that they hold. A line's ``score`` is the share of
-    the peers who hold it, pulled towards its share among all ship-tos, and ``peer_holders`` is their
-    number. Ship-tos without quotes get the most widely held lines.
+    A ship-to's ``signature_line`` is the one that sets it apart most: it has many of its SKUs, and few
+    others hold it. Ship-tos with the same signature are peers. A line's ``score`` is the share of the peers
+    who hold it, pulled towards its share among all ship-tos, and ``peer_holders`` is their number.
+    Ship-tos without quotes have no signature and get the most widely held lines.
 
-    Neither ship-tos nor lines are paired with each other. Lines are ranked once for each group, and a
-    ship-to that holds n lines finds its exact best among the first n + ``top`` of two such rankings.
+    Neither ship-tos nor lines are paired with each other. Lines are ranked once for each signature and
+    once overall, and a ship-to that holds n lines finds its exact best among the first n + ``top`` of both.
     """
-    held = checkpoint(held_lines(quotes, members))
-    peers, holders = _peer_groups(held)
-    rankings = checkpoint(_rank_lines(held, peers, members.select("ppl").distinct(), holders))
-
-    customers = select_ship_tos(ship_tos, ACTIVE_SHIP_TO).join(peers, "st", "left")
-    wanted = spread_evenly(customers).selectExpr(
-        "st",
-        "coalesce(group_size, 0) AS own_group_size",
-        "peer_group AS own_group",
-        f"explode(sequence(1, coalesce(line_count, 0) + {top})) AS place",
-    ).selectExpr("*", f"explode(array(own_group, {_EVERYONE})) AS peer_group")
-    options = balanced_join(wanted, rankings, ["place", "peer_group"])
+    held = checkpoint(held)
+    holders = max(held.select("st").distinct().count(), 1)
+    shares = checkpoint(held.groupBy("ppl").agg(F.expr(f"count(*) / {holders} AS share")))
+    peers, sellable = in_parallel(
+        held.sparkSession,
+        lambda: checkpoint(_signatures(held, shares)),
+        lambda: checkpoint(restrict_to_keys(shares, members, ["ppl"])),
+    )
+    sized = balanced_join(peers, count_copies(peers.select("signature_line"), "peers"), ["signature_line"])
+    customers = select_ship_tos(ship_tos, ACTIVE_SHIP_TO).join(sized, "st", "left")
+    places = (
+        spread_evenly(customers)
+        .selectExpr("*", f"explode(sequence(1, int(coalesce(line_count, 0)) + {top})) AS place")
+        .selectExpr("*", f"explode(array(signature_line, {_EVERYONE})) AS ranking")
+    )
+    options = balanced_join(places, _rankings(held, peers, sellable), ["place", "ranking"])
     scored = (
         delete_by_keys(options, held, ["st", "ppl"])
-        .groupBy("st", "ppl")
+        .groupBy("st", "ppl", "signature_line")
         .agg(
-            F.expr(f"max(evidence / (own_group_size + {_PRIOR_PEERS})) AS score"),
+            F.expr(f"max(evidence / (coalesce(peers, 0) + {_PRIOR_PEERS})) AS score"),
             F.expr("max(peer_holders) AS peer_holders"),
         )
     )
     rank = "row_number() OVER (PARTITION BY st ORDER BY score DESC, ppl) AS rank"
-    return scored.selectExpr("st", rank, "ppl", "score", "peer_holders").where(f"rank <= {top}")
+    return scored.selectExpr("st", rank, "ppl", "score", "signature_line", "peer_holders").where(f"rank <= {top}")
 
 
-def _peer_groups(held: DataFrame) -> tuple[DataFrame, int]:
-    """Each ship-to with its ``peer_group``, that group's size and its own number of lines; and how many there are."""
-    baskets = checkpoint(held.groupBy("st").agg(F.expr("collect_list(ppl) AS lines")))
-    holders = baskets.count()
-    groups = min(_MAX_PEER_GROUPS, math.isqrt(holders // _PRIOR_PEERS))
-    if groups < 2:
-        grouped = baskets.selectExpr("*", "0 AS peer_group")
-    else:
-        stages = [
-            HashingTF(inputCol="lines", outputCol="basket", numFeatures=_BASKET_FEATURES, binary=True),
-            Normalizer(inputCol="basket", outputCol="features"),
-            KMeans(k=groups, seed=1, solver="row", maxIter=10, tol=1e-2, predictionCol="peer_group"),
-        ]
-        grouped = Pipeline(stages=stages).fit(baskets).transform(baskets)
-    peers = grouped.selectExpr("st", "peer_group", "size(lines) AS line_count")
-    sizes = peers.groupBy("peer_group").agg(F.expr("count(*) AS group_size"))
-    return checkpoint(balanced_join(peers, sizes, ["peer_group"])), holders
+def _signatures(held: DataFrame, shares: DataFrame) -> DataFrame:
+    by_ship_to = balanced_join(held, shares, ["ppl"]).groupBy("st")
+    return by_ship_to.agg(
+        F.expr("min_by(ppl, struct(log1p(skus) * ln(share), ppl)) AS signature_line"), F.expr("count(*) AS line_count")
+    )
 
 
-def _rank_lines(held: DataFrame, peers: DataFrame, sellable_lines: DataFrame, holders: int) -> DataFrame:
-    """The ``place`` of each line in each group that holds it, and among everyone."""
-    prior = f"{_PRIOR_PEERS} * count(*) / {max(holders, 1)} AS prior"
-    overall = held.groupBy("ppl").agg(F.expr(prior)).join(sellable_lines, "ppl")
-    in_groups = held.join(peers, "st").groupBy("peer_group", "ppl").agg(F.expr("count(*) AS peer_holders"))
-    lines = in_groups.join(overall, "ppl").unionByName(
-        overall.selectExpr("*", f"{_EVERYONE} AS peer_group", "0L AS peer_holders")
-    )
-    return lines.selectExpr(
-        "peer_group",
-        "ppl",
-        "peer_holders",
-        "peer_holders + prior AS evidence",
-        "row_number() OVER (PARTITION BY peer_group ORDER BY peer_holders + prior DESC, ppl) AS place",
+def _rankings(held: DataFrame, peers: DataFrame, shares: DataFrame) -> DataFrame:
+    """The ``place`` of each line in the ``ranking`` of each signature whose ship-tos hold it, and overall."""
+    among_peers = count_copies(held.join(peers, "st").selectExpr("signature_line AS ranking", "ppl"), "peer_holders")
+    lines = balanced_join(among_peers, shares, ["ppl"]).unionByName(
+        shares.selectExpr("*", f"{_EVERYONE} AS ranking", "0L AS peer_holders")
     )
+    weighed = lines.selectExpr("* EXCEPT (share)", f"peer_holders + {_PRIOR_PEERS} * share AS evidence")
+    return weighed.selectExpr("*", "row_number() OVER (PARTITION BY ranking ORDER BY evidence DESC, ppl) AS place")

@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pricebook.plans.cleanup import run_cleanup
 from pricebook.plans.export import run_export
-from pricebook.plans.run import Run, job
+from pricebook.plans.run import Run
 from pricebook.plans.seed import create_tables, seed_master_data
 from pricebook.plans.sync import run_sync
 
@@ -22,8 +23,10 @@ def run_daily_cycle(run: Run) -> None:
         progress = f"cycle.{step.__name__}"
         if run.store.mark(progress) == run.time:
             log.info("%s is already done for %s", step.__name__, run.time)
-        else:
-            _cycle_step(run, step, progress)
+            continue
+        with run.store.update() as draft:
+            step(replace(run, store=draft))
+            draft.set_mark(progress, run.time)
 
 
 def run_first_load(run: Run, key_lists: Mapping[str, str]) -> None:
@@ -35,9 +38,3 @@ def run_first_load(run: Run, key_lists: Mapping[str, str]) -> None:
     for kind, path in key_lists.items():
         seed_master_data(run, kind, path)
     run_daily_cycle(run)
-
-
-@job
-def _cycle_step(run: Run, step, progress: str) -> None:
-    step(run)
-    run.store.set_mark(progress, run.time)

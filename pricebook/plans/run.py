@@ -73,7 +73,8 @@ def job(work: Callable) -> Callable:
         started = time.monotonic()
         with run.store.update() as draft:
             result = work(replace(run, store=draft), *args, **kwargs)
-        log.info("%s took %.1f s", work.__name__, time.monotonic() - started)
+        label = " ".join([work.__name__, *[value for value in (*args, *kwargs.values()) if isinstance(value, str)]])
+        log.info("%s took %.1f s", label, time.monotonic() - started)
         return result
 
     return as_one_update

@@ -32,4 +32,5 @@ def recommend_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five product lines to quote next to each active ship-to."""
     delivery = Delivery(spark, data_dir)
     members = sku_line_map(delivery.erp.branches)
-    return recommendations.recommend_product_lines(delivery.table("quote_price"), members, delivery.table("ship_to"))
+    held = recommendations.held_lines(delivery.table("quote_price"), members)
+    return recommendations.recommend_product_lines(held, members, delivery.table("ship_to"))

@@ -6,8 +6,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from pricebook.models.recommendations import recommend_product_lines
+from pricebook.models.recommendations import held_lines, recommend_product_lines
+from pricebook.operators.catalog import sku_line_map
 from pricebook.queries import predictions
+from pricebook.queries.delivery import Delivery
 from pricebook.queries.sql import statement
 from tests.made_up import LONG_AGO, NOW, hostile_tables, write_delivery
 from tests.support import assert_same_table, bag, frame, run_sql
@@ -85,7 +87,7 @@ def test_suggestions_recover_a_line_that_was_held_out(spark):
     members = frame(spark, "sku string, ppl string", {(line, line) for line, _, _ in pairs})
     ship_tos = frame(spark, "st long, status string", [(0, "X"), *[(st, "S") for st in range(1, 801)]])
 
-    rows = recommend_product_lines(quotes, members, ship_tos, top=2).collect()
+    rows = recommend_product_lines(held_lines(quotes, members), members, ship_tos, top=2).collect()
     assert bag((row.st, row.rank) for row in rows) == bag((st, rank) for st in range(1, 801) for rank in (1, 2))
     assert not any(row.ppl in ("withdrawn", *baskets.get(row.st, [])) for row in rows)
     assert all(0 < row.score <= 1 for row in rows)
@@ -93,6 +95,21 @@ def test_suggestions_recover_a_line_that_was_held_out(spark):
     assert sum(row.ppl == held_out.get(row.st) for row in rows) >= 0.75 * len(held_out)
 
 
+def test_suggestions_are_as_good_as_popular_lines_where_peers_have_little_in_common(spark, medium_dir):
+    delivery = Delivery(spark, medium_dir)
+    members = sku_line_map(delivery.erp.branches)
+    held = held_lines(delivery.table("quote_price"), members).toArrow().to_pandas().sort_values(["st", "ppl"])
+    held_out = held[held.groupby("st").ppl.transform("size") >= 3].groupby("st").sample(1, random_state=0)
+    known = held.drop(held_out.index)
+
+    training = frame(spark, "st long, ppl string, skus long", known.itertuples(index=False))
+    suggested = recommend_product_lines(training, members, delivery.table("ship_to")).toArrow().to_pandas()
+    held_out = held_out[held_out.st.isin(suggested.st)]
+    popular, own = known.ppl.value_counts().index, known.groupby("st").ppl.agg(list)
+    popular_hits = sum(line in popular.drop(own[st])[:5] for st, line in zip(held_out.st, held_out.ppl))
+    assert len(held_out.merge(suggested)) >= 0.95 * popular_hits > 0
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_empty_tables_give_no_rows(spark, empty_dir, model):
     assert model(spark, empty_dir).collect() == []
