@@ -31,16 +31,25 @@ def stamped_since(day: str, clock: str, moment: datetime) -> str:
     return f"({day} > {code} OR ({day} = {code} AND {clock} >= {clock_code(moment)}))"
 
 
+def is_day(code: str) -> str:
+    """A CYYDDD code stands for a day."""
+    return f"({code} >= 1 AND {code} <= 999999)"
+
+
+def is_clock(code: str) -> str:
+    """An HHMMSS code stands for a time of day."""
+    return f"({code} >= 0 AND {code} < 240000 AND {code} % 10000 < 6000 AND {code} % 100 < 60)"
+
+
 def decode_day(code: str) -> str:
     """The date of a CYYDDD code. Days past the year's end roll over; other bad codes give null."""
     new_year = f"make_date({FIRST_YEAR} + int({code} DIV 1000), 1, 1)"
-    return f"IF({code} >= 1 AND {code} <= 999999, date_add({new_year}, {code} % 1000 - 1), NULL)"
+    return f"IF({is_day(code)}, date_add({new_year}, {code} % 1000 - 1), NULL)"
 
 
 def decode_clock(code: str) -> str:
     """The second of the day of an HHMMSS code, or null if it is no time of day."""
-    valid = f"{code} >= 0 AND {code} < 240000 AND {code} % 10000 < 6000 AND {code} % 100 < 60"
-    return f"IF({valid}, {code} DIV 10000 * 3600 + {code} DIV 100 % 100 * 60 + {code} % 100, NULL)"
+    return f"IF({is_clock(code)}, {code} DIV 10000 * 3600 + {code} DIV 100 % 100 * 60 + {code} % 100, NULL)"
 
 
 def decode_moment(day: str, second: str = "0") -> str:

@@ -8,7 +8,8 @@ from pricebook.operators.joins import balanced_join, fan_out_join, restrict_to_k
 from pricebook.operators.mutations import delete_by_keys
 from pricebook.operators.ship_tos import select_ship_tos
 from pricebook.rules import ACTIVE_SHIP_TO
-from pricebook.runtime import checkpoint, in_parallel, spread_evenly
+from pricebook.runtime import in_parallel, spread_evenly
+from pricebook.sources.tables import scratch_table
 
 # Stands in for a signature line in the ranking of lines among all ship-tos.
 _EVERYONE = "'(all)'"
@@ -35,13 +36,13 @@ def recommend_product_lines(held: DataFrame, members: DataFrame, ship_tos: DataF
     Neither ship-tos nor lines are paired with each other. Lines are ranked once for each signature and
     once overall, and a ship-to that holds n lines finds its exact best among the first n + ``top`` of both.
     """
-    held = checkpoint(held)
+    held = scratch_table(held)
     holders = max(held.select("st").distinct().count(), 1)
-    shares = checkpoint(held.groupBy("ppl").agg(F.expr(f"count(*) / {holders} AS share")))
+    shares = scratch_table(held.groupBy("ppl").agg(F.expr(f"count(*) / {holders} AS share")))
     peers, sellable = in_parallel(
         held.sparkSession,
-        lambda: checkpoint(_signatures(held, shares)),
-        lambda: checkpoint(restrict_to_keys(shares, members, ["ppl"])),
+        lambda: scratch_table(_signatures(held, shares)),
+        lambda: scratch_table(restrict_to_keys(shares, members, ["ppl"])),
     )
     sized = balanced_join(peers, count_copies(peers.select("signature_line"), "peers"), ["signature_line"])
     customers = select_ship_tos(ship_tos, ACTIVE_SHIP_TO).join(sized, "st", "left")

@@ -1,4 +1,4 @@
-"""Following links of any length in a logarithmic number of passes, each saved as a reliable checkpoint."""
+"""Following links of any length in a logarithmic number of passes, each saved in the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricebook.operators.joins import balanced_join, flag_keys
 from pricebook.operators.mutations import delete_by_keys
 from pricebook.runtime import checkpoint
+from pricebook.sources.tables import scratch_table
 
 
 def ancestors_among(parents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -15,8 +16,9 @@ def ancestors_among(parents: DataFrame, wanted: DataFrame) -> DataFrame:
     each ``ancestor`` of interest once. Every pass doubles how far up the nodes have looked. Apart from
     the wanted ancestors a node only remembers the farthest one, so the full closure is never built.
     """
+    # Passes are saved as tables, because through checkpoints Spark would square its size estimate each time.
     links = parents.selectExpr("node", "parent AS ancestor", "1L AS distance")
-    latest = checkpoint(flag_keys(links, wanted, ["ancestor"], "wanted"))
+    latest = scratch_table(flag_keys(links, wanted, ["ancestor"], "wanted"))
     found = latest.where("wanted")
     reach = 1
     while not latest.where("wanted").isEmpty():
@@ -25,7 +27,7 @@ def ancestors_among(parents: DataFrame, wanted: DataFrame) -> DataFrame:
             "node AS via", "ancestor", f"distance + {reach} AS distance", "wanted"
         )
         extended = balanced_join(farthest.selectExpr("node", "ancestor AS via"), onward, ["via"]).drop("via")
-        latest = checkpoint(delete_by_keys(extended, found, ["node", "ancestor"]))
+        latest = scratch_table(delete_by_keys(extended, found, ["node", "ancestor"]))
         found = found.union(latest.where("wanted"))
         reach *= 2
     return found.drop("wanted")

@@ -89,4 +89,6 @@ def blocked_join(
     copied = balanced_join(rows, crowded, key, "left").selectExpr(
         "* EXCEPT (_blocks)", f"explode(sequence(0, {blocks} - 1)) AS _block"
     )
-    return balanced_join(copied, dealt.hint("merge"), [*key, "_block"]).drop("_block")
+    block = [*key, "_block"]
+    # A broadcast would bring all blocks together again.
+    return spread_evenly(copied, *block).join(dealt.hint("merge"), block).drop("_block")

@@ -15,7 +15,7 @@ from pricebook.sources.erp import Erp
 from pricebook.sources.schemas import QUOTE
 
 # How an assignment finds its addresses: by their parent account or by their own.
-ROUTE = ["via_parent", "account"]
+ROUTE = ["account", "via_parent"]
 
 
 @dataclass(frozen=True)

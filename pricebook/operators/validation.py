@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pricebook.functions.sql import all_known, literal
+from pricebook.functions.erp_values import is_clock, is_day
+from pricebook.functions.sql import literal
 from pricebook.operators.normalize import (
     normalize_erp_amounts,
     normalize_erp_codes,
@@ -16,6 +17,9 @@ from pricebook.rules import MAX_LINE_LENGTH, MAX_SKU_LENGTH
 
 _DATES = ("effective_date", "expiration_date", "e1_updated_date")
 
+# Tested on the raw codes: a filter on decoded values would decode every row a second time.
+_DAYS_VALID = " AND ".join(map(is_day, ("raw_effective", "raw_expiry", "raw_update_day")))
+
 
 @dataclass(frozen=True)
 class Checks:
@@ -35,7 +39,7 @@ QUOTE_LINE_CHECKS = Checks(
         "long_code": f"length(sku) > {MAX_SKU_LENGTH} OR length(ppl) > {MAX_LINE_LENGTH}",
         "bad_quantity": "min_order_quantity IS NULL",
         "no_amount": "raw_discount IS NULL OR raw_fixed_price IS NULL",
-        "bad_date": f"NOT {all_known(_DATES)}",
+        "bad_date": f"({_DAYS_VALID} AND {is_clock('raw_update_clock')}) IS NOT TRUE",
     },
 )
 
@@ -45,8 +49,8 @@ BASE_PRICE_CHECKS = Checks(
     {
         "no_item": "sku IS NULL",
         "long_code": f"length(sku) > {MAX_SKU_LENGTH}",
-        "no_amount": "list_price IS NULL",
-        "bad_date": f"NOT {all_known(_DATES)}",
+        "no_amount": "raw_price IS NULL",
+        "bad_date": f"({_DAYS_VALID}) IS NOT TRUE",
         "reversed": "expiration_date < effective_date",
     },
 )

@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Rows in memory take about this many times their size in Parquet.
+_UNPACKING_FACTOR = 8
 _BYTES_TO_OCCUPY_A_CORE = 16 << 20
 
 
@@ -78,14 +80,18 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Whether the tables behind the rows are together within the session's size limit for a broadcast."""
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the tables behind the rows, once unpacked, are within the session's size limit for a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) * _UNPACKING_FACTOR <= limit
 
 
-def spread_evenly(rows: DataFrame) -> DataFrame:
-    """Deal rows over all cores before they are multiplied, unless their input keeps all cores busy anyway."""
+def spread_evenly(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows over all cores before they are multiplied, in turn or by the given columns.
+
+    Adaptive execution would put so few bytes in one task. Input that occupies all cores is left alone.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE else rows
+    return rows.repartition(cores, *by) if input_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

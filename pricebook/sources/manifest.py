@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_MANIFEST_NAME = re.compile(r"(\d+)\.json")
+_MANIFEST_NAME = re.compile(r"/(\d{10})\.json[,\]]")
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -21,7 +21,8 @@ class Manifests:
     """The manifests in one folder of any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._folder = self._new_path(folder)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,8 +30,9 @@ class Manifests:
         """The number and content of the newest manifest; 0 and nothing if there is none."""
         if not self._files.exists(self._folder):
             return 0, {}
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._folder))
-        number = max((int(found[1]) for name in names if (found := _MANIFEST_NAME.fullmatch(name))), default=0)
+        # One call for the whole listing, since a stream adds a manifest with every batch.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._folder))
+        number = max(map(int, _MANIFEST_NAME.findall(self._jvm.java.util.Arrays.deepToString(paths))), default=0)
         return number, self.read(number) if number else {}
 
     def read(self, number: int) -> dict:

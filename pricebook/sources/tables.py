@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricebook.runtime import scratch_folder
 from pricebook.sources.schemas import ERP_TABLES, FLAG, PAIRED_FILES, STORE_TABLES, schema
 
 
@@ -42,6 +43,11 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Keep rows as a table in the shared folder. Unlike a checkpoint, it tells Spark their true size."""
+    return write_table(rows, scratch_folder(rows.sparkSession))
+
+
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
     """A table without rows, which the optimizer recognises as empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in columns]

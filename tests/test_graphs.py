@@ -28,6 +28,12 @@ def test_ancestors_in_chains_cycles_and_their_tails(spark):
     assert bag(found) == bag(walk_up(parents, wanted))
 
 
+def test_the_top_of_a_very_long_chain_is_found(spark):
+    links = spark.range(5000).selectExpr("id AS node", "id + 1 AS parent")
+    found = ancestors_among(links, frame(spark, "ancestor long", [(5000,)]))
+    assert bag(found) == bag((node, 5000, 5000 - node) for node in range(5000))
+
+
 def test_components_of_shuffled_chains_and_a_hub(spark):
     nodes = random.Random(4).sample(range(-50, 1000), 400)
     chain, other_chain, hub = nodes[:250], nodes[250:300], nodes[300:]

@@ -52,7 +52,7 @@ def test_the_output_of_one_key_is_spread_over_tasks(spark, tmp_path, limits):
         write_table(spark.range(size, numPartitions=1).selectExpr("0 AS k", f"id AS {name}"), str(tmp_path / name))
         for name, size in (("a", 200), ("b", 20_000))
     )
-    with settings(spark, limits | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, limits):
         assert largest_task_share(fan_out_join(rows, partners, ["k"])) <= 0.51
 
 
