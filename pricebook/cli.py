@@ -9,7 +9,7 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.plans import cleanup, control_totals, cycle, exchange, export, quote_sync, seed, sync
+from pricebook.plans import cleanup, control_totals, cycle, exchange, export, ingest, quote_sync, seed, sync
 from pricebook.plans.run import Run, set_marks
 from pricebook.rules import DEFAULT_RULES, Rules
 from pricebook.runtime import build_session
@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     run = Run.open(spark, options.input, options.output, options.run_time, _load_rules(options.rules))
     if options.erp_database:
-        run = replace(run, erp=Erp.from_database(Database.from_settings(spark, "erp"), dict(options.erp_table)))
+        run = replace(run, erp=Erp.from_database(Database.from_settings(spark, "erp"), dict(options.table_name)))
     options.handler(run, options)
 
 
@@ -100,6 +100,22 @@ def _publish_quotes(run: Run, options: argparse.Namespace) -> None:
     exchange.publish_quotes(run, Database.from_settings(run.store.spark, "store"), options.table, options.since)
 
 
+def _import_store(run: Run, options: argparse.Namespace) -> None:
+    """Copy a store out of the database set as spark.pricebook.store.url."""
+    exchange.import_store(run, Database.from_settings(run.store.spark, "store"), dict(options.table_name))
+
+
+def _extract_changes(run: Run, options: argparse.Namespace) -> None:
+    """Write the raw quote lines changed since a moment to a new folder."""
+    exchange.extract_changed_quote_lines(run.erp, options.since, run.today, options.folder, run.rules)
+
+
+def _ingest(run: Run, options: argparse.Namespace) -> None:
+    """Write the decoded quote lines and prices to a new folder, each with a quarantine."""
+    ingest.ingest_quote_lines(run.erp, f"{options.folder}/quote_line")
+    ingest.ingest_base_prices(run.erp, f"{options.folder}/base_price")
+
+
 def _set_marks(run: Run, options: argparse.Namespace) -> None:
     """Set the times of the last sync and export. A mark that is not given is cleared."""
     set_marks(run, options.sync, options.export)
@@ -121,12 +137,12 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     common.add_argument("--erp-database", action="store_true", help="read the ERP from spark.pricebook.erp.url")
     common.add_argument(
-        "--erp-table",
+        "--table-name",
         action="append",
         default=[],
         type=lambda text: text.split("=", 1),
         metavar="OURS=THEIRS",
-        help="what a table is called in the ERP's database",
+        help="what a table is called in its database",
     )
 
     parser = argparse.ArgumentParser(prog="pricebook", description="Keep a price store in step with an ERP system.")
@@ -138,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler or described)
         return added
 
-    for whole_job in (_daily, _sync, _export, _cleanup, _status):
+    for whole_job in (_daily, _sync, _export, _cleanup, _status, _import_store):
         command(whole_job)
     first_load = command(_first_load)
     for key_list in ("--skus", "--lines", "--ship-tos"):
@@ -151,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     publishing = command(_publish_quotes)
     publishing.add_argument("table")
     publishing.add_argument("--since", **moment, help="publish only the lines changed since then")
+    command(_ingest).add_argument("folder")
+    extracting = command(_extract_changes)
+    extracting.add_argument("folder")
+    extracting.add_argument("--since", **moment, required=True)
     marks = command(_set_marks)
     marks.add_argument("--sync", **moment)
     marks.add_argument("--export", **moment)

@@ -41,3 +41,8 @@ def one_of(column: str, values: Iterable[Value]) -> str:
 def all_known(columns: Iterable[str]) -> str:
     """None of the columns is null."""
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def joined_text(columns: Iterable[str]) -> str:
+    """The values of a key as one text, separated by bars."""
+    return f"concat_ws('|', {listed(f'string({column})' for column in columns)})"

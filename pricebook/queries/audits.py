@@ -1,10 +1,10 @@
-"""Checks of the ERP's data, and of what the syncs and the winner policy make of it."""
+"""Checks of the ERP's data, of what the syncs and the winner policy make of it, and of the store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.operators.quote_resolution import resolve_quotes
 from pricebook.queries.delivery import Delivery
-from pricebook.reports import erp_quality, quote_audit
+from pricebook.reports import erp_quality, quote_audit, store_audit
 
 
 def profile_erp_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,22 @@ def quote_precedence_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many candidates each quote expands to, to spot the few that dominate a sync."""
     return quote_audit.fan_out_sizes(Delivery(spark, data_dir).open_quotes())
+
+
+def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's repeated keys and dangling links, which a database's constraints would have refused."""
+    return store_audit.integrity_findings(Delivery(spark, data_dir).table)
+
+
+def reconcile_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored list prices that are missing, outdated or obsolete, going by the ERP."""
+    delivery = Delivery(spark, data_dir)
+    tables = map(delivery.table, ("product", "list_price"))
+    return store_audit.reconcile_list_prices(delivery.erp.prices, *tables, delivery.time)
+
+
+def unannounced_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list prices from the day of the last export that the next product feed leaves out."""
+    delivery = Delivery(spark, data_dir)
+    tables = map(delivery.table, ("product", "list_price"))
+    return store_audit.unannounced_list_prices(*tables, delivery.mark, delivery.time)

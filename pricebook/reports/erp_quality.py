@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pricebook.functions.sketches import estimated_distinct
-from pricebook.functions.sql import all_known, listed, literal
+from pricebook.functions.sql import all_known, joined_text, listed, literal
 from pricebook.operators.groups import count_copies
 from pricebook.operators.joins import balanced_join, union_all
 from pricebook.operators.sequences import magnitude_block, running_totals
@@ -135,7 +135,7 @@ def _repeated_keys(table: str, rows: DataFrame) -> DataFrame:
         .where("row_count > 1")
         .selectExpr(
             f"{literal(table)} AS table_name",
-            f"concat_ws('|', {listed(f'string({column})' for column in key)}) AS key_text",
+            f"{joined_text(key)} AS key_text",
             "row_count",
             "version_count",
         )

@@ -124,6 +124,8 @@ _GROUP_DETAILS = schema(
     sourcing=TEXT,
 )
 
+RESEARCH_GROUPS = schema(schema(research_group_id=LONG), _GROUP_DETAILS, AUDIT)
+
 STORE_TABLES = {
     "product": _PRODUCTS,
     "product_discontinued": _PRODUCTS,
@@ -133,14 +135,7 @@ STORE_TABLES = {
     "dummy_quote_price": _QUOTE_PRICES,
     "product_action": _ACTIONS,
     "product_action_backup": _ACTIONS,
-    "research_group_link": schema(
-        schema(research_group_id=LONG),
-        _GROUP_DETAILS,
-        AUDIT,
-        st=LONG,
-        link_updated_by=TEXT,
-        link_updated_date=MOMENT,
-    ),
+    "research_group_link": schema(RESEARCH_GROUPS, st=LONG, link_updated_by=TEXT, link_updated_date=MOMENT),
 }
 
 # The three price tables and their serial id columns.

@@ -9,10 +9,13 @@ from py4j.protocol import Py4JJavaError
 
 from pricebook.operators.mutations import RepeatedKeyError
 from pricebook.operators.quote_selection import changed_quote_lines
-from pricebook.plans.exchange import extract_changed_quote_lines
+from pricebook.plans.exchange import extract_changed_quote_lines, import_store
+from pricebook.plans.run import Run
 from pricebook.sources.database import Database, publish_table
 from pricebook.sources.erp import Erp
-from tests.made_up import MARK, NOW
+from pricebook.sources.schemas import AUDIT, RESEARCH_GROUPS, STORE_TABLES
+from pricebook.sources.tables import read_snapshot_table
+from tests.made_up import MARK, NOW, hostile_tables, write_delivery
 from tests.support import bag, frame, physical_plan
 
 COLUMNS = "sku string, price decimal(19,4), note string, changed timestamp_ntz"
@@ -31,6 +34,13 @@ def database(spark):
     return database
 
 
+def copy_to(database, table, rows):
+    sql_types = {"string": "VARCHAR(99)", "timestamp_ntz": "TIMESTAMP"}
+    columns = [f'"{name.upper()}" {sql_types.get(kind, kind)}' for name, kind in rows.dtypes]
+    database.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
+    database.append(rows, table)
+
+
 def publish(database, rows):
     publish_table(database, frame(database.spark, COLUMNS, rows), "prices", ["sku"])
 
@@ -68,9 +78,7 @@ def test_rows_that_a_repeated_task_staged_twice_are_merged_once(database, monkey
 
 def test_changed_lines_are_filtered_in_the_database_and_arrive_unchanged(spark, database, hostile_dir, tmp_path):
     files = Erp.from_folder(spark, hostile_dir)
-    columns = [f"{name} {'VARCHAR(99)' if kind == 'string' else kind}" for name, kind in files.raw("quote_line").dtypes]
-    database.execute(f"CREATE TABLE erp_lines ({', '.join(columns)})")
-    database.append(files.raw("quote_line"), "erp_lines")
+    copy_to(database, "erp_lines", files.raw("quote_line"))
     live = Erp.from_database(database, {"quote_line": "erp_lines"})
 
     extracts = [
@@ -82,6 +90,26 @@ def test_changed_lines_are_filtered_in_the_database_and_arrive_unchanged(spark,
     assert "Or(GreaterThan(Q5UPMJ,121160)" in physical_plan(changed_quote_lines(live.lines, MARK, NOW.date()))
 
 
+def test_a_store_is_taken_over_from_its_database(spark, database, tmp_path):
+    groups = [{"research_group_id": 1, "link_updated_date": NOW}, {"research_group_id": 2, "st": None}]
+    snapshot = write_delivery(tmp_path / "snapshot", **hostile_tables(seed=3) | {"research_group_link": groups})
+    original = {name: read_snapshot_table(spark, snapshot, name) for name in STORE_TABLES}
+    original["product_discontinued"] = original["product_discontinued"].drop("discontinued", *AUDIT.names)
+    tables = dict(original)
+    links = tables.pop("research_group_link")
+    tables["labs"] = links.to(RESEARCH_GROUPS)
+    tables["ship_to_research_group"] = links.where("st IS NOT NULL").selectExpr(
+        "st", "research_group_id", *[f"link_{name} AS {name}" for name in AUDIT.names]
+    )
+    for name, rows in tables.items():
+        copy_to(database, name, rows)
+
+    run = Run.open(spark, str(tmp_path / "nothing"), str(tmp_path / "store"), NOW)
+    import_store(run, database, {"research_group": "labs"})
+    for name, rows in original.items():
+        assert bag(run.store.table(name), *rows.columns) == bag(rows)
+
+
 def test_a_database_must_be_set_before_it_is_used(spark):
     with pytest.raises(ValueError, match="spark.pricebook.unset.url"):
         Database.from_settings(spark, "unset")
