@@ -105,6 +105,11 @@ def _import_store(run: Run, options: argparse.Namespace) -> None:
     exchange.import_store(run, Database.from_settings(run.store.spark, "store"), dict(options.table_name))
 
 
+def _extract(run: Run, options: argparse.Namespace) -> None:
+    """Copy the ERP's tables to a new folder, to be the input of later jobs."""
+    exchange.extract_erp(run.erp, options.folder)
+
+
 def _extract_changes(run: Run, options: argparse.Namespace) -> None:
     """Write the raw quote lines changed since a moment to a new folder."""
     exchange.extract_changed_quote_lines(run.erp, options.since, run.today, options.folder, run.rules)
@@ -167,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing = command(_publish_quotes)
     publishing.add_argument("table")
     publishing.add_argument("--since", **moment, help="publish only the lines changed since then")
+    command(_extract).add_argument("folder")
     command(_ingest).add_argument("folder")
     extracting = command(_extract_changes)
     extracting.add_argument("folder")

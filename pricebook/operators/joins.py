@@ -74,7 +74,7 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> Da
 def blocked_join(
     rows: DataFrame, partners: DataFrame, key: Sequence[str], block_size: int = PARTNERS_PER_BLOCK
 ) -> DataFrame:
-    """An inner join in which no row meets more than about ``block_size`` partners in one task.
+    """An inner join in which no row meets more than about ``block_size`` distinct partners in one block.
 
     The partners of a crowded key are dealt into blocks, and each of its rows goes to every block. The
     blocks land in different tasks, and a task's output is in proportion to its input, which adaptive

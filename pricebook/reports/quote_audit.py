@@ -201,6 +201,7 @@ def fan_out_sizes(selection: QuoteSelection) -> DataFrame:
     histogram = sizes.groupBy("candidate_rows").agg(
         F.expr("count(*) AS quotes"), F.expr("sum(candidate_rows) AS total")
     )
+    # The ranking is over distinct sizes, and only its few thousand block totals meet in one task.
     standings = running_totals(histogram, [], "candidate_rows", magnitude_block("candidate_rows"), ["quotes", "total"])
     return balanced_join(sizes, standings, ["candidate_rows"]).selectExpr(
         *sizes.columns, "candidate_rows / total_overall AS row_share", "quotes_overall - quotes_so_far + 1 AS size_rank"

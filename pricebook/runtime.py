@@ -34,6 +34,7 @@ SESSION_SETTINGS = {
 # Rows in memory take about this many times their size in Parquet.
 _UNPACKING_FACTOR = 8
 _BYTES_TO_OCCUPY_A_CORE = 16 << 20
+_BYTES_FOR_ONE_TASK = 128 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,10 +89,12 @@ def reads_little(rows: DataFrame) -> bool:
 def spread_evenly(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows over all cores before they are multiplied, in turn or by the given columns.
 
-    Adaptive execution would put so few bytes in one task. Input that occupies all cores is left alone.
+    Adaptive execution would put so few bytes in one task. Larger input is left alone: it occupies all
+    cores anyway, and a partitioning by columns that is fixed here could no longer be split.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if input_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE else rows
+    limit = _BYTES_FOR_ONE_TASK if by else cores * _BYTES_TO_OCCUPY_A_CORE
+    return rows.repartition(cores, *by) if input_bytes(rows) < limit else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

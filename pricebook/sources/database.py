@@ -82,10 +82,11 @@ class Database:
 
     @contextmanager
     def _transaction(self):
-        jdbc = self.spark._jvm.org.apache.spark.sql
+        # Connect as Spark's own reader does, which also finds the JDBC classes given with --jars.
+        sql = self.spark._jvm.org.apache.spark.sql
         properties = self.spark._jvm.PythonUtils.toScalaMap(self.properties)
-        options = jdbc.execution.datasources.jdbc.JDBCOptions(self.url, "unused", properties)
-        connection = jdbc.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", properties)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()
@@ -124,20 +125,24 @@ def publish_table(database: Database, rows: DataFrame, table: str, key: Sequence
             # An executor was lost between committing its rows and reporting so, and they came twice.
             doubled, staged = staged, cleanup.enter_context(database.staging_table(table, rows.columns))
             database.execute(f"INSERT INTO {staged} SELECT DISTINCT * FROM {doubled}")
-        database.execute(*_merge_statements(database, table, staged, rows.schema, key))
+        database.execute(*merge_statements(database, table, staged, rows.schema, key))
 
 
-def _merge_statements(
+def merge_statements(
     database: Database, table: str, staged: str, columns: StructType, key: Sequence[str]
 ) -> Iterator[str]:
-    """The update of known keys, then the insert of new ones. Derby cannot do both in one ``MERGE`` everywhere."""
+    """The update of known keys, then the insert of new ones. Not every database can do both in one statement."""
     matches = [f"t.{name} = s.{name}" for name in key]
     if database.is_derby:
         # Derby ignores trailing spaces when it compares text.
         matches += [f"LENGTH(t.{name}) = LENGTH(s.{name})" for name in _text_columns(columns) if name in key]
     same_key = " AND ".join(matches)
     if updates := listed(f"{name} = s.{name}" for name in columns.names if name not in key):
-        yield f"MERGE INTO {table} t USING {staged} s ON ({same_key}) WHEN MATCHED THEN UPDATE SET {updates}"
+        if database.url.startswith("jdbc:postgresql:"):
+            # PostgreSQL has MERGE only from version 15.
+            yield f"UPDATE {table} t SET {updates} FROM {staged} s WHERE {same_key}"
+        else:
+            yield f"MERGE INTO {table} t USING {staged} s ON ({same_key}) WHEN MATCHED THEN UPDATE SET {updates}"
     yield (
         f"INSERT INTO {table} ({listed(columns.names)}) SELECT {listed(columns.names)} FROM {staged} s"
         f" WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"

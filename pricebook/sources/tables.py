@@ -17,9 +17,14 @@ def file_schema(name: str) -> StructType:
     return STORE_TABLES[name]
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a delivered table lies, as one file or a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, without inferring anything."""
-    return spark.read.schema(file_schema(name)).parquet(f"{folder}/{name}.parquet")
+    """Read a delivered table without inferring anything."""
+    return spark.read.schema(file_schema(name)).parquet(table_path(folder, name))
 
 
 def read_snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -4,8 +4,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pricebook.cli import main
+from pricebook.sources.schemas import ERP_TABLES
 from tests.made_up import MARK, NOW, write_delivery, write_file
 
 
@@ -46,3 +48,12 @@ def test_rules_come_from_a_file(command, tmp_path):
     command("export")
     assert feed_records(command, "product") == ["007,,f,LAB"]
     assert feed_records(command, "product_action") == ["new,U"]
+
+
+def test_extracts_and_ingested_tables_go_to_new_folders(command, tmp_path):
+    command("extract", tmp_path / "extracts")
+    command("ingest", tmp_path / "ingested")
+    assert {path.stem for path in (tmp_path / "extracts").iterdir()} == set(ERP_TABLES)
+    assert (tmp_path / "ingested" / "base_price" / "quarantine").is_dir()
+    with pytest.raises(AnalysisException, match="already exists"):
+        command("extract", tmp_path / "extracts")

@@ -4,6 +4,7 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -11,7 +12,7 @@ from pricebook.operators.mutations import RepeatedKeyError
 from pricebook.operators.quote_selection import changed_quote_lines
 from pricebook.plans.exchange import extract_changed_quote_lines, import_store
 from pricebook.plans.run import Run
-from pricebook.sources.database import Database, publish_table
+from pricebook.sources.database import Database, merge_statements, publish_table
 from pricebook.sources.erp import Erp
 from pricebook.sources.schemas import AUDIT, RESEARCH_GROUPS, STORE_TABLES
 from pricebook.sources.tables import read_snapshot_table
@@ -76,6 +77,16 @@ def test_rows_that_a_repeated_task_staged_twice_are_merged_once(database, monkey
     assert_holds(database, [*CHANGES, STORED[1]])
 
 
+def test_the_statements_for_postgresql_upsert_in_an_engine_with_its_syntax(spark):
+    postgresql = Database(spark, "jdbc:postgresql:never-opened")
+    with duckdb.connect() as engine:
+        engine.execute("CREATE TABLE prices AS FROM (VALUES (1, 1), (2, 2)) AS rows(k, v)")
+        engine.execute("CREATE TABLE staged AS FROM (VALUES (2, NULL), (3, 3)) AS rows(k, v)")
+        for text in merge_statements(postgresql, "prices", "staged", frame(spark, "k int, v int", []).schema, ["k"]):
+            engine.execute(text)
+        assert bag(engine.execute("FROM prices").fetchall()) == bag([(1, 1), (2, None), (3, 3)])
+
+
 def test_changed_lines_are_filtered_in_the_database_and_arrive_unchanged(spark, database, hostile_dir, tmp_path):
     files = Erp.from_folder(spark, hostile_dir)
     copy_to(database, "erp_lines", files.raw("quote_line"))
