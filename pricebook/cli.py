@@ -1,20 +1,24 @@
-"""The command line: one command for each batch job."""
+"""The command line: the batch jobs, the streams and the ready-made queries."""
 
 import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.plans import cleanup, control_totals, cycle, exchange, export, ingest, quote_sync, seed, sync
 from pricebook.plans.run import Run, set_marks
+from pricebook.queries.delivery import MARK_SETTING, TIME_SETTING
+from pricebook.queries.registry import all_queries
 from pricebook.rules import DEFAULT_RULES, Rules
-from pricebook.runtime import build_session
+from pricebook.runtime import build_session, session_settings
 from pricebook.sources.database import Database
 from pricebook.sources.erp import Erp
+from pricebook.sources.tables import write_table
+from pricebook.streaming.launch import STREAMS, start_stream
 
 # Jobs that need nothing but the run.
 _PLAIN_JOBS = (
@@ -121,6 +125,18 @@ def _ingest(run: Run, options: argparse.Namespace) -> None:
     ingest.ingest_base_prices(run.erp, f"{options.folder}/base_price")
 
 
+def _stream(run: Run, options: argparse.Namespace) -> None:
+    """Run a streaming job on arriving files, until it has caught up or, with --every, until it is stopped."""
+    start_stream(run, options.name, options.arrivals, options.every).finish()
+
+
+def _query(run: Run, options: argparse.Namespace) -> None:
+    """Run a ready-made query on the tables in the input folder, and write its result to a new folder."""
+    spark, mark = run.store.spark, options.mark or run.time - timedelta(days=1)
+    with session_settings(spark, {TIME_SETTING: run.time.isoformat(), MARK_SETTING: mark.isoformat()}):
+        write_table(all_queries()[options.name](spark, options.input), options.folder).show(truncate=False)
+
+
 def _set_marks(run: Run, options: argparse.Namespace) -> None:
     """Set the times of the last sync and export. A mark that is not given is cleared."""
     set_marks(run, options.sync, options.export)
@@ -177,6 +193,14 @@ def _parser() -> argparse.ArgumentParser:
     extracting = command(_extract_changes)
     extracting.add_argument("folder")
     extracting.add_argument("--since", **moment, required=True)
+    streaming = command(_stream)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("arrivals", help="folder with a subfolder of arriving Parquet files for each table")
+    streaming.add_argument("--every", metavar="INTERVAL", help='time between batches, such as "1 minute"')
+    querying = command(_query)
+    querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    querying.add_argument("folder")
+    querying.add_argument("--mark", **moment, help="time of the previous sync and export; default: a day earlier")
     marks = command(_set_marks)
     marks.add_argument("--sync", **moment)
     marks.add_argument("--export", **moment)

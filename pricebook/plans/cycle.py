@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pricebook.plans.cleanup import run_cleanup
 from pricebook.plans.export import run_export
-from pricebook.plans.run import Run
+from pricebook.plans.run import SYNC, Run
 from pricebook.plans.seed import create_tables, seed_master_data
 from pricebook.plans.sync import run_sync
 
@@ -32,9 +32,11 @@ def run_daily_cycle(run: Run) -> None:
 def run_first_load(run: Run, key_lists: Mapping[str, str]) -> None:
     """Build a store from nothing. ``key_lists`` gives the text file for each kind of list.
 
-    Without marks, the cycle then syncs all open quotes and exports everything.
+    Without marks, the cycle then syncs all open quotes and exports everything. A restart after the sync
+    does not load the lists again, which would bring back the SKUs that have been archived since.
     """
-    create_tables(run)
-    for kind, path in key_lists.items():
-        seed_master_data(run, kind, path)
+    if run.store.mark(SYNC) is None:
+        create_tables(run)
+        for kind, path in key_lists.items():
+            seed_master_data(run, kind, path)
     run_daily_cycle(run)

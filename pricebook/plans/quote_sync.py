@@ -73,7 +73,8 @@ def catch_up_daily_syncs(run: Run) -> None:
     """Leave the quotes as if a sync had run at this time of day on every day since the mark.
 
     The missed syncs are not run one by one. Each line is given to the sync that would have taken it, all
-    are resolved in one pass, and the last sync with a winner decides a key and dates its row.
+    are resolved in one pass, and the last sync with a winner decides a key and dates its row. If
+    exports have run in the meantime, rewind their mark, or they will take those rows for old ones.
     """
     since = _required_mark(run)
     starts = daily_starts(since, run.time)

@@ -3,13 +3,13 @@
 No job here sets a watermark: the ERP delivers rows up to months late, and every one of them counts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pricebook.runtime import session_settings
 from pricebook.sources.schemas import schema
 from pricebook.streaming.targets import KeyedTable
 
@@ -42,7 +42,9 @@ class Stream:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query with a batch ``every`` interval, such as "1 minute". Without one it ends once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_sized_to_cluster(spark):
+    # A query keeps the partitions that it first starts with. Unless their number is set, take one for each core.
+    partitions = spark.conf.get(_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    with session_settings(spark, {_PARTITIONS_SETTING: partitions}):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
@@ -59,16 +61,3 @@ def append_rows(rows: DataFrame, folder: str, every: str | None) -> Stream:
     table = f"{folder}/table"
     query = start(rows.sparkSession, rows.writeStream.format("parquet").option("path", table), folder, every)
     return Stream([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
-
-
-@contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """A query keeps the partitions that it first starts with. Unless their number is set, take one for each core."""
-    unset = spark.conf.get(_PARTITIONS_SETTING, None) is None
-    if unset:
-        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(_PARTITIONS_SETTING)

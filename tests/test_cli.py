@@ -8,7 +8,9 @@ from pyspark.errors import AnalysisException
 
 from pricebook.cli import main
 from pricebook.sources.schemas import ERP_TABLES
+from pricebook.streaming.launch import STREAMS
 from tests.made_up import MARK, NOW, write_delivery, write_file
+from tests.support import bag
 
 
 @pytest.fixture
@@ -57,3 +59,16 @@ def test_extracts_and_ingested_tables_go_to_new_folders(command, tmp_path):
     assert (tmp_path / "ingested" / "base_price" / "quarantine").is_dir()
     with pytest.raises(AnalysisException, match="already exists"):
         command("extract", tmp_path / "extracts")
+
+
+def test_a_query_takes_its_mark_from_the_command_line(spark, command, tmp_path):
+    command("query", "action_feed", tmp_path / "result", "--mark", "2000-01-01")
+    assert bag(spark.read.parquet(str(tmp_path / "result")), "sku") == bag([("old",), ("new",)])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_catches_up_with_the_arrived_files(command, tmp_path, name):
+    for table in ("quote_line", "quote_header", "base_price", "product_action"):
+        write_file(tmp_path / "arrivals" / table / "first.parquet", table, [{}])
+    command("stream", name, tmp_path / "arrivals")
+    assert (tmp_path / "store" / "streams" / name / "checkpoint" / "commits" / "0").exists()

@@ -9,9 +9,10 @@ import pytest
 
 from pricebook.operators.joins import balanced_join, blocked_join, fan_out_join
 from pricebook.operators.sequences import magnitude_block, period_counts, running_totals, with_neighbours
+from pricebook.runtime import session_settings
 from pricebook.sources.tables import write_table
 from tests.made_up import LARGEST, NOW
-from tests.support import bag, frame, physical_plan, settings
+from tests.support import bag, frame, physical_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -31,7 +32,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, how):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100kb",
     }
-    with settings(spark, NO_BROADCAST | small_limits):
+    with session_settings(spark, NO_BROADCAST | small_limits):
         joined = balanced_join(rows, sizes, ["k"], how).selectExpr("k", "hash(*) AS digest")
         result = joined.groupBy("k").max("digest").selectExpr("max(hash(*))")
         result.collect()
@@ -52,7 +53,7 @@ def test_the_output_of_one_key_is_spread_over_tasks(spark, tmp_path, limits):
         write_table(spark.range(size, numPartitions=1).selectExpr("0 AS k", f"id AS {name}"), str(tmp_path / name))
         for name, size in (("a", 200), ("b", 20_000))
     )
-    with settings(spark, limits):
+    with session_settings(spark, limits):
         assert largest_task_share(fan_out_join(rows, partners, ["k"])) <= 0.51
 
 

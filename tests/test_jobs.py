@@ -52,6 +52,12 @@ def test_a_first_load_and_the_day_after(run_on, tmp_path, caplog):
     assert store.mark(SYNC) == store.mark(EXPORT) == TOMORROW
 
 
+def test_a_first_load_that_is_started_again_does_not_bring_archived_skus_back(run_on, empty_dir, tmp_path):
+    for _ in range(2):
+        cycle.run_first_load(run_on(empty_dir), {"sku": text_file(tmp_path / "skus", "unsold")})
+        assert bag(run_on(empty_dir).store.paired_table("product"), "product", "archived") == bag([("unsold", True)])
+
+
 def test_a_failed_export_keeps_its_mark_stops_the_cleanup_and_can_be_resumed(run_on, tmp_path):
     expired_change = {"raw_update_day": 121161, "raw_expiry": 121100}
     tables = one_quote() | {"quote_line": [expired_change], "base_price": [{"raw_effective": 0}]}

@@ -3,13 +3,14 @@
 import pytest
 
 from pricebook.queries import audits, prices, quotes
-from tests.support import physical_plan, settings
+from pricebook.runtime import session_settings
+from tests.support import physical_plan
 
 AS_FOR_LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
 
 def plan_of(spark, query, folder):
-    with settings(spark, AS_FOR_LARGE_TABLES):
+    with session_settings(spark, AS_FOR_LARGE_TABLES):
         return physical_plan(query(spark, folder))
 
 
