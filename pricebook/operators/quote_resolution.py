@@ -178,4 +178,4 @@ def meets_policy(prefix: str = "") -> str:
 
 
 def _usable_lines(selection: QuoteSelection) -> DataFrame:
-    return restrict_to_keys(selection.lines.where(is_whole_quantity("raw_quantity")), selection.headers, QUOTE)
+    return restrict_to_keys(selection.lines.where(is_whole_quantity("raw_quantity")), selection.quotes, QUOTE)

@@ -20,8 +20,12 @@ ROUTE = ["account", "via_parent"]
 
 @dataclass(frozen=True)
 class QuoteSelection:
-    """The inputs of one resolution. Rows that the ERP repeats are still repeated here."""
+    """The inputs of one resolution. Rows that the ERP repeats are still repeated here.
 
+    Only the lines of ``quotes`` are looked at. At first these are all that have a header and a ship-to.
+    """
+
+    quotes: DataFrame
     lines: DataFrame
     headers: DataFrame
     assignments: DataFrame
@@ -31,7 +35,7 @@ class QuoteSelection:
 
     def limited_to(self, quotes: DataFrame) -> "QuoteSelection":
         """The same selection for just the given quotes, each with all of its lines."""
-        return replace(self, headers=restrict_to_keys(self.headers, quotes, QUOTE))
+        return replace(self, quotes=restrict_to_keys(self.quotes, quotes, QUOTE))
 
 
 def select_quotes(
@@ -47,7 +51,8 @@ def select_quotes(
     Without ``since`` these are the open lines of active quotes. With it they are the lines changed
     since then, also of expired and inactive quotes, so that such changes reach the store too.
     """
-    return _select(erp, products, active_addresses(erp.addresses, ship_tos), today, since, rules)
+    assignments = routed_assignments(erp.assignments, rules)
+    return _select(erp, products, assignments, active_addresses(erp.addresses, ship_tos), today, since, rules)
 
 
 def select_dummy_quotes(
@@ -55,9 +60,10 @@ def select_dummy_quotes(
 ) -> QuoteSelection:
     """The quotes that make up the default price list. Their ship-to need only be active in the ERP."""
     addresses = erp.addresses.where(f"{equals('st', rules.dummy_ship_to)} AND {equals('status', ACTIVE_SHIP_TO)}")
-    selection = _select(erp, products, addresses, today, since, replace(rules, quote_types=rules.dummy_quote_types))
-    assignments = selection.assignments.where(f"via_parent OR {equals('account', rules.dummy_ship_to)}")
-    return replace(selection, assignments=assignments).limited_to(assignments)
+    dummy_rules = replace(rules, quote_types=rules.dummy_quote_types)
+    may_reach = f"via_parent OR {equals('account', rules.dummy_ship_to)}"
+    assignments = routed_assignments(erp.assignments, dummy_rules).where(may_reach)
+    return _select(erp, products, assignments, addresses, today, since, dummy_rules)
 
 
 def open_quote_lines(lines: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -105,17 +111,25 @@ def _in_scope(rules: Rules) -> str:
 
 
 def _select(
-    erp: Erp, products: DataFrame, addresses: DataFrame, today: date, since: datetime | None, rules: Rules
+    erp: Erp,
+    products: DataFrame,
+    assignments: DataFrame,
+    addresses: DataFrame,
+    today: date,
+    since: datetime | None,
+    rules: Rules,
 ) -> QuoteSelection:
     if since is None:
         lines = open_quote_lines(erp.lines, today, rules)
     else:
         lines = changed_quote_lines(erp.lines, since, today, rules)
+    headers, routes = quote_headers(erp.headers, since is None, rules), routed_addresses(addresses)
     return QuoteSelection(
+        quotes=restrict_to_keys(restrict_to_keys(assignments, routes, ROUTE).selectExpr(*QUOTE), headers, QUOTE),
         lines=lines,
-        headers=quote_headers(erp.headers, since is None, rules),
-        assignments=routed_assignments(erp.assignments, rules),
-        addresses=routed_addresses(addresses),
+        headers=headers,
+        assignments=assignments,
+        addresses=routes,
         tracked_skus=tracked_skus(products),
         members=line_members(erp.branches, products, rules).where("line_tracked OR sku_tracked"),
     )

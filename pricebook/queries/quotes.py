@@ -39,7 +39,7 @@ def resolve_quote_ship_tos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_line_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw terms that active quotes give for product lines, once for each SKU that they cover."""
+    """The raw product line terms of active quotes that reach a ship-to, once for each SKU that they cover."""
     quotes = Delivery(spark, data_dir).open_quotes()
     terms = resolution.expand_line_quotes(resolution.line_level_terms(quotes), quotes.members)
     return terms.selectExpr(*_TERM_COLUMNS, "line_tracked", "sku_tracked")

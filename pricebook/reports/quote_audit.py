@@ -5,7 +5,6 @@ findings, or merely multiply by their number.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.ranking import order_by
 from pricebook.functions.sql import listed
 from pricebook.operators.groups import best_row, count_copies
-from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, restrict_to_keys
+from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys
 from pricebook.operators.quote_resolution import (
     LINE_TERM_KEY,
     POLICY,
@@ -73,7 +72,7 @@ def incremental_gaps(changed: QuoteSelection, everything: QuoteSelection) -> Dat
     """The rows that an incremental sync would write and that a full one would not, or not with these terms."""
     compared = [*_AMOUNTS, *_PERIOD]
     incremental = _packed(winning_terms(changed), QUOTED_ITEM, compared, "incremental")
-    served_in_full = replace(everything, headers=quote_statuses(everything))
+    served_in_full = everything.limited_to(quote_statuses(everything))
     touched = served_in_full.limited_to(changed.lines.select(*QUOTE).distinct())
     gaps = incremental.join(_packed(winning_terms(touched), QUOTED_ITEM, compared, "whole"), QUOTED_ITEM, "left")
     return give_to_audience(gaps.where("NOT incremental <=> whole"), quote_audience(changed)).selectExpr(
@@ -93,8 +92,7 @@ def lost_to_repeats(selection: QuoteSelection) -> DataFrame:
     outcomes = intended.join(actual, QUOTED_ITEM, "left").selectExpr(
         *QUOTED_ITEM, "intended", "stack(2, true, actual, false, NULL) AS (served, actual)"
     )
-    reached = restrict_to_keys(count_routes(selection), selection.headers, QUOTE)
-    audience = flag_keys(reached, quote_statuses(selection), QUOTE, "has_header").selectExpr(
+    audience = flag_keys(count_routes(selection), quote_statuses(selection), QUOTE, "has_header").selectExpr(
         *QUOTE, "st", "has_header AND routes = 1 AS served"
     )
     return fan_out_join(outcomes.where("NOT intended <=> actual"), audience, [*QUOTE, "served"]).selectExpr(
