@@ -6,10 +6,11 @@ readers see everything as it was, so a job can be stopped at any point and start
 
 import json
 import re
-import uuid
 
 from pyspark.sql import SparkSession
 
+from pricebook.sources.files import Folder
+
 _MANIFEST_NAME = re.compile(r"(\d+)\.json")
 
 
@@ -21,37 +22,25 @@ class Manifests:
     """The manifests in one folder of any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._new_path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = Folder(spark, folder)
 
     def latest(self) -> tuple[int, dict]:
         """The number and content of the newest manifest; 0 and nothing if there is none."""
-        if not self._files.exists(self._folder):
-            return 0, {}
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._folder))
-        number = max((int(found[1]) for name in names if (found := _MANIFEST_NAME.fullmatch(name))), default=0)
+        numbers = (int(found[1]) for name in self._folder.names() if (found := _MANIFEST_NAME.fullmatch(name)))
+        number = max(numbers, default=0)
         return number, self.read(number) if number else {}
 
     def read(self, number: int) -> dict:
         """The content of one manifest."""
-        stream = self._files.open(self._path(number))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self._folder.read(_file_name(number)))
 
     def add(self, number: int, content: dict) -> None:
-        """Save a manifest under a hidden name and rename it, so that it appears complete or not at all."""
-        hidden = self._new_path(self._folder, f".{uuid.uuid4().hex}")
-        stream = self._files.create(hidden, False)
+        """Save a manifest, unless another job has taken its number."""
         try:
-            stream.write(json.dumps(content, indent=2, sort_keys=True).encode())
-        finally:
-            stream.close()
-        target = self._path(number)
-        if self._files.exists(target) or not self._files.rename(hidden, target):
-            raise ConcurrentUpdateError(f"{target} was saved by another job; start this one again")
-
-    def _path(self, number: int):
-        return self._new_path(self._folder, f"{number:010d}.json")
+            self._folder.add(_file_name(number), json.dumps(content, indent=2, sort_keys=True).encode())
+        except FileExistsError as taken:
+            raise ConcurrentUpdateError(f"{taken} was saved by another job; start this one again") from None
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
