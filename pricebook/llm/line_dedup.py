@@ -93,9 +93,13 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         .groupBy("earliest.key")
         .agg(F.expr("collect_list(earliest.span) AS originals"))
     )
-    judged = marked.join(originals, "key", "left").selectExpr(
-        "row", "sort_array(array_except(coalesce(suspects, array()), coalesce(originals, array()))) AS removed"
-    )
+    # Spark subtracts arrays of numbers by hashing, but arrays of structs pair by pair.
+    edges = [
+        F.sort_array(F.array_except(f"suspects.{edge}", F.coalesce(f"originals.{edge}", F.array()))).alias(edge)
+        for edge in ("first_line", "end_line")
+    ]
+    removed = F.coalesce(F.arrays_zip("first_line", "end_line"), F.array()).alias("removed")
+    judged = marked.join(originals, "key", "left").select("row", *edges).select("row", removed)
 
     is_changed = F.size("removed") > 0
     rest = per_text(_without_lines, "binary", F.when(is_changed, F.col("row.text")), "removed").cast("string")
