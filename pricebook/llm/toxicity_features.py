@@ -107,10 +107,11 @@ def _words(text: bytes) -> tuple[list[str], int]:
     disguised = 0
     if any(sign in spaced for sign in _DISGUISES):
         for place in [place for place, word in enumerate(words) if not word.isalpha()]:
-            word = words[place] = words[place].strip("!*") or words[place]
+            word = words[place] = words[place].strip("!*")
             if not _DISGUISES.isdisjoint(word) and any(map(str.isalpha, word)):
                 disguised += 1
                 words[place] = _undisguised(word)
+        words = list(filter(None, words))
     return words, disguised
 
 
