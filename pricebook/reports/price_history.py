@@ -1,6 +1,6 @@
 """The history of list prices, worked out from the ERP's overlapping price periods.
 
-Before any window or list, rows are reduced to one for each day. However many price rows a SKU has, a
+Before any window, rows are reduced to one for each day. However many price rows a SKU has, a
 task therefore holds no more of it than the calendar has days.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.erp_values import PRICE_PLACES, decode_amount, decode_day
-from pricebook.functions.ranking import order_by
+from pricebook.functions.ranking import highest
 from pricebook.functions.sql import equals, literal
 from pricebook.operators.groups import best_row
 from pricebook.operators.joins import balanced_join
@@ -19,17 +19,34 @@ from pricebook.rules import DEFAULT_RULES, Rules
 
 _BY_DAY = "OVER (PARTITION BY sku ORDER BY day)"
 
+_PRECEDENCE = (highest("starts"), *PRICE_POLICY)
+_OFFER = [criterion.column for criterion in _PRECEDENCE]
+_BLOCK = ["sku", "level", "block"]
+# The ERP's calendar has fewer than 2 ** 19 days.
+_LEVELS = "explode(sequence(0, 18)) AS level"
+
 
 def price_steps(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The days on which a SKU's price may change, with the ``raw_price`` from that ``day`` on, or null.
 
-    The price on a day comes from the period that covers it and started last.
+    The price on a day comes from the period that covers it and started last. On a day when periods start,
+    that is one of them. For the days when periods only stop, each period is cut into aligned blocks of 1, 2,
+    4, ... days, the best period of each block is kept, and the day looks up the one block of each size that
+    holds it. So the work follows the number of periods, however they overlap.
     """
-    periods = _list_price_rows(prices, rules).where("starts < stops")
-    offers = _offers_by_start(best_row(periods, ["sku", "starts", "stops"], PRICE_POLICY))
-    turns = _turns(offers.groupBy("sku", "starts").agg(F.expr("max(stops) AS stops")))
-    steps = turns.join(offers, ["sku", "starts"], "left").where("uncovered OR (begins < until AND day < stops)")
-    return steps.selectExpr("sku", "greatest(day, begins) AS day", "raw_price")
+    periods = (
+        _list_price_rows(prices, rules)
+        .where("starts < stops")
+        .withColumns({edge: F.unix_date(edge) for edge in ("starts", "stops")})
+    )
+    edges = periods.selectExpr("sku", "stack(2, starts, true, stops, false) AS (day, is_start)")
+    lapses = edges.groupBy("sku", "day").agg(F.expr("bool_or(is_start) AS is_start")).where("NOT is_start")
+    lookups = lapses.selectExpr("sku", "day", _LEVELS).selectExpr("*", "shiftright(day, level) AS block")
+    leaders = best_row(_aligned_blocks(periods), _BLOCK, _PRECEDENCE)
+    fallbacks = lookups.join(leaders, _BLOCK, "left").where("level = 0 OR starts IS NOT NULL")
+    offers = periods.selectExpr("sku", "starts AS day", *_OFFER).union(fallbacks.select("sku", "day", *_OFFER))
+    steps = best_row(offers, ["sku", "day"], _PRECEDENCE)
+    return steps.selectExpr("sku", "date_from_unix_date(day) AS day", "raw_price")
 
 
 def timeline(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -115,25 +132,12 @@ def _list_price_rows(prices: DataFrame, rules: Rules) -> DataFrame:
     return rows.where("sku IS NOT NULL AND starts IS NOT NULL AND raw_price IS NOT NULL")
 
 
-def _offers_by_start(periods: DataFrame) -> DataFrame:
-    """Among periods that start together, each holds only from the day, ``begins``, when all better ones stop."""
-    ranking = f"PARTITION BY sku, starts {order_by(PRICE_POLICY)}, stops"
-    better = f"{ranking} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offers = periods.selectExpr(
-        "sku", "starts", "stops", "raw_price", f"coalesce(max(stops) OVER ({better}), starts) AS begins"
+def _aligned_blocks(periods: DataFrame) -> DataFrame:
+    """Each period as the fewest blocks that fill it. A ``block`` has 2 ** ``level`` days and starts at a multiple."""
+    within = periods.selectExpr("*", _LEVELS).selectExpr(
+        "*", "-shiftright(-starts, level) AS first_block", "shiftright(stops, level) - 1 AS last_block"
     )
-    return offers.where("begins < stops")
-
-
-def _turns(spans: DataFrame) -> DataFrame:
-    """From one span for each start day, which of them leads from each ``day`` ``until`` the next boundary.
-
-    A span leads on its own first day. The others are searched only where a span stops and none starts.
-    """
-    per_sku = spans.groupBy("sku").agg(F.expr("collect_list(struct(starts, stops)) AS spans"))
-    leader = "array_max(filter(spans, span -> span.starts <= day AND day < span.stops).starts)"
-    takeovers = "transform(spans.starts, day -> named_struct('day', day, 'starts', day))"
-    lapses = "array_except(spans.stops, spans.starts)"
-    fallbacks = f"transform({lapses}, day -> named_struct('day', day, 'starts', {leader}))"
-    turns = per_sku.selectExpr("sku", f"inline(concat({takeovers}, {fallbacks}))")
-    return turns.selectExpr("*", f"lead(day) {_BY_DAY} AS until", "starts IS NULL AS uncovered")
+    # A block is left to the next level if the other half of its parent lies in the period too.
+    unpaired = "IF(first_block & 1 = 1, first_block, NULL), IF(last_block & 1 = 0, last_block, NULL)"
+    blocks = within.where("first_block <= last_block").selectExpr("*", f"stack(2, {unpaired}) AS block")
+    return blocks.where("block IS NOT NULL").select(*_BLOCK, *_OFFER)
