@@ -1,16 +1,14 @@
 """What discount to expect on a quote, as a guide for judging new ones."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.sql import literal
 from pricebook.operators.joins import balanced_join
-from pricebook.runtime import checkpoint
+from pricebook.sources.tables import scratch_table
 
 # Higher discounts are typing errors.
 HIGHEST_DISCOUNT = 60
@@ -20,13 +18,16 @@ _FACTORS = ["quote_type", "quantity", "line"]
 # A factor's value needs about this many rows before half of its apparent effect is believed.
 _PRIOR_ROWS = 3.0
 
+_SWEEPS = 2
+
 
 def predict_discounts(quotes: DataFrame, members: DataFrame, cutoff: datetime) -> DataFrame:
     """The discount of each quote changed at or after ``cutoff``, beside what earlier quotes would suggest.
 
     The model is a ridge regression with one effect each for the quote type, the size of the minimum
     quantity and the product line. A value that it has never seen has no effect. It is fitted to the
-    weighted mean of each combination, which gives the same effects as the rows would.
+    weighted mean of each combination, which gives the same effects as the rows would. Each factor in turn
+    explains what the others leave. The effects are tables, so any number of lines fits.
     """
     first_lines = members.groupBy("sku").agg(F.expr("min(ppl) AS first_line"))
     usable = quotes.where(f"discount > 0 AND discount <= {HIGHEST_DISCOUNT}")
@@ -39,25 +40,23 @@ def predict_discounts(quotes: DataFrame, members: DataFrame, cutoff: datetime) -
         f"e1_updated_date < {literal(cutoff)} AS earlier",
     )
     combinations = examples.where("earlier").groupBy(*_FACTORS)
-    training = checkpoint(combinations.agg(F.expr("double(avg(discount)) AS label"), F.expr("count(*) AS weight")))
-    known = training.selectExpr("sum(weight)").first()[0]
+    training = scratch_table(combinations.agg(F.expr("double(avg(discount)) AS label"), F.expr("count(*) AS weight")))
+    mean = training.selectExpr("sum(label * weight) / sum(weight)").first()[0]
     later = examples.where("NOT earlier")
-    if not known:
+    if mean is None:
         return later.selectExpr("quote_price_id", "discount", "double(NULL) AS predicted_discount")
-    model = _ridge_regression(known).fit(training)
-    return model.transform(later).selectExpr(
+    effects: dict[str, DataFrame] = {}
+    for factor in _FACTORS * _SWEEPS:
+        effects.pop(factor, None)
+        left_over = f"sum(weight * (label - prediction)) / (sum(weight) + {_PRIOR_ROWS}D) AS {factor}_effect"
+        effects[factor] = scratch_table(_predicted(training, mean, effects).groupBy(factor).agg(F.expr(left_over)))
+    return _predicted(later, mean, effects).selectExpr(
         "quote_price_id", "discount", f"least(greatest(prediction, 0D), {HIGHEST_DISCOUNT}D) AS predicted_discount"
     )
 
 
-def _ridge_regression(rows: int) -> Pipeline:
-    indexes = [f"{factor}_index" for factor in _FACTORS]
-    indicators = [f"{factor}_indicators" for factor in _FACTORS]
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=_FACTORS, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators),
-            VectorAssembler(inputCols=indicators, outputCol="features"),
-            LinearRegression(weightCol="weight", regParam=_PRIOR_ROWS / rows, standardization=False),
-        ]
-    )
+def _predicted(rows: DataFrame, mean: float, effects: Mapping[str, DataFrame]) -> DataFrame:
+    for factor, table in effects.items():
+        rows = balanced_join(rows, table, [factor], "left")
+    terms = [f"{mean!r}D", *[f"coalesce({factor}_effect, 0)" for factor in effects]]
+    return rows.selectExpr("*", f"{' + '.join(terms)} AS prediction")
