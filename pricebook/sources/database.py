@@ -1,20 +1,20 @@
 """Relational databases over JDBC: parallel reads, and publishing through a staging table."""
 
-import string
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from pricebook.functions.sql import listed, literal
+from pricebook.functions.sql import all_known, listed
 from pricebook.operators.mutations import refuse_repeated_keys
 from pricebook.runtime import checkpoint
+from pricebook.sources.schemas import pick
 
 _ROWS_PER_TRIP = "10000"
-_FIRST_CHARACTERS = string.digits + string.ascii_uppercase
 
 
 class Database:
@@ -39,17 +39,19 @@ class Database:
         login = {part: value for part in ("user", "password") if (value := spark.conf.get(f"{prefix}.{part}", None))}
         return cls(spark, url, login, int(spark.conf.get(f"{prefix}.connections", "8")))
 
-    def read(self, table: str, columns: StructType, split_by: str) -> DataFrame:
-        """Read a table with a declared schema, one range of ``split_by`` for each connection.
+    def read(self, table: str, columns: StructType, *split_by: str) -> DataFrame:
+        """Read a table with a declared schema, an equally large range of ``split_by`` for each connection.
 
         Later filters on plain columns are pushed into the database.
         """
-        options = {**self.properties, "fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true"}
-        ranges = self._ranges(table, split_by, isinstance(columns[split_by].dataType, StringType))
+        # Text is declared to the reader. A cast from CHAR or VARCHAR would keep filters on it out of the database.
+        texts = _text_columns(columns)
+        options = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true"}
+        options |= {"customSchema": listed(f"{name} STRING" for name in texts), **self.properties}
+        ranges = self._ranges(table, pick(columns, *split_by))
         rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
-        return rows.selectExpr(
-            *[f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in columns]
-        )
+        casts = {field.name: F.col(field.name).cast(field.dataType) for field in columns if field.name not in texts}
+        return rows.withColumns(casts).select(*columns.names).toDF(*columns.names)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Bulk-load rows into an existing table. A task that is run again may load its rows twice."""
@@ -96,19 +98,24 @@ class Database:
                 connection.rollback()
                 connection.close()
 
-    def _ranges(self, table: str, column: str, is_text: bool) -> list[str]:
-        """Conditions of which every row meets exactly one, whatever its value."""
-        shares = range(1, self.connections)
-        if is_text:
-            cuts = {_FIRST_CHARACTERS[len(_FIRST_CHARACTERS) * share // self.connections] for share in shares}
-        else:
-            low, high = self.numbers(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-            cuts = {low + (high + 1 - low) * share // self.connections for share in shares}
-        bounds = [literal(cut) for cut in sorted(cuts)]
-        if not bounds:
-            return ["1 = 1"]
-        inner = [f"{column} >= {lower} AND {column} < {upper}" for lower, upper in pairwise(bounds)]
-        return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]
+    def _ranges(self, table: str, order: StructType) -> list[str]:
+        """Conditions of which every row meets exactly one. Rows with a null in the order go with the first.
+
+        The database counts off each range from the end of the one before, so no outlying key can unbalance
+        them, and they cannot overlap even if the table changes meanwhile.
+        """
+        names, known, texts = listed(order.names), all_known(order.names), _text_columns(order)
+        (rows,) = self.numbers(f"SELECT COUNT(*) FROM {table} WHERE {known}")
+        skip = f"ORDER BY {names} OFFSET {rows // self.connections} ROWS FETCH FIRST 1 ROWS ONLY"
+        rests = ["(1 = 1)"]
+        with self._transaction() as statement:
+            while len(rests) < self.connections:
+                last = statement.executeQuery(f"SELECT {names} FROM {table} WHERE {known} AND {rests[-1]} {skip}")
+                if not last.next():
+                    break
+                end = [_quoted(last.getString(name)) if name in texts else last.getLong(name) for name in order.names]
+                rests.append(f"({known} AND {_sorts_after(order.names, end)})")
+        return [*(f"{rest} AND NOT {later}" for rest, later in pairwise(rests)), rests[-1]]
 
 
 def publish_table(database: Database, rows: DataFrame, table: str, key: Sequence[str]) -> None:
@@ -149,6 +156,18 @@ def merge_statements(
     )
 
 
+def _sorts_after(columns: Sequence[str], values: Sequence[str | int]) -> str:
+    """A row comes after the given values in the order of the columns."""
+    after = f"{columns[0]} > {values[0]}"
+    if len(columns) == 1:
+        return f"({after})"
+    return f"({after} OR {columns[0]} = {values[0]} AND {_sorts_after(columns[1:], values[1:])})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
 def _text_columns(columns: StructType) -> list[str]:
     return [field.name for field in columns if isinstance(field.dataType, StringType)]
 
