@@ -9,12 +9,13 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.plans import cleanup, control_totals, cycle, exchange, export, ingest, quote_sync, seed, sync
-from pricebook.plans.run import Run, set_marks
-from pricebook.queries.delivery import MARK_SETTING, TIME_SETTING
+from pricebook.plans import cleanup, control_totals, cycle, exchange, export, ingest, ledgers, quote_sync, seed, sync
+from pricebook.plans.consumer import QUOTE_FEEDS, QuoteCopy
+from pricebook.plans.run import SYNC, Run, set_marks
+from pricebook.queries import delivery
 from pricebook.queries.registry import all_queries
 from pricebook.rules import DEFAULT_RULES, Rules
-from pricebook.runtime import build_session, session_settings
+from pricebook.runtime import build_session, scratch_folder
 from pricebook.sources.database import Database
 from pricebook.sources.erp import Erp
 from pricebook.sources.tables import write_table
@@ -32,6 +33,9 @@ _PLAIN_JOBS = (
     quote_sync.resync_changed_quotes,
     quote_sync.backfill_new_scope,
     quote_sync.refresh_quote_status,
+    quote_sync.sync_quote_assignments,
+    ledgers.journal_price_changes,
+    ledgers.track_rejected_lines,
     export.announce_discontinued,
     export.export_price_deletions,
     cleanup.archive_discontinued,
@@ -54,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _sync(run: Run, options: argparse.Namespace) -> None:
     """Bring the store in step with the ERP."""
-    sync.run_sync(run)
+    sync.run_sync(_staged(run, options))
     _show(control_totals.sync_totals(run.store, run.time))
 
 
@@ -74,7 +78,7 @@ def _cleanup(run: Run, options: argparse.Namespace) -> None:
 
 def _daily(run: Run, options: argparse.Namespace) -> None:
     """Sync, export and clean up. To finish a stopped cycle, give its run time again."""
-    cycle.run_daily_cycle(run)
+    cycle.run_daily_cycle(_staged(run, options))
     _show(control_totals.cycle_totals(run.store))
 
 
@@ -114,6 +118,17 @@ def _extract(run: Run, options: argparse.Namespace) -> None:
     exchange.extract_erp(run.erp, options.folder)
 
 
+def _stage(run: Run, options: argparse.Namespace) -> None:
+    """Copy just the ERP rows that the next sync needs to a new folder, to be its input."""
+    _show(control_totals.extract_totals(exchange.stage_erp_extract(run, options.folder)))
+
+
+def _consume(run: Run, options: argparse.Namespace) -> None:
+    """Bring a consumer's copy of the quotes in a folder up to date from the feeds' addresses."""
+    for feed in QUOTE_FEEDS:
+        QuoteCopy(run.store.spark, options.folder, feed).catch_up(run.store.feed_addresses())
+
+
 def _extract_changes(run: Run, options: argparse.Namespace) -> None:
     """Write the raw quote lines changed since a moment to a new folder."""
     exchange.extract_changed_quote_lines(run.erp, options.since, run.today, options.folder, run.rules)
@@ -131,10 +146,10 @@ def _stream(run: Run, options: argparse.Namespace) -> None:
 
 
 def _query(run: Run, options: argparse.Namespace) -> None:
-    """Run a ready-made query on the tables in the input folder, and write its result to a new folder."""
-    spark, mark = run.store.spark, options.mark or run.time - timedelta(days=1)
-    with session_settings(spark, {TIME_SETTING: run.time.isoformat(), MARK_SETTING: mark.isoformat()}):
-        write_table(all_queries()[options.name](spark, options.input), options.folder).show(truncate=False)
+    """Run a ready-made query on the ERP and the store, which it leaves as it is, and write the result to a folder."""
+    with delivery.querying(run, options.mark or run.store.mark(SYNC) or run.time - timedelta(days=1)):
+        result = all_queries()[options.name](run.store.spark, options.input)
+    write_table(result, options.folder).show(truncate=False)
 
 
 def _set_marks(run: Run, options: argparse.Namespace) -> None:
@@ -144,8 +159,8 @@ def _set_marks(run: Run, options: argparse.Namespace) -> None:
 
 def _status(run: Run, options: argparse.Namespace) -> None:
     """Print the marks, and where the current tables and feeds are, as JSON."""
-    folders = {output: run.store.folders(output) for output in run.store.outputs}
-    print(json.dumps({"version": run.store.version, "marks": run.store.marks, "outputs": folders}, indent=2))
+    paths = {output: run.store.paths(output) for output in run.store.outputs}
+    print(json.dumps({"version": run.store.version, "marks": run.store.marks, "outputs": paths}, indent=2))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,8 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     publishing = command(_publish_quotes)
     publishing.add_argument("table")
     publishing.add_argument("--since", **moment, help="publish only the lines changed since then")
-    command(_extract).add_argument("folder")
-    command(_ingest).add_argument("folder")
+    for writing_job in (_extract, _stage, _ingest, _consume):
+        command(writing_job).add_argument("folder")
     extracting = command(_extract_changes)
     extracting.add_argument("folder")
     extracting.add_argument("--since", **moment, required=True)
@@ -200,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = command(_query)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("folder")
-    querying.add_argument("--mark", **moment, help="time of the previous sync and export; default: a day earlier")
+    querying.add_argument("--mark", **moment, help="previous sync and export; default: the store's, or a day ago")
     marks = command(_set_marks)
     marks.add_argument("--sync", **moment)
     marks.add_argument("--export", **moment)
@@ -209,6 +224,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _staged(run: Run, options: argparse.Namespace) -> Run:
+    """The run with a copy in place of a live ERP, so that each of its tables is read once."""
+    if not options.erp_database:
+        return run
+    return replace(run, erp=exchange.stage_erp_extract(run, scratch_folder(run.store.spark)))
+
+
 def _load_rules(path: str | None) -> Rules:
     if path is None:
         return DEFAULT_RULES

@@ -31,6 +31,13 @@ def stamped_since(day: str, clock: str, moment: datetime) -> str:
     return f"({day} > {code} OR ({day} = {code} AND {clock} >= {clock_code(moment)}))"
 
 
+def may_decode_from(code: str, day: date) -> str:
+    """A test that a scan can use, true for every code of this day or later, also one that rolls over into it."""
+    year = day_code(day) // 1000
+    rolling_over = [f"{code} >= {earlier}366 AND {code} <= {earlier}999" for earlier in (year - 2, year - 1)]
+    return f"({code} >= {day_code(day)} OR {' OR '.join(rolling_over)})"
+
+
 def is_day(code: str) -> str:
     """A CYYDDD code stands for a day."""
     return f"({code} >= 1 AND {code} <= 999999)"

@@ -38,6 +38,11 @@ def one_of(column: str, values: Iterable[Value]) -> str:
     return f"{column} IN ({choices})" if choices else "false"
 
 
+def contains_any(column: str, parts: Iterable[str]) -> str:
+    """The text in the column contains one of these parts."""
+    return "(" + (" OR ".join(f"contains({column}, {literal(part)})" for part in parts) or "false") + ")"
+
+
 def all_known(columns: Iterable[str]) -> str:
     """None of the columns is null."""
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"

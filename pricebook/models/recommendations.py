@@ -8,7 +8,7 @@ from pricebook.operators.joins import balanced_join, fan_out_join, restrict_to_k
 from pricebook.operators.mutations import delete_by_keys
 from pricebook.operators.ship_tos import select_ship_tos
 from pricebook.rules import ACTIVE_SHIP_TO
-from pricebook.runtime import in_parallel, spread_evenly
+from pricebook.runtime import in_parallel
 from pricebook.sources.tables import scratch_table
 
 # Stands in for a signature line in the ranking of lines among all ship-tos.
@@ -46,11 +46,8 @@ def recommend_product_lines(held: DataFrame, members: DataFrame, ship_tos: DataF
     )
     sized = balanced_join(peers, count_copies(peers.select("signature_line"), "peers"), ["signature_line"])
     customers = select_ship_tos(ship_tos, ACTIVE_SHIP_TO).join(sized, "st", "left")
-    places = (
-        spread_evenly(customers)
-        .selectExpr("*", f"explode(sequence(1, int(coalesce(line_count, 0)) + {top})) AS place")
-        .selectExpr("*", f"explode(array(signature_line, {_EVERYONE})) AS ranking")
-    )
+    places = customers.selectExpr("*", f"explode(sequence(1, int(coalesce(line_count, 0)) + {top})) AS place")
+    places = places.selectExpr("*", f"explode(array(signature_line, {_EVERYONE})) AS ranking")
     options = balanced_join(places, _rankings(held, peers, sellable), ["place", "ranking"])
     scored = (
         delete_by_keys(options, held, ["st", "ppl"])

@@ -130,6 +130,6 @@ def restore_products(
     A product that is live already keeps its live row and still leaves the archive.
     """
     codes = sellable.selectExpr("sku AS product")
-    returning = restrict_to_keys(archive, codes, ["product"]).withColumn("discontinued", F.lit(False))
+    returning = restrict_to_keys(archive, codes, ["product"], unique=True).withColumn("discontinued", F.lit(False))
     live = insert_if_absent(products, stamp(returning, moment, rules), PRODUCT_KEY)
-    return live, delete_by_keys(archive, codes, ["product"])
+    return live, delete_by_keys(archive, codes, ["product"], unique=True)

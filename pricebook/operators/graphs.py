@@ -1,36 +1,45 @@
 """Following links of any length in a logarithmic number of passes, each saved in the shared folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.operators.joins import balanced_join, flag_keys
-from pricebook.operators.mutations import delete_by_keys
-from pricebook.runtime import checkpoint
+from pricebook.operators.joins import balanced_join, fan_out_join
+from pricebook.runtime import checkpoint, in_parallel
 from pricebook.sources.tables import scratch_table
 
 
 def ancestors_among(parents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each ``node`` with every wanted ``ancestor`` above it and the fewest steps there, as ``distance``.
+    """Each ``node`` with every ``ancestor`` above it that is ``wanted``, and its ``distance``."""
+    marks = wanted.selectExpr("ancestor", "ancestor AS mark")
+    return nearest_marks(parents, marks).withColumnRenamed("mark", "ancestor")
+
+
+def nearest_marks(parents: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``mark`` above it and the fewest steps to one of its holders, as ``distance``.
 
-    ``parents`` holds one ``parent`` for each ``node`` that has any; cycles are allowed. ``wanted`` holds
-    each ``ancestor`` of interest once. Every pass doubles how far up the nodes have looked. Apart from
-    the wanted ancestors a node only remembers the farthest one, so the full closure is never built.
+    ``parents`` holds one ``parent`` for each ``node`` that has any; cycles are allowed. ``marks`` holds
+    distinct pairs of an ``ancestor`` and a ``mark``. Every pass doubles how far up the nodes have looked. A
+    node remembers its farthest ancestor and each mark once, so no pass makes more rows than the result has.
     """
     # Passes are saved as tables, because through checkpoints Spark would square its size estimate each time.
-    links = parents.selectExpr("node", "parent AS ancestor", "1L AS distance")
-    latest = scratch_table(flag_keys(links, wanted, ["ancestor"], "wanted"))
-    found = latest.where("wanted")
+    farthest = scratch_table(parents.selectExpr("node", "parent AS ancestor"))
+    children = fan_out_join(farthest, marks, ["ancestor"])
+    found = latest = scratch_table(children.selectExpr("node", "mark", "1L AS distance"))
     reach = 1
-    while not latest.where("wanted").isEmpty():
-        farthest = latest.where(f"distance = {reach}")
-        onward = found.union(farthest.where("NOT wanted")).selectExpr(
-            "node AS via", "ancestor", f"distance + {reach} AS distance", "wanted"
+    while not latest.isEmpty():
+        inherited = found.selectExpr("node AS ancestor", "mark", f"distance + {reach} AS distance")
+        reached = fan_out_join(inherited, farthest, ["ancestor"]).drop("ancestor")
+        doubled = balanced_join(farthest, farthest.selectExpr("node AS ancestor", "ancestor AS above"), ["ancestor"])
+        latest, farthest = in_parallel(
+            parents.sparkSession,
+            partial(scratch_table, reached.join(found, ["node", "mark"], "left_anti")),
+            partial(scratch_table, doubled.selectExpr("node", "above AS ancestor")),
         )
-        extended = balanced_join(farthest.selectExpr("node", "ancestor AS via"), onward, ["via"]).drop("via")
-        latest = scratch_table(delete_by_keys(extended, found, ["node", "ancestor"]))
-        found = found.union(latest.where("wanted"))
+        found = found.unionByName(latest)
         reach *= 2
-    return found.drop("wanted")
+    return found
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def keep_group_extreme(rows: DataFrame, key: Sequence[str], criterion: Criterion
     """The rows that equal their group's highest or lowest value, ties included. Nulls never do."""
     column, descending = criterion
     extremes = rows.groupBy(*key).agg(F.expr(f"{'max' if descending else 'min'}({column}) AS {column}"))
-    return restrict_to_keys(rows, extremes, [*key, column])
+    return restrict_to_keys(rows, extremes, [*key, column], unique=True)
 
 
 def leading_rows(rows: DataFrame, key: Sequence[str], criteria: Sequence[Criterion]) -> DataFrame:

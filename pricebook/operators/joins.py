@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.sql import listed
-from pricebook.runtime import reads_little, spread_evenly
 
-PARTNERS_PER_BLOCK = 256
+PARTNERS_PER_BLOCK = 64
+CROWDED_KEYS = 50_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -43,14 +43,14 @@ def balanced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: st
     return rows.join(other.selectExpr(*columns), condition, how).drop(*renamed.values())
 
 
-def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], *, unique: bool = False) -> DataFrame:
     """The rows whose key occurs in ``keys``. Repeats among the keys multiply nothing."""
-    return balanced_join(rows, key_set(keys, key), key, "left_semi")
+    return balanced_join(rows, key_set(keys, key, unique), key, "left_semi")
 
 
-def key_set(keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key side of a semi or anti join. Spark cannot split that side, so a large one loses its repeats first."""
-    return keys if reads_little(keys) else keys.selectExpr(*key).distinct()
+def key_set(keys: DataFrame, key: Sequence[str], unique: bool) -> DataFrame:
+    """The key side of a semi or anti join. Spark cannot split it, so it loses its repeats unless it is ``unique``."""
+    return keys if unique else keys.selectExpr(*key).distinct()
 
 
 def flag_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -59,36 +59,34 @@ def flag_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], flag: str) -
     return joined.selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
 
 
-def fan_out_join(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> DataFrame:
+def fan_out_join(
+    rows: DataFrame, partners: DataFrame, key: Sequence[str], block_size: int = PARTNERS_PER_BLOCK
+) -> DataFrame:
     """An inner join for keys that may have very many rows on both sides.
 
     Adaptive execution sizes tasks by their input, so it misses a key whose input is modest and whose
-    output is huge. Where the partners come from tables small enough to broadcast, both sides are dealt
-    evenly over all tasks, since Spark may broadcast either. Larger ones are joined in blocks.
-    """
-    if reads_little(partners):
-        return balanced_join(spread_evenly(rows), spread_evenly(partners), key)
-    return blocked_join(rows, partners, key)
-
-
-def blocked_join(
-    rows: DataFrame, partners: DataFrame, key: Sequence[str], block_size: int = PARTNERS_PER_BLOCK
-) -> DataFrame:
-    """An inner join in which no row meets more than about ``block_size`` distinct partners in one block.
+    output is huge. The partners of a crowded key are therefore dealt into blocks of about ``block_size``,
+    and each of its rows goes to every block. The blocks land in different tasks, whose output is then in
+    proportion to their input. All other keys are one block, and their rows are not copied.
 
-    The partners of a crowded key are dealt into blocks, and each of its rows goes to every block. The
-    blocks land in different tasks, and a task's output is in proportion to its input, which adaptive
-    execution can see and split. Keys with few partners have one block and are not copied.
+    Crowded are the ``CROWDED_KEYS`` keys with the most partners. Spark can tell beforehand that so few fit in
+    a broadcast, so ``rows`` is shuffled only once. ``partners`` is read twice and should be cheap to read.
     """
-    block_counts = partners.groupBy(*key).agg(F.expr(f"int(ceil(count(*) / {block_size})) AS _blocks"))
-    crowded = block_counts.where("_blocks > 1")
-    blocks = "coalesce(_blocks, 1)"
-    dealt = balanced_join(partners, crowded, key, "left").selectExpr(
-        "* EXCEPT (_blocks)", f"pmod(hash({listed(partners.columns)}), {blocks}) AS _block"
+    crowded = (
+        partners.groupBy(*key)
+        .agg(F.expr(f"int(ceil(count(*) / {block_size})) AS _blocks"))
+        .where("_blocks > 1")
+        .orderBy(F.desc("_blocks"), *key)
+        .limit(CROWDED_KEYS)
     )
-    copied = balanced_join(rows, crowded, key, "left").selectExpr(
-        "* EXCEPT (_blocks)", f"explode(sequence(0, {blocks} - 1)) AS _block"
+    blocks = "coalesce(_blocks, 1)"
+    copied = rows.join(crowded, list(key), "left").selectExpr(
+        *rows.columns, f"explode(sequence(0L, {blocks} - 1)) AS _block"
     )
-    block = [*key, "_block"]
+    # The draw crosses the shuffle, whose size then follows the number of partners however well they compress.
+    dealt = partners.join(crowded, list(key), "left").selectExpr("*", f"xxhash64({listed(partners.columns)}) AS _draw")
+    renamed = {column: f"_other_{column}" for column in key}
+    matches = [*[f"{column} = {alias}" for column, alias in renamed.items()], f"_block = pmod(_draw, {blocks})"]
     # A broadcast would bring all blocks together again.
-    return spread_evenly(copied, *block).join(dealt.hint("merge"), block).drop("_block")
+    joined = copied.join(dealt.withColumnsRenamed(renamed).hint("merge"), F.expr(" AND ".join(matches)))
+    return joined.drop("_block", "_blocks", "_draw", *renamed.values())

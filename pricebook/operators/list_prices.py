@@ -17,16 +17,19 @@ from pricebook.sources.schemas import LIST_PRICE_KEY, LIST_PRICES
 PRICE_POLICY = (highest("raw_update_day"), lowest("raw_price"))
 
 
+def is_current(today: date, rules: Rules = DEFAULT_RULES) -> str:
+    """A price row is a list price that was entered by today and has not expired."""
+    code = day_code(today)
+    return f"{equals('price_group', rules.list_price_group)} AND raw_update_day <= {code} AND raw_expiry >= {code}"
+
+
 def current_list_prices(prices: DataFrame, skus: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The decoded list prices of the SKUs that were entered by today and have not expired.
 
     Prices that start in the future are included, so that they can be announced in time.
     """
-    code = day_code(today)
-    current = prices.where(
-        f"{equals('price_group', rules.list_price_group)} AND raw_update_day <= {code} AND raw_expiry >= {code}"
-    )
-    return normalize_erp_amounts(normalize_erp_dates(restrict_to_keys(current, skus, ["sku"])))
+    current = prices.where(is_current(today, rules))
+    return normalize_erp_amounts(normalize_erp_dates(restrict_to_keys(current, skus, ["sku"], unique=True)))
 
 
 def one_price_per_period(prices: DataFrame) -> DataFrame:

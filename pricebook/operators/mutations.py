@@ -37,20 +37,20 @@ def refuse_repeated_keys(rows: DataFrame, key: Sequence[str]) -> None:
         raise RepeatedKeyError(f"the rows to merge repeat {number} of their keys, such as {example.asDict()}")
 
 
-def delete_by_keys(table: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def delete_by_keys(table: DataFrame, keys: DataFrame, key: Sequence[str], *, unique: bool = False) -> DataFrame:
     """The table without the rows whose key occurs in ``keys``."""
-    return balanced_join(table, key_set(keys, key), key, "left_anti")
+    return balanced_join(table, key_set(keys, key, unique), key, "left_anti")
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the changes, each wholly replacing the stored rows with its key. Repeated keys are refused."""
     refuse_repeated_keys(changes, key)
-    return delete_by_keys(table, changes, key).unionByName(changes)
+    return delete_by_keys(table, changes, key, unique=True).unionByName(changes)
 
 
 def insert_if_absent(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add one row for each key that the table lacks, and leave the stored rows alone."""
-    return table.unionByName(delete_by_keys(rows.dropDuplicates(list(key)), table, key))
+    """Add one row for each key that the table, which has each key once, lacks. Stored rows stay as they are."""
+    return table.unionByName(delete_by_keys(rows.dropDuplicates(list(key)), table, key, unique=True))
 
 
 def update_matching(

@@ -15,6 +15,7 @@ product lines are expanded only for their best terms, and ship-tos are joined la
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ from pricebook.operators.groups import best_row, count_copies, drop_repeated_row
 from pricebook.operators.joins import balanced_join, fan_out_join, restrict_to_keys
 from pricebook.operators.normalize import normalize_erp_amounts, normalize_erp_dates, null_sentinels
 from pricebook.operators.quote_selection import ROUTE, QuoteSelection
+from pricebook.runtime import in_parallel
 from pricebook.sources.schemas import QUOTE, RESOLVED_QUOTES
+from pricebook.sources.tables import scratch_table
 
 # The five criteria, on raw values: a zero amount still counts as the lowest.
 POLICY = (
@@ -50,7 +53,22 @@ Step = Callable[[DataFrame], DataFrame]
 
 def resolve_quotes(selection: QuoteSelection) -> DataFrame:
     """One row of decoded terms for each quote, SKU, ship-to and minimum quantity."""
-    return give_to_audience(winning_terms(selection), quote_audience(selection)).to(RESOLVED_QUOTES)
+    served, audience = settle_scope(selection)
+    return give_to_audience(winning_terms(served), audience).to(RESOLVED_QUOTES)
+
+
+def settle_scope(selection: QuoteSelection) -> tuple[QuoteSelection, DataFrame]:
+    """The selection for just the quotes that have an audience, and that ``quote_audience``.
+
+    The audience and the members of the product lines are each needed several times. They are worked out
+    once and written to the shared folder, which also tells Spark their true size.
+    """
+    audience, members = in_parallel(
+        selection.headers.sparkSession,
+        lambda: scratch_table(quote_audience(selection)),
+        lambda: scratch_table(selection.members),
+    )
+    return replace(selection, quotes=audience, members=members), audience
 
 
 def winning_terms(selection: QuoteSelection, settle_repeats: Step = drop_repeated_rows) -> DataFrame:

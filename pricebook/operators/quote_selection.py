@@ -35,7 +35,8 @@ class QuoteSelection:
 
     def limited_to(self, quotes: DataFrame) -> "QuoteSelection":
         """The same selection for just the given quotes, each with all of its lines."""
-        return replace(self, quotes=restrict_to_keys(self.quotes, quotes, QUOTE))
+        limited = {name: restrict_to_keys(getattr(self, name), quotes, QUOTE) for name in ("quotes", "headers")}
+        return replace(self, **limited)
 
 
 def select_quotes(
@@ -51,6 +52,7 @@ def select_quotes(
     Without ``since`` these are the open lines of active quotes. With it they are the lines changed
     since then, also of expired and inactive quotes, so that such changes reach the store too.
     """
+    erp = erp.narrowed(rules)
     assignments = routed_assignments(erp.assignments, rules)
     return _select(erp, products, assignments, active_addresses(erp.addresses, ship_tos), today, since, rules)
 
@@ -59,8 +61,9 @@ def select_dummy_quotes(
     erp: Erp, products: DataFrame, today: date, since: datetime | None = None, rules: Rules = DEFAULT_RULES
 ) -> QuoteSelection:
     """The quotes that make up the default price list. Their ship-to need only be active in the ERP."""
-    addresses = erp.addresses.where(f"{equals('st', rules.dummy_ship_to)} AND {equals('status', ACTIVE_SHIP_TO)}")
     dummy_rules = replace(rules, quote_types=rules.dummy_quote_types)
+    erp = erp.narrowed(dummy_rules)
+    addresses = erp.addresses.where(f"{equals('st', rules.dummy_ship_to)} AND {equals('status', ACTIVE_SHIP_TO)}")
     may_reach = f"via_parent OR {equals('account', rules.dummy_ship_to)}"
     assignments = routed_assignments(erp.assignments, dummy_rules).where(may_reach)
     return _select(erp, products, assignments, addresses, today, since, dummy_rules)
@@ -68,12 +71,12 @@ def select_dummy_quotes(
 
 def open_quote_lines(lines: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The country's lines of the wanted quote types that expire today or later."""
-    return lines.where(f"{_in_scope(rules)} AND raw_expiry >= {day_code(today)}")
+    return lines.where(f"{in_scope(rules)} AND raw_expiry >= {day_code(today)}")
 
 
 def changed_quote_lines(lines: DataFrame, since: datetime, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The country's lines of the wanted quote types that were changed at or after ``since``."""
-    return lines.where(f"{_in_scope(rules)} AND {line_changed(since, today)}")
+    return lines.where(f"{in_scope(rules)} AND {line_changed(since, today)}")
 
 
 def line_changed(since: datetime, today: date) -> str:
@@ -92,7 +95,7 @@ def fractional_quantities(lines: DataFrame) -> DataFrame:
 def quote_headers(headers: DataFrame, active_only: bool = True, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The quote and ``quote_status`` of the country's active headers, or of all that have a status."""
     status = equals("quote_status", ACTIVE_QUOTE) if active_only else "quote_status IS NOT NULL"
-    return headers.where(f"{_in_scope(rules)} AND {status}").selectExpr(*QUOTE, "quote_status")
+    return headers.where(f"{in_scope(rules)} AND {status}").selectExpr(*QUOTE, "quote_status")
 
 
 def routed_assignments(assignments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -106,7 +109,8 @@ def routed_addresses(addresses: DataFrame) -> DataFrame:
     return addresses.selectExpr("stack(2, true, parent, false, st) AS (via_parent, account)", "st")
 
 
-def _in_scope(rules: Rules) -> str:
+def in_scope(rules: Rules) -> str:
+    """A line or header has a wanted quote type and is for the country."""
     return f"{one_of('quote_type', rules.quote_types)} AND {equals('country', rules.country)}"
 
 

@@ -29,12 +29,13 @@ def archive_flagged_products(products: DataFrame, archive: DataFrame) -> tuple[D
     A product line with the same code as a flagged SKU is deleted with it, without being archived.
     """
     flagged = select_products(products, ["*"], product_type=SKU, discontinued=True)
-    return delete_by_keys(products, flagged, ["product"]), insert_if_absent(archive, flagged, PRODUCT_KEY)
+    live = delete_by_keys(products, flagged, ["product"], unique=True)
+    return live, insert_if_absent(archive, flagged, PRODUCT_KEY)
 
 
 def purge_discontinued(prices: DataFrame, products: DataFrame) -> DataFrame:
     """A price table without the rows of flagged SKUs."""
-    return delete_by_keys(prices, flagged_skus(products), ["sku"])
+    return delete_by_keys(prices, flagged_skus(products), ["sku"], unique=True)
 
 
 def purge_expired(prices: DataFrame, moment: datetime) -> DataFrame:
@@ -42,13 +43,15 @@ def purge_expired(prices: DataFrame, moment: datetime) -> DataFrame:
     return prices.where(f"NOT {expired(moment)}")
 
 
-def split_old_actions(
-    actions: DataFrame, moment: datetime, rules: Rules = DEFAULT_RULES
-) -> tuple[DataFrame, DataFrame]:
-    """The actions that stay, undated ones among them, and those that are older than the retention period."""
+def dead_prices(prices: DataFrame, products: DataFrame, moment: datetime) -> DataFrame:
+    """The prices that have expired or belong to a SKU that is ``flagged``."""
+    return flag_keys(prices, flagged_skus(products), ["sku"], "flagged").where(f"flagged OR {expired(moment)}")
+
+
+def is_old_action(moment: datetime, rules: Rules = DEFAULT_RULES) -> str:
+    """An action is older than the retention period. An undated one never is."""
     cutoff = f"{literal(moment)} - make_ym_interval(0, {literal(rules.action_retention_months)})"
-    old = f"(updated_date IS NOT NULL AND updated_date < {cutoff})"
-    return actions.where(f"NOT {old}"), actions.where(old)
+    return f"(updated_date IS NOT NULL AND updated_date < {cutoff})"
 
 
 def all_prices(price_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,8 +65,7 @@ def all_prices(price_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def pending_deletions(price_tables: Mapping[str, DataFrame], products: DataFrame, moment: datetime) -> DataFrame:
     """The prices that a cleanup at this moment deletes, each with its ``reason``."""
-    prices = flag_keys(all_prices(price_tables), flagged_skus(products), ["sku"], "flagged")
-    doomed = prices.where(f"flagged OR {expired(moment)}")
+    doomed = dead_prices(all_prices(price_tables), products, moment)
     return doomed.selectExpr("*", "IF(flagged, 'discontinued', 'expired') AS reason").to(FEEDS["price_deletion"])
 
 
@@ -72,7 +74,7 @@ def archiving_impact(products: DataFrame, archive: DataFrame, price_tables: Mapp
     sources = {"product": products.selectExpr("product AS sku"), **price_tables}
     rows = union_all(table.selectExpr("sku", f"{literal(name)} AS source") for name, table in sources.items())
     counts = (
-        restrict_to_keys(rows, flagged_skus(products), ["sku"])
+        restrict_to_keys(rows, flagged_skus(products), ["sku"], unique=True)
         .groupBy(F.expr("sku AS product"))
         .agg(*[F.expr(f"count_if(source = {literal(name)}) AS {column}") for name, column in _DELETED_ROWS.items()])
     )

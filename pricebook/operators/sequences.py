@@ -79,6 +79,21 @@ def with_neighbours(rows: DataFrame, key: Sequence[str], order: str, columns: Se
     )
 
 
+def record_setters(rows: DataFrame, key: Sequence[str], order: str, value: str) -> DataFrame:
+    """The rows whose ``value``, an expression, is the lowest in their group up to their place in the order.
+
+    ``order`` is an integer column that is unique in a group. Neither it, the key nor the value may be null.
+    """
+    blocked = rows.selectExpr("*", f"{order} DIV {_STEPS_PER_BLOCK} AS _block", f"{value} AS _value")
+    in_block = ["_block", *key]
+    earlier = f"OVER (PARTITION BY {listed(key)} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    lows = blocked.groupBy(*in_block).agg(F.expr("min(_value) AS _low"))
+    carried = lows.selectExpr(*in_block, f"min(_low) {earlier} AS _before")
+    so_far = f"OVER (PARTITION BY {listed(in_block)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    compared = blocked.join(carried, in_block).selectExpr("*", f"least(_before, min(_value) {so_far}) AS _record")
+    return compared.where("_value = _record").select(*rows.columns)
+
+
 def period_counts(periods: DataFrame, key: Sequence[str], moments: DataFrame | None = None) -> DataFrame:
     """At each ``moment`` where a period starts or ends, how many have ``started`` by and ``ended`` before it.
 

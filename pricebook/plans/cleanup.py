@@ -1,9 +1,16 @@
 """The cleanup job, and its three parts as jobs of their own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from pricebook.functions.pricing import expired
 from pricebook.operators import retention
+from pricebook.operators.catalog import flagged_skus
+from pricebook.operators.joins import restrict_to_keys
 from pricebook.plans.run import Run, job
+from pricebook.sources.schemas import PRICE_TABLES
+from pricebook.sources.store import Step
 
 CLEANED_TABLES = (
     "product",
@@ -20,38 +27,56 @@ CLEANED_TABLES = (
 def run_cleanup(run: Run) -> None:
     """Archive flagged SKUs, delete their prices and all expired ones, and back up old actions.
 
-    Each table is written once. Run this after the export, which still needs the rows.
+    Only the files that lose a row are written again. Run this after the export, which still needs the rows.
     """
     products = run.store.table("product")
-    prices = {
-        name: retention.purge_discontinued(retention.purge_expired(rows, run.time), products)
-        for name, rows in run.store.price_tables().items()
-    }
-    run.together(lambda: run.store.write(**prices, **_archived_products(run)), lambda: archive_old_actions(run))
+    run.together(
+        lambda: _delete_prices(
+            run,
+            lambda prices: retention.dead_prices(prices, products, run.time),
+            lambda prices: retention.purge_discontinued(retention.purge_expired(prices, run.time), products),
+        ),
+        lambda: run.store.write(**_archived_products(run)),
+        lambda: archive_old_actions(run),
+    )
 
 
 @job
 def archive_discontinued(run: Run) -> DataFrame:
     """Move flagged SKUs to the archive and delete their prices; return what went with each SKU."""
-    products, price_tables = run.store.table("product"), run.store.price_tables()
-    impact = retention.archiving_impact(products, run.store.table("product_discontinued"), price_tables)
-    prices = {name: retention.purge_discontinued(rows, products) for name, rows in price_tables.items()}
-    run.store.write(**prices, **_archived_products(run))
+    products = run.store.table("product")
+    impact = retention.archiving_impact(products, run.store.table("product_discontinued"), run.store.price_tables())
+    _delete_prices(
+        run,
+        lambda prices: restrict_to_keys(prices, flagged_skus(products), ["sku"], unique=True),
+        lambda prices: retention.purge_discontinued(prices, products),
+    )
+    run.store.write(**_archived_products(run))
     return impact
 
 
 @job
 def purge_expired_prices(run: Run) -> None:
     """Delete the list prices, quotes and dummy quotes that expired before the run."""
-    price_tables = run.store.price_tables()
-    run.store.write(**{name: retention.purge_expired(rows, run.time) for name, rows in price_tables.items()})
+    unexpired = partial(retention.purge_expired, moment=run.time)
+    _delete_prices(run, lambda prices: prices.where(expired(run.time)), unexpired)
 
 
 @job
 def archive_old_actions(run: Run) -> None:
     """Move product actions that are older than the retention period to the backup table."""
-    recent, old = retention.split_old_actions(run.store.table("product_action"), run.time, run.rules)
-    run.together(lambda: run.store.write(product_action=recent), lambda: run.store.append("product_action_backup", old))
+    is_old = retention.is_old_action(run.time, run.rules)
+    old = run.store.table("product_action").where(is_old)
+    run.together(
+        lambda: run.store.append("product_action_backup", old),
+        lambda: run.store.revise(
+            "product_action", lambda actions: actions.where(is_old), lambda actions: actions.where(f"NOT {is_old}")
+        ),
+    )
+
+
+def _delete_prices(run: Run, dead: Step, remaining: Step) -> None:
+    run.together(*[partial(run.store.revise, name, dead, remaining) for name in PRICE_TABLES])
 
 
 def _archived_products(run: Run) -> dict[str, DataFrame]:

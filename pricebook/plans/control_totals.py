@@ -10,6 +10,8 @@ from pricebook.functions.sql import listed, literal
 from pricebook.operators.joins import union_all
 from pricebook.plans.cleanup import CLEANED_TABLES
 from pricebook.plans.export import DAILY_FEEDS
+from pricebook.sources.erp import Erp
+from pricebook.sources.schemas import ERP_COLUMNS, TEXT
 from pricebook.sources.store import StoreView
 
 SYNCED_TABLES = ("product", "product_discontinued", "ship_to", "list_price", "quote_price", "dummy_quote_price")
@@ -68,6 +70,23 @@ def cycle_totals(store: StoreView) -> DataFrame:
     )
 
 
+def extract_totals(erp: Erp) -> DataFrame:
+    """For each ERP table its rows, the sum of all its integers, and the length of all its text."""
+    totals = []
+    for name, columns in ERP_COLUMNS.items():
+        numbers = [f"coalesce(sum(CAST({column} AS DECIMAL(19, 0))), 0)" for column, kind, _ in columns if kind != TEXT]
+        lengths = [f"coalesce(sum(length({column})), 0)" for column, kind, _ in columns if kind == TEXT]
+        totals.append(
+            erp.raw(name).selectExpr(
+                f"{literal(name)} AS table_name",
+                "count(*) AS row_count",
+                f"CAST({' + '.join(numbers) or 0} AS DECIMAL(38, 0)) AS number_sum",
+                f"{' + '.join(lengths)} AS text_length",
+            )
+        )
+    return union_all(totals)
+
+
 def _entries(rows: DataFrame, name: str, counted: str, stamped: str, price: str, discount: str) -> DataFrame:
     return rows.selectExpr(
         f"{name} AS name",

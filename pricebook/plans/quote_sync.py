@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from pricebook.functions.sql import equals, listed, literal
 from pricebook.operators.catalog import select_products
 from pricebook.operators.feeds import written_since
 from pricebook.operators.groups import best_row
-from pricebook.operators.joins import balanced_join, flag_keys, restrict_to_keys
+from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, restrict_to_keys
 from pricebook.operators.mutations import audit_values, delete_by_keys, update_matching
 from pricebook.operators.quote_resolution import (
     TERM_KEY,
     apply_quote_precedence,
+    count_routes,
     decode_terms,
     give_to_audience,
-    quote_audience,
     resolve_quotes,
+    settle_scope,
     tier_winners,
     winning_terms,
 )
@@ -34,15 +36,17 @@ from pricebook.operators.quote_selection import (
 )
 from pricebook.plans.run import DUMMY_SYNC, SYNC, Run, job
 from pricebook.rules import LINE, SKU
-from pricebook.runtime import checkpoint
 from pricebook.sources.schemas import QUOTE, QUOTE_KEY, QUOTED_ITEM
+from pricebook.sources.tables import scratch_table
+
+_ASSIGNMENT = [*QUOTE, "st"]
 
 
 @job
-def sync_quotes_full(run: Run) -> None:
-    """Upsert the terms of all open, active quotes. Nothing is deleted and the mark stays."""
+def sync_quotes_full(run: Run) -> DataFrame:
+    """Upsert the terms of all open, active quotes and return them. Nothing is deleted and the mark stays."""
     selection = selected_quotes(run)
-    _store_quotes(run, selection, run.stamp(resolve_quotes(selection)))
+    return _store_quotes(run, selection, run.stamp(resolve_quotes(selection)))
 
 
 @job
@@ -57,15 +61,16 @@ def sync_quotes_incremental(run: Run) -> None:
 
 
 @job
-def sync_dummy_quotes(run: Run) -> None:
-    """Upsert the default price list, whose rows are identified without their ship-to."""
+def sync_dummy_quotes(run: Run) -> DataFrame:
+    """Upsert the default price list, whose rows are identified without their ship-to, and return those rows."""
     since = run.store.mark(DUMMY_SYNC)
     selection = select_dummy_quotes(run.erp, run.store.table("product"), run.today, since, run.rules)
-    run.together(
+    written, _ = run.together(
         lambda: run.store.merge("dummy_quote_price", run.stamp(resolve_quotes(selection)), QUOTED_ITEM),
         lambda: run.store.set_aside("dummy_quote_line", fractional_quantities(selection.lines)),
     )
     run.store.set_mark(DUMMY_SYNC, run.time)
+    return written
 
 
 @job
@@ -80,12 +85,12 @@ def catch_up_daily_syncs(run: Run) -> None:
     starts = daily_starts(since, run.time)
     if not starts:
         return
-    changed = selected_quotes(run, since)
+    changed, audience = settle_scope(selected_quotes(run, since))
     selection = replace(changed, lines=_assign_to_syncs(changed.lines, starts))
     winners = apply_quote_precedence(tier_winners(selection, within=["sync_number"]))
     terms = decode_terms(best_row(winners, TERM_KEY, [highest("sync_number")]))
     dated = run.stamp(terms).withColumn("updated_date", F.expr(f"array({listed(map(literal, starts))})[sync_number]"))
-    _store_quotes(run, selection, give_to_audience(dated, quote_audience(selection)))
+    _store_quotes(run, selection, give_to_audience(dated, audience))
     run.store.set_mark(SYNC, starts[-1])
 
 
@@ -96,12 +101,11 @@ def resync_changed_quotes(run: Run) -> None:
     Unlike the incremental sync, a weaker change cannot win, and withdrawn terms are deleted.
     """
     lines = run.erp.lines.where(line_changed(_required_mark(run), run.today))
-    changed = checkpoint(lines.select(*QUOTE).distinct())
+    changed = scratch_table(lines.select(*QUOTE).distinct())
     selection = selected_quotes(run).limited_to(changed)
-    untouched = delete_by_keys(run.store.table("quote_price"), changed, QUOTE)
-    rejected = restrict_to_keys(fractional_quantities(selection.lines), changed, QUOTE)
+    rejected = restrict_to_keys(fractional_quantities(selection.lines), changed, QUOTE, unique=True)
     run.together(
-        lambda: run.store.append("quote_price", run.stamp(resolve_quotes(selection)), keeping=untouched),
+        lambda: run.store.replace("quote_price", changed, QUOTE, run.stamp(resolve_quotes(selection))),
         lambda: run.store.set_aside("quote_line", rejected),
     )
     run.store.set_mark(SYNC, run.time)
@@ -119,15 +123,47 @@ def backfill_new_scope(run: Run, since: datetime | None = None) -> DataFrame:
     new_lines = select_products(products, ["product AS ppl"], product_type=LINE)
     new_ship_tos = written_since(run.store.table("ship_to"), since)
 
-    selection = selected_quotes(run)
+    selection, audience = settle_scope(selected_quotes(run))
     terms = flag_keys(winning_terms(selection), new_skus, ["sku"], "new_sku")
-    terms = flag_keys(terms, new_lines, ["ppl"], "new_line")
-    audience = flag_keys(quote_audience(selection), new_ship_tos, ["st"], "new_ship_to")
-    in_new_scope = give_to_audience(terms, audience).where("new_sku OR new_line OR new_ship_to")
+    terms = flag_keys(terms, new_lines, ["ppl"], "new_line").selectExpr("*", "new_sku OR new_line AS new_terms")
+    # Terms for new products go to every ship-to, and the others only to the new ship-tos.
+    newcomers = restrict_to_keys(audience, new_ship_tos, ["st"], unique=True).selectExpr("*", "false AS new_terms")
+    takers = audience.selectExpr("*", "true AS new_terms").union(newcomers)
+    in_new_scope = fan_out_join(terms, takers, [*QUOTE, "new_terms"])
     missing = delete_by_keys(in_new_scope, run.store.table("quote_price"), QUOTE_KEY)
     return run.store.append("quote_price", run.stamp(missing))
 
 
+@job
+def sync_quote_assignments(run: Run) -> DataFrame:
+    """Give ship-tos the quotes that newly reach them, and withdraw those that no longer do.
+
+    No sync sees these changes, because they touch no line. The mark stays. Returns the totals of the
+    inserted or deleted rows for each quote and ship-to, whose ``change`` is granted or revoked.
+    """
+    selection, stored = selected_quotes(run), run.store.table("quote_price")
+    held = scratch_table(stored.select(*_ASSIGNMENT).distinct())
+    (served, audience), revoked = run.together(
+        lambda: settle_scope(selection),
+        lambda: scratch_table(held.join(count_routes(selection), _ASSIGNMENT, "left_anti")),
+    )
+    newcomers = scratch_table(audience.join(held, _ASSIGNMENT, "left_anti"))
+    granted = give_to_audience(winning_terms(replace(served, quotes=newcomers)), newcomers)
+    inserted = run.store.replace("quote_price", revoked, _ASSIGNMENT, run.stamp(granted))
+    deleted = restrict_to_keys(stored, revoked, _ASSIGNMENT, unique=True)
+    return (
+        inserted.selectExpr("*", "'granted' AS change")
+        .unionByName(deleted.selectExpr("*", "'revoked' AS change"))
+        .groupBy("quote_type", "quote_number", "st", "change")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT sku) AS sku_count"),
+            F.expr("CAST(coalesce(sum(fixed_price), 0) AS DECIMAL(38, 4)) AS price_sum"),
+            F.expr("CAST(coalesce(sum(discount), 0) AS DECIMAL(38, 5)) AS discount_sum"),
+        )
+    )
+
+
 @job
 def refresh_quote_status(run: Run) -> DataFrame:
     """Carry status changes of quote headers, such as cancellations, into both quote tables.
@@ -135,17 +171,17 @@ def refresh_quote_status(run: Run) -> DataFrame:
     No sync sees these unless a line changed too. Returns the old and new status of each changed row.
     """
     headers = run.erp.headers.where(f"{equals('country', run.rules.country)} AND quote_status IS NOT NULL")
-    statuses = checkpoint(headers.groupBy(*QUOTE).agg(F.expr("min(quote_status) AS new_status")))
+    statuses = scratch_table(headers.groupBy(*QUOTE).agg(F.expr("min(quote_status) AS new_status")))
     differs = "quote_status != new_status"
-    changes = balanced_join(run.store.paired_table("quote_price"), statuses, QUOTE).where(differs)
 
+    def outdated(stored: DataFrame) -> DataFrame:
+        return balanced_join(stored, statuses, QUOTE).where(differs)
+
+    changes = outdated(run.store.paired_table("quote_price"))
     values = {"quote_status": "new_status", **audit_values(run.time, run.rules)}
-    run.store.write(
-        **{
-            name: update_matching(run.store.table(name), statuses, QUOTE, values, condition=differs)
-            for name in ("quote_price", "dummy_quote_price")
-        }
-    )
+    refreshed = partial(update_matching, matches=statuses, key=QUOTE, values=values, condition=differs)
+    tables = ("quote_price", "dummy_quote_price")
+    run.together(*[partial(run.store.revise, name, outdated, refreshed) for name in tables])
     return changes.selectExpr(
         "quote_price_id", "quote_type", "quote_number", "quote_status AS old_status", "new_status"
     )
@@ -172,11 +208,12 @@ def _assign_to_syncs(lines: DataFrame, starts: Sequence[datetime]) -> DataFrame:
     return numbered.where("sync_number IS NOT NULL")
 
 
-def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame) -> None:
-    run.together(
+def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame) -> DataFrame:
+    written, _ = run.together(
         lambda: run.store.merge("quote_price", changes, QUOTE_KEY),
         lambda: run.store.set_aside("quote_line", fractional_quantities(selection.lines)),
     )
+    return written
 
 
 def _required_mark(run: Run) -> datetime:

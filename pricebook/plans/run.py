@@ -56,9 +56,9 @@ class Run:
         """Do independent pieces of work at the same time."""
         return in_parallel(self.store.spark, *actions)
 
-    def steps(self, *jobs: Callable[["Run"], Any]) -> None:
+    def steps(self, *jobs: Callable[["Run"], Any]) -> list[Any]:
         """Run jobs that write different outputs at the same time, as steps of this run."""
-        self.together(*[partial(step, self) for step in jobs])
+        return self.together(*[partial(step, self) for step in jobs])
 
 
 def job(work: Callable) -> Callable:

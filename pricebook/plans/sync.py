@@ -2,6 +2,8 @@
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from pricebook.operators import catalog, list_prices, ship_tos
 from pricebook.plans.quote_sync import sync_dummy_quotes, sync_quotes_incremental
 from pricebook.plans.run import Run, job
@@ -43,15 +45,16 @@ def sync_ship_to_status(run: Run) -> None:
 
 
 @job
-def sync_list_prices(run: Run) -> None:
-    """Upsert the current and future list prices of tracked SKUs. Rows without a price are set aside."""
+def sync_list_prices(run: Run) -> DataFrame:
+    """Upsert the current and future list prices of tracked SKUs and return them. Rows without one are set aside."""
     skus = catalog.tracked_skus(run.store.table("product"))
     prices = list_prices.current_list_prices(run.erp.prices, skus, run.today, run.rules)
     changes = list_prices.one_price_per_period(prices.where("raw_price IS NOT NULL"))
-    run.together(
+    written, _ = run.together(
         lambda: run.store.merge("list_price", run.stamp(changes), LIST_PRICE_KEY),
         lambda: run.store.set_aside("base_price", prices.where("raw_price IS NULL")),
     )
+    return written
 
 
 def _log_scope(run: Run) -> None:

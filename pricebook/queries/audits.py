@@ -73,11 +73,11 @@ def reconcile_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list prices that are missing, outdated or obsolete, going by the ERP."""
     delivery = Delivery(spark, data_dir)
     tables = map(delivery.table, ("product", "list_price"))
-    return store_audit.reconcile_list_prices(delivery.erp.prices, *tables, delivery.time)
+    return store_audit.reconcile_list_prices(delivery.erp.prices, *tables, delivery.time, delivery.rules)
 
 
 def unannounced_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list prices from the day of the last export that the next product feed leaves out."""
     delivery = Delivery(spark, data_dir)
     tables = map(delivery.table, ("product", "list_price"))
-    return store_audit.unannounced_list_prices(*tables, delivery.mark, delivery.time)
+    return store_audit.unannounced_list_prices(*tables, delivery.mark, delivery.time, delivery.rules)

@@ -27,18 +27,20 @@ def select_ship_tos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sellable_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs that a branch in the country sells."""
-    return catalog.sellable_skus(Delivery(spark, data_dir).erp.branches)
+    delivery = Delivery(spark, data_dir)
+    return catalog.sellable_skus(delivery.erp.branches, delivery.rules)
 
 
 def sku_line_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sellable SKU with each product line that it belongs to."""
-    return catalog.sku_line_map(Delivery(spark, data_dir).erp.branches)
+    delivery = Delivery(spark, data_dir)
+    return catalog.sku_line_map(delivery.erp.branches, delivery.rules)
 
 
 def skus_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product line with the list of its sellable SKUs."""
     delivery = Delivery(spark, data_dir)
-    return catalog.skus_by_line(delivery.erp.branches, delivery.table("product"))
+    return catalog.skus_by_line(delivery.erp.branches, delivery.table("product"), delivery.rules)
 
 
 def classify_discontinued(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +62,15 @@ def set_discontinued_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def touch_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live products, with those stamped whose flag is about to change."""
     delivery = Delivery(spark, data_dir)
-    return catalog.touch_products(delivery.table("product"), changed_statuses(spark, data_dir), delivery.time)
+    changed = changed_statuses(spark, data_dir)
+    return catalog.touch_products(delivery.table("product"), changed, delivery.time, delivery.rules)
 
 
 def restore_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live and ``archived`` products once those that are on sale again have left the archive."""
     delivery = Delivery(spark, data_dir)
-    live, archive = catalog.restore_products(
-        delivery.table("product"), delivery.table("product_discontinued"), sellable_skus(spark, data_dir), delivery.time
-    )
+    tables = map(delivery.table, ("product", "product_discontinued"))
+    live, archive = catalog.restore_products(*tables, sellable_skus(spark, data_dir), delivery.time, delivery.rules)
     return live.selectExpr("*", "false AS archived").unionByName(archive.selectExpr("*", "true AS archived"))
 
 
@@ -88,4 +90,4 @@ def current_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ERP's current and future list prices of tracked SKUs, rivals included."""
     delivery = Delivery(spark, data_dir)
     tracked = catalog.tracked_skus(delivery.table("product"))
-    return list_prices.current_list_prices(delivery.erp.prices, tracked, delivery.today).to(LIST_PRICES)
+    return list_prices.current_list_prices(delivery.erp.prices, tracked, delivery.today, delivery.rules).to(LIST_PRICES)

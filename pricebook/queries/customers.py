@@ -14,7 +14,8 @@ def account_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def inherited_quote_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active ship-tos deeper in an account tree that a parent-level quote misses."""
     delivery = Delivery(spark, data_dir)
-    return accounts.missed_descendants(delivery.erp.assignments, delivery.erp.addresses, delivery.table("ship_to"))
+    erp = delivery.erp
+    return accounts.missed_descendants(erp.assignments, erp.addresses, delivery.table("ship_to"), delivery.rules)
 
 
 def research_group_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

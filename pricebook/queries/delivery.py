@@ -1,53 +1,94 @@
-"""One delivery of ERP extracts and store snapshot, and the moments that it belongs to."""
+"""What the ready-made queries read: ERP tables, store tables, business rules, and the moments that they belong to."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.operators.quote_selection import QuoteSelection, select_quotes
 from pricebook.plans.run import Run, set_marks
+from pricebook.rules import DEFAULT_RULES
 from pricebook.runtime import scratch_folder
 from pricebook.sources.erp import Erp
-from pricebook.sources.tables import read_snapshot_table, read_table
+from pricebook.sources.schemas import ERP_TABLES, PAIRED_FILES
+from pricebook.sources.store import Store, StoreView
+
+log = logging.getLogger(__name__)
 
 # When the delivery was taken, and when the store in it was last synced and exported.
 TIME_SETTING, DEFAULT_TIME = "spark.pricebook.runTime", "2021-06-15 20:00:00"
 MARK_SETTING, DEFAULT_MARK = "spark.pricebook.mark", "2021-06-09 12:00:00"
 
+_queried_run: ContextVar[tuple[Run, datetime] | None] = ContextVar("queried_run", default=None)
+
+
+@contextmanager
+def querying(run: Run, mark: datetime) -> Iterator[None]:
+    """Inside this block the queries use the run's ERP, store, rules and time. They never change its store."""
+    token = _queried_run.set((run, mark))
+    try:
+        yield
+    finally:
+        _queried_run.reset(token)
+
 
 class Delivery:
-    """The tables in a folder, with the run time and mark from the session's settings."""
+    """The tables in a folder with the run time and mark from the session's settings, or those of a queried run."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.folder = data_dir
-        self.erp = Erp.from_folder(spark, data_dir)
-        self.time = datetime.fromisoformat(spark.conf.get(TIME_SETTING, DEFAULT_TIME))
-        self.mark = datetime.fromisoformat(spark.conf.get(MARK_SETTING, DEFAULT_MARK))
+        if queried := _queried_run.get():
+            run, self.mark = queried
+            self.erp, self.store, self.rules, self.time = run.erp, run.store.frozen(), run.rules, run.time
+        else:
+            self.erp, self.rules = Erp.from_folder(spark, data_dir), DEFAULT_RULES
+            self.store = StoreView(spark, data_dir, snapshot=data_dir, outputs={}, marks={})
+            self.time = _moment(spark, TIME_SETTING, DEFAULT_TIME)
+            self.mark = _moment(spark, MARK_SETTING, DEFAULT_MARK)
         self.today = self.time.date()
 
     def table(self, name: str) -> DataFrame:
         """One table of the store."""
-        return read_snapshot_table(self.spark, self.folder, name)
+        return self.store.table(name)
 
     def file(self, name: str) -> DataFrame:
-        """A whole delivered file, which may hold two tables of the store."""
-        return read_table(self.spark, self.folder, name)
+        """The rows of a delivered file: a raw ERP table, or one or two tables of the store."""
+        if name in ERP_TABLES:
+            return self.erp.raw(name)
+        return self.store.paired_table(name) if name in PAIRED_FILES else self.table(name)
 
     def open_quotes(self) -> QuoteSelection:
         """What a full sync resolves."""
-        return select_quotes(self.erp, self.table("product"), self.table("ship_to"), self.today)
+        return select_quotes(self.erp, self.table("product"), self.table("ship_to"), self.today, None, self.rules)
 
     def changed_quotes(self) -> QuoteSelection:
         """What an incremental sync from the mark resolves."""
-        return select_quotes(self.erp, self.table("product"), self.table("ship_to"), self.today, self.mark)
+        return select_quotes(self.erp, self.table("product"), self.table("ship_to"), self.today, self.mark, self.rules)
+
+    def run_on(self, root: str, moment: datetime) -> Run:
+        """A run on the store under ``root``, which starts from the delivered tables."""
+        return Run(self.erp, Store(self.spark, root, snapshot=self.store), moment, self.rules)
 
     def first_run(self) -> Run:
-        """A run on a new store that starts from the snapshot and has no marks."""
-        return Run.open(self.spark, self.folder, scratch_folder(self.spark), self.time)
+        """A run on a new store that has no marks."""
+        return self.run_on(scratch_folder(self.spark), self.time)
 
     def next_run(self) -> Run:
-        """A run on a new store that starts from the snapshot and has both of its marks saved."""
+        """A run on a new store that has both of its marks saved."""
         setup = self.first_run()
         set_marks(setup, sync=self.mark, export=self.mark)
-        return Run.open(self.spark, self.folder, setup.store.root, self.time)
+        return self.run_on(setup.store.root, self.time)
+
+
+def _moment(spark: SparkSession, setting: str, default: str) -> datetime:
+    return datetime.fromisoformat(spark.conf.get(setting, None) or _announced_once(setting, default))
+
+
+@cache
+def _announced_once(setting: str, default: str) -> str:
+    log.warning("%s is not set; taking %s", setting, default)
+    return default

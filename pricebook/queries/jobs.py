@@ -1,17 +1,21 @@
-"""The whole jobs, each returning control totals of what it wrote."""
+"""The whole jobs, each returning what it wrote or control totals of that."""
 
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.operators.joins import union_all
-from pricebook.plans import cleanup, control_totals, cycle, export, ingest, quote_sync, sync
-from pricebook.plans.run import Run
+from pricebook.plans import cleanup, control_totals, cycle, exchange, export, ingest, ledgers, quote_sync, sync
+from pricebook.plans.consumer import QUOTE_FEEDS, QuoteCopy
+from pricebook.plans.run import Run, set_marks
 from pricebook.queries.delivery import Delivery
-from pricebook.runtime import scratch_folder
+from pricebook.runtime import in_parallel, scratch_folder
+
+_QUARTER = timedelta(days=92)
 
 
 def run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +30,7 @@ def run_export(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery, root = Delivery(spark, data_dir), scratch_folder(spark)
     totals = []
     for number, moment in enumerate((delivery.mark, delivery.time), 1):
-        run = Run.open(spark, data_dir, root, moment)
+        run = delivery.run_on(root, moment)
         since = export.export_mark(run)
         export.run_export(run)
         totals.append(control_totals.export_totals(run.store, since).selectExpr(f"{number} AS run_no", "*"))
@@ -54,10 +58,11 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is stopped at the worst moment, with its data written and its mark not yet saved. The feed must
     equal that of undisturbed runs.
     """
-    first = Delivery(spark, data_dir).next_run()
+    delivery = Delivery(spark, data_dir)
+    first = delivery.next_run()
 
     def restart(moment: datetime) -> Run:
-        return Run.open(spark, data_dir, first.store.root, moment)
+        return delivery.run_on(first.store.root, moment)
 
     def export_quotes(run: Run) -> None:
         export.run_export(run, names=["product_quote"])
@@ -79,6 +84,44 @@ def ingest_base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_base_prices(Delivery(spark, data_dir).erp, scratch_folder(spark)).all_rows()
 
 
+def deliver_feeds_to_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A consumer's quotes after a first export at the mark, and a sync and a second export at the run time."""
+    delivery, copy_dir = Delivery(spark, data_dir), scratch_folder(spark)
+    first = delivery.run_on(scratch_folder(spark), delivery.mark)
+    addresses = first.store.feed_addresses()
+
+    def fetch() -> list[QuoteCopy]:
+        copies = [QuoteCopy(spark, copy_dir, feed) for feed in QUOTE_FEEDS]
+        in_parallel(spark, *[partial(copy.catch_up, addresses) for copy in copies])
+        return copies
+
+    set_marks(first, sync=delivery.mark, export=None)
+    export.run_export(first)
+    fetch()
+    second = replace(first, time=delivery.time)
+    for job in (sync.run_sync, export.run_export, export.export_price_deletions):
+        job(second)
+    own, default = (copy.read().selectExpr(f"'{copy.feed}' AS feed", "*") for copy in fetch())
+    return own.unionByName(default, allowMissingColumns=True)
+
+
+def stage_erp_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy what a sync needs out of the ERP; one row of totals for each staged table."""
+    staged = exchange.stage_erp_extract(Delivery(spark, data_dir).next_run(), scratch_folder(spark))
+    return control_totals.extract_totals(staged)
+
+
+def track_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of rejected quote lines after runs a quarter ago, at the mark and at the run time."""
+    delivery, root = Delivery(spark, data_dir), scratch_folder(spark)
+    for moment in (delivery.time - _QUARTER, delivery.mark, delivery.time):
+        run = delivery.run_on(root, moment)
+        ledgers.track_rejected_lines(run)
+    return run.store.table("rejected_line").selectExpr(
+        "quote_type", "quote_number", "sku", "ppl", "country", "raw.q5qty", "problem", "rejected_at", "corrected_at"
+    )
+
+
 class _Stopped(Exception):
     """Ends a job on purpose."""
 

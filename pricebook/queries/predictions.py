@@ -13,24 +13,26 @@ def predict_quote_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discounts of the current quarter beside what the quotes before it would suggest."""
     delivery = Delivery(spark, data_dir)
     quarter_start = datetime(delivery.today.year, (delivery.today.month - 1) // 3 * 3 + 1, 1)
-    members = sku_line_map(delivery.erp.branches)
+    members = sku_line_map(delivery.erp.branches, delivery.rules)
     return discounts.predict_discounts(delivery.table("quote_price"), members, quarter_start)
 
 
 def predict_discontinuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU scored by how much its history resembles that of withdrawn SKUs."""
     delivery = Delivery(spark, data_dir)
-    return discontinuation.predict_discontinuation(delivery.erp, delivery.file("product_action"), delivery.today)
+    actions = delivery.file("product_action")
+    return discontinuation.predict_discontinuation(delivery.erp, actions, delivery.today, rules=delivery.rules)
 
 
 def segment_ship_tos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quoted ship-tos in five segments, by the size and style of their terms."""
-    return segments.segment_ship_tos(Delivery(spark, data_dir).table("quote_price"))
+    delivery = Delivery(spark, data_dir)
+    return segments.segment_ship_tos(delivery.table("quote_price"), rules=delivery.rules)
 
 
 def recommend_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five product lines to quote next to each active ship-to."""
     delivery = Delivery(spark, data_dir)
-    members = sku_line_map(delivery.erp.branches)
+    members = sku_line_map(delivery.erp.branches, delivery.rules)
     held = recommendations.held_lines(delivery.table("quote_price"), members)
     return recommendations.recommend_product_lines(held, members, delivery.table("ship_to"))

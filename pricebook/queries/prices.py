@@ -11,25 +11,28 @@ from pricebook.reports import customer_prices, estimates, portfolio, price_histo
 
 def list_price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unambiguous price history for each SKU, with its gaps."""
-    return price_history.timeline(Delivery(spark, data_dir).erp.prices)
+    delivery = Delivery(spark, data_dir)
+    return price_history.timeline(delivery.erp.prices, delivery.rules)
 
 
 def list_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a list price, with its size and the days since the price before."""
-    return price_history.changes(Delivery(spark, data_dir).erp.prices)
+    delivery = Delivery(spark, data_dir)
+    return price_history.changes(delivery.erp.prices, delivery.rules)
 
 
 def line_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product line's price level month by month, against the start of the same month a year ago."""
     delivery = Delivery(spark, data_dir)
     base_day = date(delivery.today.year - 1, delivery.today.month, 1)
-    return price_history.line_index(delivery.erp.prices, sku_line_map(delivery.erp.branches), base_day)
+    members = sku_line_map(delivery.erp.branches, delivery.rules)
+    return price_history.line_index(delivery.erp.prices, members, base_day, rules=delivery.rules)
 
 
 def price_at_action_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product action, backed up or not, with the list price of its day."""
     delivery = Delivery(spark, data_dir)
-    return price_history.at_action_time(delivery.file("product_action"), delivery.erp.prices)
+    return price_history.at_action_time(delivery.file("product_action"), delivery.erp.prices, delivery.rules)
 
 
 def quotes_above_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def ship_to_quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalogue each active ship-to's quotes cover, and how much of that is no longer sold."""
     delivery = Delivery(spark, data_dir)
     tables = map(delivery.table, ("ship_to", "quote_price", "product"))
-    return portfolio.ship_to_coverage(*tables, sellable_skus(delivery.erp.branches), delivery.time)
+    return portfolio.ship_to_coverage(*tables, sellable_skus(delivery.erp.branches, delivery.rules), delivery.time)
 
 
 def discount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +87,13 @@ def discount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quote_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many ship-tos, and pairs of ship-to and SKU, hold quotes in each product line."""
     delivery = Delivery(spark, data_dir)
-    return estimates.quote_reach(delivery.table("quote_price"), sku_line_map(delivery.erp.branches))
+    return estimates.quote_reach(delivery.table("quote_price"), sku_line_map(delivery.erp.branches, delivery.rules))
 
 
 def approx_discount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme negotiated discounts for each quote type and year."""
-    return estimates.discount_quantiles(Delivery(spark, data_dir).erp.lines)
+    delivery = Delivery(spark, data_dir)
+    return estimates.discount_quantiles(delivery.erp.lines, delivery.rules)
 
 
 def frequent_quoted_skus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pricebook.operators import quote_selection as selection
 from pricebook.operators.normalize import with_erp_names
 from pricebook.operators.ship_tos import active_addresses
 from pricebook.queries.delivery import Delivery
+from pricebook.reports.term_history import term_history
+from pricebook.sources.tables import scratch_table
 
 _TERM_COLUMNS = ["quote_type", "quote_number", "sku", "ppl", "raw_quantity", *resolution.RAW_TERMS]
 
@@ -19,13 +21,14 @@ def resolve_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a full sync starts from: those that have not expired."""
     delivery = Delivery(spark, data_dir)
-    return selection.open_quote_lines(delivery.erp.lines, delivery.today)
+    return selection.open_quote_lines(delivery.erp.narrowed(delivery.rules).lines, delivery.today, delivery.rules)
 
 
 def changed_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that an incremental sync starts from: those changed since the mark."""
     delivery = Delivery(spark, data_dir)
-    return selection.changed_quote_lines(delivery.erp.lines, delivery.mark, delivery.today)
+    lines = delivery.erp.narrowed(delivery.rules).lines
+    return selection.changed_quote_lines(lines, delivery.mark, delivery.today, delivery.rules)
 
 
 def resolve_quote_ship_tos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def resolve_quote_ship_tos(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = Delivery(spark, data_dir)
     addresses = active_addresses(delivery.erp.addresses, delivery.table("ship_to"))
     routes = resolution.resolve_quote_ship_tos(
-        selection.routed_assignments(delivery.erp.assignments), selection.routed_addresses(addresses)
+        selection.routed_assignments(delivery.erp.assignments, delivery.rules), selection.routed_addresses(addresses)
     )
     return routes.selectExpr("quote_type", "quote_number", "account", "st")
 
@@ -59,3 +62,9 @@ def apply_quote_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quote, SKU and quantity, the raw terms that hold and the tier that they come from."""
     winners = resolution.tier_winners(Delivery(spark, data_dir).open_quotes())
     return resolution.apply_quote_precedence(winners).selectExpr("tier", *_TERM_COLUMNS)
+
+
+def quote_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which version of each quoted term was the winner from when until when, written as a table and read back."""
+    delivery = Delivery(spark, data_dir)
+    return scratch_table(term_history(delivery.erp, delivery.rules))

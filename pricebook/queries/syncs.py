@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebook.plans import quote_sync, sync
+from pricebook.plans import ledgers, quote_sync, sync
 from pricebook.plans.run import Run
 from pricebook.queries.delivery import Delivery
 from pricebook.sources.schemas import PRICE_TABLES
@@ -62,6 +62,16 @@ def refresh_quote_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_sync.refresh_quote_status(Delivery(spark, data_dir).first_run())
 
 
-def _table_after(job: Callable[[Run], None], run: Run, table: str) -> DataFrame:
+def sync_quote_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that ship-tos were granted or lost because only their assignment changed."""
+    return quote_sync.sync_quote_assignments(Delivery(spark, data_dir).next_run())
+
+
+def journal_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price row that a full sync inserts, changes or merely stamps, by its serial id."""
+    return ledgers.journal_price_changes(Delivery(spark, data_dir).first_run()).drop("synced_at")
+
+
+def _table_after(job: Callable[[Run], object], run: Run, table: str) -> DataFrame:
     job(run)
     return run.store.table(table).drop(*PRICE_TABLES.values())

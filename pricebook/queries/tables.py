@@ -67,8 +67,9 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list prices as a sync would leave them, without writing anything."""
     delivery = Delivery(spark, data_dir)
     tracked = catalog.tracked_skus(delivery.table("product"))
-    prices = list_prices.current_list_prices(delivery.erp.prices, tracked, delivery.today)
-    changes = mutations.stamp(list_prices.one_price_per_period(prices.where("raw_price IS NOT NULL")), delivery.time)
+    prices = list_prices.current_list_prices(delivery.erp.prices, tracked, delivery.today, delivery.rules)
+    chosen = list_prices.one_price_per_period(prices.where("raw_price IS NOT NULL"))
+    changes = mutations.stamp(chosen, delivery.time, delivery.rules)
     return mutations.upsert(delivery.table("list_price").drop("list_price_id"), changes, LIST_PRICE_KEY)
 
 
@@ -76,7 +77,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ship-tos, with every account added that is active in the ERP and not yet among them."""
     delivery = Delivery(spark, data_dir)
     active = delivery.erp.addresses.where(f"st IS NOT NULL AND {equals('status', ACTIVE_SHIP_TO)}").drop("parent")
-    return mutations.insert_if_absent(delivery.table("ship_to"), mutations.stamp(active, delivery.time), ["st"])
+    stamped = mutations.stamp(active, delivery.time, delivery.rules)
+    return mutations.insert_if_absent(delivery.table("ship_to"), stamped, ["st"])
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:

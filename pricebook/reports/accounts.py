@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.operators.graphs import ancestors_among, connected_components
+from pricebook.operators.graphs import ancestors_among, connected_components, nearest_marks
 from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, restrict_to_keys
+from pricebook.operators.mutations import delete_by_keys
 from pricebook.operators.quote_selection import routed_assignments
 from pricebook.operators.ship_tos import active_addresses
 from pricebook.rules import DEFAULT_RULES, Rules
 from pricebook.runtime import checkpoint
+from pricebook.sources.tables import scratch_table
 
 
 def account_parents(addresses: DataFrame) -> DataFrame:
@@ -37,18 +39,12 @@ def missed_descendants(
 ) -> DataFrame:
     """The active ship-tos below a parent-level quote's accounts that the sync, looking one level down, misses."""
     parent_level = routed_assignments(assignments, rules).where("via_parent")
-    quoted = parent_level.selectExpr("quote_number", "account AS ancestor")
-    active = active_addresses(addresses, ship_tos).selectExpr("st AS node", "parent AS ancestor")
-    parents = account_parents(addresses).where("parent IS NOT NULL")
-    paths = ancestors_among(parents, quoted.select("ancestor").distinct())
-    # The links that the sync does follow enter with distance 0, so that one minimum rules them out.
-    links = restrict_to_keys(paths, active, ["node"]).unionByName(active.distinct().selectExpr("*", "0L AS distance"))
-    return (
-        fan_out_join(quoted.distinct(), links, ["ancestor"])
-        .groupBy("quote_number", F.expr("node AS st"))
-        .agg(F.expr("int(min(distance)) AS distance"))
-        .where("distance > 0")
-    )
+    quoted = scratch_table(parent_level.selectExpr("account AS ancestor", "quote_number AS mark").distinct())
+    active = active_addresses(addresses, ship_tos).selectExpr("st AS node", "parent AS ancestor").distinct()
+    below = nearest_marks(account_parents(addresses).where("parent IS NOT NULL"), quoted)
+    served = fan_out_join(active, quoted, ["ancestor"])
+    missed = delete_by_keys(restrict_to_keys(below, active, ["node"]), served, ["node", "mark"])
+    return missed.selectExpr("mark AS quote_number", "node AS st", "int(distance) AS distance")
 
 
 def research_group_clusters(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ findings, or merely multiply by their number.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from pricebook.operators.quote_resolution import (
     line_level_terms,
     meets_policy,
     pick_winning_quotes,
-    quote_audience,
     quote_statuses,
+    settle_scope,
     sku_level_terms,
     term_candidates,
     tier_winners,
@@ -35,6 +36,7 @@ from pricebook.operators.quote_selection import QuoteSelection
 from pricebook.operators.sequences import magnitude_block, running_totals
 from pricebook.runtime import checkpoint
 from pricebook.sources.schemas import QUOTE, QUOTE_KEY, QUOTE_KEY_COLUMNS, QUOTED_ITEM, RESOLVED_QUOTES
+from pricebook.sources.tables import scratch_table
 
 _AMOUNTS = ("discount", "fixed_price")
 _PERIOD = ("effective_date", "expiration_date")
@@ -71,11 +73,12 @@ def reconcile(resolved: DataFrame, stored: DataFrame) -> DataFrame:
 def incremental_gaps(changed: QuoteSelection, everything: QuoteSelection) -> DataFrame:
     """The rows that an incremental sync would write and that a full one would not, or not with these terms."""
     compared = [*_AMOUNTS, *_PERIOD]
+    changed, audience = settle_scope(changed)
     incremental = _packed(winning_terms(changed), QUOTED_ITEM, compared, "incremental")
-    served_in_full = everything.limited_to(quote_statuses(everything))
-    touched = served_in_full.limited_to(changed.lines.select(*QUOTE).distinct())
+    served = replace(everything, quotes=audience, members=changed.members)
+    touched = served.limited_to(quote_statuses(everything)).limited_to(changed.lines)
     gaps = incremental.join(_packed(winning_terms(touched), QUOTED_ITEM, compared, "whole"), QUOTED_ITEM, "left")
-    return give_to_audience(gaps.where("NOT incremental <=> whole"), quote_audience(changed)).selectExpr(
+    return give_to_audience(gaps.where("NOT incremental <=> whole"), audience).selectExpr(
         *QUOTE_KEY_COLUMNS,
         "IF(whole IS NULL, 'not_in_full', 'other_terms') AS finding",
         "quote_status",
@@ -86,15 +89,15 @@ def incremental_gaps(changed: QuoteSelection, everything: QuoteSelection) -> Dat
 
 def lost_to_repeats(selection: QuoteSelection) -> DataFrame:
     """The terms that are ``lost``, or become ``other_terms``, because no copy of a repeated candidate is kept."""
+    routes = flag_keys(count_routes(selection), quote_statuses(selection), QUOTE, "has_header")
+    audience = scratch_table(routes.selectExpr(*QUOTE, "st", "has_header AND routes = 1 AS served"))
+    selection = replace(selection, members=scratch_table(selection.members))
     intended = _packed(winning_terms(selection, lambda terms: terms.distinct()), QUOTED_ITEM, _AMOUNTS, "intended")
     actual = _packed(winning_terms(selection), QUOTED_ITEM, _AMOUNTS, "actual")
     # A ship-to whose header or route is repeated loses all terms; the others only those that differ.
     outcomes = intended.join(actual, QUOTED_ITEM, "left").selectExpr(
         *QUOTED_ITEM, "intended", "stack(2, true, actual, false, NULL) AS (served, actual)"
     )
-    audience = flag_keys(count_routes(selection), quote_statuses(selection), QUOTE, "has_header").selectExpr(
-        *QUOTE, "st", "has_header AND routes = 1 AS served"
-    )
     return fan_out_join(outcomes.where("NOT intended <=> actual"), audience, [*QUOTE, "served"]).selectExpr(
         *QUOTE_KEY_COLUMNS,
         "IF(actual IS NULL, 'lost', 'other_terms') AS finding",
@@ -104,6 +107,7 @@ def lost_to_repeats(selection: QuoteSelection) -> DataFrame:
 
 def precedence_overrides(selection: QuoteSelection) -> DataFrame:
     """The keys for which terms for the SKU itself override the same quote's terms for its product line."""
+    selection, audience = settle_scope(selection)
     both = tier_winners(selection).selectExpr(*TERM_KEY, "tier_3 AS own", "coalesce(tier_2, tier_1) AS inherited")
     overrides = both.where("own IS NOT NULL AND inherited IS NOT NULL").selectExpr(
         *TERM_KEY, "own", "inherited.*", "inherited.raw_effective > own.raw_effective AS line_is_newer"
@@ -115,7 +119,7 @@ def precedence_overrides(selection: QuoteSelection) -> DataFrame:
         *[f"{amount} AS line_{amount}" for amount in _AMOUNTS],
         *[f"own.raw_{amount}" for amount in _AMOUNTS],
     )
-    return give_to_audience(decode_terms(with_line_terms), quote_audience(selection)).selectExpr(
+    return give_to_audience(decode_terms(with_line_terms), audience).selectExpr(
         *QUOTE_KEY_COLUMNS,
         "ppl",
         *[f"line_{amount}" for amount in _AMOUNTS],
@@ -126,6 +130,7 @@ def precedence_overrides(selection: QuoteSelection) -> DataFrame:
 
 def tie_conflicts(selection: QuoteSelection) -> DataFrame:
     """The keys for which the five criteria leave several winners in a tier, and how those differ."""
+    selection, audience = settle_scope(selection)
     groups = (
         pick_winning_quotes(selection)
         .groupBy(*TERM_KEY, "tier")
@@ -138,7 +143,7 @@ def tie_conflicts(selection: QuoteSelection) -> DataFrame:
     )
     statuses = _header_counts(selection).selectExpr(*QUOTE, "single_headers AS status_count")
     ties = balanced_join(groups, statuses, QUOTE).selectExpr("*", "tied * status_count AS winner_count")
-    return give_to_audience(decode_terms(ties.where("winner_count > 1")), quote_audience(selection)).selectExpr(
+    return give_to_audience(decode_terms(ties.where("winner_count > 1")), audience).selectExpr(
         "tier", *QUOTE_KEY_COLUMNS, "winner_count", "expiry_count", "line_count", "status_count"
     )
 

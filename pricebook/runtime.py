@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the aggregation after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task of a fan-out may return dozens of times what it reads, so even small inputs are worth idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # One sync generates several hundred classes, many of them alike. Keeping them saves compiling them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -32,11 +34,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Rows in memory take about this many times their size in Parquet.
-_UNPACKING_FACTOR = 8
-_BYTES_TO_OCCUPY_A_CORE = 16 << 20
-_BYTES_FOR_ONE_TASK = 128 << 20
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -91,29 +88,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all the tables behind the rows. A table of unknown size counts as huge."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
-
-
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the tables behind the rows, once unpacked, are within the session's size limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) * _UNPACKING_FACTOR <= limit
-
-
-def spread_evenly(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows over all cores before they are multiplied, in turn or by the given columns.
-
-    Adaptive execution would put so few bytes in one task. Larger input is left alone: it occupies all
-    cores anyway, and a partitioning by columns that is fixed here could no longer be split.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    limit = _BYTES_FOR_ONE_TASK if by else cores * _BYTES_TO_OCCUPY_A_CORE
-    return rows.repartition(cores, *by) if input_bytes(rows) < limit else rows
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that none waits for the last task of another.
 

@@ -1,25 +1,35 @@
 """The six ERP tables, from Parquet extracts or straight from the ERP's database."""
 
 from collections.abc import Callable, Mapping
-from functools import cached_property, partial
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricebook.functions.sql import contains_any
 from pricebook.operators.normalize import normalize_erp_codes
+from pricebook.rules import Rules
 from pricebook.sources.database import Database
-from pricebook.sources.schemas import ERP_TABLES
+from pricebook.sources.files import Folder
+from pricebook.sources.schemas import ERP_COLUMNS, ERP_TABLES
 from pricebook.sources.tables import read_table
 
-# The column whose ranges divide a database read. The clock spreads even the lines of one huge quote.
+# The columns whose ranges divide a database read. The second spreads the rows of one huge quote or SKU.
 _SPLIT_COLUMNS = {
-    "item_branch": "iblitm",
-    "base_price": "bplitm",
-    "quote_header": "q456qtno",
-    "quote_customer": "kc56qtno",
-    "quote_line": "q5upmt",
-    "address_book": "aban8",
+    "item_branch": ["iblitm", "ibmcu"],
+    "base_price": ["bplitm", "bpeftj"],
+    "quote_header": ["q456qtno"],
+    "quote_customer": ["kc56qtno", "kcshan"],
+    "quote_line": ["q5upmt", "q556qtno"],
+    "address_book": ["aban8"],
 }
 
+# An extract writes the first of these files before its tables and the second after them.
+EXTRACT_STARTED, EXTRACT_FINISHED = "_EXTRACT_STARTED", "_EXTRACT_FINISHED"
+
+
+class UnfinishedExtractError(RuntimeError):
+    """The folder belongs to an extract that is still running or was stopped."""
+
 
 class Erp:
     """The ERP's tables with trimmed codes and readable column names. Each is opened on first use.
@@ -28,23 +38,48 @@ class Erp:
     """
 
     def __init__(self, raw: Callable[[str], DataFrame]):
-        self.raw = raw
+        self.raw = cache(raw)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Erp":
         """Extracts that lie in a folder as ``<table>.parquet``."""
-        return cls(partial(read_table, spark, folder))
+
+        @cache
+        def is_unfinished() -> bool:
+            files = Folder(spark, folder)
+            return files.has(EXTRACT_STARTED) and not files.has(EXTRACT_FINISHED)
+
+        def read(name: str) -> DataFrame:
+            if is_unfinished():
+                raise UnfinishedExtractError(folder)
+            return read_table(spark, folder, name)
+
+        return cls(read)
 
     @classmethod
     def from_database(cls, database: Database, table_names: Mapping[str, str] | None = None) -> "Erp":
         """The live tables. ``table_names`` says what they are called there, if not by our names."""
         names = table_names or {}
-        return cls(lambda name: database.read(names.get(name, name), ERP_TABLES[name], _SPLIT_COLUMNS[name]))
+        return cls(lambda name: database.read(names.get(name, name), ERP_TABLES[name], *_SPLIT_COLUMNS[name]))
 
     def with_table(self, name: str, raw: DataFrame) -> "Erp":
         """The same source with other rows, such as a stream, in place of one table."""
         return Erp(lambda wanted: raw if wanted == name else self.raw(wanted))
 
+    def narrowed(self, rules: Rules) -> "Erp":
+        """The same source without most quote rows of other countries and types.
+
+        A test on trimmed text cannot be pushed into a scan. That the padded text contains the code can, so
+        it comes first, and the exact test is left with the few rows that merely resemble the wanted ones.
+        """
+        codes = {"country": [rules.country], "quote_type": rules.quote_types}
+
+        def read(name: str) -> DataFrame:
+            tests = [contains_any(column, codes[role]) for column, _, role in ERP_COLUMNS[name] if role in codes]
+            return self.raw(name).where(" AND ".join(tests)) if tests else self.raw(name)
+
+        return Erp(read)
+
     def table(self, name: str) -> DataFrame:
         """A table by name, with normalised codes."""
         return normalize_erp_codes(self.raw(name), name)

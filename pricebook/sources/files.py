@@ -11,7 +11,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._new_path(path)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_local = files.getUri().getScheme() == "file"
+        # A local checksum file could not be renamed in one step with the file that it belongs to.
+        self._files = files.getRawFileSystem() if self._is_local else files
+        self._spark = spark
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something of this name."""
+        return self._files.exists(self._new_path(self._folder, name))
 
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
@@ -33,6 +41,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(hidden, target):
             raise FileExistsError(target.toString())
 
+    def replace(self, name: str, content: bytes) -> None:
+        """Save a file in place of any with that name."""
+        hidden, target = self._write_hidden(content), self._new_path(self._folder, name)
+        if self._is_local and self._files.rename(hidden, target):
+            return
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf()).rename(hidden, target, options)
+
     def _write_hidden(self, content: bytes):
         hidden = self._new_path(self._folder, f".{uuid.uuid4().hex}")
         stream = self._files.create(hidden, False)

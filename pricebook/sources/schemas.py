@@ -145,6 +145,23 @@ PRICE_TABLES = {
     "dummy_quote_price": "quote_price_id",
 }
 
+# The column whose rows lie together in a table's files, so that a change to one quote leaves most files alone.
+CLUSTERING = {"quote_price": "quote_number"}
+
+# Tables that only jobs make, and that no snapshot has.
+LEDGERS = {
+    "price_journal": schema(
+        schema(table_name=TEXT, row_id=LONG, kept_id=LONG, change=TEXT),
+        pick(RESOLVED_QUOTES, "sku", "st", "quote_type", "quote_number", "min_order_quantity"),
+        pick(RESOLVED_QUOTES, "effective_date", "expiration_date"),
+        schema(new_price=PRICE, new_discount=PERCENT, old_price=PRICE, old_discount=PERCENT, synced_at=MOMENT),
+    ),
+    "rejected_line": schema(
+        pick(RESOLVED_QUOTES, "quote_type", "quote_number", "sku", "ppl", "min_order_quantity"),
+        schema(country=TEXT, problem=TEXT, raw=ERP_TABLES["quote_line"], rejected_at=MOMENT, corrected_at=MOMENT),
+    ),
+}
+
 # In a snapshot of the store, these files hold a second table in the rows where a flag is true.
 PAIRED_FILES = {
     "product": ("archived", "product_discontinued"),

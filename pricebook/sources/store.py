@@ -1,11 +1,11 @@
 """The price store: its tables, the current feeds, and the marks of the jobs.
 
-Nothing is ever overwritten. An update writes to new folders and ends by saving a manifest that names
-them, together with any new marks. All of its tables, feeds and marks therefore change at once.
+No data is ever overwritten. An update writes new Parquet files and ends by saving a manifest that names
+the current ones, together with any new marks. All of its tables, feeds and marks therefore change at once.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
@@ -13,26 +13,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.operators.joins import balanced_join, union_all
-from pricebook.operators.mutations import refuse_repeated_keys
+from pricebook.operators.joins import restrict_to_keys, union_all
+from pricebook.operators.mutations import delete_by_keys, refuse_repeated_keys
 from pricebook.runtime import in_parallel
 from pricebook.sources.csv_feed import read_csv_feed, write_csv_feed
+from pricebook.sources.feed_addresses import FeedAddresses
+from pricebook.sources.files import Folder
 from pricebook.sources.manifest import Manifests
-from pricebook.sources.schemas import FEEDS, PAIRED_FILES, PRICE_TABLES, STORE_TABLES
-from pricebook.sources.tables import conform, empty_table, read_snapshot_table
+from pricebook.sources.schemas import CLUSTERING, FEEDS, LEDGERS, PAIRED_FILES, PRICE_TABLES, STORE_TABLES
+from pricebook.sources.tables import conform, empty_table, read_snapshot_table, read_table, scratch_table, write_table
+
+Step = Callable[[DataFrame], DataFrame]
+
+_TABLES = STORE_TABLES | LEDGERS
 
 
 class StoreView:
     """One state of the store, for reading.
 
-    A table that no job has written yet is read from the ``snapshot`` folder, or is empty without one.
+    A table that no job has written yet is read from the ``snapshot``, a folder or another store, or is
+    empty without one.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        snapshot: str | None,
+        snapshot: "str | StoreView | None",
         outputs: Mapping[str, list[str]],
         marks: Mapping[str, str],
     ):
@@ -42,8 +49,8 @@ class StoreView:
         self.outputs = dict(outputs)
         self.marks = dict(marks)
 
-    def folders(self, output: str) -> list[str]:
-        """Where an output such as ``feeds/product`` or ``tables/ship_to`` lies. Only tables have several parts."""
+    def paths(self, output: str) -> list[str]:
+        """The files of a table such as ``tables/ship_to``, or the folders of another output."""
         return [f"{self.root}/{part}" for part in self.outputs[output]]
 
     def has_written(self, name: str) -> bool:
@@ -53,14 +60,18 @@ class StoreView:
     def table(self, name: str) -> DataFrame:
         """The rows of a store table, with its declared schema."""
         if self.has_written(name):
-            return self._read(name, self.folders(f"tables/{name}"))
-        if self.snapshot is None:
-            return empty_table(self.spark, STORE_TABLES[name])
+            return self._read(name, self.outputs[f"tables/{name}"])
+        if isinstance(self.snapshot, StoreView):
+            return self.snapshot.table(name)
+        if self.snapshot is None or name in LEDGERS:
+            return self._read(name, [])
         return read_snapshot_table(self.spark, self.snapshot, name)
 
     def paired_table(self, name: str) -> DataFrame:
         """A table together with its archive or dummy table, told apart by a flag as in a snapshot."""
         flag, second = PAIRED_FILES[name]
+        if isinstance(self.snapshot, str) and not (self.has_written(name) or self.has_written(second)):
+            return read_table(self.spark, self.snapshot, name)
         first_rows = self.table(name).selectExpr("*", f"false AS {flag}")
         return first_rows.unionByName(self.table(second).selectExpr("*", f"true AS {flag}"))
 
@@ -70,11 +81,15 @@ class StoreView:
 
     def feed(self, name: str) -> DataFrame:
         """The records of the current delivery of a feed."""
-        return read_csv_feed(self.spark, *self.folders(f"feeds/{name}"), FEEDS[name])
+        return read_csv_feed(self.spark, *self.paths(f"feeds/{name}"), FEEDS[name])
+
+    def feed_addresses(self) -> FeedAddresses:
+        """Where consumers find the feeds."""
+        return FeedAddresses(self.spark, f"{self.root}/feeds")
 
     def rejected(self, name: str) -> DataFrame:
-        """The source rows that were last set aside under this name."""
-        return self.spark.read.parquet(*self.folders(f"rejected/{name}"))
+        """The source rows that any run set aside under this name, each with that run's ``store_version``."""
+        return self.spark.read.parquet(*self.paths(f"rejected/{name}"))
 
     def mark(self, job: str) -> datetime | None:
         """When the last successful run of a job started, if it ever ran."""
@@ -84,29 +99,44 @@ class StoreView:
         """This state, unaffected by later updates."""
         return StoreView(self.spark, self.root, self.snapshot, self.outputs, self.marks)
 
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(STORE_TABLES[name]).parquet(*folders)
+    def _read(self, name: str, files: Sequence[str]) -> DataFrame:
+        if not files:
+            return empty_table(self.spark, _TABLES[name])
+        return self.spark.read.schema(_TABLES[name]).parquet(*[f"{self.root}/{file}" for file in files])
 
 
 class Store(StoreView):
     """The store under ``root`` as last saved."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, snapshot: str | StoreView | None = None):
         self._manifests = Manifests(spark, f"{root}/manifests")
         self.version, saved = self._manifests.latest()
         super().__init__(spark, root, snapshot, saved.get("outputs", {}), saved.get("marks", {}))
+        self._new_feeds: list[str] = saved.get("new_feeds", [])
 
     @contextmanager
     def update(self) -> Iterator["Draft"]:
         """Yield a draft to write to, and save it if the block ends without an error."""
+        # The update before may have been stopped between saving its feeds and publishing them.
+        self._publish_new_feeds()
         draft = Draft(self)
         yield draft
         self.save(draft)
 
     def save(self, draft: "Draft") -> None:
-        """Make the draft's outputs and marks current. This is the last thing that a job writes."""
-        self._manifests.add(draft.version, {"outputs": draft.outputs, "marks": draft.marks})
+        """Make the draft's outputs and marks current, and then lead the addresses to its new feeds."""
+        content = {"outputs": draft.outputs, "marks": draft.marks, "new_feeds": draft.new_feeds}
+        self._manifests.add(draft.version, content)
         self.version, self.outputs, self.marks = draft.version, dict(draft.outputs), dict(draft.marks)
+        self._new_feeds = draft.new_feeds
+        self._publish_new_feeds()
+
+    def _publish_new_feeds(self) -> None:
+        if self._new_feeds:
+            publish = self.feed_addresses().publish
+            folders = {name: self.outputs[f"feeds/{name}"][0].removeprefix("feeds/") for name in self._new_feeds}
+            in_parallel(self.spark, *[partial(publish, name, folder) for name, folder in folders.items()])
+        self._new_feeds = []
 
 
 class Draft(StoreView):
@@ -115,6 +145,7 @@ class Draft(StoreView):
     def __init__(self, store: Store):
         super().__init__(store.spark, store.root, store.snapshot, store.outputs, store.marks)
         self.version = store.version + 1
+        self.new_feeds: list[str] = []
 
     @contextmanager
     def update(self) -> Iterator["Draft"]:
@@ -123,50 +154,65 @@ class Draft(StoreView):
 
     def write(self, **tables: DataFrame) -> None:
         """Replace the named tables."""
-        parts = in_parallel(self.spark, *[partial(self._write_part, name, rows) for name, rows in tables.items()])
-        self.outputs.update({f"tables/{name}": [part] for name, part in zip(tables, parts)})
+        writes = [partial(self._write_files, name, _clustered(name, rows)) for name, rows in tables.items()]
+        files = in_parallel(self.spark, *writes)
+        self.outputs.update({f"tables/{name}": own for name, own in zip(tables, files)})
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table and return them as written."""
+        return self.revise(name, lambda stored: stored.where("false"), lambda stored: stored, adding=rows)
 
-    def append(self, name: str, rows: DataFrame, keeping: DataFrame | None = None) -> DataFrame:
-        """Add rows to a table, or to just the stored rows given as ``keeping``; return them as written.
+    def revise(self, name: str, affected: Step, revised: Step, adding: DataFrame | None = None) -> DataFrame:
+        """Change or delete some rows of a table, add others, and return the added ones as written.
 
-        If all stored rows stay and have been written before, they are not written again.
+        Given stored rows, ``affected`` picks those that are to change, and ``revised`` returns what all of
+        them become. Only the files that hold an affected row are written again.
         """
-        add = partial(self._write_part, name, self._numbered(name, rows))
-        if keeping is None and self.has_written(name):
-            parts = [*self.outputs[f"tables/{name}"], add()]
-        else:
-            kept = self.table(name) if keeping is None else keeping
-            parts = in_parallel(self.spark, partial(self._write_part, name, kept), add)
-        self.outputs[f"tables/{name}"] = parts
-        return self._read(name, [f"{self.root}/{parts[-1]}"])
+        new_rows = None if adding is None else self._numbered(name, _clustered(name, adding))
+        kept, added = in_parallel(
+            self.spark,
+            lambda: self._revised_files(name, affected, revised),
+            lambda: [] if new_rows is None else self._write_files(name, new_rows),
+        )
+        self.outputs[f"tables/{name}"] = kept + added
+        return self._read(name, added)
+
+    def replace(self, name: str, keys: DataFrame, key: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Delete the rows of the ``keys``, which occur once each, add ``rows``, and return those as written."""
+        by_key = {"keys": keys, "key": key, "unique": True}
+        return self.revise(name, partial(restrict_to_keys, **by_key), partial(delete_by_keys, **by_key), rows)
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
-        """Upsert rows into a table. Changes that repeat a key are refused.
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Upsert rows into a price table and return them as written. Changes that repeat a key are refused.
 
-        The changes are computed once and go straight to their place in the new table. Only their keys
-        are read back, to look for repeats and to find the stored rows that stay. Spark then knows their
-        size, and a small update does not shuffle the stored table.
+        A row that replaces stored rows keeps their serial id, the smallest if there are several. The
+        changes are computed once and staged. Spark then knows their size, and a small update does not
+        shuffle the stored table.
         """
-        changed = self._write_part(name, self._numbered(name, changes))
-        written = self._read(name, [f"{self.root}/{changed}"])
-        kept, _ = in_parallel(
+        staged, serial = scratch_table(changes), PRICE_TABLES[name]
+        replaced = restrict_to_keys(self.table(name), staged, key, unique=True)
+        kept_ids = replaced.groupBy(*key).agg(F.expr(f"min({serial}) AS kept_id"))
+        written, _ = in_parallel(
             self.spark,
-            lambda: self._write_part(name, balanced_join(self.table(name), written, key, "left_anti")),
-            lambda: refuse_repeated_keys(written, key),
+            lambda: self.replace(name, staged, key, staged.join(kept_ids, list(key), "left")),
+            lambda: refuse_repeated_keys(staged, key),
         )
-        self.outputs[f"tables/{name}"] = [kept, changed]
+        return written
 
     def write_feed(self, name: str, rows: DataFrame) -> None:
         """Replace a feed with a new delivery."""
         part = self._new_part(f"feeds/{name}")
         write_csv_feed(conform(rows, FEEDS[name]), f"{self.root}/{part}")
         self.outputs[f"feeds/{name}"] = [part]
+        self.new_feeds.append(name)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Keep source rows that a job cannot use, so that someone can correct them."""
-        part = self._new_part(f"rejected/{name}")
-        rows.write.parquet(f"{self.root}/{part}")
-        self.outputs[f"rejected/{name}"] = [part]
+        """Keep source rows that a job cannot use beside those of earlier runs, so that someone can correct them."""
+        output = f"rejected/{name}"
+        part, earlier = self._new_part(output), self.outputs.get(output, [])
+        written = write_table(rows.selectExpr("*", f"{self.version}L AS store_version"), f"{self.root}/{part}")
+        if not earlier or not written.isEmpty():
+            self.outputs[output] = [*earlier, part]
 
     def set_mark(self, job: str, moment: datetime | None) -> None:
         """Record a job's start time, or forget it so that the job's next run is a full one."""
@@ -178,13 +224,28 @@ class Draft(StoreView):
     def _new_part(self, output: str) -> str:
         return f"{output}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _write_part(self, name: str, rows: DataFrame) -> str:
+    def _revised_files(self, name: str, affected: Step, revised: Step) -> list[str]:
+        if not self.has_written(name):
+            return self._write_files(name, _clustered(name, revised(self.table(name))))
+        files = self.outputs[f"tables/{name}"]
+        if not files:
+            return []
+        located = self.table(name).selectExpr("*", "_metadata.file_name AS _file")
+        touched = {row[0] for row in affected(located).select("_file").distinct().collect()}
+        stale = {file for file in files if file.rpartition("/")[2] in touched}
+        fresh = self._write_files(name, revised(self._read(name, sorted(stale)))) if stale else []
+        return [file for file in files if file not in stale] + fresh
+
+    def _write_files(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder and return its files; none if there are no rows."""
         part = self._new_part(f"tables/{name}")
-        conform(rows, STORE_TABLES[name]).write.parquet(f"{self.root}/{part}")
-        return part
+        conform(rows, _TABLES[name]).write.parquet(f"{self.root}/{part}")
+        names = Folder(self.spark, f"{self.root}/{part}").names()
+        files = sorted(f"{part}/{file}" for file in names if file.endswith(".parquet"))
+        return [] if len(files) == 1 and self._read(name, files).isEmpty() else files
 
     def _numbered(self, name: str, rows: DataFrame) -> DataFrame:
-        """Give new prices ids above all stored ones. Tables that share an id column take alternate numbers."""
+        """Give prices their ``kept_id``, or one above all stored ids. Tables that share an id column take turns."""
         if name not in PRICE_TABLES:
             return rows
         column = PRICE_TABLES[name]
@@ -192,4 +253,10 @@ class Draft(StoreView):
         step = len(sharing)
         stored = union_all(self.table(table).selectExpr(column) for table in sharing)
         start = stored.selectExpr(f"(coalesce(max({column}), 0) DIV {step} + 1) * {step} + {sharing.index(name)}")
-        return rows.withColumn(column, start.scalar() + F.expr(f"monotonically_increasing_id() * {step}"))
+        fresh = start.scalar() + F.expr(f"monotonically_increasing_id() * {step}")
+        return rows.withColumn(column, F.coalesce("kept_id", fresh) if "kept_id" in rows.columns else fresh)
+
+
+def _clustered(name: str, rows: DataFrame) -> DataFrame:
+    """Bring rows that change together into the same files. Spark spreads a group that is too large for one."""
+    return rows.hint("rebalance", CLUSTERING[name]) if name in CLUSTERING else rows

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.erp_values import DISCOUNT_PLACES, decode_amount, decode_clock, decode_moment
 from pricebook.functions.sql import listed
+from pricebook.operators.joins import restrict_to_keys
 from pricebook.operators.normalize import normalize_erp_codes
 from pricebook.sources.schemas import LONG, MOMENT, QUOTE, TEXT, schema
-from pricebook.streaming.running import Stream, maintain_aggregate, start
-from pricebook.streaming.targets import KeyedTable
+from pricebook.streaming.running import Stream, lasting_partitions, maintain_aggregate, start
+from pricebook.streaming.targets import Buckets, KeyedTable
 
 SESSIONS = schema(quote_type=TEXT, quote_number=LONG, session_start=MOMENT, last_edit=MOMENT, line_count=LONG)
 
@@ -33,10 +34,12 @@ def stream_quote_edit_sessions(
     """Keep each quote's sessions: runs of changes that are at most ``gap_minutes`` apart.
 
     Spark's session windows close only behind a watermark. Here each batch is merged with the stored
-    sessions of its quotes instead, so a change that arrives at any later time can still unite two.
+    sessions instead, so a change that arrives at any later time can still unite two. A batch reads the
+    buckets of its own quotes, and sorts and writes only their sessions around the days that it changed.
     """
     spark = raw_lines.sparkSession
-    target = KeyedTable(spark, f"{folder}/table", SESSIONS, QUOTE)
+    by_quote = Buckets(QUOTE, lasting_partitions(spark, folder))
+    target = KeyedTable(spark, f"{folder}/table", SESSIONS, [*QUOTE, "session_start"], by_quote)
 
     def merge_batch(edits: DataFrame, batch_id: int) -> None:
         # Changes within one slot are always in one session. A quote, however busy, so enters the
@@ -46,8 +49,8 @@ def stream_quote_edit_sessions(
             F.expr("max(edited_at) AS last_edit"),
             F.expr("count(*) AS line_count"),
         )
-        known = target.read(only=edits.select(*QUOTE).distinct())
-        target.upsert(merge_sessions(known.unionByName(fragments.drop("slot")), gap_minutes), batch_id)
+        nearby = _sessions_near(target.read(only=edits), edits, gap_minutes)
+        target.upsert(merge_sessions(nearby.unionByName(fragments.drop("slot")), gap_minutes), batch_id, nearby)
 
     edits = _edits(raw_lines, slot_seconds=gap_minutes * 60).where("quote_number IS NOT NULL")
     writer = edits.select(*QUOTE, "slot", "edited_at").writeStream.foreachBatch(merge_batch)
@@ -71,6 +74,14 @@ def merge_sessions(sessions: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def _sessions_near(sessions: DataFrame, edits: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that come within the gap of a day on which their quote has one of the edits."""
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    days = sessions.selectExpr("*", f"explode(sequence(date(session_start - {gap}), date(last_edit + {gap}))) AS day")
+    edited = edits.selectExpr(*QUOTE, "date(edited_at) AS day")
+    return restrict_to_keys(days, edited, [*QUOTE, "day"]).drop("day").distinct()
+
+
 def _edits(raw_lines: DataFrame, slot_seconds: int) -> DataFrame:
     """The lines with a type and a valid time of change, ``edited_at``, and the start of its ``slot`` of the day."""
     second = decode_clock("raw_update_clock")

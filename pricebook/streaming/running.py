@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricebook.runtime import session_settings
+from pricebook.sources.manifest import Manifests
 from pricebook.sources.schemas import schema
 from pricebook.streaming.targets import KeyedTable
 
@@ -39,12 +40,23 @@ class Stream:
             query.stop()
 
 
+def lasting_partitions(spark: SparkSession, folder: str) -> int:
+    """The shuffle partitions with which the stream in a folder was first started, or one for each core if unset.
+
+    A stream keeps them for life, and so does whatever is sized by them. They are saved beside its checkpoint.
+    """
+    saved = Manifests(spark, f"{folder}/settings")
+    version, settings = saved.latest()
+    if not version:
+        settings = {"partitions": int(spark.conf.get(_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))}
+        saved.add(1, settings)
+    return settings["partitions"]
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query with a batch ``every`` interval, such as "1 minute". Without one it ends once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # A query keeps the partitions that it first starts with. Unless their number is set, take one for each core.
-    partitions = spark.conf.get(_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
-    with session_settings(spark, {_PARTITIONS_SETTING: partitions}):
+    with session_settings(spark, {_PARTITIONS_SETTING: str(lasting_partitions(spark, folder))}):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pricebook.cli import main
+from pricebook.runtime import session_settings
+from pricebook.sources.database import Database
 from pricebook.sources.schemas import ERP_TABLES
 from pricebook.streaming.launch import STREAMS
 from tests.made_up import MARK, NOW, write_delivery, write_file
@@ -55,7 +57,7 @@ def test_rules_come_from_a_file(command, tmp_path):
 def test_extracts_and_ingested_tables_go_to_new_folders(command, tmp_path):
     command("extract", tmp_path / "extracts")
     command("ingest", tmp_path / "ingested")
-    assert {path.stem for path in (tmp_path / "extracts").iterdir()} == set(ERP_TABLES)
+    assert {path.stem for path in (tmp_path / "extracts").glob("*.parquet")} == set(ERP_TABLES)
     assert (tmp_path / "ingested" / "base_price" / "quarantine").is_dir()
     with pytest.raises(AnalysisException, match="already exists"):
         command("extract", tmp_path / "extracts")
@@ -66,6 +68,26 @@ def test_a_query_takes_its_mark_from_the_command_line(spark, command, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "result")), "sku") == bag([("old",), ("new",)])
 
 
+def test_a_query_sees_the_store_and_leaves_it_alone(spark, command, tmp_path):
+    command("archive-old-actions")
+    status = command("status")
+    command("query", "action_feed", tmp_path / "result", "--mark", "2000-01-01")
+    assert bag(spark.read.parquet(str(tmp_path / "result")), "sku") == bag([("new",)])
+    assert command("status") == status
+
+
+def test_a_query_follows_the_rules_and_reads_the_erp_database(spark, command, tmp_path):
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    Database(spark, url).execute(
+        "CREATE TABLE item_branch (iblitm VARCHAR(9), ibmcu VARCHAR(9), ibsrp3 VARCHAR(9), ibstkt VARCHAR(9))",
+        "INSERT INTO item_branch VALUES ('here', 'CN1', 'L1', 'S'), ('abroad', 'SG1', 'L1', 'S')",
+    )
+    (tmp_path / "rules.json").write_text(json.dumps({"country": "SG"}))
+    with session_settings(spark, {"spark.pricebook.erp.url": url}):
+        command("query", "sellable_skus", tmp_path / "result", "--rules", tmp_path / "rules.json", "--erp-database")
+    assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag([("abroad",)])
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_catches_up_with_the_arrived_files(command, tmp_path, name):
     for table in ("quote_line", "quote_header", "base_price", "product_action"):

@@ -12,6 +12,8 @@ from pricebook.operators.mutations import RepeatedKeyError
 from pricebook.operators.quote_selection import changed_quote_lines
 from pricebook.plans.exchange import extract_changed_quote_lines, import_store
 from pricebook.plans.run import Run
+from pricebook.rules import DEFAULT_RULES
+from pricebook.runtime import session_settings
 from pricebook.sources.database import Database, merge_statements, publish_table
 from pricebook.sources.erp import Erp
 from pricebook.sources.schemas import AUDIT, RESEARCH_GROUPS, STORE_TABLES
@@ -98,7 +100,25 @@ def test_changed_lines_are_filtered_in_the_database_and_arrive_unchanged(spark,
     ]
     assert extracts[0] == extracts[1] != bag([])
     assert live.lines.rdd.getNumPartitions() == 3
-    assert "Or(GreaterThan(Q5UPMJ,121160)" in physical_plan(changed_quote_lines(live.lines, MARK, NOW.date()))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(changed_quote_lines(live.narrowed(DEFAULT_RULES).lines, MARK, NOW.date()))
+    for pushed in ("*Or(GreaterThan(Q5UPMJ,121160)", "*StringContains(Q5CTR,CN)", "StringContains(Q556QTTYPE,F)"):
+        assert pushed in plan
+
+
+def test_outlying_and_hot_keys_leave_no_connection_twice_its_share(spark, database, tmp_path):
+    tables = {
+        "address_book": [{"st": st} for st in (None, 90714, *range(10_000_000, 10_000_400))],
+        "quote_customer": [{"quote_number": 7001 if n % 3 == 0 else 5_000_000 + n, "account": n} for n in range(400)],
+        "item_branch": [{"sku": f"A'{n}\\", "branch": None if n == 0 else "CN1"} for n in range(400)],
+    }
+    files = Erp.from_folder(spark, write_delivery(tmp_path, **tables))
+    database.connections = 8
+    for name, rows in tables.items():
+        copy_to(database, name, files.raw(name))
+        live = Erp.from_database(database).raw(name)
+        assert bag(live) == bag(files.raw(name))
+        assert max(bag(live, "spark_partition_id()").values()) <= 2 * len(rows) / 8
 
 
 def test_a_store_is_taken_over_from_its_database(spark, database, tmp_path):

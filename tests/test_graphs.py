@@ -3,7 +3,7 @@
 import random
 from itertools import pairwise
 
-from pricebook.operators.graphs import ancestors_among, connected_components
+from pricebook.operators.graphs import ancestors_among, connected_components, nearest_marks
 from tests.support import bag, frame
 
 
@@ -34,6 +34,12 @@ def test_the_top_of_a_very_long_chain_is_found(spark):
     assert bag(found) == bag((node, 5000, 5000 - node) for node in range(5000))
 
 
+def test_a_chain_whose_every_node_has_the_same_mark_gives_one_row_for_each(spark):
+    links = spark.range(5000).selectExpr("id AS node", "id + 1 AS parent")
+    found = nearest_marks(links, spark.range(5001).selectExpr("id AS ancestor", "7 AS mark"))
+    assert bag(found) == bag((node, 7, 1) for node in range(5000))
+
+
 def test_components_of_shuffled_chains_and_a_hub(spark):
     nodes = random.Random(4).sample(range(-50, 1000), 400)
     chain, other_chain, hub = nodes[:250], nodes[250:300], nodes[300:]

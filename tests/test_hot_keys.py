@@ -7,8 +7,15 @@ from itertools import accumulate
 
 import pytest
 
-from pricebook.operators.joins import balanced_join, blocked_join, fan_out_join
-from pricebook.operators.sequences import magnitude_block, period_counts, running_totals, with_neighbours
+from pricebook.operators.joins import balanced_join, fan_out_join
+from pricebook.operators.sequences import (
+    magnitude_block,
+    period_counts,
+    record_setters,
+    running_totals,
+    with_neighbours,
+)
+from pricebook.reports.price_history import timeline
 from pricebook.runtime import session_settings
 from pricebook.sources.tables import write_table
 from tests.made_up import LARGEST, NOW
@@ -44,7 +51,7 @@ def test_a_blocked_join_equals_a_plain_one(spark):
     keys = [0, 0, 0, 1, 2, None]
     rows = frame(spark, "k int, a int", [(rng.choice([*keys, 3]), rng.randrange(9)) for _ in range(40)])
     partners = frame(spark, "k int, b int", [(rng.choice([*keys, 4]), rng.randrange(30)) for _ in range(60)])
-    assert bag(blocked_join(rows, partners, ["k"], block_size=4)) == bag(rows.join(partners, "k"))
+    assert bag(fan_out_join(rows, partners, ["k"], block_size=4)) == bag(rows.join(partners, "k"))
 
 
 @pytest.mark.parametrize("limits", [{}, NO_BROADCAST], ids=["broadcast", "blocks"])
@@ -77,6 +84,32 @@ def test_neighbours_are_found_across_blocks(spark):
     assert bag(with_neighbours(rows, ["k"], "v", ["v"]), "k", "position", "before.v", "v", "after.v") == bag(expected)
 
 
+@pytest.mark.parametrize(("first", "last"), [("2 * id", "2 * id"), ("id", "99998 - id")], ids=["separate", "nested"])
+def test_fifty_thousand_price_periods_of_one_sku(spark, first, last):
+    def code(day):
+        moment = f"date_add(DATE '1950-01-01', int({day}))"
+        return f"(year({moment}) - 1900) * 1000 + dayofyear({moment})"
+
+    prices = spark.range(50_000).selectExpr(
+        "'A' AS sku",
+        "20316 AS price_group",
+        "id * 10000 AS raw_price",
+        f"{code(first)} AS raw_effective",
+        f"{code(last)} AS raw_expiry",
+        "121001 AS raw_update_day",
+    )
+    found = bag(timeline(prices), "datediff(valid_from, DATE '1950-01-01')", "valid_to = valid_from", "list_price")
+    by_day = [(None if day % 2 else day // 2) if first == last else min(day, 99_998 - day) for day in range(99_999)]
+    assert found == bag((day, True, price) for day, price in enumerate(by_day))
+
+
+def test_records_are_carried_across_blocks(spark):
+    rng = random.Random(4)
+    rows = [(k, order, rng.randrange(10**6) - order) for k in (1, 2) for order in range(-(10**6), 10**6, 20_000)]
+    expected = [row for row in rows if row[2] == min(v for k, order, v in rows if k == row[0] and order <= row[1])]
+    assert bag(record_setters(frame(spark, "k int, at long, v long", rows), ["k"], "at", "v")) == bag(expected)
+
+
 def test_period_counts_equal_counting_one_by_one(spark):
     rng = random.Random(3)
     periods = defaultdict(list)

@@ -114,6 +114,9 @@ def test_the_missed_syncs_are_those_after_the_mark():
     [
         (cleanup.run_cleanup, cleanup.CLEANED_TABLES),
         (quote_sync.sync_quotes_full, ["quote_price"]),
+        (quote_sync.sync_quotes_incremental, ["quote_price"]),
+        (quote_sync.sync_dummy_quotes, ["dummy_quote_price"]),
+        (quote_sync.sync_quote_assignments, ["quote_price"]),
         (quote_sync.backfill_new_scope, ["quote_price"]),
         (quote_sync.refresh_quote_status, ["quote_price", "dummy_quote_price"]),
         (sync.sync_product_status, ["product", "product_discontinued"]),
@@ -121,16 +124,42 @@ def test_the_missed_syncs_are_those_after_the_mark():
 )
 def test_a_second_run_changes_nothing(run_on, hostile_dir, job, tables):
     def contents():
-        return {name: bag(run_on(hostile_dir).store.table(name).drop("quote_price_id")) for name in tables}
+        return {name: bag(run_on(hostile_dir).store.table(name)) for name in tables}
 
     set_marks(run_on(hostile_dir), sync=MARK, export=MARK)
     before = contents()
     job(run_on(hostile_dir))
     once = contents()
+    set_marks(run_on(hostile_dir), sync=MARK, export=MARK)
     job(run_on(hostile_dir))
     assert before != once == contents()
 
 
+def test_a_sync_without_changes_and_a_second_cleanup_write_no_price_file(run_on, tmp_path):
+    stored = [{"quote_price_id": 1, "sku": "B"}, {"quote_price_id": 2, "sku": "C", "expiration_date": MARK}]
+    folder = write_delivery(tmp_path / "input", **one_quote(), quote_price=stored, list_price=[{"list_price_id": 1}])
+    files = []
+    for moment in (NOW, TOMORROW):
+        run = run_on(folder, moment)
+        quote_sync.sync_quotes_incremental(run)
+        cleanup.run_cleanup(run)
+        files.append([run.store.paths(f"tables/{name}") for name in ("quote_price", "list_price")])
+        assert bag(run.store.table("quote_price"), "sku") == bag([("A",), ("B",)])
+    assert files[0] == files[1]
+
+
+def test_a_sync_leaves_the_current_one_of_two_prices_that_start_together(run_on, tmp_path):
+    start, erp_end = datetime(2021, 1, 1), datetime(2022, 1, 1, 23, 59, 59)
+    stored = [
+        {"list_price_id": number, "list_price": Decimal(number), "effective_date": start, "expiration_date": end}
+        for number, end in ((1, erp_end), (2, erp_end), (3, TOMORROW))
+    ]
+    run = run_on(write_delivery(tmp_path / "input", **one_quote(), list_price=stored))
+    sync.sync_list_prices(run)
+    # Among prices with one start the highest id is current, so a new id for the synced row would change the price.
+    assert bag(run.store.table("list_price"), "list_price_id", "updated_by") == bag([(1, "System"), (3, "clerk")])
+
+
 def test_a_status_change_is_stamped_on_the_rows_that_it_changes(run_on, tmp_path):
     stored = [{"quote_price_id": 1}, {"quote_price_id": 2, "sku": "B", "quote_status": "C"}]
     run = run_on(write_delivery(tmp_path / "input", quote_header=[{"quote_status": "C "}], quote_price=stored))

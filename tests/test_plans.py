@@ -1,5 +1,7 @@
 """The shape of the plans: no Python workers, no pairing of all rows, and filters that reach the scan."""
 
+import re
+
 import pytest
 
 from pricebook.queries import audits, prices, quotes
@@ -42,6 +44,7 @@ def test_large_tables_are_never_broadcast_paired_or_gathered(spark, hostile_dir,
     ("query", "pushed"),
     [
         (quotes.resolve_quotes, "GreaterThanOrEqual(q5efdj,121166)"),
+        (quotes.resolve_quotes, "StringContains(q5ctr,CN)"),
         (quotes.changed_quote_lines, "GreaterThan(q5upmj,121160)"),
         (prices.list_price_timeline, "EqualTo(bpcgid,20316)"),
         (prices.quotes_above_list, "EqualTo(quote_status,A)"),
@@ -51,5 +54,13 @@ def test_filters_reach_the_scan(spark, hostile_dir, query, pushed):
     assert pushed in plan_of(spark, query, hostile_dir)
 
 
+def test_resolving_large_tables_takes_few_shuffles(spark, hostile_dir):
+    with session_settings(spark, AS_FOR_LARGE_TABLES):
+        resolved = quotes.resolve_quotes(spark, hostile_dir)
+        resolved.collect()
+        final_plan = physical_plan(resolved).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange ", final_plan)) <= 19
+
+
 def test_scans_read_only_the_needed_columns(spark, hostile_dir):
     assert "ReadSchema: struct<q5litm:string>" in plan_of(spark, prices.frequent_quoted_skus, hostile_dir)

@@ -6,12 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from pricebook.operators.mutations import RepeatedKeyError
-from pricebook.runtime import CHECKPOINT_SETTING, in_parallel, scratch_folder
+from pricebook.runtime import CHECKPOINT_SETTING, in_parallel, scratch_folder, session_settings
 from pricebook.sources.manifest import ConcurrentUpdateError
 from pricebook.sources.schemas import QUOTE_KEY, QUOTED_ITEM, STORE_TABLES
 from pricebook.sources.store import Store
 from tests.made_up import NOW, write_delivery
-from tests.support import bag
+from tests.support import bag, frame
 
 
 @pytest.fixture
@@ -50,19 +50,40 @@ def test_the_later_of_two_overlapping_updates_is_refused(open_store):
     assert list(open_store().marks) == ["export"]
 
 
-def test_a_merge_overwrites_with_nulls_and_keeps_ids_unique_across_both_quote_tables(open_store):
+def test_a_merge_overwrites_with_nulls_and_keeps_old_ids_and_new_ones_unique_across_both_quote_tables(open_store):
     store = open_store()
     change = store.table("quote_price").where("sku = 'A'").selectExpr("* EXCEPT (quote_price_id, discount)")
-    change = change.selectExpr("*", "CAST(NULL AS DECIMAL(19, 5)) AS discount")
+    change = change.selectExpr("* EXCEPT (sku)", "explode(array('A', 'C')) AS sku", "decimal(NULL) AS discount")
     with store.update() as draft:
         in_parallel(
             store.spark,
             lambda: draft.merge("quote_price", change, QUOTE_KEY),
             lambda: draft.merge("dummy_quote_price", change, QUOTED_ITEM),
         )
-    merged = store.table("quote_price")
-    assert bag(merged, "sku", "discount", "quote_price_id > 9") == bag([("A", None, True), ("B", 5, False)])
-    assert store.paired_table("quote_price").select("quote_price_id").distinct().count() == 3
+    merged = bag(store.table("quote_price"), "sku", "discount", "least(quote_price_id, 10)")
+    assert merged == bag([("A", None, 7), ("B", 5, 8), ("C", None, 10)])
+    assert store.paired_table("quote_price").select("quote_price_id").distinct().count() == 5
+
+
+def test_a_change_to_one_quote_leaves_most_files_alone(spark, open_store):
+    store = open_store()
+    usual = store.table("quote_price").where("sku = 'A'")
+    quotes = usual.selectExpr("* EXCEPT (quote_number)", "explode(sequence(2L, 20000L)) AS quote_number")
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, as_if_large), store.update() as draft:
+        draft.append("quote_price", quotes)
+    before = set(store.paths("tables/quote_price"))
+    with store.update() as draft:
+        draft.merge("quote_price", quotes.where("quote_number = 77").replace("A", "C", "quote_status"), QUOTE_KEY)
+    assert len(before) > 4 and len(before - set(store.paths("tables/quote_price"))) == 1
+    assert bag(store.table("quote_price").groupBy("quote_status").count()) == bag([("A", 20_000), ("C", 1)])
+
+
+def test_rows_that_earlier_runs_set_aside_stay_reachable(spark, open_store):
+    for keys in ([1], [], [2]):
+        with open_store().update() as draft:
+            draft.set_aside("ship_to_list", frame(spark, "key int", zip(keys)))
+    assert bag(open_store().rejected("ship_to_list"), "key", "store_version") == bag([(1, 1), (2, 3)])
 
 
 def test_a_merge_with_a_repeated_key_changes_nothing(open_store):
