@@ -23,7 +23,7 @@ def is_private_key(data: bytes) -> bool:
 
 
 def is_signed_token(token: str) -> bool:
-    """Whether three base64 parts with dots between them are a JSON header naming an algorithm, a body and a signature."""
+    """Whether three dotted base64 parts are a JSON header that names an algorithm, a body and a signature."""
     header, body, signature = map(decode_base64, token.split("."))
     try:
         algorithm = json.loads(header)["alg"]

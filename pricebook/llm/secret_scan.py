@@ -52,7 +52,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     - ``signed_token``: a JSON web token whose header parses and names a signing algorithm.
     - ``encoded``: base64 or hex of a text that holds a secret itself, under at most three layers of encoding.
     """
-    return docs.withColumn("secrets", per_text(find_secrets, "array<struct<kind: string, start: int, end: int>>", "text"))
+    secrets = per_text(find_secrets, "array<struct<kind: string, start: int, end: int>>", "text")
+    return docs.withColumn("secrets", secrets)
 
 
 def find_secrets(data: bytes, layers: int = _MAX_LAYERS) -> list[Span]:

@@ -124,8 +124,8 @@ def _matching_values(segments: DataFrame) -> DataFrame:
     one_bit_apart = with_zero.join(with_one, ["variant", "wildcard", "first_bit"]).selectExpr(
         "first_bit", "variant AS value", "variant | shiftleft(1L, wildcard) AS other_value", "size", "other_size"
     )
-    equal = values.where("size > 1").selectExpr("first_bit", "value", "value AS other_value", "size", "size AS other_size")
-    return one_bit_apart.unionByName(equal)
+    equal = values.selectExpr("first_bit", "value", "value AS other_value", "size", "size AS other_size")
+    return one_bit_apart.unionByName(equal.where("size > 1"))
 
 
 def _link_through_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:

@@ -29,7 +29,7 @@ def _share(text: str, pattern: str) -> str:
 
 
 def _entropy(text: str) -> str:
-    """Bits for each character. In sorted order equal characters form runs, whose n * log2(n) are summed step by step."""
+    """Bits for each character. Sorted characters form runs, whose n * log2(n) are summed step by step."""
     run = "IF(letter = seen.letter, seen.run + 1, 1)"
     step = f"seen.total + {run} * log2({run}) - ({run} - 1) * log2(greatest({run} - 1, 1))"
     size = f"greatest(length({text}), 1)"

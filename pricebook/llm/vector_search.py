@@ -56,9 +56,9 @@ def top_inner_products(
 
     pages_by_task = pages.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block").groupBy("tree", "block")
     queries_by_task = queries.selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree").groupBy("tree", "block")
-    best_of_trees = pages_by_task.cogroup(queries_by_task).applyInArrow(search, "query_id long, vec_id long, score long")
+    found = pages_by_task.cogroup(queries_by_task).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return best_of_trees.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _dealt(vectors: DataFrame, group: str, group_size: int) -> tuple[DataFrame, int]:

@@ -34,7 +34,8 @@ def features(text, lexicon=Lexicon()):
 @pytest.mark.parametrize(("label", "least_recall"), [("quality", 0.99), ("toxic", 0.9)])
 def test_both_classes_are_recognised_among_held_out_documents(spark, medium_dir, label, least_recall):
     folder = str(Path(medium_dir).with_name("sf0.1"))
-    scored = QUERIES[label][0](spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    query, _ = QUERIES[label]
+    scored = query(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
     recalls = scored.selectExpr(label, f"int(predicted = {label}) AS right").groupBy(label).avg("right").collect()
     assert len(recalls) == 2 and min(recall for _, recall in recalls) >= least_recall
 
