@@ -55,7 +55,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    return training_mix(_documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", "source")
+    plan = training_mix(_documents(spark, data_dir))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(_documents(spark, data_dir))
+    return packed_pieces(_documents(spark, data_dir)).drop("ids")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,20 +115,16 @@ def training_mix(docs: DataFrame) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, and list each piece with a checksum of its ids as they stand in its sequence.
+    """Pack the documents, and list each piece with its ``ids`` as they stand in its sequence and their checksum.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     sequences = pack_sequences(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(substring(ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
+    own_ids = F.expr("substring(ids, int(4 * offset + 1), int(4 * length))")
+    pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)").withColumn("ids", own_ids)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

@@ -43,7 +43,7 @@ def pieces_in(sequences, capacity):
 
 
 def windows(docs, capacity):
-    return [(n, start, len(ids), ids[start : start + capacity]) for n, ids in docs for start in range(0, len(ids), capacity)]
+    return [(n, at, len(ids), ids[at : at + capacity]) for n, ids in docs for at in range(0, len(ids), capacity)]
 
 
 @settings(deadline=None, database=None)
@@ -98,4 +98,4 @@ def test_listed_pieces_carry_the_checksum_of_their_ids(spark, ids_of):
         (n, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()), tokens)
         for n, start, tokens, ids in windows([(n, [*ids_of(text), 1]) for n, text in rows], 2048)
     ]
-    assert bag(packed_pieces(documents(spark, rows)).drop("sequence_id", "offset")) == bag(expected)
+    assert bag(packed_pieces(documents(spark, rows)).drop("sequence_id", "offset", "ids")) == bag(expected)

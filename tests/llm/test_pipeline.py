@@ -23,7 +23,8 @@ def stages(spark, tmp_path_factory):
     texts |= {COPY: texts[0], NEAR_COPY: texts[1].replace("\n", " "), QUOTING: f"{prose(rng, 300)}\n{texts[2]}"}
     texts |= {REPEATED: prose(rng, 99), LONG: prose(rng, 20_000)}
     rows = [(n, text, (None, "a", "b")[n % 3]) for n, text in texts.items()]
-    docs = with_clashing_columns(documents(spark, [*rows, rows[REPEATED], (None, prose(rng, 99)), (98, None), (99, "")]))
+    rows += [rows[REPEATED], (None, prose(rng, 99)), (98, None), (99, "")]
+    docs = with_clashing_columns(documents(spark, rows))
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = frame(spark, TABLES["labels"], [(n, int(n in CLEAN), 0) for n in range(20, 80)])
     labels.write.parquet(str(folder / "labels.parquet"))
@@ -71,7 +72,7 @@ def test_the_mix_is_as_large_as_its_input_and_repeats_small_sources(stages):
 def test_every_row_of_the_mix_is_packed(stages):
     firsts = [piece for piece in stages["packing"] if piece.start == 0]
     assert bag((piece.doc_id,) for piece in firsts) == ids(stages["source_mixing"])
-    assert sum(piece.length for piece in stages["packing"]) == sum(piece.doc_tokens for piece in firsts)
+    assert sum(len(piece.ids) for piece in stages["packing"]) == 4 * sum(piece.doc_tokens for piece in firsts)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
