@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated or not, into training sequences, and list the pieces. A null text counts as empty."""
+    """Pack every row, repeated or not, and list the pieces with their token ids. A null text counts as empty."""
     return queries.packed_pieces(docs)
 
 
