@@ -116,12 +116,13 @@ def _words(text: bytes) -> tuple[list[str], int]:
 
 
 def _undisguised(word: str) -> str:
-    plain = word.translate(_LOOKALIKES)
+    """The listed word that this one spells, or else the word without the signs around it."""
+    plain, bare = word.translate(_LOOKALIKES), word.strip("@$")
     if "*" not in plain:
-        return plain if plain in _LISTED else word
+        return plain if plain in _LISTED else bare
     same_length = (listed for listed in _LISTED if len(listed) == len(plain))
     fitting = (listed for listed in same_length if all(sign in ("*", letter) for sign, letter in zip(plain, listed)))
-    return min(fitting, default=word)
+    return min(fitting, default=bare)
 
 
 def _places(words: list[str], wanted) -> list[int]:
