@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by follow-the-regularised-leader.
 
 See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013), for the update, and McDonald, Hall and Mann,
-"Distributed Training Strategies for the Structured Perceptron" (2010), for averaging shards between rounds.
+"Distributed Training Strategies for the Structured Perceptron" (2010), for averaging the shards' states.
 """
 
 import math
@@ -98,13 +98,13 @@ def train_quality_model(
     labels: DataFrame,
     max_rows: int = 20_000,
     rows_per_shard: int = 2_500,
-    rounds: int = 2,
+    cycles: int = 2,
     passes: int = 2,
     ftrl: Ftrl = Ftrl(),
 ) -> QualityModel:
     """Learn the ``label`` of each ``doc_id`` from its ``text``, on a sample of at most ``max_rows`` labelled documents.
 
-    In each round every shard of the sample makes ``passes`` over its rows from the common state, and the states are
+    In each cycle every shard of the sample makes ``passes`` over its rows from the common state, and the states are
     averaged. Shards and order follow from the ids, so the same rows give the same model. ``labelled_sample`` says how
     nulls and repeats count. Without labelled rows every text scores 0.5.
     """
@@ -112,12 +112,12 @@ def train_quality_model(
     sample = labelled_sample(docs, labels, max_rows)
     shards = math.ceil(sample.count() / rows_per_shard)
     state = np.zeros((2, SLOTS))
-    for _ in range(rounds if shards else 0):
-        state = _train_round(sample.selectExpr("*", f"pmod(draw, {shards}) AS shard"), state, passes, ftrl)
+    for _ in range(cycles if shards else 0):
+        state = _train_cycle(sample.selectExpr("*", f"pmod(draw, {shards}) AS shard"), state, passes, ftrl)
     return QualityModel(ftrl.weights(state))
 
 
-def _train_round(sample: DataFrame, start: np.ndarray, passes: int, ftrl: Ftrl) -> np.ndarray:
+def _train_cycle(sample: DataFrame, start: np.ndarray, passes: int, ftrl: Ftrl) -> np.ndarray:
     shared_start = sample.sparkSession.sparkContext.broadcast(start)
 
     def train(shard: pa.Table) -> pa.Table:
