@@ -174,8 +174,10 @@ class Draft(StoreView):
             lambda: self._revised_files(name, affected, revised),
             lambda: [] if new_rows is None else self._write_files(name, new_rows),
         )
-        self.outputs[f"tables/{name}"] = kept + added
-        return self._read(name, added)
+        written = self._read(name, added)
+        # Without rows Spark still writes one file, and such files must not pile up.
+        self.outputs[f"tables/{name}"] = kept if len(added) == 1 and written.isEmpty() else kept + added
+        return written
 
     def replace(self, name: str, keys: DataFrame, key: Sequence[str], rows: DataFrame) -> DataFrame:
         """Delete the rows of the ``keys``, which occur once each, add ``rows``, and return those as written."""
@@ -232,17 +234,16 @@ class Draft(StoreView):
             return []
         located = self.table(name).selectExpr("*", "_metadata.file_name AS _file")
         touched = {row[0] for row in affected(located).select("_file").distinct().collect()}
-        stale = {file for file in files if file.rpartition("/")[2] in touched}
+        # A manifest may also name a whole folder, which is then written again as files.
+        stale = {file for file in files if file.rpartition("/")[2] in touched or not file.endswith(".parquet")}
         fresh = self._write_files(name, revised(self._read(name, sorted(stale)))) if stale else []
         return [file for file in files if file not in stale] + fresh
 
     def _write_files(self, name: str, rows: DataFrame) -> list[str]:
-        """Write rows to a new folder and return its files; none if there are no rows."""
         part = self._new_part(f"tables/{name}")
         conform(rows, _TABLES[name]).write.parquet(f"{self.root}/{part}")
         names = Folder(self.spark, f"{self.root}/{part}").names()
-        files = sorted(f"{part}/{file}" for file in names if file.endswith(".parquet"))
-        return [] if len(files) == 1 and self._read(name, files).isEmpty() else files
+        return sorted(f"{part}/{file}" for file in names if file.endswith(".parquet"))
 
     def _numbered(self, name: str, rows: DataFrame) -> DataFrame:
         """Give prices their ``kept_id``, or one above all stored ids. Tables that share an id column take turns."""
