@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebook.models import discontinuation, discounts, recommendations, segments
 from pricebook.operators.catalog import sku_line_map
 from pricebook.queries.delivery import Delivery
+from pricebook.sources.tables import read_table
 
 
 def predict_quote_discount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,12 @@ def recommend_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     members = sku_line_map(delivery.erp.branches, delivery.rules)
     held = recommendations.held_lines(delivery.table("quote_price"), members)
     return recommendations.recommend_product_lines(held, members, delivery.table("ship_to"))
+
+
+def recommend_lines_from_sales_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five product lines to offer next to each active ship-to, going by the sales force's log of agreed terms."""
+    delivery = Delivery(spark, data_dir)
+    members = sku_line_map(delivery.erp.branches, delivery.rules)
+    agreed = read_table(spark, data_dir, "negotiation").where("st IS NOT NULL")
+    held = recommendations.held_lines(agreed, members)
+    return recommendations.recommend_product_lines(held, members, delivery.table("ship_to"))

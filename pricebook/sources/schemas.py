@@ -138,6 +138,9 @@ STORE_TABLES = {
     "research_group_link": schema(RESEARCH_GROUPS, st=LONG, link_updated_by=TEXT, link_updated_date=MOMENT),
 }
 
+# The sales force's own log of the SKUs and product lines for which ship-tos agreed terms.
+SALES_LOG = schema(st=LONG, sku=TEXT, ppl=TEXT, agreed_date=MOMENT)
+
 # The three price tables and their serial id columns.
 PRICE_TABLES = {
     "list_price": "list_price_id",

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricebook.runtime import scratch_folder
-from pricebook.sources.schemas import ERP_TABLES, FLAG, PAIRED_FILES, STORE_TABLES, schema
+from pricebook.sources.schemas import ERP_TABLES, FLAG, PAIRED_FILES, SALES_LOG, STORE_TABLES, schema
 
 
 def file_schema(name: str) -> StructType:
-    """The schema of a delivered ERP extract or store snapshot file."""
+    """The schema of a delivered ERP extract, sales log or store snapshot file."""
     if name in ERP_TABLES:
         return ERP_TABLES[name]
+    if name == "negotiation":
+        return SALES_LOG
     if name in PAIRED_FILES:
         flag, _ = PAIRED_FILES[name]
         return schema(STORE_TABLES[name], **{flag: FLAG})

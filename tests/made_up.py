@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pricebook.sources.schemas import ERP_COLUMNS, ERP_TABLES
 from pricebook.sources.tables import file_schema
 
-FILES = (*ERP_TABLES, "product", "ship_to", "list_price", "quote_price", "product_action", "research_group_link")
+_SNAPSHOT_FILES = ("product", "ship_to", "list_price", "quote_price", "product_action", "research_group_link")
+FILES = (*ERP_TABLES, *_SNAPSHOT_FILES, "negotiation")
 
 NOW = datetime(2021, 6, 15, 20)
 MARK = datetime(2021, 6, 9, 12)

@@ -11,6 +11,7 @@ from pricebook.operators.catalog import sku_line_map
 from pricebook.queries import predictions
 from pricebook.queries.delivery import Delivery
 from pricebook.queries.sql import statement
+from pricebook.sources.tables import read_snapshot_table
 from tests.made_up import LONG_AGO, NOW, hostile_tables, write_delivery
 from tests.support import assert_same_table, bag, frame, run_sql
 
@@ -19,6 +20,7 @@ MODELS = [
     predictions.predict_discontinuation,
     predictions.segment_ship_tos,
     predictions.recommend_product_lines,
+    predictions.recommend_lines_from_sales_log,
 ]
 
 
@@ -95,10 +97,12 @@ def test_suggestions_recover_a_line_that_was_held_out(spark):
     assert sum(row.ppl == held_out.get(row.st) for row in rows) >= 0.75 * len(held_out)
 
 
-def test_suggestions_are_as_good_as_popular_lines_where_peers_have_little_in_common(spark, medium_dir):
+@pytest.mark.parametrize(("source", "least_gain"), [("quote_price", 0.95), ("negotiation", 1.05)])
+def test_suggestions_match_popular_lines_and_beat_them_where_trades_differ(spark, medium_dir, source, least_gain):
     delivery = Delivery(spark, medium_dir)
+    terms = read_snapshot_table(spark, medium_dir, source).where("st IS NOT NULL")
     members = sku_line_map(delivery.erp.branches)
-    held = held_lines(delivery.table("quote_price"), members).toArrow().to_pandas().sort_values(["st", "ppl"])
+    held = held_lines(terms, members).toArrow().to_pandas().sort_values(["st", "ppl"])
     held_out = held[held.groupby("st").ppl.transform("size") >= 3].groupby("st").sample(1, random_state=0)
     known = held.drop(held_out.index)
 
@@ -107,7 +111,7 @@ def test_suggestions_are_as_good_as_popular_lines_where_peers_have_little_in_com
     held_out = held_out[held_out.st.isin(suggested.st)]
     popular, own = known.ppl.value_counts().index, known.groupby("st").ppl.agg(list)
     popular_hits = sum(line in popular.drop(own[st])[:5] for st, line in zip(held_out.st, held_out.ppl))
-    assert len(held_out.merge(suggested)) >= 0.95 * popular_hits > 0
+    assert len(held_out.merge(suggested)) >= least_gain * popular_hits > 0
 
 
 @pytest.mark.parametrize("model", MODELS)
