@@ -80,12 +80,22 @@ def _confirmed_spans(text: str, layers: int) -> Iterator[Span]:
         if len(found[0]) % 2 == 0 and (kind := _kind_of(bytes.fromhex(found[0]), layers)):
             yield kind, *found.span()
     for found in _BASE64.finditer(text):
-        # The last line may be only the first word of whatever follows.
-        breaks = [line_break.start() for line_break in _LINE_BREAK.finditer(found[0])]
-        for length in (len(found[0]), *breaks[-1:]):
-            if kind := _kind_of(decode_base64(_LINE_BREAK.sub("", found[0][:length])), layers):
-                yield kind, found.start(), found.start() + length
-                break
+        yield from _base64_spans(text, *found.span(), layers)
+
+
+def _base64_spans(text: str, start: int, end: int, layers: int) -> Iterator[Span]:
+    """The lines are one wrapped value, perhaps followed by the first word of something else, or a value each."""
+
+    def kind_between(first: int, last: int) -> str | None:
+        return _kind_of(decode_base64(_LINE_BREAK.sub("", text[first:last])), layers)
+
+    edges = [start, *chain.from_iterable(found.span() for found in _LINE_BREAK.finditer(text, start, end)), end]
+    lines = list(zip(edges[::2], edges[1::2]))
+    for _, last in reversed(lines[1:][-2:]):
+        if kind := kind_between(start, last):
+            yield kind, start, last
+            return
+    yield from ((kind, *line) for line in lines if (kind := kind_between(*line)))
 
 
 def _kind_of(decoded: bytes, layers: int) -> str | None:

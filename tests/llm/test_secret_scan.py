@@ -58,6 +58,11 @@ def test_a_key_is_found_in_each_encoding_and_not_when_its_lengths_are_wrong(name
         assert confirmed(token(broken)) == confirmed(broken.hex()) == []
 
 
+def test_unwrapped_keys_on_consecutive_lines_are_found_each():
+    lines = [token(key) for key in KEYS.values()]
+    assert confirmed("\n".join(lines)) == [("private_key", line) for line in lines]
+
+
 def test_noise_public_keys_and_keys_with_a_broken_inside_are_not_confirmed():
     public = der(0x30, der(0x30, der(6, noise(9))), der(3, noise(64)))
     hollow = der(0x30, der(2, b"\0"), der(0x30, der(6, noise(9))), der(4, RSA[:-1]))
