@@ -46,7 +46,7 @@ _ASSIGNMENT = [*QUOTE, "st"]
 def sync_quotes_full(run: Run) -> DataFrame:
     """Upsert the terms of all open, active quotes and return them. Nothing is deleted and the mark stays."""
     selection = selected_quotes(run)
-    return _store_quotes(run, selection, run.stamp(resolve_quotes(selection)))
+    return _store_quotes(run, selection, run.stamp(resolve_quotes(selection)), is_full=True)
 
 
 @job
@@ -55,8 +55,9 @@ def sync_quotes_incremental(run: Run) -> None:
 
     Only changed lines compete, so a change overwrites stored terms that would have beaten it.
     """
-    selection = selected_quotes(run, since=run.store.mark(SYNC))
-    _store_quotes(run, selection, run.stamp(resolve_quotes(selection)))
+    since = run.store.mark(SYNC)
+    selection = selected_quotes(run, since)
+    _store_quotes(run, selection, run.stamp(resolve_quotes(selection)), is_full=since is None)
     run.store.set_mark(SYNC, run.time)
 
 
@@ -90,7 +91,7 @@ def catch_up_daily_syncs(run: Run) -> None:
     winners = apply_quote_precedence(tier_winners(selection, within=["sync_number"]))
     terms = decode_terms(best_row(winners, TERM_KEY, [highest("sync_number")]))
     dated = run.stamp(terms).withColumn("updated_date", F.expr(f"array({listed(map(literal, starts))})[sync_number]"))
-    _store_quotes(run, selection, give_to_audience(dated, audience))
+    _store_quotes(run, selection, give_to_audience(dated, audience), is_full=False)
     run.store.set_mark(SYNC, starts[-1])
 
 
@@ -208,9 +209,10 @@ def _assign_to_syncs(lines: DataFrame, starts: Sequence[datetime]) -> DataFrame:
     return numbered.where("sync_number IS NOT NULL")
 
 
-def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame) -> DataFrame:
+def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame, is_full: bool) -> DataFrame:
+    touched = None if is_full else selection.lines.select(*QUOTE)
     written, _ = run.together(
-        lambda: run.store.merge("quote_price", changes, QUOTE_KEY),
+        lambda: run.store.merge("quote_price", changes, QUOTE_KEY, within=touched),
         lambda: run.store.set_aside("quote_line", fractional_quantities(selection.lines)),
     )
     return written

@@ -168,37 +168,37 @@ class Draft(StoreView):
         Given stored rows, ``affected`` picks those that are to change, and ``revised`` returns what all of
         them become. Only the files that hold an affected row are written again.
         """
-        new_rows = None if adding is None else self._numbered(name, _clustered(name, adding))
         kept, added = in_parallel(
             self.spark,
             lambda: self._revised_files(name, affected, revised),
-            lambda: [] if new_rows is None else self._write_files(name, new_rows),
+            lambda: [] if adding is None else self._added_files(name, adding),
         )
-        written = self._read(name, added)
-        # Without rows Spark still writes one file, and such files must not pile up.
-        self.outputs[f"tables/{name}"] = kept if len(added) == 1 and written.isEmpty() else kept + added
-        return written
+        self.outputs[f"tables/{name}"] = kept + added
+        return self._read(name, added)
 
     def replace(self, name: str, keys: DataFrame, key: Sequence[str], rows: DataFrame) -> DataFrame:
         """Delete the rows of the ``keys``, which occur once each, add ``rows``, and return those as written."""
-        by_key = {"keys": keys, "key": key, "unique": True}
-        return self.revise(name, partial(restrict_to_keys, **by_key), partial(delete_by_keys, **by_key), rows)
+        return self.revise(name, *_deletion(keys, key), adding=rows)
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str], within: DataFrame | None = None) -> DataFrame:
         """Upsert rows into a price table and return them as written. Changes that repeat a key are refused.
 
-        A row that replaces stored rows keeps their serial id, the smallest if there are several. The
-        changes are computed once and staged. Spark then knows their size, and a small update does not
-        shuffle the stored table.
+        A row that replaces stored rows keeps their serial id, the smallest if there are several. The changes
+        are computed once and go straight to their place, and only their keys are read back. ``within`` may list
+        the values that they can have in some key columns, so that a small update shuffles no other stored row.
         """
-        staged, serial = scratch_table(changes), PRICE_TABLES[name]
-        replaced = restrict_to_keys(self.table(name), staged, key, unique=True)
-        kept_ids = replaced.groupBy(*key).agg(F.expr(f"min({serial}) AS kept_id"))
-        written, _ = in_parallel(
+        stored = self.table(name)
+        if within is not None:
+            stored = restrict_to_keys(stored, scratch_table(within.distinct()), within.columns, unique=True)
+        kept_ids = stored.groupBy(*key).agg(F.expr(f"min({PRICE_TABLES[name]}) AS kept_id"))
+        added = self._added_files(name, changes.join(kept_ids, list(key), "left"))
+        written = self._read(name, added)
+        kept, _ = in_parallel(
             self.spark,
-            lambda: self.replace(name, staged, key, staged.join(kept_ids, list(key), "left")),
-            lambda: refuse_repeated_keys(staged, key),
+            lambda: self._revised_files(name, *_deletion(written, key)),
+            lambda: refuse_repeated_keys(written, key),
         )
+        self.outputs[f"tables/{name}"] = kept + added
         return written
 
     def write_feed(self, name: str, rows: DataFrame) -> None:
@@ -226,6 +226,11 @@ class Draft(StoreView):
     def _new_part(self, output: str) -> str:
         return f"{output}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
 
+    def _added_files(self, name: str, rows: DataFrame) -> list[str]:
+        files = self._write_files(name, self._numbered(name, _clustered(name, rows)))
+        # Without rows Spark still writes one file, and such files must not pile up.
+        return [] if len(files) == 1 and self._read(name, files).isEmpty() else files
+
     def _revised_files(self, name: str, affected: Step, revised: Step) -> list[str]:
         if not self.has_written(name):
             return self._write_files(name, _clustered(name, revised(self.table(name))))
@@ -258,6 +263,12 @@ class Draft(StoreView):
         return rows.withColumn(column, F.coalesce("kept_id", fresh) if "kept_id" in rows.columns else fresh)
 
 
+def _deletion(keys: DataFrame, key: Sequence[str]) -> tuple[Step, Step]:
+    """The steps that pick the rows with one of these keys, and those with none."""
+    by_key = {"keys": keys, "key": key, "unique": True}
+    return partial(restrict_to_keys, **by_key), partial(delete_by_keys, **by_key)
+
+
 def _clustered(name: str, rows: DataFrame) -> DataFrame:
     """Bring rows that change together into the same files. Spark spreads a group that is too large for one."""
     return rows.hint("rebalance", CLUSTERING[name]) if name in CLUSTERING else rows
