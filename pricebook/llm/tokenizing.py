@@ -1,5 +1,6 @@
 """Token ids for batches of texts, with each distinct word sent through the tokenizer only once."""
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -37,18 +38,25 @@ class Encoder:
         if not self._drops_white_space:
             return self._tokenize(texts)
         words = pc.ascii_split_whitespace(texts)
-        known = len(self._words)
-        # A dictionary lists values as they first occur: the known words in their order, and then the new ones.
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(self._words[known:])])
-        ids = pa.ListArray.from_arrays(words.offsets, self._word_ids.take(coded.indices[known:]))
+        coded = words.flatten().dictionary_encode()
+        ids = pa.ListArray.from_arrays(words.offsets, self._ids_of_words(coded.dictionary).take(coded.indices))
         while self._words.nbytes > _REMEMBERED_BYTES:
             # Frequent words are met early, so the latest are the ones to forget.
             kept = len(self._words) * 7 // 8
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
         return pc.binary_join(ids, b"")
 
+    def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
+        """The known words are looked up among these, and not these among them, which keeps the hash table small."""
+        found = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(distinct.take(new))])
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        return self._word_ids.take(places)
+
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         id_type = np.dtype(self._id_type)
@@ -63,7 +71,8 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str, id_type: str) -> Encoder:
-    """One encoder for all the tasks that a worker process runs in turn."""
+    """One encoder for all the tasks that a worker process runs in turn. It keeps to the one core that a task has."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition, id_type)
 
 
