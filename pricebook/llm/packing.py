@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricebook.llm.tokenizing import shared_encoder, slices_by_bytes
-from pricebook.llm.workers import ship_package
+from pricebook.llm.workers import BATCH_BYTES, prepare_workers
 
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCE_COLUMNS = f"sequence_id long, ids binary, pieces array<struct<{': long, '.join(_PIECE_FIELDS)}: long>>"
-_BYTES_TO_ENCODE_AT_ONCE = 12 << 20
 # What a piece takes in memory besides its ids, so that a shard of tiny documents is bounded too.
 _BYTES_PER_ROW = 64
 
@@ -91,7 +90,7 @@ def pack_sequences(
     The result does not depend on how the rows are partitioned.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # Ids cross the shuffle in two bytes where they fit.
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
@@ -101,8 +100,9 @@ def pack_sequences(
         encoder = shared_encoder(shared_definition.value, id_type)
         end = np.array(end_id, id_type).tobytes()
         for batch in batches:
-            for rows in slices_by_bytes(batch["text"], _BYTES_TO_ENCODE_AT_ONCE):
+            for rows in slices_by_bytes(batch["text"], BATCH_BYTES):
                 yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), end, capacity)
+            pa.default_memory_pool().release_unused()
 
     def pack(shard: pa.Table) -> pa.Table:
         return _packed(shard, id_type, capacity)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pricebook.llm.corpus import labelled_sample
-from pricebook.llm.workers import per_text, ship_package
+from pricebook.llm.workers import per_text, prepare_workers
 
 HASH_BITS = 18
 # The last slot is the bias.
@@ -108,7 +108,7 @@ def train_quality_model(
     averaged. Shards and order follow from the ids, so the same rows give the same model. ``labelled_sample`` says how
     nulls and repeats count. Without labelled rows every text scores 0.5.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = labelled_sample(docs, labels, max_rows)
     shards = math.ceil(sample.count() / rows_per_shard)
     state = np.zeros((2, SLOTS))

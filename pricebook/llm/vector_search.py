@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.mtree import Page, Search, build_tree
-from pricebook.llm.workers import ship_package
+from pricebook.llm.workers import prepare_workers
 from pricebook.sources.tables import scratch_table
 
 _PAGE_COLUMNS = (
@@ -41,7 +41,7 @@ def top_inner_products(
     Rows are dealt into trees by a hash of their id, so equal vectors crowd none. Each tree is built once and stored as
     pages. One task searches one tree for one block of queries, and only its k best for each query move on.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     rows, trees = _dealt(rows, "tree", rows_per_tree)
     queries, blocks = _dealt(queries, "block", queries_per_block)
     pages = scratch_table(rows.groupBy("tree").applyInArrow(_tree_pages, _PAGE_COLUMNS))

@@ -16,27 +16,19 @@ from pyspark.sql.types import DataType
 from pricebook.runtime import scratch_folder
 from pricebook.sources.files import Folder
 
+# A batch is held several times over, inside and outside the JVM, and none of that counts towards the heap.
+BATCH_BYTES = 6 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "pricebook-modules.zip"
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once for each application, so that it need not be installed there."""
-    context = spark.sparkContext
-    with _shipping:
-        if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-            return
-        package = Path(__file__).resolve().parents[1]
-        if not package.is_dir():
-            # It was imported from an archive, which ``spark-submit --py-files`` has shipped already.
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        folder = scratch_folder(spark)
-        Folder(spark, folder).add(_ARCHIVE, content.getvalue())
-        context.addPyFile(f"{folder}/{_ARCHIVE}")
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package, and small batches unless the session has set their size itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    _ship_package(spark)
 
 
 def per_batch(function: Callable[..., Sequence], result_type: str, text: Column | str, *more: Column | str) -> Column:
@@ -44,7 +36,7 @@ def per_batch(function: Callable[..., Sequence], result_type: str, text: Column
 
     Texts arrive as their UTF-8 bytes, and a null text as an empty one.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -59,5 +51,24 @@ def per_text(function: Callable[..., Any], result_type: str, text: Column | str,
     return per_batch(lambda *columns: list(map(function, *columns)), result_type, text, *more)
 
 
+def _ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application, so that it need not be installed there."""
+    context = spark.sparkContext
+    with _shipping:
+        if any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        package = Path(__file__).resolve().parents[1]
+        if not package.is_dir():
+            # It was imported from an archive, which ``spark-submit --py-files`` has shipped already.
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = scratch_folder(spark)
+        Folder(spark, folder).add(_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder}/{_ARCHIVE}")
+
+
 def _values(column: pa.Array) -> Iterator:
     return (value.as_py() for value in column)
