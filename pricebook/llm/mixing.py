@@ -65,10 +65,11 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     uses = (
         plan.where("taken > 0")
-        .groupBy(F.expr("struct(key, source) AS document"))
+        .selectExpr("struct(key.*, source) AS document", "size", "taken")
+        .groupBy("document")
         .agg(F.expr("sum(taken DIV size) AS whole"), F.expr("sum(taken % size) AS rest"))
     )
-    rows = keyed_rows(docs).selectExpr("struct(key, row.source) AS document", "row")
+    rows = keyed_rows(docs).selectExpr("struct(key.*, row.source) AS document", "row")
     once = rows.selectExpr("*", "row_number() OVER (PARTITION BY document ORDER BY document) AS copy").where("copy = 1")
     copies = once.join(uses, "document").selectExpr(
         "row", "whole", "rest", "explode(sequence(1, whole + int(rest > 0))) AS epoch"
