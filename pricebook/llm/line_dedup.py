@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -101,9 +101,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     removed = F.coalesce(F.arrays_zip("first_line", "end_line"), F.array()).alias("removed")
     judged = marked.join(originals, "key", "left").select("row", *edges).select("row", removed)
 
-    is_changed = F.size("removed") > 0
-    rest = per_text(_without_lines, "binary", F.when(is_changed, F.col("row.text")), "removed").cast("string")
-    text = F.when(is_changed, rest).otherwise(F.col("row.text"))
+    text = F.when(F.size("removed") > 0, _without_lines("row.text", "removed")).otherwise(F.col("row.text"))
     result = F.col("row").withField("text", text).withField("removed", F.col("removed"))
     return judged.select(result.alias("row")).select("row.*")
 
@@ -117,6 +115,8 @@ def _cut_out_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.select(["key", "suspects"]).append_column("contents", pa.array(contents, pa.list_(pa.binary())))
 
 
-def _without_lines(text: bytes, spans: list[dict]) -> bytes:
-    gone = {number for span in spans for number in range(span["first_line"], span["end_line"])}
-    return b"\n".join(line for number, line in enumerate(text.split(b"\n")) if number not in gone)
+def _without_lines(text: str, spans: str) -> Column:
+    """The lines before, between and after the spans. The outer ``transform`` only has the text split once."""
+    starts, ends = f"array(0) || {spans}.end_line", f"{spans}.first_line || array(size(lines))"
+    kept = f"flatten(zip_with({starts}, {ends}, (since, until) -> slice(lines, since + 1, until - since)))"
+    return F.expr(rf"array_join(transform(array(split({text}, '\n')), lines -> {kept})[0], '\n')")
