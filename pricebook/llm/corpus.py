@@ -16,8 +16,9 @@ TABLES = {
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A document is its id together with its text. Rows that repeat both are one document, and rows that share an id, or
-# have none, still differ by their texts. Keys sort by id, null first.
-DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash) AS key"
+# have none, still differ by their texts. Keys sort by id, null first. The hash may be null, so that a key has the same
+# type before and after it is written to a table, and joins on it can share a partitioning.
+DOCUMENT_KEY = "struct(doc_id, IF(text IS NULL, NULL, xxhash64(text)) AS text_hash) AS key"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

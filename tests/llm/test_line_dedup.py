@@ -81,4 +81,7 @@ def test_the_texts_are_shuffled_once(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = remove_repeated_chunks(docs)
         result.collect()
-    assert any("ReusedExchange" in line and "row#" in line for line in physical_plan(result).splitlines())
+    steps = physical_plan(result).partition("== Initial Plan ==")[0].splitlines()
+    assert any("ReusedExchange" in step and "row#" in step for step in steps)
+    # One shuffle each for the documents, their suspects and their originals.
+    assert sum("- Exchange hashpartitioning(" in step and "key" in step for step in steps) <= 3
