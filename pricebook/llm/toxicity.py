@@ -98,7 +98,11 @@ def train_toxicity_model(
 
 
 def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
-    """The lexicon without each fold in turn, and last that of the whole sample."""
+    """The lexicon without each fold in turn, and last that of the whole sample.
+
+    A document is evidence on a stem once for each form that it holds, so a few labelled documents are enough to learn
+    an inflected word. Repeating one form adds nothing.
+    """
     toxic_share = sample.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
     evidence = F.when(F.col("label") == 1, math.log(_MARKER_PRECISION / toxic_share)).otherwise(
         math.log((1 - _MARKER_PRECISION) / (1 - toxic_share))
@@ -107,10 +111,11 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
     terms = sample.select(
         "fold",
         F.round(evidence * 1000).cast("long").alias("evidence"),
-        F.explode(per_text(lexicon_terms, "array<string>", "text")).alias("term"),
+        F.inline(per_text(lexicon_terms, "array<struct<term: string, forms: int>>", "text")),
     )
     odds_against = (
-        f"{1 / _MARKER_PRIOR - 1} * exp(-sum(IF(fold = {fold}, 0, evidence)) / 1000)" for fold in range(FOLDS + 1)
+        f"{1 / _MARKER_PRIOR - 1} * exp(-sum(IF(fold = {fold}, 0, forms * evidence)) / 1000)"
+        for fold in range(FOLDS + 1)
     )
     markers = (
         terms.groupBy("term")

@@ -3,6 +3,7 @@
 import math
 import re
 import string
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -39,7 +40,7 @@ FEATURES = (
     "log_words",
 )
 
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 5, 6)
 STEM_MARK = "-"
 
 # Signs that stand in for letters in disguised words, and the letters that they stand for. An asterisk hides any letter.
@@ -59,10 +60,14 @@ class Lexicon:
     stems: Mapping[str, float] = field(default_factory=dict)
 
 
-def lexicon_terms(text: bytes) -> list[str]:
-    """The distinct words of a text, and the distinct beginnings of the longer ones followed by ``STEM_MARK``."""
+def lexicon_terms(text: bytes) -> list[tuple[str, int]]:
+    """The distinct words of a text and their beginnings, each with the number of distinct words that it stands for.
+
+    A beginning is shorter than its word and is followed by ``STEM_MARK``.
+    """
     words = set(_words(text)[0])
-    return [*words, *{word[:STEM_LETTERS] + STEM_MARK for word in words if len(word) > STEM_LETTERS}]
+    stems = (word[:letters] + STEM_MARK for letters in STEM_LETTERS for word in words if len(word) > letters)
+    return list(Counter([*words, *stems]).items())
 
 
 def dense_features(text: bytes, lexicon: Lexicon) -> list[float]:
@@ -70,11 +75,7 @@ def dense_features(text: bytes, lexicon: Lexicon) -> list[float]:
     words, disguised = _words(text)
     distinct = set(words)
     by_word = {word: lexicon.words[word] for word in lexicon.words.keys() & distinct}
-    by_stem = {
-        word: lexicon.stems[word[:STEM_LETTERS]]
-        for word in distinct
-        if word[:STEM_LETTERS] in lexicon.stems and len(word) > STEM_LETTERS
-    }
+    by_stem = _by_strongest_stem(distinct, lexicon.stems)
     abusive = {word: max(by_word.get(word, 0), by_stem.get(word, 0)) for word in by_word | by_stem}
     abusive |= dict.fromkeys(distinct & _LISTED, 1.0)
     hit_places, addressing = _places(words, abusive.keys()), _places(words, distinct & SECOND_PERSON)
@@ -125,6 +126,17 @@ def _undisguised(word: str) -> str:
     return min(fitting, default=bare)
 
 
+def _by_strongest_stem(words: set[str], stems: Mapping[str, float]) -> dict[str, float]:
+    """The words that begin with one of the stems, each with the highest probability among those."""
+    found = [
+        (word, stems[word[:letters]])
+        for letters in STEM_LETTERS
+        for word in words
+        if word[:letters] in stems and len(word) > letters
+    ]
+    return dict(sorted(found))
+
+
 def _places(words: list[str], wanted) -> list[int]:
     return [place for place, word in enumerate(words) if word in wanted] if wanted else []
 

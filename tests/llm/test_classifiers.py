@@ -11,7 +11,7 @@ from pricebook.llm import queries
 from pricebook.llm.corpus import labelled_sample, read_corpus_table
 from pricebook.llm.quality import SLOTS, Ftrl, ngram_features, train_quality_model
 from pricebook.llm.toxicity import Calibration, train_toxicity_model
-from pricebook.llm.toxicity_features import FEATURES, Lexicon, dense_features
+from pricebook.llm.toxicity_features import FEATURES, Lexicon, dense_features, lexicon_terms
 from tests.llm.made_up import documents, prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -108,6 +108,23 @@ def test_toxicity_is_learned_for_listed_disguised_and_unlisted_words(spark):
     assert "grobnik" in model.lexicon.words and "vlarm" in model.lexicon.stems
 
 
+def test_two_documents_teach_the_stem_of_many_forms_but_not_one_form_repeated(spark):
+    rng = random.Random(4)
+    abuse = {0: "grobnika grobnikem grobnikov", 1: "grobniki grobniku grobnikach"}
+    texts = [f"{prose(rng, 30)} {abuse[n]} {'harmless ' * 9}" if n in abuse else prose(rng, 30) for n in range(20)]
+    labels = frame(spark, LABELS, [(n, int(n in abuse)) for n in range(len(texts))])
+    lexicon = train_toxicity_model(documents(spark, enumerate(texts)), labels).lexicon
+    assert features("grobnikami", lexicon)["learned_stems"] > 0.9
+    assert features("harmless", lexicon)["abusive_words"] < 0.2
+
+
+def test_a_stem_counts_its_distinct_forms_and_a_word_takes_its_strongest_stem():
+    terms = dict(lexicon_terms(b"Grobs grobs groban grob"))
+    assert terms == {"grobs": 1, "groban": 1, "grob": 1, "grob-": 2, "groba-": 1}
+    lexicon = Lexicon(stems={"grob": 0.25, "grobn": 0.75, "grobni": 0.5})
+    assert features("grobnik grobs grob", lexicon)["learned_stems"] == 1
+
+
 @pytest.mark.parametrize(("train", "expected"), [(train_quality_model, 0.5), (train_toxicity_model, 0)])
 def test_without_labelled_rows_every_text_scores_the_same(spark, train, expected):
     model = train(documents(spark, []), frame(spark, LABELS, []))
