@@ -39,10 +39,11 @@ def plan_mix(
     without a positive weight gives nothing. The result depends on the rows and the seed, not on their partitioning.
     """
     size = f"bigint(coalesce(regexp_count(text, {literal(WORD)}), 0)) AS size"
-    sizes = scratch_table(docs.selectExpr(DOCUMENT_KEY, _ORIGIN, size))
+    # The serial only orders rows that are equal otherwise, so that their copies can be spread over many ranges.
+    sizes = scratch_table(docs.selectExpr(DOCUMENT_KEY, _ORIGIN, size, "monotonically_increasing_id() AS serial"))
     targets = _source_targets(sizes, weights, share, max_epochs)
 
-    shuffled = sizes.selectExpr("*", f"struct(xxhash64({int(seed)}L, key) AS draw, key) AS place")
+    shuffled = sizes.selectExpr("*", f"struct(xxhash64({int(seed)}L, key) AS draw, key, serial) AS place")
     summed = _prefix_sums(shuffled, ["origin"], "place", ["size"])
     budget, epoch = "bigint(round(target))", "greatest(source_size, 1)"
     in_last_epoch = f"greatest(0, least(size, {budget} % {epoch} - (size_so_far - size)))"
@@ -57,23 +58,32 @@ def plan_mix(
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def apply_mix(docs: DataFrame, plan: DataFrame, copies_per_block: int = 4_096) -> DataFrame:
     """The rows of the mix that ``plan_mix`` planned for them, with all their columns.
 
     A document comes once for each epoch that takes it whole, and once more with its first words only if a budget ends
-    in it. Documents without words do not come. Of rows that repeat id, text and source, one stands for all.
+    in it. Documents without words do not come. Of rows that repeat id, text and source, one stands for all. Its
+    copies beyond the first ``copies_per_block`` are made in blocks of that size, which go to different tasks.
     """
-    uses = (
+    uses = scratch_table(
         plan.where("taken > 0")
         .selectExpr("struct(key.*, source) AS document", "size", "taken")
         .groupBy("document")
         .agg(F.expr("sum(taken DIV size) AS whole"), F.expr("sum(taken % size) AS rest"))
+        .selectExpr("*", "whole + int(rest > 0) AS epochs")
     )
     rows = keyed_rows(docs).selectExpr("struct(key.*, row.source) AS document", "row")
     once = rows.selectExpr("*", "row_number() OVER (PARTITION BY document ORDER BY document) AS copy").where("copy = 1")
-    copies = once.join(uses, "document").selectExpr(
-        "row", "whole", "rest", "explode(sequence(1, whole + int(rest > 0))) AS epoch"
-    )
+    blocks = once.join(uses.selectExpr("*", "0L AS made"), "document")
+    crowded = uses.where(f"epochs > {copies_per_block}")
+    if not crowded.isEmpty():
+        further = f"explode(sequence({copies_per_block}L, epochs - 1, {copies_per_block}L)) AS made"
+        # A stated number of partitions keeps Spark from merging blocks, which are small until they are expanded.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = once.join(crowded, "document").selectExpr("*", further).repartition(tasks, "document", "made")
+        blocks = blocks.unionByName(spread)
+    epoch = f"explode(sequence(made + 1, least(made + {copies_per_block}, epochs))) AS epoch"
+    copies = blocks.selectExpr("row", "whole", "rest", epoch)
     is_cut = F.expr("epoch > whole")
     start = per_text(_first_words, "binary", F.when(is_cut, F.col("row.text")), "rest").cast("string")
     text = F.when(is_cut, start).otherwise(F.col("row.text"))

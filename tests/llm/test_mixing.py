@@ -87,6 +87,20 @@ def test_odd_rows(spark):
     assert_clashing_columns_kept(mixed)
 
 
+def test_a_row_that_is_most_of_the_corpus_is_planned_and_copied_by_many_tasks(spark):
+    def largest_share(rows):
+        sizes = Counter(task for task, in rows.selectExpr("spark_partition_id()").collect())
+        return max(sizes.values()) / sizes.total()
+
+    docs = documents(spark, [(1, "a b c", "hot")] * 2000 + [(n, "d", "cold") for n in range(2, 2002)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(docs, weights(spark, {"hot": 1, "cold": 1}))
+        assert largest_share(plan.where("source = 'hot' AND taken >= 0")) < 0.7
+    mixed = apply_mix(docs, plan, copies_per_block=16)
+    assert Counter(row.text for row in mixed.collect()) == {"a b c": 1333, "a": 1, "d": 4000}
+    assert largest_share(mixed.where("source = 'hot'")) < 0.3
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     plan = plan_mix(docs, weights_in_turn(docs, (1,)))
