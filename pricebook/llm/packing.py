@@ -6,25 +6,31 @@ fills most tightly.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from pricebook.llm.tokenizing import shared_encoder, slices_by_bytes
 from pricebook.llm.workers import BATCH_BYTES, prepare_workers
+from pricebook.operators.joins import CROWDED_KEYS
+from pricebook.runtime import in_parallel
 
-_PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary, salt long"
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCE_COLUMNS = f"sequence_id long, ids binary, pieces array<struct<{': long, '.join(_PIECE_FIELDS)}: long>>"
 # What a piece takes in memory besides its ids, so that a shard of tiny documents is bounded too.
 _BYTES_PER_ROW = 64
+# So many rows with one id, such as the epochs of a mix, may have their equal pieces in the same shard.
+_ROWS_PER_ID = 64
 
 
 class OpenSequences:
@@ -87,7 +93,8 @@ def pack_sequences(
     how the epochs of a mix arrive. Other columns are ignored, and no rows give no sequences.
 
     Pieces are dealt by hash into shards of about ``bytes_per_shard`` of text, and each shard is packed by one task.
-    The result does not depend on how the rows are partitioned.
+    The result does not depend on how the rows are partitioned, unless an id has more than 64 rows. Then its copies
+    are dealt one by one, so that they crowd no shard.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -95,35 +102,66 @@ def pack_sequences(
     # Ids cross the shuffle in two bytes where they fit.
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
     shared_definition = spark.sparkContext.broadcast(definition)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    size, crowded_ids = in_parallel(
+        spark,
+        lambda: texts.agg(F.expr(f"sum(coalesce(octet_length(text), 0) + {_BYTES_PER_ROW}L)")).first()[0] or 1,
+        lambda: _crowded_ids(texts),
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared_definition.value, id_type)
-        end = np.array(end_id, id_type).tobytes()
+        end, salts = np.array(end_id, id_type).tobytes(), _Salts(crowded_ids)
         for batch in batches:
             for rows in slices_by_bytes(batch["text"], BATCH_BYTES):
-                yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), end, capacity)
+                yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), end, capacity, salts)
             pa.default_memory_pool().release_unused()
 
     def pack(shard: pa.Table) -> pa.Table:
         return _packed(shard, id_type, capacity)
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    size = texts.agg(F.expr(f"sum(coalesce(octet_length(text), 0) + {_BYTES_PER_ROW}L)")).first()[0] or 1
-    shard = f"pmod(xxhash64(doc_id, start, ids), {math.ceil(size / bytes_per_shard)}) AS shard"
-    pieces = texts.mapInArrow(cut, _PIECE_COLUMNS).selectExpr("*", shard)
+    shard = f"pmod(xxhash64(doc_id, start, ids, salt), {math.ceil(size / bytes_per_shard)}) AS shard"
+    pieces = texts.mapInArrow(cut, _PIECE_COLUMNS).selectExpr("* EXCEPT (salt)", shard)
     return pieces.groupBy("shard").applyInArrow(pack, _SEQUENCE_COLUMNS)
 
 
-def _pieces(doc_ids: pa.Array, encoded: pa.Array, end: bytes, capacity: int) -> pa.RecordBatch:
+def _crowded_ids(texts: DataFrame) -> frozenset[int | None]:
+    """The ids with the most rows. Any other has few, or less than one row in ``CROWDED_KEYS``."""
+    crowded = texts.groupBy("doc_id").count().where(f"count > {_ROWS_PER_ID}")
+    return frozenset(row.doc_id for row in crowded.orderBy(F.desc("count"), "doc_id").limit(CROWDED_KEYS).collect())
+
+
+class _Salts:
+    """Numbers that tell the copies of a crowded row apart, and 0 for all other rows.
+
+    Copies are counted within one task. A repeated task therefore deals out the same pieces, in whatever order its rows
+    arrive.
+    """
+
+    def __init__(self, crowded_ids: Container[int | None]):
+        self._crowded_ids = crowded_ids
+        self._first = TaskContext.get().partitionId() << 32
+        self._copies: Counter[int] = Counter()
+
+    def draw(self, doc_id: int | None, ids: bytes) -> int:
+        if doc_id not in self._crowded_ids:
+            return 0
+        row = xxh3_64_intdigest(f"{doc_id} ".encode() + ids)
+        self._copies[row] += 1
+        return self._first + self._copies[row]
+
+
+def _pieces(doc_ids: pa.Array, encoded: pa.Array, end: bytes, capacity: int, salts: _Salts) -> pa.RecordBatch:
     pieces, width = [], len(end)
-    for row, text_ids in enumerate(encoded):
+    for row, (doc_id, text_ids) in enumerate(zip(doc_ids.to_pylist(), encoded)):
         ids = text_ids.as_py() + end
-        tokens = len(ids) // width
+        tokens, salt = len(ids) // width, salts.draw(doc_id, ids)
         for start in range(0, tokens, capacity):
             length = min(capacity, tokens - start)
-            pieces.append((row, start, length, tokens, ids[width * start : width * (start + length)]))
+            pieces.append((row, start, length, tokens, ids[width * start : width * (start + length)], salt))
     rows, *columns = map(pa.array, zip(*pieces))
-    return pa.record_batch([doc_ids.take(rows), *columns], names=["doc_id", "start", "length", "doc_tokens", "ids"])
+    names = ["doc_id", "start", "length", "doc_tokens", "ids", "salt"]
+    return pa.record_batch([doc_ids.take(rows), *columns], names=names)
 
 
 def _packed(shard: pa.Table, id_type: str, capacity: int) -> pa.Table:

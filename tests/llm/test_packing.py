@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -92,6 +93,16 @@ def test_odd_rows_and_an_end_id_beyond_two_bytes(spark, ids_of):
     assert pack_sequences(documents(spark, []), tokenizer_file(), 16, 1).collect() == []
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_the_copies_of_one_row_crowd_no_shard(spark, ids_of, hot_id):
+    rng = random.Random(4)
+    rows = [(hot_id, prose(rng, 9))] * 1000 + [(n, prose(rng, 9)) for n in range(10, 1010)]
+    sequences = pack_sequences(documents(spark, rows), tokenizer_file(), 128, 1, bytes_per_shard=25_000).collect()
+    assert bag(pieces_in(sequences, 128)) == bag(windows([(n, [*ids_of(text), 1]) for n, text in rows], 128))
+    shards = Counter(row.sequence_id >> 32 for row in sequences for _ in row.pieces)
+    assert len(shards) >= 8 and max(shards.values()) < 1.5 * len(rows) / len(shards)
+
+
 def test_listed_pieces_carry_the_checksum_of_their_ids(spark, ids_of):
     rows = [(n, prose(random.Random(n), 400 * n)) for n in range(6)]
     expected = [
