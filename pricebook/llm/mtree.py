@@ -13,8 +13,11 @@ import numpy as np
 
 LEAF_ENTRIES = 128
 ROUTING_ENTRIES = 16
+QUERIES_PER_QUEUE = 1_024
 
 _LONG = np.iinfo(np.int64)
+# Lower than any product, which stops one short of it.
+NO_SCORE = _LONG.min
 # Distances are rounded and scores are not. Nothing is pruned that misses by less than this share of the lengths.
 _SLACK = 1e-6
 
@@ -57,19 +60,35 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> list[Page]:
     return pages
 
 
+def alike_queries(queries: np.ndarray, size: int = QUERIES_PER_QUEUE) -> list[np.ndarray]:
+    """Positions of the queries, in groups of at most ``size`` that point the same way and so want the same pages."""
+    directions = queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1)
+    return _split(directions, np.arange(len(queries)), size)
+
+
 class Search:
-    """A best-first search for a block of queries, which share one queue so that each page is read once.
+    """A best-first search for a group of queries, which share one queue so that each page is read once.
 
-    ``products`` counts the inner products that had to be computed.
+    A query finds only scores above its ``to_beat``, which bounds the search from the first page on. ``products`` counts
+    the inner products that had to be computed.
     """
 
-    def __init__(self, pages: Sequence[Page], query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(
+        self,
+        pages: Sequence[Page],
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        to_beat: np.ndarray | int = NO_SCORE,
+    ):
         self.products = 0
         self._pages, self._query_ids, self._queries = pages, query_ids, queries
         self._squares = np.square(queries, dtype=float).sum(axis=1) + pages[-1].common_length ** 2
-        self._scores = np.full((len(queries), k), _LONG.min)
+        self._to_beat = np.full(len(queries), to_beat)[:, None]
+        self._scores = self._to_beat.repeat(k, axis=1)
         self._ids = np.full((len(queries), k), _LONG.max)
         self._reach = np.full(len(queries), np.inf)
+        self._narrow(np.arange(len(queries)))
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query id, row id and score of each query's k best rows other than its own, ties to the smaller id."""
@@ -93,12 +112,12 @@ class Search:
             for entry, distances in zip(entries, self._distance(asking, products)):
                 bounds = distances - page.radii[entry]
                 heapq.heappush(queue, (bounds.min(), page.targets[entry], asking, distances, bounds))
-        found = self._scores > _LONG.min
+        found = self._scores > self._to_beat
         return self._query_ids[np.nonzero(found)[0]], self._ids[found], self._scores[found]
 
     def _keep_best(self, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         scores = _exact_products(self._queries[asking], vectors)
-        scores[self._query_ids[asking, None] == ids] = _LONG.min
+        scores[self._query_ids[asking, None] == ids] = NO_SCORE
         gaining = scores.max(axis=1) >= self._scores[asking, -1]
         asking = asking[gaining]
         scores = np.hstack([self._scores[asking], scores[gaining]])
@@ -106,7 +125,10 @@ class Search:
         best = np.lexsort((ids, ~scores))[:, : self._scores.shape[1]]
         self._scores[asking] = np.take_along_axis(scores, best, axis=1)
         self._ids[asking] = np.take_along_axis(ids, best, axis=1)
-        full = asking[self._scores[asking, -1] > _LONG.min]
+        self._narrow(asking)
+
+    def _narrow(self, asking: np.ndarray) -> None:
+        full = asking[self._scores[asking, -1] > NO_SCORE]
         self._reach[full] = self._distance(full, self._scores[full, -1]) + _SLACK * np.sqrt(self._squares[full])
 
     def _distance(self, asking: np.ndarray, products: np.ndarray) -> np.ndarray:

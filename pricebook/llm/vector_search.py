@@ -8,14 +8,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.mtree import Page, Search, build_tree
+from pricebook.llm.mtree import NO_SCORE, Page, Search, alike_queries, build_tree
 from pricebook.llm.workers import prepare_workers
 from pricebook.sources.tables import scratch_table
 
 _PAGE_COLUMNS = (
-    "tree int, page int, is_leaf boolean, common_length double, targets array<long>, vectors array<long>,"
-    " radii array<double>, parent_distances array<double>"
+    "tree int, page int, is_leaf boolean, common_length double, targets array<long>, vectors binary,"
+    " radii array<double>, parent_distances array<double>, component_type string"
 )
+_COMPONENT_TYPES = ("<i1", "<i2", "<i4", "<i8")
+# Each wave multiplies the trees that have been searched by this, and returns about so many times k rows for a query.
+_WAVE_GROWTH = 16
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -29,7 +32,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
 
 
 def top_inner_products(
-    rows: DataFrame, queries: DataFrame, k: int, rows_per_tree: int = 16_384, queries_per_block: int = 1_024
+    rows: DataFrame, queries: DataFrame, k: int, rows_per_tree: int = 16_384, queries_per_block: int = 8_192
 ) -> DataFrame:
     """For each query the k rows with the highest inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -39,24 +42,45 @@ def top_inner_products(
     the greatest vector counts.
 
     Rows are dealt into trees by a hash of their id, so equal vectors crowd none. Each tree is built once and stored as
-    pages. One task searches one tree for one block of queries, and only its k best for each query move on.
+    pages. One task searches one tree for one block of queries. The trees are searched in growing waves, and a query
+    enters each with its k-th score so far. That prunes pages, and few rows of the later trees need to move on.
     """
     prepare_workers(rows.sparkSession)
     rows, trees = _dealt(rows, "tree", rows_per_tree)
     queries, blocks = _dealt(queries, "block", queries_per_block)
     pages = scratch_table(rows.groupBy("tree").applyInArrow(_tree_pages, _PAGE_COLUMNS))
 
+    wave = range(1)
+    best = _ranked(_search(pages, wave, queries.withColumn("to_beat", F.lit(NO_SCORE)), blocks, k), k)
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, trees)):
+        best = scratch_table(best)
+        # A row that only equals the k-th score can still win by its id.
+        bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score - 1 AS to_beat")
+        found = _search(pages, wave, queries.join(bars, "vec_id", "left"), blocks, k)
+        best = _ranked(found.unionByName(best.drop("rank")), k)
+    return best
+
+
+def _search(pages: DataFrame, trees: range, queries: DataFrame, blocks: int, k: int) -> DataFrame:
+    """For each query and each of the trees, the k best rows that score above its ``to_beat``, if it has one."""
+
     def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.int64)] * 3
+        found = [np.empty((3, 0), np.int64)]
         if tree.num_rows and block.num_rows:
             nodes = _read_pages(tree)
+            ids, to_beat = block["vec_id"].to_numpy(), block["to_beat"].fill_null(NO_SCORE).to_numpy()
             vectors = _matrix(block["vector"], nodes[-1].vectors.shape[1])
-            found = Search(nodes, block["vec_id"].to_numpy(), vectors, k).run()
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
+            found += [Search(nodes, ids[own], vectors[own], k, to_beat[own]).run() for own in alike_queries(vectors)]
+        return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+
+    in_wave = pages.where(F.col("tree").between(trees[0], trees[-1]))
+    pages_by_task = in_wave.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    queries_by_task = queries.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) AS tree")
+    tasks = pages_by_task.groupBy("tree", "block").cogroup(queries_by_task.groupBy("tree", "block"))
+    return tasks.applyInArrow(search, "query_id long, vec_id long, score long")
+
 
-    pages_by_task = pages.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block").groupBy("tree", "block")
-    queries_by_task = queries.selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree").groupBy("tree", "block")
-    found = pages_by_task.cogroup(queries_by_task).applyInArrow(search, "query_id long, vec_id long, score long")
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
@@ -73,18 +97,22 @@ def _dealt(vectors: DataFrame, group: str, group_size: int) -> tuple[DataFrame,
 
 
 def _tree_pages(shard: pa.Table) -> pa.Table:
+    """Pages are shuffled once for each block of queries, so their vectors take the narrowest type that holds them."""
     width = max(1, pc.max(pc.list_value_length(shard["vector"])).as_py())
-    pages = build_tree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
-    fields = zip(*(page._replace(vectors=page.vectors.ravel()) for page in pages))
+    vectors = _matrix(shard["vector"], width)
+    largest = max(vectors.max(), ~vectors.min())
+    narrowest = next(name for name in _COMPONENT_TYPES if largest <= np.iinfo(name).max)
+    pages = build_tree(shard["vec_id"].to_numpy(), vectors)
+    fields = zip(*(page._replace(vectors=page.vectors.astype(narrowest).tobytes()) for page in pages))
     numbers = {"tree": pa.repeat(shard["tree"][0], len(pages)), "page": np.arange(len(pages), dtype=np.int32)}
-    return pa.table(numbers | dict(zip(Page._fields, map(list, fields))))
+    return pa.table(numbers | dict(zip(Page._fields, map(list, fields)), component_type=[narrowest] * len(pages)))
 
 
 def _read_pages(tree: pa.Table) -> list[Page]:
-    pages = []
-    for is_leaf, length, *lists in zip(*tree.sort_by("page").select(Page._fields).columns):
-        targets, vectors, radii, parent_distances = (entry.values.to_numpy() for entry in lists)
-        vectors = vectors.reshape(len(targets), -1)
+    pages, component_type = [], tree["component_type"][0].as_py()
+    for is_leaf, length, targets, packed, *distances in zip(*tree.sort_by("page").select(Page._fields).columns):
+        targets, radii, parent_distances = (entry.values.to_numpy() for entry in (targets, *distances))
+        vectors = np.frombuffer(packed.as_py(), component_type).reshape(len(targets), -1)
         pages.append(Page(is_leaf.as_py(), length.as_py(), targets, vectors, radii, parent_distances))
     return pages
 

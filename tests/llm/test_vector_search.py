@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from pricebook.llm.mtree import LEAF_ENTRIES, Search, build_tree
+from pricebook.llm.mtree import LEAF_ENTRIES, Search, alike_queries, build_tree
 from pricebook.llm.queries import TOP_INNER_PRODUCTS_SQL, nearest_embeddings
 from pricebook.llm.vector_search import quantize, top_inner_products
 from tests.llm.made_up import with_clashing_columns
@@ -58,6 +58,37 @@ def test_many_trees_and_blocks_give_the_exact_best(spark, kind):
     assert bag(found) == bag(every_pair(rows, rows[::20], 20))
 
 
+@pytest.mark.parametrize(("kind", "k"), [("scattered", 5), ("tied", 5), ("beyond doubles", 5), ("of all lengths", 40)])
+def test_three_waves_lose_no_tie_even_if_the_first_finds_too_few(spark, kind, k):
+    rows = list(enumerate(made_up_vectors(kind, 600).tolist()))
+    found = top_inner_products(frame(spark, VECTORS, rows), frame(spark, VECTORS, rows[::20]), k, rows_per_tree=20)
+    assert bag(found) == bag(every_pair(rows, rows[::20], k))
+
+
+def test_a_score_to_beat_spares_products_and_rows():
+    vectors = made_up_vectors("clustered", 8000)
+    ids = np.arange(len(vectors))
+    pages = build_tree(ids, vectors)
+    blind = Search(pages, ids[:50], vectors[:50], k=10)
+    everything = blind.run()
+    to_beat = everything[2].reshape(50, 10)[:, 3]
+    informed = Search(pages, ids[:50], vectors[:50], 10, to_beat)
+    assert bag(zip(*informed.run())) == bag(row for row in zip(*everything) if row[2] > to_beat[row[0]])
+    assert informed.products < blind.products
+
+
+def test_queries_that_point_the_same_way_share_a_queue():
+    queries = np.array([[1, 0], [0, 900], [500, 1], [0, 2], [7, 1], [1, 30]])
+    assert sorted(sorted(group) for group in alike_queries(queries, 3)) == [[0, 2, 4], [1, 3, 5]]
+
+
+@pytest.mark.parametrize("extreme", [-128, 128, -(2**15) - 1, 2**31])
+def test_components_at_the_edge_of_a_type_survive_the_pages(spark, extreme):
+    rows, queries = [(1, [extreme, 127]), (2, [-1, 3])], [(0, [2, 1])]
+    found = top_inner_products(frame(spark, VECTORS, rows), frame(spark, VECTORS, queries), k=2)
+    assert bag(found) == bag(every_pair(rows, queries, 2))
+
+
 def test_odd_rows(spark):
     usable = [(1, [0.5, -0.01]), (1, [0.5, -0.01]), (1, [0.0, 9.0]), (2, [1.0]), (3, []), (4, [1.0, 1.0, 1.0])]
     unusable = [(None, [1.0]), (5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")])]
