@@ -1,7 +1,8 @@
 """Removing blocks of lines that recur anywhere in a corpus.
 
-Documents are cut into chunks where a rolling hash of their line hashes says so. The cuts depend on nearby lines only,
-so a block that recurs is cut alike wherever it stands.
+Documents are cut into chunks where a rolling hash of their line hashes has a local minimum, as chosen by Schleimer,
+Wilkerson and Aiken, "Winnowing" (2003). A cut depends on nearby lines only, and never on the cut before it, so a block
+that recurs is cut alike wherever it stands.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,55 +26,64 @@ _MODULUS = (1 << 61) - 1
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk ends after a line at which the hash of the last ``window`` lines is a multiple of ``divisor``.
+    """A boundary is a ``window`` of lines whose hash is the lowest of ``max_step`` hashes in a row.
 
-    It takes at least ``min_lines`` and is closed at ``max_lines``. A shorter rest at the end of a document joins the
-    chunk before it. Blank lines do not count.
+    Each boundary is a chunk. So are the lines between two boundaries, together with the nearest line of each. The first
+    and the last window of a text are boundaries too, and blank lines do not count. With the defaults, two copies of a
+    block of four or more lines always share chunks, which leave out at most two lines at either end.
     """
 
     window: int = 2
-    divisor: int = 2
-    min_lines: int = 2
-    max_lines: int = 16
+    max_step: int = 3
+
+    def __post_init__(self):
+        if self.window < 2 or self.max_step < 1:
+            raise ValueError(f"expected a window of two or more lines and a positive step, got {self}")
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
         """Each chunk's first line from 0, the line after its last, and a hash of its bytes."""
         lines = text.split(b"\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        cuts = self._cuts([xxh3_64_intdigest(lines[number]) for number in filled])
-        spans = [(filled[start], filled[end - 1] + 1) for start, end in pairwise(cuts)]
+        boundaries = self._boundaries(self._window_hashes([xxh3_64_intdigest(lines[number]) for number in filled]))
+        windows = [(start, start + self.window) for start in boundaries]
+        between = [(end - 1, start + 1) for (_, end), (start, _) in pairwise(windows) if end < start]
+        spans = [(filled[start], filled[end - 1] + 1) for start, end in sorted(windows + between)]
         return [(first, end, self.chunk_hash(b"\n".join(lines[first:end]))) for first, end in spans]
 
     def chunk_hash(self, chunk: bytes) -> int:
         """The hash by which chunks are suspected of being equal."""
         return xxh3_64_intdigest(chunk) >> 1
 
-    def _cuts(self, line_hashes: Sequence[int]) -> list[int]:
+    def _window_hashes(self, line_hashes: Sequence[int]) -> list[int]:
         leaving_weight = pow(_BASE, self.window, _MODULUS)
-        cuts, rolling = [0], 0
-        for index, entering in enumerate(line_hashes):
-            leaving = line_hashes[index - self.window] if index >= self.window else 0
+        hashes, rolling = [], 0
+        for entering, leaving in zip(line_hashes, [0] * self.window + list(line_hashes)):
             rolling = (rolling * _BASE + entering - leaving * leaving_weight) % _MODULUS
-            size, rest = index + 1 - cuts[-1], len(line_hashes) - index - 1
-            is_due = rolling % self.divisor == 0 or size >= self.max_lines
-            if size >= self.min_lines and (rest == 0 or is_due and rest >= self.min_lines):
-                cuts.append(index + 1)
-        return cuts
+            hashes.append(rolling)
+        return hashes[self.window - 1 :]
+
+    def _boundaries(self, hashes: Sequence[int]) -> list[int]:
+        runs = (range(first, first + self.max_step) for first in range(len(hashes) - self.max_step + 1))
+        lowest = (min(run, key=hashes.__getitem__) for run in runs)
+        return sorted({0, *lowest, len(hashes) - 1}) if hashes else []
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row, with each chunk taken out of its ``text`` whose bytes occur as a chunk earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, null first, or a smaller line number. The added column ``removed`` replaces any
-    of that name and lists the ``first_line`` and exclusive ``end_line`` of what was taken out. Null, empty and
-    one-line texts stay as they are, and a later copy of a whole longer text ends up blank. Rows that repeat both id
-    and text are one document and get the same result.
+    of that name and lists the ``first_line`` and exclusive ``end_line`` of what was taken out, without overlaps. Null,
+    empty and one-line texts stay as they are, and a later copy of a whole longer text ends up blank. The earliest
+    occurrence of every line with words stays. Rows that repeat both id and text are one document and fare alike.
 
     Hashes only name suspects. Those are grouped by their bytes, inside each task first, so a chunk that is in every
     document costs no more than any other.
     """
     listed = per_text(chunking.chunks, "array<struct<first_line: int, end_line: int, chunk_hash: long>>", "text")
-    chunks = scratch_table(docs.select(F.expr(DOCUMENT_KEY), F.inline(listed)))
+    # The key is made first, or the whole text would be hashed again for each of its chunks.
+    keyed = docs.select(F.expr(DOCUMENT_KEY), listed.alias("chunks"))
+    # Before a plain ``inline`` Spark filters out empty lists, for which it would cut every text twice.
+    chunks = scratch_table(keyed.select("key", F.inline_outer("chunks")).where("chunk_hash IS NOT NULL"))
     repeated = chunks.groupBy("chunk_hash").count().where("count > 1")
     suspects = (
         balanced_join(chunks, repeated, ["chunk_hash"], "left_semi")
@@ -98,7 +108,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         F.sort_array(F.array_except(f"suspects.{edge}", F.coalesce(f"originals.{edge}", F.array()))).alias(edge)
         for edge in ("first_line", "end_line")
     ]
-    removed = F.coalesce(F.arrays_zip("first_line", "end_line"), F.array()).alias("removed")
+    up_to_next = F.expr("transform(end_line, (edge, at) -> least(edge, get(first_line, at + 1)))").alias("end_line")
+    removed = F.coalesce(F.arrays_zip("first_line", up_to_next), F.array()).alias("removed")
     judged = marked.join(originals, "key", "left").select("row", *edges).select("row", removed)
 
     text = F.when(F.size("removed") > 0, _without_lines("row.text", "removed")).otherwise(F.col("row.text"))

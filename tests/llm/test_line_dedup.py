@@ -1,6 +1,7 @@
 """Chunks are cut by content, and removed only where their bytes occur earlier."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -27,9 +28,10 @@ def chunk_texts(text_lines):
 def one_by_one(rows):
     seen, results = set(), []
     for doc_id, text in sorted(rows):
-        kept = text.split("\n")
+        whole = text.split("\n")
+        kept = list(whole)
         for first, end, _ in Chunking().chunks(text.encode()):
-            chunk = tuple(kept[first:end])
+            chunk = tuple(whole[first:end])
             if chunk in seen:
                 kept[first:end] = [None] * (end - first)
             seen.add(chunk)
@@ -39,15 +41,41 @@ def one_by_one(rows):
 
 def test_chunks_cover_all_lines_and_keep_to_their_sizes():
     text = lines(1, 300) + ["again"] * 100
-    chunks = chunk_texts(text)
-    assert [line for chunk in chunks for line in chunk] == text
-    assert all(2 <= len(chunk) <= 17 for chunk in chunks)
+    spans = [range(first, end) for first, end, _ in Chunking().chunks("\n".join(text).encode())]
+    assert (spans[0].start, spans[-1].stop) == (0, len(text))
+    assert {before.stop - after.start for before, after in pairwise(spans)} == {0, 1}
+    assert set(map(len, spans)) == {2, 3}
+
+
+@pytest.mark.parametrize("size", [4, 6, 20])
+def test_a_block_is_always_recognised_among_other_lines(size):
+    for seed in range(0, 1500, 5):
+        block = lines(seed, size)
+        one, other = (set(chunk_texts(lines(seed + n, 3 + n) + block + lines(seed + n + 2, 5))) for n in (1, 2))
+        shared = {line for chunk in one & other for line in chunk}
+        assert shared and set(block[2:-2]) <= shared <= set(block)
+
+
+def test_the_removed_spans_name_each_lost_line_once_and_no_line_vanishes(spark):
+    rng = random.Random(1)
+    texts = ["\n".join(rng.choices("abcdefg", k=rng.randrange(2, 40))) for _ in range(40)] + ["x\n" * 50 + "x"]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts))).collect()
+    for row in result:
+        lost = [number for span in row.removed for number in range(*span)]
+        assert lost == sorted(set(lost))
+        assert row.text.split() == [line for n, line in enumerate(texts[row.doc_id].split()) if n not in lost]
+    assert {line for row in result for line in row.text.split()} == set("abcdefgx")
+
+
+def test_a_copy_of_a_very_long_text_ends_up_empty(spark):
+    text = "\n".join(map(str, range(200_000)))
+    assert bag(remove_repeated_chunks(documents(spark, [(1, text), (2, text)])), "text") == bag([(text,), ("",)])
 
 
 @pytest.mark.parametrize("shift", [1, 2, 3, 10])
 def test_lines_put_in_front_move_only_the_first_cuts(shift):
     block = lines(2, 200)
-    assert set(chunk_texts(block)[5:]) <= set(chunk_texts(lines(3, shift) + block))
+    assert set(chunk_texts(block)[1:]) <= set(chunk_texts(lines(3, shift) + block))
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), CollidingChunking()], ids=["hashes", "colliding hashes"])
