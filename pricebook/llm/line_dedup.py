@@ -2,10 +2,11 @@
 
 Documents are cut into chunks where a rolling hash of their line hashes has a local minimum, as chosen by Schleimer,
 Wilkerson and Aiken, "Winnowing" (2003). A cut depends on nearby lines only, and never on the cut before it, so a block
-that recurs is cut alike wherever it stands.
+that recurs is cut alike wherever it stands, except near its ends. Short blocks and the ends of long ones are found by
+also comparing the windows of lines that lie across the cuts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,8 +30,8 @@ class Chunking:
     """A boundary is a ``window`` of lines whose hash is the lowest of ``max_step`` hashes in a row.
 
     Each boundary is a chunk. So are the lines between two boundaries, together with the nearest line of each. The first
-    and the last window of a text are boundaries too, and blank lines do not count. With the defaults, two copies of a
-    block of four or more lines always share chunks, which leave out at most two lines at either end.
+    and the last window of a text are boundaries too, and blank lines do not count. The passages of a text are its
+    chunks and all its other windows, so two copies of a block of ``window`` or more lines share passages that cover it.
     """
 
     window: int = 2
@@ -42,18 +43,31 @@ class Chunking:
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
         """Each chunk's first line from 0, the line after its last, and a hash of its bytes."""
-        lines = text.split(b"\n")
-        filled = [number for number, line in enumerate(lines) if line.strip()]
-        boundaries = self._boundaries(self._window_hashes([xxh3_64_intdigest(lines[number]) for number in filled]))
-        windows = [(start, start + self.window) for start in boundaries]
-        between = [(end - 1, start + 1) for (_, end), (start, _) in pairwise(windows) if end < start]
-        spans = [(filled[start], filled[end - 1] + 1) for start, end in sorted(windows + between)]
-        return [(first, end, self.chunk_hash(b"\n".join(lines[first:end]))) for first, end in spans]
+        lines, filled = _split(text)
+        return self._hashed(lines, filled, self._cut(lines, filled))
+
+    def passages(self, text: bytes) -> list[tuple[int, int, int]]:
+        """As ``chunks``, together with every window that is not a chunk."""
+        lines, filled = _split(text)
+        windows = ((start, start + self.window) for start in range(len(filled) - self.window + 1))
+        return self._hashed(lines, filled, {*self._cut(lines, filled), *windows})
 
     def chunk_hash(self, chunk: bytes) -> int:
-        """The hash by which chunks are suspected of being equal."""
+        """The hash by which passages are suspected of being equal."""
         return xxh3_64_intdigest(chunk) >> 1
 
+    def _cut(self, lines: Sequence[bytes], filled: Sequence[int]) -> list[tuple[int, int]]:
+        """The chunks, as ranges of positions in ``filled``."""
+        boundaries = self._boundaries(self._window_hashes([xxh3_64_intdigest(lines[number]) for number in filled]))
+        windows = [(start, start + self.window) for start in boundaries]
+        return windows + [(end - 1, start + 1) for (_, end), (start, _) in pairwise(windows) if end < start]
+
+    def _hashed(
+        self, lines: Sequence[bytes], filled: Sequence[int], ranges: Iterable[tuple[int, int]]
+    ) -> list[tuple[int, int, int]]:
+        spans = [(filled[start], filled[end - 1] + 1) for start, end in sorted(ranges)]
+        return [(first, end, self.chunk_hash(b"\n".join(lines[first:end]))) for first, end in spans]
+
     def _window_hashes(self, line_hashes: Sequence[int]) -> list[int]:
         leaving_weight = pow(_BASE, self.window, _MODULUS)
         hashes, rolling = [], 0
@@ -69,17 +83,18 @@ class Chunking:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every row, with each chunk taken out of its ``text`` whose bytes occur as a chunk earlier in the corpus.
+    """Every row, with each passage taken out of its ``text`` whose bytes occur as a passage earlier in the corpus.
 
-    Earlier means a smaller ``doc_id``, null first, or a smaller line number. The added column ``removed`` replaces any
-    of that name and lists the ``first_line`` and exclusive ``end_line`` of what was taken out, without overlaps. Null,
+    With the defaults, that is all of every repeated block of two or more lines with words. Earlier means a smaller
+    ``doc_id``, null first, or a smaller line number. The added column ``removed`` replaces any of that name and lists
+    the ``first_line`` and exclusive ``end_line`` of what was taken out, with overlapping passages as one span. Null,
     empty and one-line texts stay as they are, and a later copy of a whole longer text ends up blank. The earliest
     occurrence of every line with words stays. Rows that repeat both id and text are one document and fare alike.
 
-    Hashes only name suspects. Those are grouped by their bytes, inside each task first, so a chunk that is in every
+    Hashes only name suspects. Those are grouped by their bytes, inside each task first, so a passage that is in every
     document costs no more than any other.
     """
-    listed = per_text(chunking.chunks, "array<struct<first_line: int, end_line: int, chunk_hash: long>>", "text")
+    listed = per_text(chunking.passages, "array<struct<first_line: int, end_line: int, chunk_hash: long>>", "text")
     # The key is made first, or the whole text would be hashed again for each of its chunks.
     keyed = docs.select(F.expr(DOCUMENT_KEY), listed.alias("chunks"))
     # Before a plain ``inline`` Spark filters out empty lists, for which it would cut every text twice.
@@ -104,19 +119,36 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         .agg(F.expr("collect_list(earliest.span) AS originals"))
     )
     # Spark subtracts arrays of numbers by hashing, but arrays of structs pair by pair.
+    copies = F.array_except(_packed("suspects"), F.coalesce(_packed("originals"), F.array())).alias("copies")
     edges = [
-        F.sort_array(F.array_except(f"suspects.{edge}", F.coalesce(f"originals.{edge}", F.array()))).alias(edge)
-        for edge in ("first_line", "end_line")
+        "sort_array(transform(copies, span -> int(shiftright(span, 32)))) AS firsts",
+        "sort_array(transform(copies, span -> int(shiftright(span, 32) + span % shiftleft(1L, 32)))) AS ends",
+    ]
+    outer_edges = [
+        F.expr("filter(firsts, (edge, at) -> coalesce(edge >= get(ends, at - 1), true))").alias("first_line"),
+        F.expr("filter(ends, (edge, at) -> coalesce(edge <= get(firsts, at + 1), true))").alias("end_line"),
     ]
-    up_to_next = F.expr("transform(end_line, (edge, at) -> least(edge, get(first_line, at + 1)))").alias("end_line")
-    removed = F.coalesce(F.arrays_zip("first_line", up_to_next), F.array()).alias("removed")
-    judged = marked.join(originals, "key", "left").select("row", *edges).select("row", removed)
+    removed = F.coalesce(F.arrays_zip(*outer_edges), F.array()).alias("removed")
+    judged = (
+        marked.join(originals, "key", "left").select("row", copies).selectExpr("row", *edges).select("row", removed)
+    )
 
     text = F.when(F.size("removed") > 0, _without_lines("row.text", "removed")).otherwise(F.col("row.text"))
     result = F.col("row").withField("text", text).withField("removed", F.col("removed"))
     return judged.select(result.alias("row")).select("row.*")
 
 
+def _split(text: bytes) -> tuple[list[bytes], list[int]]:
+    """The lines of a text, and the numbers of those that are not blank."""
+    lines = text.split(b"\n")
+    return lines, [number for number, line in enumerate(lines) if line.strip()]
+
+
+def _packed(spans: str) -> Column:
+    """Each span's first line and length in one number. Its hash XORs the halves, where two edges would cancel out."""
+    return F.expr(f"transform({spans}, at -> shiftleft(bigint(at.first_line), 32) + at.end_line - at.first_line)")
+
+
 def _cut_out_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = []

@@ -25,12 +25,14 @@ def chunk_texts(text_lines):
     return [tuple(text_lines[first:end]) for first, end, _ in Chunking().chunks("\n".join(text_lines).encode())]
 
 
-def one_by_one(rows):
+def one_by_one(rows, chunking=Chunking()):
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         whole = text.split("\n")
         kept = list(whole)
-        for first, end, _ in Chunking().chunks(text.encode()):
+        filled = [number for number, line in enumerate(whole) if line.strip()]
+        windows = {(first, last + 1) for first, last in zip(filled, filled[chunking.window - 1 :])}
+        for first, end in sorted(windows | {chunk[:2] for chunk in chunking.chunks(text.encode())}):
             chunk = tuple(whole[first:end])
             if chunk in seen:
                 kept[first:end] = [None] * (end - first)
@@ -56,6 +58,27 @@ def test_a_block_is_always_recognised_among_other_lines(size):
         assert shared and set(block[2:-2]) <= shared <= set(block)
 
 
+@pytest.mark.parametrize("size", [2, 3, 4, 7])
+def test_a_block_between_differing_lines_goes_whole(spark, size):
+    rows, expected = [], []
+    for seed in range(0, 300, 5):
+        block = ("\n\n" if seed % 2 else "\n").join(lines(seed, size))
+        first = "\n".join([*lines(seed + 1, 4), block, *lines(seed + 2, 5)])
+        before, after = lines(seed + 3, 3), lines(seed + 4, 4)
+        rows += [(seed, first), (seed + 1, "\n".join([*before, block, *after]))]
+        expected += [(seed, first, []), (seed + 1, "\n".join(before + after), [(3, 4 + block.count("\n"))])]
+    assert bag(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text", "removed") == bag(expected)
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(2, 8), Chunking(5, 9)], ids=str)
+def test_chunks_and_windows_may_share_an_edge_or_lie_inside_each_other(spark, chunking):
+    rng = random.Random(2)
+    letters = ["", *"abcdefghijklmnopqrst"[: 20 if chunking.window == 2 else 3]]
+    rows = [(n, "\n".join(rng.choices(letters, k=rng.randrange(2, 60)))) for n in range(60)]
+    found = remove_repeated_chunks(documents(spark, rows), chunking)
+    assert bag(found, "doc_id", "text") == bag(one_by_one(rows, chunking))
+
+
 def test_the_removed_spans_name_each_lost_line_once_and_no_line_vanishes(spark):
     rng = random.Random(1)
     texts = ["\n".join(rng.choices("abcdefg", k=rng.randrange(2, 40))) for _ in range(40)] + ["x\n" * 50 + "x"]
