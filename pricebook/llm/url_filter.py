@@ -1,6 +1,7 @@
 """Allowing or blocking URLs: by rules where one fits, and otherwise by boosted trees on how the URL is written.
 
-Parsing, features, rules and trees are all SQL expressions, so judging is one pass without a shuffle or any Python.
+Parsing, features, rules and trees are all SQL expressions, so judging is one pass without any Python. It needs a
+shuffle only if the suffix statistics are too large for Spark to broadcast.
 """
 
 from collections.abc import Sequence
@@ -70,27 +71,29 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and the statistics of each host suffix in the sample, which has no more rows than the sample."""
+    """The trees, and the statistics of each host suffix over all URLs that training was given."""
 
     trees: BoostedTrees
     suffixes: DataFrame
 
 
 def train_url_model(labelled: DataFrame, max_rows: int = 20_000, boosting: Boosting = Boosting()) -> UrlModel:
-    """Learn from each ``url`` and its ``label``, 1 to block, on a sample of at most ``max_rows`` distinct URLs.
+    """Learn from each ``url`` and its ``label``, 1 to block and 0 to allow.
 
-    The sample is chosen by hash and is the same in every run. Rows with a null URL or another label are ignored, and a
-    repeated URL counts once, with its highest label. A model without any labelled row allows everything.
+    A suffix's frequency is counted over all URLs, and its risk over all labelled ones. Only the trees are fitted on a
+    sample, of at most ``max_rows`` labelled URLs, which is chosen by hash and is the same in every run. Null URLs are
+    ignored, any other label counts as none, and a repeated URL counts once, with its highest label. A model without any
+    labelled row allows everything.
     """
-    distinct = labelled.where("url IS NOT NULL AND label IN (0, 1)").groupBy("url").agg(F.expr("max(label) AS label"))
-    sample = _parsed(scratch_table(distinct.orderBy(F.xxhash64("url"), "url").limit(max_rows)))
-    size, overall = sample.selectExpr("greatest(count(*), 1)", "coalesce(avg(row.label), 0)").first()
-    suffixes = scratch_table(
-        sample.groupBy("suffix").agg(
-            (F.count("*") / size).alias("suffix_share"),
-            ((F.sum("row.label") - F.count("*") * overall) / (F.count("*") + _SUFFIX_SMOOTHING)).alias("suffix_excess"),
-        )
-    )
+    label = F.expr("max(IF(label IN (0, 1), label, NULL)) AS label")
+    distinct = scratch_table(labelled.where("url IS NOT NULL").groupBy("url").agg(label))
+    size, overall = distinct.selectExpr("greatest(count(*), 1)", "coalesce(avg(label), 0)").first()
+    known = F.count("row.label")
+    excess = (F.sum("row.label") - known * overall) / (known + _SUFFIX_SMOOTHING)
+    statistics = (F.count("*") / size).alias("suffix_share"), excess.alias("suffix_excess")
+    suffixes = scratch_table(_parsed(distinct).groupBy("suffix").agg(*statistics))
+    drawn = distinct.where("label IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(max_rows)
+    sample = _parsed(scratch_table(drawn))
     examples = sorted(_with_features(sample, suffixes).select("row.label", *FEATURES).collect())
     table = np.array(examples, float).reshape(-1, 1 + len(FEATURES))
     return UrlModel(boosting.fit(table[:, 1:], table[:, 0]), suffixes)
@@ -142,7 +145,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 def _with_features(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
     features = [f"double({expression}) AS {name}" for name, expression in FEATURES.items()]
-    return parsed.join(F.broadcast(suffixes), "suffix", "left").selectExpr("row", "host", "path", *features)
+    return parsed.join(suffixes, "suffix", "left").selectExpr("row", "host", "path", *features)
 
 
 def _fitting_rule(rules: Sequence[UrlRule]) -> str:

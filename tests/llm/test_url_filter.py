@@ -9,6 +9,7 @@ import pytest
 
 from pricebook.llm.boosting import Boosting
 from pricebook.llm.url_filter import UrlRule, judge_urls, train_url_model, url_features
+from pricebook.runtime import session_settings
 from tests.llm.made_up import assert_clashing_columns_kept, with_clashing_columns, words
 from tests.support import bag, frame, physical_plan
 
@@ -58,6 +59,21 @@ def test_the_features_of_one_url(spark, model):
     assert (found.suffix_frequency, found.suffix_risk) == pytest.approx((1 / 3, 0.3), abs=0.06)
 
 
+def test_suffix_statistics_cover_urls_outside_the_sample_and_without_a_label(spark):
+    rows = [(f"http://a.s{n}/", n % 2) for n in range(40)] + [("http://b.s1/", None), ("http://a.other/", 7)]
+    trained = train_url_model(frame(spark, LABELLED, rows + rows[:3]), max_rows=5)
+    found = {row.url: row for row in url_features(frame(spark, LABELLED, rows), trained).collect()}
+    for url, label in rows:
+        risk = {0: -0.5 / 21, 7: 0}.get(label, 0.5 / 21)
+        expected = (2 if url.endswith(".s1/") else 1) / 42, risk
+        assert (found[url].suffix_frequency, found[url].suffix_risk) == pytest.approx(expected)
+
+
+def test_the_suffix_statistics_are_not_broadcast_by_force(spark, model):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in physical_plan(url_features(frame(spark, LABELLED, labelled_urls(2, 3)), model))
+
+
 def test_the_longest_rule_that_fits_decides_and_odd_rows_get_a_verdict(spark):
     cases = [
         ("http://WWW.Example.NET/en/a?b#c", "www.example.net", "/en/a", "example.net/en/", "allow"),
