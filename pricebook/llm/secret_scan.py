@@ -3,7 +3,7 @@
 import re
 import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 
@@ -30,11 +30,18 @@ _LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
 _BASE64 = re.compile(
     rf"(?!(?<=\\)n)(?=[\w+/-]{{20}})(?:[\w+/-]{{60,}}{_LINE_BREAK.pattern})*[\w+/-]+={{0,2}}", re.ASCII
 )
+# Between a BEGIN and an END marker, after any header lines, it goes on across all white space and at any width.
+_MARKER = re.compile(r"-----(BEGIN|END)\b(?:-?[^-])*-----")
+_GAP = re.compile(r"(?:\s|\\[nrt])+")
+_HEADERS = re.compile(rf"(?:{_GAP.pattern}[\w-]+:.*?(?=[\r\n]|\\[nr]))*")
+_ARMORED_BASE64 = re.compile(
+    rf"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]+(?:{_GAP.pattern}[A-Za-z0-9+/_-]+)*(?:(?:{_GAP.pattern})?=){{0,2}}"
+)
 _HEX = re.compile(r"[0-9A-Fa-f]{24,}")
 _TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{10,}\.[\w-]+\.[\w-]+", re.ASCII)
 _MAX_LAYERS = 3
 
-_ASSIGNED_NAMES = (b"passw", b"secret", b"token", b"key")
+_CUES = (b"passw", b"secret", b"token", b"key", b"-----begin")
 _RUN_BYTES = bytes(chr(byte) in string.ascii_letters + string.digits + "+/_-" for byte in range(256))
 _SHORTEST_RUN = b"\1" * 20
 
@@ -51,6 +58,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     - ``private_key``: base64 or hex whose bytes parse as a private key, with all nested lengths adding up.
     - ``signed_token``: a JSON web token whose header parses and names a signing algorithm.
     - ``encoded``: base64 or hex of a text that holds a secret itself, under at most three layers of encoding.
+
+    Between PEM's BEGIN and END markers, base64 is joined across any white space and at any width. Elsewhere it is
+    joined only across the break after a line of 60 or more characters.
     """
     secrets = per_text(find_secrets, "array<struct<kind: string, start: int, end: int>>", "text")
     return docs.withColumn("secrets", secrets)
@@ -59,7 +69,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 def find_secrets(data: bytes, layers: int = _MAX_LAYERS) -> list[Span]:
     """The secrets in one text."""
     lowered = data.lower()
-    if _SHORTEST_RUN not in data.translate(_RUN_BYTES) and not any(name in lowered for name in _ASSIGNED_NAMES):
+    if _SHORTEST_RUN not in data.translate(_RUN_BYTES) and not any(cue in lowered for cue in _CUES):
         # Every kind needs one or the other, and most texts are spared the patterns.
         return []
     text = data.decode(errors="replace")
@@ -79,8 +89,21 @@ def _confirmed_spans(text: str, layers: int) -> Iterator[Span]:
     for found in _HEX.finditer(text):
         if len(found[0]) % 2 == 0 and (kind := _kind_of(bytes.fromhex(found[0]), layers)):
             yield kind, *found.span()
-    for found in _BASE64.finditer(text):
-        yield from _base64_spans(text, *found.span(), layers)
+    armored = list(_armored_spans(text, layers))
+    yield from armored
+    edges = [0, *chain.from_iterable(span[1:] for span in armored), len(text)]
+    for start, end in zip(edges[::2], edges[1::2]):
+        for found in _BASE64.finditer(text, start, end):
+            yield from _base64_spans(text, *found.span(), layers)
+
+
+def _armored_spans(text: str, layers: int) -> Iterator[Span]:
+    for begin, end in pairwise(_MARKER.finditer(text)):
+        if (begin[1], end[1]) == ("BEGIN", "END"):
+            body = _HEADERS.match(text, begin.end(), end.start()).end()
+            for found in _ARMORED_BASE64.finditer(text, body, end.start()):
+                if kind := _kind_of(decode_base64(_GAP.sub("", found[0])), layers):
+                    yield kind, *found.span()
 
 
 def _base64_spans(text: str, start: int, end: int, layers: int) -> Iterator[Span]:

@@ -58,6 +58,20 @@ def test_a_key_is_found_in_each_encoding_and_not_when_its_lengths_are_wrong(name
         assert confirmed(token(broken)) == confirmed(broken.hex()) == []
 
 
+@pytest.mark.parametrize("gap", ["\n", " ", "\t", "\r\n\n  ", "\u00a0", "\\n", "\\r\\n"])
+def test_a_key_between_markers_is_found_at_any_width_and_across_any_white_space(gap):
+    def wrapped(data, width):
+        return gap.join(re.findall(f".{{1,{width}}}", base64.b64encode(data).decode()))
+
+    # The keys, whole and cut short, are made up for the test.
+    for key in KEYS.values():
+        for width in (1, 7, 32, 59, 63, 64):
+            for label, header in (("PRIVATE KEY", ""), ("DATA", "\nComment: made up\n")):
+                armor = f"é -----BEGIN {label}-----{header}{gap}{{}}{gap}-----END {label}----- and "
+                assert confirmed(armor.format(wrapped(key, width)) * 2) == [("private_key", wrapped(key, width))] * 2
+                assert confirmed(armor.format(wrapped(key[:-1], width))) == []
+
+
 def test_unwrapped_keys_on_consecutive_lines_are_found_each():
     lines = [token(key) for key in KEYS.values()]
     assert confirmed("\n".join(lines)) == [("private_key", line) for line in lines]
