@@ -2,6 +2,9 @@
 
 Fingerprints within distance d are found as in Zhang et al., "HmSearch" (2013). They are cut into d // 2 + 1 segments,
 of which one must differ by at most one bit. Such segments are equal once that bit is made a wildcard.
+
+Joins with a side that has rows for every fingerprint are merge joins. Spark sizes exploded rows by the file that they
+come from, and would otherwise gather millions of them in one process to broadcast them.
 """
 
 from functools import partial
@@ -58,7 +61,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     _, members = _components(docs, shingle_words, max_distance)
     kept = members.groupBy("component").agg(F.expr("min(lowest_key) AS key"))
     numbered = keyed_rows(docs).selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY key) AS copy")
-    return numbered.where("copy = 1").join(kept, "key", "left_semi").select("row.*")
+    return numbered.where("copy = 1").join(kept.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, pairs_per_match: int = PAIRS_PER_MATCH) -> DataFrame:
@@ -75,7 +78,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, pairs_per_matc
 
     few = matches.where(f"size * other_size <= {pairs_per_match}")
     others = segments.selectExpr("first_bit", "value AS other_value", "fingerprint AS other")
-    compared = balanced_join(balanced_join(few, segments, ["first_bit", "value"]), others, ["first_bit", "other_value"])
+    holders = balanced_join(few, segments.hint("merge"), ["first_bit", "value"])
+    compared = balanced_join(holders, others.hint("merge"), ["first_bit", "other_value"])
     links = compared.where(f"bit_count(fingerprint ^ other) <= {max_distance}").select("fingerprint", "other")
 
     crowded_values = matches.where(f"size * other_size > {pairs_per_match}").selectExpr(
@@ -121,7 +125,7 @@ def _matching_values(segments: DataFrame) -> DataFrame:
     )
     with_zero = variants.where("bit = 0").drop("bit")
     with_one = variants.where("bit = 1").drop("bit").withColumnRenamed("size", "other_size")
-    one_bit_apart = with_zero.join(with_one, ["variant", "wildcard", "first_bit"]).selectExpr(
+    one_bit_apart = with_zero.join(with_one.hint("merge"), ["variant", "wildcard", "first_bit"]).selectExpr(
         "first_bit", "variant AS value", "variant | shiftleft(1L, wildcard) AS other_value", "size", "other_size"
     )
     equal = values.selectExpr("first_bit", "value", "value AS other_value", "size", "size AS other_size")
@@ -142,5 +146,5 @@ def _link_through_midpoints(fingerprints: DataFrame, max_distance: int) -> DataF
             )
         return reached
 
-    smallest = midpoints(max_distance // 2).groupBy("midpoint").agg(F.expr("min(fingerprint) AS other"))
+    smallest = midpoints(max_distance // 2).groupBy("midpoint").agg(F.expr("min(fingerprint) AS other")).hint("merge")
     return midpoints(max_distance - max_distance // 2).join(smallest, "midpoint").select("fingerprint", "other")

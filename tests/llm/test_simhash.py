@@ -8,10 +8,12 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
+from pricebook.llm import simhash
 from pricebook.llm.queries import near_duplicate_groups
 from pricebook.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_components, text_simhash
+from pricebook.sources.tables import scratch_table
 from tests.llm.made_up import assert_clashing_columns_kept, documents, prose, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 
 def plain_simhash(text):
@@ -92,3 +94,15 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert simhash_components(documents(spark, [])).collect() == []
+
+
+def test_the_variants_and_midpoints_of_a_small_file_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return scratch_table(rows)
+
+    monkeypatch.setattr(simhash, "scratch_table", recorded)
+    links = link_fingerprints(scratch_table(spark.range(100).selectExpr("xxhash64(id) AS fingerprint")), 2)
+    assert not re.search("BroadcastHashJoin.*Inner", "".join([*plans, physical_plan(links)]))
