@@ -52,7 +52,7 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
     """
     prints, members = _components(docs, shingle_words, max_distance)
     names = members.groupBy("component").agg(F.expr("min(lowest_id) AS component_id"))
-    named = balanced_join(members.select("fingerprint", "component"), names, ["component"])
+    named = balanced_join(members.select("fingerprint", "component"), names.hint("merge"), ["component"]).hint("merge")
     return balanced_join(prints, named, ["fingerprint"]).select("key.doc_id", "fingerprint", "component_id")
 
 

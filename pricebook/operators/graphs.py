@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.operators.joins import balanced_join, fan_out_join
-from pricebook.runtime import checkpoint, in_parallel
+from pricebook.runtime import in_parallel
 from pricebook.sources.tables import scratch_table
 
 
@@ -48,9 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` links a ``high`` node to a ``low`` one. This alternates the large-star and small-star steps
     of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until no edge moves.
     """
-    edges = checkpoint(edges.selectExpr("high", "low", "true AS moved"))
+    edges = scratch_table(edges.selectExpr("high", "low", "true AS moved"))
     while not edges.where("moved").isEmpty():
-        edges = checkpoint(_small_star(_large_star(edges.drop("moved"))))
+        edges = scratch_table(_small_star(_large_star(edges.drop("moved"))))
     return edges.selectExpr("high AS node", "low AS component")
 
 

@@ -106,3 +106,8 @@ def test_the_variants_and_midpoints_of_a_small_file_are_not_broadcast(spark, mon
     monkeypatch.setattr(simhash, "scratch_table", recorded)
     links = link_fingerprints(scratch_table(spark.range(100).selectExpr("xxhash64(id) AS fingerprint")), 2)
     assert not re.search("BroadcastHashJoin.*Inner", "".join([*plans, physical_plan(links)]))
+
+
+def test_naming_the_components_broadcasts_no_table_of_all_documents(spark):
+    named = simhash_components(documents(spark, [(1, "a b"), (2, "c d")]))
+    assert not re.search("BroadcastHashJoin.*Inner", physical_plan(named))

@@ -47,3 +47,8 @@ def test_components_of_shuffled_chains_and_a_hub(spark):
     edges = frame(spark, "high long, low long", [(max(link), min(link)) for link in links])
     expected = [(node, min(group)) for group in (chain, other_chain, hub) for node in group if node != min(group)]
     assert bag(connected_components(edges)) == bag(expected)
+
+
+def test_the_estimated_size_of_components_does_not_multiply_with_each_pass(spark):
+    components = connected_components(spark.range(4).selectExpr("id + 1 AS high", "id AS low"))
+    assert int(str(components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 100_000
