@@ -1,8 +1,10 @@
 """The history that the store overwrites: which version of each quoted term was the winner, and when."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricebook.functions.ranking import sort_key
+from pricebook.functions.sql import listed
 from pricebook.operators.groups import best_row, drop_repeated_rows
 from pricebook.operators.normalize import normalize_erp_amounts, normalize_erp_codes, normalize_erp_dates
 from pricebook.operators.quote_resolution import LONGEST_VALID, POLICY, RAW_TERMS, decode_terms
@@ -13,31 +15,69 @@ from pricebook.rules import DEFAULT_RULES, Rules
 from pricebook.sources.erp import Erp
 from pricebook.sources.tables import scratch_table
 
+VERSIONS_PER_WINDOW = 200_000
+
 _PREFERENCE = (*POLICY, LONGEST_VALID)
-# In a struct, nulls are alike.
-_TERM = "struct(quote_type, quote_number, sku, ppl, min_order_quantity) AS term"
+_TERM = ["quote_number", "quote_type", "sku", "ppl", "min_order_quantity"]
+_BUCKET = f"pmod(xxhash64({listed(_TERM)}), 32768)"
 _SECOND = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', e1_updated_date) AS second"
 
 
-def term_history(erp: Erp, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def term_history(erp: Erp, rules: Rules = DEFAULT_RULES, versions_per_window: int = VERSIONS_PER_WINDOW) -> DataFrame:
     """Each version of a term that ever beat all versions known until then, with the time for which it did.
 
     A term is a quote, a SKU or product line, and a minimum quantity. Only sound lines count, expired and
     future ones too, and as in a sync the copies of a repeated version cancel each other.
+
+    Lines are first counted in a fixed number of hash buckets by term. A bucket with more than ``versions_per_window``
+    may hold a term that is too large for one task, so its terms are cut into blocks of time, with the same result.
     """
-    checked = validate(erp.narrowed(rules).raw("quote_line"), QUOTE_LINE_CHECKS)
+    erp = erp.narrowed(rules)
+    sizes = normalize_erp_amounts(erp.lines).groupBy(F.expr(f"{_BUCKET} AS bucket")).count()
+    crowded = [row.bucket for row in sizes.where(f"count > {versions_per_window}").collect()]
+    is_crowded = F.expr(_BUCKET).isin(crowded)
+
+    checked = validate(erp.raw("quote_line"), QUOTE_LINE_CHECKS)
     sound = normalize_erp_codes(checked.where(f"problem IS NULL AND {in_scope(rules)}").select("raw.*"), "quote_line")
-    versions = drop_repeated_rows(normalize_erp_amounts(sound).selectExpr(_TERM, *RAW_TERMS))
-    timed = normalize_erp_dates(versions).selectExpr(*versions.columns, _SECOND)
-    contenders = scratch_table(best_row(timed, ["second", "term"], _PREFERENCE))
-    winners = scratch_table(decode_terms(record_setters(contenders, ["term"], "second", sort_key(_PREFERENCE))))
-    return with_neighbours(winners, ["term"], "second", ["e1_updated_date"]).selectExpr(
-        "term.*",
+    versions = normalize_erp_amounts(sound).selectExpr(*_TERM, *RAW_TERMS)
+    winners = _winners_in_one_shuffle(versions.where(~is_crowded))
+    if crowded:
+        winners = winners.unionByName(_winners_in_blocks(versions.where(is_crowded)))
+    return decode_terms(winners).selectExpr(
+        "quote_type",
+        "quote_number",
+        "sku",
+        "ppl",
+        "min_order_quantity",
         "int(position) AS version_no",
         "e1_updated_date AS known_from",
-        "after.e1_updated_date AS known_until",
+        "known_until",
         "discount",
         "fixed_price",
         "effective_date",
         "expiration_date",
     )
+
+
+def _winners_in_one_shuffle(versions: DataFrame) -> DataFrame:
+    timed = _timed(drop_repeated_rows(versions.repartition(*_TERM)))
+    # The frame includes all versions of the row's own second, so only the best of them can win.
+    in_time, standing = f"OVER (PARTITION BY {listed(_TERM)} ORDER BY second)", sort_key(_PREFERENCE)
+    winners = timed.selectExpr("*", f"min({standing}) {in_time} AS record").where(f"{standing} = record")
+    return winners.selectExpr(
+        *versions.columns, f"row_number() {in_time} AS position", f"lead(e1_updated_date) {in_time} AS known_until"
+    )
+
+
+def _winners_in_blocks(versions: DataFrame) -> DataFrame:
+    # In a struct, nulls are alike.
+    timed = _timed(drop_repeated_rows(versions.selectExpr(f"struct({listed(_TERM)}) AS term", *RAW_TERMS)))
+    contenders = scratch_table(best_row(timed, ["second", "term"], _PREFERENCE))
+    winners = scratch_table(record_setters(contenders, ["term"], "second", sort_key(_PREFERENCE)))
+    return with_neighbours(winners, ["term"], "second", ["e1_updated_date"]).selectExpr(
+        "term.*", *RAW_TERMS, "position", "after.e1_updated_date AS known_until"
+    )
+
+
+def _timed(versions: DataFrame) -> DataFrame:
+    return normalize_erp_dates(versions).selectExpr(*versions.columns, "e1_updated_date", _SECOND)
