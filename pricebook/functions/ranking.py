@@ -33,3 +33,11 @@ def sort_key(criteria: Sequence[Criterion]) -> str:
     """A struct that is smallest for the preferred row. Flipping the bits reverses without overflow."""
     fields = (f"{column} IS NULL, {'~' if descending else ''}{column}" for column, descending in criteria)
     return f"struct({listed(fields)})"
+
+
+def from_sort_key(key: str, criteria: Sequence[Criterion]) -> dict[str, str]:
+    """For each criterion's column, the expression that reads it back from the ``sort_key`` in the column ``key``."""
+    return {
+        column: f"~{key}.col{2 * place}" if descending else f"{key}.{column}"
+        for place, (column, descending) in enumerate(criteria, 1)
+    }

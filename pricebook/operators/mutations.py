@@ -6,7 +6,8 @@ Keys compare as in a unique index: a key with a null in it matches nothing.
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pricebook.functions.sql import all_known, listed, literal
 from pricebook.operators.groups import count_copies
@@ -37,6 +38,11 @@ def refuse_repeated_keys(rows: DataFrame, key: Sequence[str]) -> None:
         raise RepeatedKeyError(f"the rows to merge repeat {number} of their keys, such as {example.asDict()}")
 
 
+def keeps_stored_id(stored: DataFrame, serial: str) -> Column:
+    """A merged row took the place of a stored one. Rows with a new key get a ``serial`` id above all stored ids."""
+    return F.coalesce(F.col(serial) <= stored.selectExpr(f"max({serial})").scalar(), F.lit(False))
+
+
 def delete_by_keys(table: DataFrame, keys: DataFrame, key: Sequence[str], *, unique: bool = False) -> DataFrame:
     """The table without the rows whose key occurs in ``keys``."""
     return balanced_join(table, key_set(keys, key, unique), key, "left_anti")

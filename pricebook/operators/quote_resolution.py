@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.erp_values import is_whole_quantity
-from pricebook.functions.ranking import highest, lowest, sort_key
+from pricebook.functions.ranking import from_sort_key, highest, lowest, sort_key
 from pricebook.functions.sql import all_known, listed
 from pricebook.operators.groups import best_row, count_copies, drop_repeated_rows, leading_rows
 from pricebook.operators.joins import balanced_join, fan_out_join, restrict_to_keys
@@ -40,6 +40,7 @@ POLICY = (
     lowest("raw_fixed_price"),
 )
 LONGEST_VALID = highest("raw_expiry")
+_STANDING = (*POLICY, LONGEST_VALID, lowest("ppl"))
 
 TERM_KEY = ["sku", *QUOTE, "raw_quantity"]
 LINE_TERM_KEY = [*QUOTE, "ppl", "raw_quantity"]
@@ -163,15 +164,12 @@ def tier_winners(
     line_terms = settle_repeats(line_level_terms(selection, within))
     best_of_line = best_row(line_terms, [*LINE_TERM_KEY, *within], [*POLICY, LONGEST_VALID])
     offers = offered_terms(settle_repeats(sku_level_terms(selection, within)), best_of_line, selection.members)
-    ranked = offers.selectExpr(
-        "*",
-        f"struct(ppl, {listed(RAW_TERMS)}) AS terms",
-        f"{sort_key([*POLICY, LONGEST_VALID, lowest('ppl')])} AS standing",
-    )
+    # The sort key holds all of the terms, so they are not sorted and shuffled a second time beside it.
+    ranked = offers.selectExpr("*", f"{sort_key(_STANDING)} AS standing")
     leaders = ranked.groupBy(*TERM_KEY, *within).agg(
-        *[F.expr(f"min_by(terms, standing) FILTER (WHERE {test}) AS tier_{tier}") for tier, test in TIERS.items()]
+        *[F.expr(f"min(standing) FILTER (WHERE {test}) AS tier_{tier}") for tier, test in TIERS.items()]
     )
-    winners = [f"IF({meets_policy(f'tier_{tier}.')}, tier_{tier}, NULL) AS tier_{tier}" for tier in TIERS]
+    winners = [f"{_winner(f'tier_{tier}')} AS tier_{tier}" for tier in TIERS]
     return leaders.selectExpr(*TERM_KEY, *within, *winners)
 
 
@@ -195,5 +193,12 @@ def meets_policy(prefix: str = "") -> str:
     return all_known(f"{prefix}{criterion.column}" for criterion in POLICY)
 
 
+def _winner(standing: str) -> str:
+    """The terms in a leader's sort key as a struct, or null if they may not win."""
+    values = from_sort_key(standing, _STANDING)
+    terms = listed(f"{values[column]} AS {column}" for column in ("ppl", *RAW_TERMS))
+    return f"IF({all_known(values[criterion.column] for criterion in POLICY)}, struct({terms}), NULL)"
+
+
 def _usable_lines(selection: QuoteSelection) -> DataFrame:
     return restrict_to_keys(selection.lines.where(is_whole_quantity("raw_quantity")), selection.quotes, QUOTE)

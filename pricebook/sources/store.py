@@ -10,11 +10,12 @@ from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricebook.functions.sql import all_known, listed
 from pricebook.operators.joins import restrict_to_keys, union_all
-from pricebook.operators.mutations import delete_by_keys, refuse_repeated_keys
+from pricebook.operators.mutations import delete_by_keys, keeps_stored_id, refuse_repeated_keys
 from pricebook.runtime import in_parallel
 from pricebook.sources.csv_feed import read_csv_feed, write_csv_feed
 from pricebook.sources.feed_addresses import FeedAddresses
@@ -171,7 +172,7 @@ class Draft(StoreView):
         kept, added = in_parallel(
             self.spark,
             lambda: self._revised_files(name, affected, revised),
-            lambda: [] if adding is None else self._added_files(name, adding),
+            lambda: [] if adding is None else self._added_files(name, _clustered(name, adding)),
         )
         self.outputs[f"tables/{name}"] = kept + added
         return self._read(name, added)
@@ -184,20 +185,25 @@ class Draft(StoreView):
         """Upsert rows into a price table and return them as written. Changes that repeat a key are refused.
 
         A row that replaces stored rows keeps their serial id, the smallest if there are several. The changes
-        are computed once and go straight to their place, and only their keys are read back. ``within`` may list
+        are shuffled once and go straight to their place, and only their keys are read back. ``within`` may list
         the values that they can have in some key columns, so that a small update shuffles no other stored row.
         """
-        stored = self.table(name)
+        serial = PRICE_TABLES[name]
+        stored = near = self.table(name)
         if within is not None:
-            stored = restrict_to_keys(stored, scratch_table(within.distinct()), within.columns, unique=True)
-        kept_ids = stored.groupBy(*key).agg(F.expr(f"min({PRICE_TABLES[name]}) AS kept_id"))
-        added = self._added_files(name, changes.join(kept_ids, list(key), "left"))
+            near = restrict_to_keys(stored, scratch_table(within.distinct()), within.columns, unique=True)
+        totals, seen = {"kept_id": f"min({serial})", "_copies": "count_if(_own)"}, Observation()
+        matched = _side_by_side(name, changes.drop(serial), near.select(*key, serial), key, **totals)
+        added = self._added_files(name, matched.observe(seen, F.expr("count_if(_copies > 1) AS repeats")))
         written = self._read(name, added)
-        kept, _ = in_parallel(
-            self.spark,
-            lambda: self._revised_files(name, *_deletion(written, key)),
-            lambda: refuse_repeated_keys(written, key),
-        )
+        if added and seen.get["repeats"]:
+            refuse_repeated_keys(written, key)
+        replaced = written.where(keeps_stored_id(stored, serial)).select(*key)
+        if name in CLUSTERING and not self.has_written(name):
+            staying = _side_by_side(name, stored, replaced, key, _stays="bool_and(_own)").where("_stays")
+            kept = self._write_files(name, staying)
+        else:
+            kept = self._revised_files(name, *_deletion(replaced, key))
         self.outputs[f"tables/{name}"] = kept + added
         return written
 
@@ -227,7 +233,7 @@ class Draft(StoreView):
         return f"{output}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
 
     def _added_files(self, name: str, rows: DataFrame) -> list[str]:
-        files = self._write_files(name, self._numbered(name, _clustered(name, rows)))
+        files = self._write_files(name, self._numbered(name, rows))
         # Without rows Spark still writes one file, and such files must not pile up.
         return [] if len(files) == 1 and self._read(name, files).isEmpty() else files
 
@@ -269,6 +275,22 @@ def _deletion(keys: DataFrame, key: Sequence[str]) -> tuple[Step, Step]:
     return partial(restrict_to_keys, **by_key), partial(delete_by_keys, **by_key)
 
 
+def _side_by_side(name: str, rows: DataFrame, others: DataFrame, key: Sequence[str], **totals: str) -> DataFrame:
+    """Add aggregates over the rows and the ``others`` of each row's key, in which ``_own`` tells the two apart.
+
+    One shuffle both matches the keys and clusters the table. Ranges of the key keep a group together, and cut one
+    that is too large for a task. A key with a null in it meets none of the ``others``.
+    """
+    both = rows.selectExpr(*key, f"* EXCEPT ({listed(key)})", "true AS _own").unionByName(
+        others.where(all_known(key)).selectExpr("*", "false AS _own"), allowMissingColumns=True
+    )
+    if CLUSTERING.get(name) in key:
+        key = sorted(key, key=lambda column: column != CLUSTERING[name])
+        both = both.repartitionByRange(*key)
+    windows = [f"{total} OVER (PARTITION BY {listed(key)}) AS {column}" for column, total in totals.items()]
+    return both.selectExpr("*", *windows).where("_own")
+
+
 def _clustered(name: str, rows: DataFrame) -> DataFrame:
     """Bring rows that change together into the same files. Spark spreads a group that is too large for one."""
     return rows.hint("rebalance", CLUSTERING[name]) if name in CLUSTERING else rows

@@ -9,9 +9,9 @@ from pricebook.operators.mutations import RepeatedKeyError
 from pricebook.runtime import CHECKPOINT_SETTING, in_parallel, scratch_folder, session_settings
 from pricebook.sources.manifest import ConcurrentUpdateError
 from pricebook.sources.schemas import QUOTE_KEY, QUOTED_ITEM, STORE_TABLES
-from pricebook.sources.store import Store
+from pricebook.sources.store import Draft, Store
 from tests.made_up import NOW, write_delivery
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 
 @pytest.fixture
@@ -111,3 +111,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster)
+
+
+def test_a_merge_shuffles_changes_and_staying_rows_once_and_keeps_the_smallest_id(spark, tmp_path, monkeypatch):
+    quotes = [{"quote_price_id": number, "sku": sku} for number, sku in ((7, "A"), (5, "A"), (6, "B"))]
+    store = Store(spark, str(tmp_path / "store"), write_delivery(tmp_path / "snapshot", quote_price=quotes))
+    change = store.table("quote_price").where("sku = 'B'").selectExpr("* EXCEPT (sku)", "stack(2, 'A', 'C') AS sku")
+    plans, write_files = [], Draft._write_files
+
+    def recorded(draft, name, rows):
+        plans.append(physical_plan(rows))
+        return write_files(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "_write_files", recorded)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), store.update() as draft:
+        draft.merge("quote_price", change, QUOTE_KEY)
+    assert [plan.count("partitioning(") for plan in plans] == [1, 1]
+    assert bag(store.table("quote_price"), "sku", "least(quote_price_id, 8)") == bag([("A", 5), ("B", 6), ("C", 8)])
