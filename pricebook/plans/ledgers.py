@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pricebook.functions.erp_values import may_decode_from
 from pricebook.functions.sql import listed, literal
 from pricebook.operators.joins import restrict_to_keys, union_all
-from pricebook.operators.mutations import update_matching
+from pricebook.operators.mutations import keeps_stored_id, update_matching
 from pricebook.operators.validation import QUOTE_LINE_CHECKS, validate
 from pricebook.plans.quote_sync import sync_dummy_quotes, sync_quotes_full
 from pricebook.plans.run import Run, job
@@ -72,7 +72,10 @@ def _journal_entries(name: str, written: DataFrame, stored: DataFrame, moment: d
     serial = PRICE_TABLES[name]
     content = f"struct({listed(column for column in stored.columns if column not in AUDIT.names)})"
     amounts = {"price": "list_price"} if name == "list_price" else {"price": "fixed_price", "discount": "discount"}
-    entries = written.join(stored.selectExpr(serial, f"{content} AS old"), serial, "left").selectExpr(
+    # Inserted rows have no predecessor to look for, and reach the journal without a shuffle.
+    replaces = keeps_stored_id(stored, serial)
+    replacing = written.where(replaces).join(stored.selectExpr(serial, f"{content} AS old"), serial, "left")
+    entries = replacing.unionByName(written.where(~replaces), allowMissingColumns=True).selectExpr(
         "*",
         f"{literal(name)} AS table_name",
         f"{serial} AS row_id",
