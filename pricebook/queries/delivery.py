@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebook.operators.quote_selection import QuoteSelection, select_quotes
 from pricebook.plans.run import Run, set_marks
 from pricebook.rules import DEFAULT_RULES
-from pricebook.runtime import scratch_folder
+from pricebook.runtime import scratch_folder, size_tasks
 from pricebook.sources.erp import Erp
 from pricebook.sources.schemas import ERP_TABLES, PAIRED_FILES
 from pricebook.sources.store import Store, StoreView
@@ -41,6 +41,7 @@ class Delivery:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
+        size_tasks(spark)
         if queried := _queried_run.get():
             run, self.mark = queried
             self.erp, self.store, self.rules, self.time = run.erp, run.store.frozen(), run.rules, run.time
