@@ -37,6 +37,8 @@ def read_csv_feed(spark: SparkSession, folder: str, columns: StructType) -> Data
     text = (
         spark.read.schema(", ".join(f"{name} STRING" for name in columns.names))
         .options(**_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
+        # Left unset, this is NUL, which the parser then drops from a text with a quote in it.
+        .option("charToEscapeQuoteEscaping", '"')
         .csv(folder)
     )
     return text.selectExpr(

@@ -39,6 +39,7 @@ texts = st.none() | st.text(st.sampled_from(' ",\\\r\n\t#\0\ufeffa线') | st.cha
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.tuples(texts, texts), min_size=20, max_size=60))
 @example([("a", "b"), ("", ""), (None, None), ("NULL", "\r\n"), ("#", '""'), (" ", " ")])
+@example([(None, '"\0'), ('\0"', '"\0"'), ('""\0,', '"'), ('"""', 'a"\0\n"')])
 def test_any_text_survives_writing_and_reading(spark, pairs):
     rows, folder = frame(spark, "a string, b string", pairs), scratch_folder(spark)
     write_csv_feed(rows, folder)
