@@ -90,3 +90,12 @@ def fan_out_join(
     # A broadcast would bring all blocks together again.
     joined = copied.join(dealt.withColumnsRenamed(renamed).hint("merge"), F.expr(" AND ".join(matches)))
     return joined.drop("_block", "_blocks", "_draw", *renamed.values())
+
+
+def regroup(fanned_out: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle the output of a fan-out by the key by which it is ranked or grouped next. A key should have few rows.
+
+    Spark otherwise sorts or groups the rows in the task that made them, which then holds dozens of times what it
+    has read. This shuffle takes the place of the grouping's own, and the tasks after it are sized by the real output.
+    """
+    return fanned_out.repartition(*key)

@@ -24,7 +24,7 @@ from pricebook.functions.erp_values import is_whole_quantity
 from pricebook.functions.ranking import from_sort_key, highest, lowest, sort_key
 from pricebook.functions.sql import all_known, listed
 from pricebook.operators.groups import best_row, count_copies, drop_repeated_rows, leading_rows
-from pricebook.operators.joins import balanced_join, fan_out_join, restrict_to_keys
+from pricebook.operators.joins import balanced_join, fan_out_join, regroup, restrict_to_keys
 from pricebook.operators.normalize import normalize_erp_amounts, normalize_erp_dates, null_sentinels
 from pricebook.operators.quote_selection import ROUTE, QuoteSelection
 from pricebook.runtime import in_parallel
@@ -103,7 +103,7 @@ def count_routes(selection: QuoteSelection) -> DataFrame:
     pairs = resolve_quote_ship_tos(
         count_copies(selection.assignments, "assignments"), count_copies(selection.addresses, "addresses")
     )
-    return pairs.groupBy(*QUOTE, "st").agg(F.expr("sum(assignments * addresses) AS routes"))
+    return regroup(pairs, [*QUOTE, "st"]).groupBy(*QUOTE, "st").agg(F.expr("sum(assignments * addresses) AS routes"))
 
 
 def sku_level_terms(selection: QuoteSelection, within: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.ranking import order_by
 from pricebook.functions.sql import listed
 from pricebook.operators.groups import best_row, count_copies
-from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys
+from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, regroup
 from pricebook.operators.quote_resolution import (
     LINE_TERM_KEY,
     POLICY,
@@ -34,7 +34,7 @@ from pricebook.operators.quote_resolution import (
 )
 from pricebook.operators.quote_selection import QuoteSelection
 from pricebook.operators.sequences import magnitude_block, running_totals
-from pricebook.runtime import checkpoint
+from pricebook.runtime import checkpoint, in_parallel
 from pricebook.sources.schemas import QUOTE, QUOTE_KEY, QUOTE_KEY_COLUMNS, QUOTED_ITEM, RESOLVED_QUOTES
 from pricebook.sources.tables import scratch_table
 
@@ -154,6 +154,12 @@ def policy_funnel(selection: QuoteSelection) -> DataFrame:
     The versions of a SKU's or product line's terms are first counted against their own leader. After
     the expansion, those counts stand for as long as that leader keeps up with the leader of the tier.
     """
+    audiences, members = in_parallel(
+        selection.headers.sparkSession,
+        lambda: scratch_table(_audience_counts(selection)),
+        lambda: scratch_table(selection.members),
+    )
+    selection = replace(selection, quotes=audiences, members=members)
     rivals = term_candidates(
         _stage_counts(sku_level_terms(selection), TERM_KEY),
         _stage_counts(line_level_terms(selection), LINE_TERM_KEY),
@@ -162,7 +168,7 @@ def policy_funnel(selection: QuoteSelection) -> DataFrame:
     # A key now has at most two rows for each line of its SKU, so one shuffle can serve both windows.
     in_key = f"PARTITION BY {listed(TERM_KEY)}"
     in_tier = f"{in_key}, tier {order_by(POLICY)} ROWS UNBOUNDED PRECEDING"
-    ranked = rivals.repartition(*TERM_KEY).selectExpr(
+    ranked = regroup(rivals, TERM_KEY).selectExpr(
         "*",
         f"first(struct({listed(_CRITERIA)})) OVER ({in_tier}) AS leader",
         f"row_number() OVER ({in_tier}) = 1 AND {meets_policy()} AS wins",
@@ -176,8 +182,9 @@ def policy_funnel(selection: QuoteSelection) -> DataFrame:
             F.expr("count_if(chosen) AS chosen"),
         )
     )
+    # Counts compress so well that Spark would take millions of them for a table to broadcast.
     return (
-        per_quote.join(_audience_counts(selection), QUOTE)
+        per_quote.join(audiences.hint("merge"), QUOTE)
         .groupBy("quote_type", "tier")
         .agg(
             F.expr("sum(terms * headers * routes) AS candidates"),
@@ -194,7 +201,7 @@ def fan_out_sizes(selection: QuoteSelection) -> DataFrame:
     inherited = expand_line_quotes(by_line, selection.members).selectExpr(
         *QUOTE, "sku", "copies * (int(line_tracked) + int(sku_tracked)) AS terms"
     )
-    per_sku = own.union(inherited).groupBy(*QUOTE, "sku").agg(F.expr("sum(terms) AS terms"))
+    per_sku = regroup(own.union(inherited), [*QUOTE, "sku"]).groupBy(*QUOTE, "sku").agg(F.expr("sum(terms) AS terms"))
     per_quote = per_sku.groupBy(*QUOTE).agg(F.expr("sum(terms) AS terms"), F.expr("count(*) AS sku_count"))
     sizes = checkpoint(
         per_quote.join(_audience_counts(selection), QUOTE).selectExpr(

@@ -1,7 +1,9 @@
 """Building small DataFrames, and comparing results with expected rows or with SQL."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import takewhile
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +50,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def holders_of_fan_outs(plan: str) -> set[str]:
+    """The operators of a plan that keep the output of a ``fan_out_join`` in memory, in the task that makes it."""
+    above, tasks = [], []
+    for indent, operator, details in re.findall(r"^([ :+-]*)(\w+)(.*)", plan, re.MULTILINE):
+        above[len(indent) // 3 :] = [operator]
+        if operator == "SortMergeJoin" and "_block" in details:
+            tasks.append(list(takewhile(lambda name: name != "Exchange", reversed(above[:-1]))))
+    assert tasks, "the plan has no fan-out"
+    return {operator for task in tasks for operator in task if operator == "Sort" or operator.endswith("Aggregate")}
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.9g}")

@@ -6,7 +6,8 @@ import pytest
 
 from pricebook.queries import audits, prices, quotes
 from pricebook.runtime import session_settings
-from tests.support import physical_plan
+from pricebook.sources.tables import write_table
+from tests.support import holders_of_fan_outs, physical_plan
 
 AS_FOR_LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -64,3 +65,21 @@ def test_resolving_large_tables_takes_few_shuffles(spark, hostile_dir):
 
 def test_scans_read_only_the_needed_columns(spark, hostile_dir):
     assert "ReadSchema: struct<q5litm:string>" in plan_of(spark, prices.frequent_quoted_skus, hostile_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.quote_policy_funnel,
+    ],
+)
+def test_no_task_holds_what_it_fans_out(spark, hostile_dir, query, monkeypatch):
+    plans = []
+
+    def recorded(rows, folder):
+        plans.append(physical_plan(rows))
+        return write_table(rows, folder)
+
+    monkeypatch.setattr("pricebook.sources.tables.write_table", recorded)
+    plans.append(plan_of(spark, query, hostile_dir))
+    assert holders_of_fan_outs("\n".join(plans)) == set()
