@@ -130,10 +130,7 @@ def offered_terms(sku_terms: DataFrame, line_terms: DataFrame, members: DataFram
 
 def term_candidates(sku_terms: DataFrame, line_terms: DataFrame, members: DataFrame) -> DataFrame:
     """The ``offered_terms`` once for each ``tier`` in which they compete."""
-    offers = offered_terms(sku_terms, line_terms, members)
-    tiers = listed(f"IF({competes}, {tier}, NULL)" for tier, competes in TIERS.items())
-    tiered = offers.selectExpr("* EXCEPT (line_tracked, sku_tracked)", f"explode(array({tiers})) AS tier")
-    return tiered.where("tier IS NOT NULL")
+    return _in_tiers(offered_terms(sku_terms, line_terms, members))
 
 
 def quote_candidates(selection: QuoteSelection) -> DataFrame:
@@ -149,8 +146,10 @@ def quote_candidates(selection: QuoteSelection) -> DataFrame:
 def pick_winning_quotes(selection: QuoteSelection) -> DataFrame:
     """The raw terms that the five criteria leave in each ``tier``. Ties stay, as several rows."""
     best_of_line = leading_rows(drop_repeated_rows(line_level_terms(selection)), LINE_TERM_KEY, POLICY)
-    candidates = term_candidates(drop_repeated_rows(sku_level_terms(selection)), best_of_line, selection.members)
-    return leading_rows(candidates, [*TERM_KEY, "tier"], POLICY).where(meets_policy())
+    offers = regroup(expand_line_quotes(best_of_line, selection.members), TERM_KEY)
+    inherited = leading_rows(_in_tiers(offers), [*TERM_KEY, "tier"], POLICY)
+    own = leading_rows(drop_repeated_rows(sku_level_terms(selection)), TERM_KEY, POLICY).selectExpr("*", "3 AS tier")
+    return inherited.unionByName(own, allowMissingColumns=True).where(meets_policy())
 
 
 def tier_winners(
@@ -193,6 +192,12 @@ def meets_policy(prefix: str = "") -> str:
     return all_known(f"{prefix}{criterion.column}" for criterion in POLICY)
 
 
+def _in_tiers(offers: DataFrame) -> DataFrame:
+    tiers = listed(f"IF({competes}, {tier}, NULL)" for tier, competes in TIERS.items())
+    tiered = offers.selectExpr("* EXCEPT (line_tracked, sku_tracked)", f"explode(array({tiers})) AS tier")
+    return tiered.where("tier IS NOT NULL")
+
+
 def _winner(standing: str) -> str:
     """The terms in a leader's sort key as a struct, or null if they may not win."""
     values = from_sort_key(standing, _STANDING)

@@ -71,6 +71,7 @@ def test_scans_read_only_the_needed_columns(spark, hostile_dir):
     "query",
     [
         audits.quote_policy_funnel,
+        audits.quote_tie_conflicts,
     ],
 )
 def test_no_task_holds_what_it_fans_out(spark, hostile_dir, query, monkeypatch):
