@@ -158,18 +158,27 @@ def tier_winners(
     """For each quote, SKU and quantity, the winners ``tier_1`` to ``tier_3`` as structs, or null.
 
     Ties go to the latest expiry and then to the smallest product line. Lines compete only with lines
-    that are equal in the columns named by ``within``.
+    that are equal in the columns named by ``within``, which are never null.
     """
-    line_terms = settle_repeats(line_level_terms(selection, within))
-    best_of_line = best_row(line_terms, [*LINE_TERM_KEY, *within], [*POLICY, LONGEST_VALID])
-    offers = offered_terms(settle_repeats(sku_level_terms(selection, within)), best_of_line, selection.members)
-    # The sort key holds all of the terms, so they are not sorted and shuffled a second time beside it.
-    ranked = offers.selectExpr("*", f"{sort_key(_STANDING)} AS standing")
-    leaders = ranked.groupBy(*TERM_KEY, *within).agg(
-        *[F.expr(f"min(standing) FILTER (WHERE {test}) AS tier_{tier}") for tier, test in TIERS.items()]
-    )
-    winners = [f"{_winner(f'tier_{tier}')} AS tier_{tier}" for tier in TIERS]
-    return leaders.selectExpr(*TERM_KEY, *within, *winners)
+    inherited = inherited_terms(settle_repeats(line_level_terms(selection, within)), selection.members, within)
+    return rank_terms(settle_repeats(sku_level_terms(selection, within)), inherited, within)
+
+
+def inherited_terms(line_terms: DataFrame, members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The best terms for each product line, repeated for each of its SKUs."""
+    return expand_line_quotes(best_row(line_terms, [*LINE_TERM_KEY, *within], [*POLICY, LONGEST_VALID]), members)
+
+
+def rank_terms(sku_terms: DataFrame, inherited: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The ``tier_winners`` among terms for single SKUs and ``inherited_terms``.
+
+    A SKU's own terms may have very many versions, so each task reduces them before the shuffle. It inherits only one
+    row from each of its lines, so those are ranked after the shuffle. Both then lie by key, and join without another.
+    """
+    key = [*TERM_KEY, *within]
+    own = _leaders(sku_terms.selectExpr("*", "string(NULL) AS ppl"), key, tiers=[3])
+    leaders = _leaders(regroup(inherited, key), key, tiers=[1, 2]).join(own, key, "full")
+    return leaders.selectExpr(*key, *[f"{_winner(f'tier_{tier}')} AS tier_{tier}" for tier in TIERS])
 
 
 def apply_quote_precedence(winners: DataFrame) -> DataFrame:
@@ -198,6 +207,14 @@ def _in_tiers(offers: DataFrame) -> DataFrame:
     return tiered.where("tier IS NOT NULL")
 
 
+def _leaders(offers: DataFrame, key: Sequence[str], tiers: Sequence[int]) -> DataFrame:
+    # The sort key holds all of the terms, so they are not sorted and shuffled a second time beside it.
+    ranked = offers.selectExpr("*", f"{sort_key(_STANDING)} AS standing")
+    return ranked.groupBy(*key).agg(
+        *[F.expr(f"min(standing) FILTER (WHERE {TIERS[tier]}) AS tier_{tier}") for tier in tiers]
+    )
+
+
 def _winner(standing: str) -> str:
     """The terms in a leader's sort key as a struct, or null if they may not win."""
     values = from_sort_key(standing, _STANDING)
