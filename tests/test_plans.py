@@ -74,6 +74,7 @@ def test_scans_read_only_the_needed_columns(spark, hostile_dir):
         audits.quote_tie_conflicts,
         quotes.pick_winning_quotes,
         quotes.apply_quote_precedence,
+        audits.quote_precedence_overrides,
     ],
 )
 def test_no_task_holds_what_it_fans_out(spark, hostile_dir, query, monkeypatch):
