@@ -76,6 +76,7 @@ def test_scans_read_only_the_needed_columns(spark, hostile_dir):
         quotes.apply_quote_precedence,
         audits.quote_precedence_overrides,
         audits.quotes_lost_to_repeats,
+        audits.reconcile_stored_quotes,
     ],
 )
 def test_no_task_holds_what_it_fans_out(spark, hostile_dir, query, monkeypatch):
