@@ -1,8 +1,10 @@
 """The Spark session, its shared scratch space, and running independent writes side by side."""
 
 import atexit
+import math
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -47,6 +49,14 @@ TASK_SIZES = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Half of a task's size, because rows take more bytes in a shuffle than in Parquet.
+INPUT_BYTES_PER_PARTITION = 8 * 2**20
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The number that ``size_shuffles`` chose last, which tells it from one that the session has set itself.
+_CHOSEN_PARTITIONS = "spark.pricebook.chosenPartitions"
+_choosing_partitions = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -65,6 +75,23 @@ def size_tasks(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let shuffles start with enough partitions for a table of this size, unless the session has set that number.
+
+    Adaptive execution merges small partitions but splits only hot ones, so with a fixed number of them the rows that
+    one task sorts or groups grow with the table. The number only rises, and it stays, as results are lazy.
+    """
+    with _choosing_partitions:
+        chosen = spark.conf.get(_CHOSEN_PARTITIONS, None)
+        if spark.conf.get(_INITIAL_PARTITIONS, None) not in (None, chosen):
+            return
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        needed = math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION)
+        if chosen or needed > usual:
+            for name in (_INITIAL_PARTITIONS, _CHOSEN_PARTITIONS):
+                spark.conf.set(name, max(usual, needed, int(chosen or 0)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

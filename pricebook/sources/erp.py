@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebook.functions.sql import contains_any
 from pricebook.operators.normalize import normalize_erp_codes
 from pricebook.rules import Rules
+from pricebook.runtime import size_shuffles
 from pricebook.sources.database import Database
 from pricebook.sources.files import Folder
 from pricebook.sources.schemas import ERP_COLUMNS, ERP_TABLES
-from pricebook.sources.tables import read_table
+from pricebook.sources.tables import read_table, table_path
 
 # The columns whose ranges divide a database read. The second spreads the rows of one huge quote or SKU.
 _SPLIT_COLUMNS = {
@@ -42,7 +43,7 @@ class Erp:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Erp":
-        """Extracts that lie in a folder as ``<table>.parquet``."""
+        """Extracts that lie in a folder as ``<table>.parquet``. Opening one sizes the session's shuffles for it."""
 
         @cache
         def is_unfinished() -> bool:
@@ -52,6 +53,7 @@ class Erp:
         def read(name: str) -> DataFrame:
             if is_unfinished():
                 raise UnfinishedExtractError(folder)
+            size_shuffles(spark, Folder(spark, table_path(folder, name)).size())
             return read_table(spark, folder, name)
 
         return cls(read)

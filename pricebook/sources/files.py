@@ -27,6 +27,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._folder)]
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path; none if it does not exist."""
+        return self._files.getContentSummary(self._folder).getLength() if self._files.exists(self._folder) else 0
+
     def read(self, name: str) -> bytes:
         """The content of one file."""
         stream = self._files.open(self._new_path(self._folder, name))

@@ -1,8 +1,36 @@
 """How much of a table one task takes, in a session that the library did not build."""
 
-from pricebook.queries import tables
+import random
+import re
+
+import pytest
+
+from pricebook.queries import quotes, tables
 from pricebook.queries.delivery import Delivery
 from pricebook.runtime import session_settings
+from tests.made_up import one_quote, write_delivery
+from tests.support import physical_plan
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+@pytest.fixture(scope="module")
+def large_dir(tmp_path_factory):
+    """One quote among 20 MB of lines, which is enough for three shuffle partitions."""
+    # Made-up notes in the SKU column that do not compress.
+    notes = [{"sku": random.Random(number).randbytes(10_000).hex()} for number in range(1000)]
+    return write_delivery(tmp_path_factory.mktemp("large"), **one_quote() | {"quote_line": [{}, *notes]})
+
+
+@pytest.fixture
+def narrow_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+def shuffle_widths(rows):
+    return set(map(int, re.findall(r"Exchange (?:hash|range)partitioning\(.*, (\d+)\), [A-Z]", physical_plan(rows))))
 
 
 def test_a_large_table_is_cut_by_its_size_however_few_cores_there_are(spark, tmp_path):
@@ -22,3 +50,26 @@ def test_sizes_that_the_session_has_set_stay(spark, hostile_dir):
     tables.drop_repeated_rows(session, hostile_dir)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quotes.pick_winning_quotes,
+    ],
+)
+def test_a_larger_table_is_ranked_in_more_partitions(narrow_session, hostile_dir, large_dir, query):
+    assert shuffle_widths(query(narrow_session, hostile_dir)) == {2}
+    assert shuffle_widths(query(narrow_session, large_dir)) == {3}
+
+
+def test_initial_partitions_that_the_session_has_set_stay(narrow_session, large_dir):
+    narrow_session.conf.set(INITIAL_PARTITIONS, "2")
+    assert shuffle_widths(quotes.pick_winning_quotes(narrow_session, large_dir)) == {2}
+
+
+def test_partitions_fall_neither_for_a_small_table_nor_below_the_sessions_own(narrow_session, hostile_dir, large_dir):
+    Delivery(narrow_session, large_dir).file("quote_line")
+    assert shuffle_widths(quotes.pick_winning_quotes(narrow_session, hostile_dir)) == {3}
+    narrow_session.conf.set("spark.sql.shuffle.partitions", "7")
+    assert shuffle_widths(quotes.pick_winning_quotes(narrow_session, hostile_dir)) == {7}
