@@ -5,9 +5,10 @@ import re
 
 import pytest
 
-from pricebook.queries import quotes, tables
+from pricebook.queries import quotes, syncs, tables
 from pricebook.queries.delivery import Delivery
 from pricebook.runtime import session_settings
+from pricebook.sources.store import Draft
 from tests.made_up import one_quote, write_delivery
 from tests.support import physical_plan
 
@@ -73,3 +74,21 @@ def test_partitions_fall_neither_for_a_small_table_nor_below_the_sessions_own(na
     assert shuffle_widths(quotes.pick_winning_quotes(narrow_session, hostile_dir)) == {3}
     narrow_session.conf.set("spark.sql.shuffle.partitions", "7")
     assert shuffle_widths(quotes.pick_winning_quotes(narrow_session, hostile_dir)) == {7}
+
+
+@pytest.fixture
+def widths_of_quote_writes(monkeypatch):
+    widths, write_files = set(), Draft._write_files
+
+    def recorded(draft, name, rows):
+        if name == "quote_price":
+            widths.update(shuffle_widths(rows))
+        return write_files(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "_write_files", recorded)
+    return widths
+
+
+def test_a_backfill_takes_its_partitions_from_the_lines(narrow_session, large_dir, widths_of_quote_writes):
+    syncs.backfill_new_scope(narrow_session, large_dir)
+    assert widths_of_quote_writes == {3}
