@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from pricebook.queries import quotes, syncs, tables
+from pricebook.queries import audits, quotes, syncs, tables
 from pricebook.queries.delivery import Delivery
 from pricebook.runtime import session_settings
 from pricebook.sources.store import Draft
@@ -57,6 +57,7 @@ def test_sizes_that_the_session_has_set_stay(spark, hostile_dir):
     "query",
     [
         quotes.pick_winning_quotes,
+        audits.quote_precedence_overrides,
     ],
 )
 def test_a_larger_table_is_ranked_in_more_partitions(narrow_session, hostile_dir, large_dir, query):
