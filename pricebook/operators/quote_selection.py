@@ -33,9 +33,10 @@ class QuoteSelection:
     tracked_skus: DataFrame
     members: DataFrame
 
-    def limited_to(self, quotes: DataFrame) -> "QuoteSelection":
+    def limited_to(self, quotes: DataFrame, *, unique: bool = False) -> "QuoteSelection":
         """The same selection for just the given quotes, each with all of its lines."""
-        limited = {name: restrict_to_keys(getattr(self, name), quotes, QUOTE) for name in ("quotes", "headers")}
+        names = ("quotes", "headers", "assignments")
+        limited = {name: restrict_to_keys(getattr(self, name), quotes, QUOTE, unique=unique) for name in names}
         return replace(self, **limited)
 
 

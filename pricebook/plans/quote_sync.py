@@ -46,7 +46,7 @@ _ASSIGNMENT = [*QUOTE, "st"]
 def sync_quotes_full(run: Run) -> DataFrame:
     """Upsert the terms of all open, active quotes and return them. Nothing is deleted and the mark stays."""
     selection = selected_quotes(run)
-    return _store_quotes(run, selection, run.stamp(resolve_quotes(selection)), is_full=True)
+    return _store_quotes(run, selection, run.stamp(resolve_quotes(selection)), touched=None)
 
 
 @job
@@ -56,8 +56,8 @@ def sync_quotes_incremental(run: Run) -> None:
     Only changed lines compete, so a change overwrites stored terms that would have beaten it.
     """
     since = run.store.mark(SYNC)
-    selection = selected_quotes(run, since)
-    _store_quotes(run, selection, run.stamp(resolve_quotes(selection)), is_full=since is None)
+    selection, touched = (selected_quotes(run), None) if since is None else _changed_quotes(run, since)
+    _store_quotes(run, selection, run.stamp(resolve_quotes(selection)), touched)
     run.store.set_mark(SYNC, run.time)
 
 
@@ -86,12 +86,13 @@ def catch_up_daily_syncs(run: Run) -> None:
     starts = daily_starts(since, run.time)
     if not starts:
         return
-    changed, audience = settle_scope(selected_quotes(run, since))
+    changed, touched = _changed_quotes(run, since)
+    changed, audience = settle_scope(changed)
     selection = replace(changed, lines=_assign_to_syncs(changed.lines, starts))
     winners = apply_quote_precedence(tier_winners(selection, within=["sync_number"]))
     terms = decode_terms(best_row(winners, TERM_KEY, [highest("sync_number")]))
     dated = run.stamp(terms).withColumn("updated_date", F.expr(f"array({listed(map(literal, starts))})[sync_number]"))
-    _store_quotes(run, selection, give_to_audience(dated, audience), is_full=False)
+    _store_quotes(run, selection, give_to_audience(dated, audience), touched)
     run.store.set_mark(SYNC, starts[-1])
 
 
@@ -209,8 +210,14 @@ def _assign_to_syncs(lines: DataFrame, starts: Sequence[datetime]) -> DataFrame:
     return numbered.where("sync_number IS NOT NULL")
 
 
-def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame, is_full: bool) -> DataFrame:
-    touched = None if is_full else selection.lines.select(*QUOTE)
+def _changed_quotes(run: Run, since: datetime) -> tuple[QuoteSelection, DataFrame]:
+    """The selection of the lines changed since a moment, and their quotes. No other quote is routed to ship-tos."""
+    selection = selected_quotes(run, since)
+    touched = scratch_table(selection.lines.select(*QUOTE).distinct())
+    return selection.limited_to(touched, unique=True), touched
+
+
+def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame, touched: DataFrame | None) -> DataFrame:
     written, _ = run.together(
         lambda: run.store.merge("quote_price", changes, QUOTE_KEY, within=touched),
         lambda: run.store.set_aside("quote_line", fractional_quantities(selection.lines)),

@@ -22,7 +22,7 @@ from pricebook.sources.feed_addresses import FeedAddresses
 from pricebook.sources.files import Folder
 from pricebook.sources.manifest import Manifests
 from pricebook.sources.schemas import CLUSTERING, FEEDS, LEDGERS, PAIRED_FILES, PRICE_TABLES, STORE_TABLES
-from pricebook.sources.tables import conform, empty_table, read_snapshot_table, read_table, scratch_table, write_table
+from pricebook.sources.tables import conform, empty_table, read_snapshot_table, read_table, write_table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -186,12 +186,13 @@ class Draft(StoreView):
 
         A row that replaces stored rows keeps their serial id, the smallest if there are several. The changes
         are shuffled once and go straight to their place, and only their keys are read back. ``within`` may list
-        the values that they can have in some key columns, so that a small update shuffles no other stored row.
+        the values that they can have in some key columns, once each, so that a small update shuffles no other
+        stored row.
         """
         serial = PRICE_TABLES[name]
         stored = near = self.table(name)
         if within is not None:
-            near = restrict_to_keys(stored, scratch_table(within.distinct()), within.columns, unique=True)
+            near = restrict_to_keys(stored, within, within.columns, unique=True)
         totals, seen = {"kept_id": f"min({serial})", "_copies": "count_if(_own)"}, Observation()
         matched = _side_by_side(name, changes.drop(serial), near.select(*key, serial), key, **totals)
         added = self._added_files(name, matched.observe(seen, F.expr("count_if(_copies > 1) AS repeats")))

@@ -11,6 +11,7 @@ from pricebook.plans import cleanup, cycle, quote_sync, seed, sync
 from pricebook.plans.ingest import ingest_quote_lines
 from pricebook.plans.run import DUMMY_SYNC, EXPORT, SYNC, Run, set_marks
 from pricebook.sources.erp import Erp
+from pricebook.sources.tables import write_table
 from tests.made_up import MARK, NOW, one_quote, write_delivery
 from tests.support import bag
 
@@ -203,3 +204,22 @@ def test_the_quarantine_keeps_the_raw_values(spark, tmp_path):
     clean, quarantine = ingest_quote_lines(Erp.from_folder(spark, folder), str(tmp_path / "ingested"))
     assert bag(clean, "sku") == bag([("A",)])
     assert bag(quarantine, "problem", "raw.q5litm", "raw.q5qty") == bag([("bad_quantity", "B  ", 150)])
+
+
+@pytest.mark.parametrize("job", [quote_sync.sync_quotes_incremental, quote_sync.catch_up_daily_syncs])
+def test_only_quotes_with_a_changed_line_are_routed_to_their_ship_tos(run_on, tmp_path, monkeypatch, job):
+    quotes = [{"quote_number": number} for number in (1, 2, 3)]
+    change = {"quote_number": 2, "raw_update_day": 121161}
+    tables = one_quote() | {"quote_header": quotes, "quote_customer": quotes, "quote_line": [*quotes, change]}
+    run, written = run_on(write_delivery(tmp_path / "input", **tables)), []
+
+    def recorded(rows, folder):
+        table = write_table(rows, folder)
+        written.append(table)
+        return table
+
+    monkeypatch.setattr("pricebook.sources.tables.write_table", recorded)
+    set_marks(run, sync=MARK, export=MARK)
+    job(run)
+    assert [bag(table, "quote_number", "st") for table in written if "st" in table.columns] == [bag([(2, 10)])]
+    assert bag(run.store.table("quote_price"), "quote_number", "st") == bag([(2, 10)])
