@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pricebook.plans import cycle
 from pricebook.queries import audits, quotes, syncs, tables
 from pricebook.queries.delivery import Delivery
 from pricebook.runtime import session_settings
@@ -96,3 +97,11 @@ def widths_of_quote_writes(monkeypatch):
 def test_a_backfill_takes_its_partitions_from_the_lines(narrow_session, large_dir, widths_of_quote_writes):
     syncs.backfill_new_scope(narrow_session, large_dir)
     assert widths_of_quote_writes == {3}
+
+
+def test_a_first_load_takes_its_partitions_from_the_lines(narrow_session, large_dir, widths_of_quote_writes, tmp_path):
+    keys = {"sku": "A", "ship_to": "10"}
+    for kind, key in keys.items():
+        (tmp_path / kind).write_text(key)
+    cycle.run_first_load(Delivery(narrow_session, large_dir).first_run(), {kind: str(tmp_path / kind) for kind in keys})
+    assert widths_of_quote_writes == {3}
