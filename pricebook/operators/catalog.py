@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.sql import equals, literal
-from pricebook.operators.joins import flag_keys, restrict_to_keys
+from pricebook.operators.joins import flag_keys, never_broadcast, restrict_to_keys
 from pricebook.operators.mutations import audit_values, delete_by_keys, insert_if_absent, stamp, update_matching
 from pricebook.rules import ACTIVE_SHIP_TO, DEFAULT_RULES, LINE, SKU, WITHDRAWN_STOCK, Rules
 from pricebook.sources.schemas import PRODUCT_KEY
@@ -67,7 +67,7 @@ def sku_line_map(branches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 def line_members(branches: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``sku_line_map`` with the flags ``sku_tracked`` and ``line_tracked``."""
     members = flag_keys(sku_line_map(branches, rules), tracked_lines(products), ["ppl"], "line_tracked")
-    return flag_keys(members, tracked_skus(products), ["sku"], "sku_tracked")
+    return flag_keys(members, never_broadcast(tracked_skus(products)), ["sku"], "sku_tracked")
 
 
 def skus_by_line(branches: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

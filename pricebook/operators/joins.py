@@ -43,6 +43,15 @@ def balanced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: st
     return rows.join(other.selectExpr(*columns), condition, how).drop(*renamed.values())
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Have the next join shuffle a side that has a row for each SKU, quote or account.
+
+    Spark judges a side by its compressed size, at which millions of keys pass for a small table. The driver and
+    every task would hold all of them, at some twenty times that size.
+    """
+    return side.hint("merge")
+
+
 def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], *, unique: bool = False) -> DataFrame:
     """The rows whose key occurs in ``keys``. Repeats among the keys multiply nothing."""
     return balanced_join(rows, key_set(keys, key, unique), key, "left_semi")

@@ -24,7 +24,7 @@ from pricebook.functions.erp_values import is_whole_quantity
 from pricebook.functions.ranking import from_sort_key, highest, lowest, sort_key
 from pricebook.functions.sql import all_known, listed
 from pricebook.operators.groups import best_row, count_copies, drop_repeated_rows, leading_rows
-from pricebook.operators.joins import balanced_join, fan_out_join, regroup, restrict_to_keys
+from pricebook.operators.joins import balanced_join, fan_out_join, never_broadcast, regroup, restrict_to_keys
 from pricebook.operators.normalize import normalize_erp_amounts, normalize_erp_dates, null_sentinels
 from pricebook.operators.quote_selection import ROUTE, QuoteSelection
 from pricebook.runtime import in_parallel
@@ -85,7 +85,7 @@ def give_to_audience(terms: DataFrame, audience: DataFrame) -> DataFrame:
 def quote_audience(selection: QuoteSelection) -> DataFrame:
     """Each quote with its ``quote_status`` and every ``st`` that exactly one route leads to."""
     ship_tos = count_routes(selection).where("routes = 1").drop("routes")
-    return balanced_join(ship_tos, quote_statuses(selection), QUOTE)
+    return balanced_join(ship_tos, never_broadcast(quote_statuses(selection)), QUOTE)
 
 
 def quote_statuses(selection: QuoteSelection) -> DataFrame:
@@ -109,7 +109,7 @@ def count_routes(selection: QuoteSelection) -> DataFrame:
 def sku_level_terms(selection: QuoteSelection, within: Sequence[str] = ()) -> DataFrame:
     """The raw terms of the lines that name a tracked SKU, repeats included."""
     terms = _usable_lines(selection).selectExpr(*TERM_KEY, *within, *RAW_TERMS)
-    return restrict_to_keys(terms, selection.tracked_skus, ["sku"])
+    return restrict_to_keys(terms, never_broadcast(selection.tracked_skus), ["sku"])
 
 
 def line_level_terms(selection: QuoteSelection, within: Sequence[str] = ()) -> DataFrame:

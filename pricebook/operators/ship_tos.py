@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions.sql import equals, literal
-from pricebook.operators.joins import restrict_to_keys
+from pricebook.operators.joins import never_broadcast, restrict_to_keys
 from pricebook.operators.mutations import update_matching
 from pricebook.rules import ACTIVE_SHIP_TO
 
@@ -21,7 +21,7 @@ def select_ship_tos(ship_tos: DataFrame, status: str | None = None) -> DataFrame
 def active_addresses(addresses: DataFrame, ship_tos: DataFrame) -> DataFrame:
     """The address rows that are active in the ERP and belong to a ship-to that is active in the store."""
     active = addresses.where(equals("status", ACTIVE_SHIP_TO))
-    return restrict_to_keys(active, select_ship_tos(ship_tos, ACTIVE_SHIP_TO), ["st"], unique=True)
+    return restrict_to_keys(active, never_broadcast(select_ship_tos(ship_tos, ACTIVE_SHIP_TO)), ["st"], unique=True)
 
 
 def lookup_ship_to_status(addresses: DataFrame, ship_tos: DataFrame) -> DataFrame:
