@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pricebook.functions.erp_values import day_code, is_whole_quantity, stamped_since
 from pricebook.functions.sql import equals, one_of
 from pricebook.operators.catalog import line_members, tracked_skus
-from pricebook.operators.joins import restrict_to_keys
+from pricebook.operators.joins import never_broadcast, restrict_to_keys
 from pricebook.operators.ship_tos import active_addresses
 from pricebook.rules import ACTIVE_QUOTE, ACTIVE_SHIP_TO, DEFAULT_RULES, Rules
 from pricebook.sources.erp import Erp
@@ -129,8 +129,9 @@ def _select(
     else:
         lines = changed_quote_lines(erp.lines, since, today, rules)
     headers, routes = quote_headers(erp.headers, since is None, rules), routed_addresses(addresses)
+    routed = restrict_to_keys(assignments, never_broadcast(routes), ROUTE).selectExpr(*QUOTE)
     return QuoteSelection(
-        quotes=restrict_to_keys(restrict_to_keys(assignments, routes, ROUTE).selectExpr(*QUOTE), headers, QUOTE),
+        quotes=restrict_to_keys(routed, never_broadcast(headers), QUOTE),
         lines=lines,
         headers=headers,
         assignments=assignments,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.ranking import order_by
 from pricebook.functions.sql import listed
 from pricebook.operators.groups import best_row, count_copies
-from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, regroup
+from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, never_broadcast, regroup
 from pricebook.operators.quote_resolution import (
     LINE_TERM_KEY,
     POLICY,
@@ -89,7 +89,7 @@ def incremental_gaps(changed: QuoteSelection, everything: QuoteSelection) -> Dat
 
 def lost_to_repeats(selection: QuoteSelection) -> DataFrame:
     """The terms that are ``lost``, or become ``other_terms``, because no copy of a repeated candidate is kept."""
-    routes = flag_keys(count_routes(selection), quote_statuses(selection), QUOTE, "has_header")
+    routes = flag_keys(count_routes(selection), never_broadcast(quote_statuses(selection)), QUOTE, "has_header")
     audience = scratch_table(routes.selectExpr(*QUOTE, "st", "has_header AND routes = 1 AS served"))
     selection = replace(selection, members=scratch_table(selection.members))
     intended = _packed(winning_terms(selection, lambda terms: terms.distinct()), QUOTED_ITEM, _AMOUNTS, "intended")
