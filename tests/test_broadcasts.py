@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pricebook.queries import audits
+from pricebook.queries import audits, quotes
 from tests.support import physical_plan
 
 # Product lines are few, and a sync of few quotes should not shuffle the lines of all others.
@@ -36,6 +36,7 @@ def broadcast_joins(*plans):
         audits.quote_precedence_overrides,
         audits.quotes_lost_to_repeats,
         audits.reconcile_stored_quotes,
+        quotes.resolve_quotes,
     ],
 )
 def test_resolving_broadcasts_no_master_data(spark, hostile_dir, written_plans, query):
