@@ -103,12 +103,13 @@ def scope_counts(products: DataFrame, archive: DataFrame, ship_tos: DataFrame) -
 
 def classify_discontinued(skus: DataFrame, sellable: DataFrame) -> DataFrame:
     """Each given SKU as ``product``, ``discontinued`` unless the ERP sells it. Unknown SKUs are too."""
-    return flag_keys(skus, sellable, ["sku"], "sold").selectExpr("sku AS product", "NOT sold AS discontinued")
+    flagged = flag_keys(skus, never_broadcast(sellable), ["sku"], "sold")
+    return flagged.selectExpr("sku AS product", "NOT sold AS discontinued")
 
 
 def changed_statuses(statuses: DataFrame, products: DataFrame) -> DataFrame:
     """The pairs of code and flag that no live product has yet, whatever its type."""
-    return delete_by_keys(statuses, products, ["product", "discontinued"])
+    return delete_by_keys(statuses, never_broadcast(products), ["product", "discontinued"])
 
 
 def set_discontinued_flags(products: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def restore_products(
 
     A product that is live already keeps its live row and still leaves the archive.
     """
-    codes = sellable.selectExpr("sku AS product")
+    codes = never_broadcast(sellable.selectExpr("sku AS product"))
     returning = restrict_to_keys(archive, codes, ["product"], unique=True).withColumn("discontinued", F.lit(False))
     live = insert_if_absent(products, stamp(returning, moment, rules), PRODUCT_KEY)
     return live, delete_by_keys(archive, codes, ["product"], unique=True)

@@ -5,7 +5,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 
 from pricebook.functions.sql import literal
-from pricebook.operators.joins import balanced_join, flag_keys
+from pricebook.operators.joins import balanced_join, flag_keys, never_broadcast
 from pricebook.rules import DEFAULT_RULES, Rules
 from pricebook.sources.schemas import FEEDS
 
@@ -29,10 +29,11 @@ def product_feed(
         f"e1_updated_date >= {literal(since)} AS price_changed",
         f"{starts_tomorrow} AS starts_tomorrow",
     )
-    priced = balanced_join(prices, products, ["product"]).where(
+    priced = balanced_join(prices, never_broadcast(products), ["product"]).where(
         f"starts_tomorrow OR (NOT discontinued AND (price_changed OR updated_date >= {literal(since)}))"
     )
-    changed = flag_keys(written_since(products, since), prices.select("product").distinct(), ["product"], "has_price")
+    priced_codes = never_broadcast(prices.select("product").distinct())
+    changed = flag_keys(written_since(products, since), priced_codes, ["product"], "has_price")
     unpriced = changed.where("discontinued OR NOT has_price")
     return priced.unionByName(unpriced, allowMissingColumns=True).to(FEEDS["product"]).distinct()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.sql import all_known, listed, literal
 from pricebook.operators.groups import count_copies
-from pricebook.operators.joins import balanced_join, key_set
+from pricebook.operators.joins import balanced_join, key_set, never_broadcast
 from pricebook.rules import DEFAULT_RULES, Rules
 
 
@@ -56,7 +56,7 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
 
 def insert_if_absent(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add one row for each key that the table, which has each key once, lacks. Stored rows stay as they are."""
-    return table.unionByName(delete_by_keys(rows.dropDuplicates(list(key)), table, key, unique=True))
+    return table.unionByName(delete_by_keys(rows.dropDuplicates(list(key)), never_broadcast(table), key, unique=True))
 
 
 def update_matching(

@@ -62,14 +62,16 @@ def settle_scope(selection: QuoteSelection) -> tuple[QuoteSelection, DataFrame]:
     """The selection for just the quotes that have an audience, and that ``quote_audience``.
 
     The audience and the members of the product lines are each needed several times. They are worked out
-    once and written to the shared folder, which also tells Spark their true size.
+    once and written to the shared folder, which also tells Spark their true size. So is the bare list of the
+    quotes: while Spark can broadcast it, the scan drops the lines of other quotes, and these are never shuffled.
     """
     audience, members = in_parallel(
         selection.headers.sparkSession,
         lambda: scratch_table(quote_audience(selection)),
         lambda: scratch_table(selection.members),
     )
-    return replace(selection, quotes=audience, members=members), audience
+    quotes = scratch_table(audience.select(*QUOTE).distinct())
+    return replace(selection, quotes=quotes, members=members), audience
 
 
 def winning_terms(selection: QuoteSelection, settle_repeats: Step = drop_repeated_rows) -> DataFrame:

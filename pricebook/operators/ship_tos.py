@@ -27,10 +27,10 @@ def active_addresses(addresses: DataFrame, ship_tos: DataFrame) -> DataFrame:
 def lookup_ship_to_status(addresses: DataFrame, ship_tos: DataFrame) -> DataFrame:
     """The ERP's ``status`` of each ship-to that it knows; the smallest, if its rows disagree."""
     statuses = addresses.where("status IS NOT NULL").groupBy("st").agg(F.expr("min(status) AS status"))
-    return statuses.join(select_ship_tos(ship_tos), "st")
+    return statuses.join(never_broadcast(select_ship_tos(ship_tos)), "st")
 
 
 def set_ship_to_status(ship_tos: DataFrame, statuses: DataFrame, moment: datetime) -> DataFrame:
     """Set the status and the update time of every listed ship-to, changed or not. The operator stays."""
     values = {"status": "new_status", "updated_date": literal(moment)}
-    return update_matching(ship_tos, statuses.selectExpr("st", "status AS new_status"), ["st"], values)
+    return update_matching(ship_tos, never_broadcast(statuses.selectExpr("st", "status AS new_status")), ["st"], values)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from pricebook.operators import catalog, list_prices, ship_tos
+from pricebook.operators.joins import never_broadcast
 from pricebook.plans.quote_sync import sync_dummy_quotes, sync_quotes_incremental
 from pricebook.plans.run import Run, job
 from pricebook.runtime import checkpoint
@@ -47,7 +48,7 @@ def sync_ship_to_status(run: Run) -> None:
 @job
 def sync_list_prices(run: Run) -> DataFrame:
     """Upsert the current and future list prices of tracked SKUs and return them. Rows without one are set aside."""
-    skus = catalog.tracked_skus(run.store.table("product"))
+    skus = never_broadcast(catalog.tracked_skus(run.store.table("product")))
     prices = list_prices.current_list_prices(run.erp.prices, skus, run.today, run.rules)
     changes = list_prices.one_price_per_period(prices.where("raw_price IS NOT NULL"))
     written, _ = run.together(

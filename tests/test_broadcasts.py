@@ -5,7 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pricebook.operators.quote_resolution import settle_scope, sku_level_terms
+from pricebook.plans import cycle
 from pricebook.queries import audits, quotes
+from pricebook.queries.delivery import Delivery
+from pricebook.runtime import session_settings
+from tests.made_up import one_quote, write_delivery
 from tests.support import physical_plan
 
 # Product lines are few, and a sync of few quotes should not shuffle the lines of all others.
@@ -42,3 +47,22 @@ def broadcast_joins(*plans):
 def test_resolving_broadcasts_no_master_data(spark, hostile_dir, written_plans, query):
     plan = physical_plan(query(spark, hostile_dir))
     assert broadcast_joins(plan, *written_plans) == {PRODUCT_LINES, SELECTED_QUOTES}
+
+
+def test_a_first_load_broadcasts_no_master_data(spark, written_plans, tmp_path):
+    keys = {"sku": "A", "line": "L1", "ship_to": "10"}
+    for kind, key in keys.items():
+        (tmp_path / kind).write_text(key)
+    run = Delivery(spark, write_delivery(tmp_path / "delivery", **one_quote())).first_run()
+    cycle.run_first_load(run, {kind: str(tmp_path / kind) for kind in keys})
+    newly_flagged = {("LeftOuter", "product"), ("LeftAnti", "product")}
+    assert broadcast_joins(*written_plans) == {PRODUCT_LINES, SELECTED_QUOTES, *newly_flagged}
+
+
+def test_few_quotes_are_picked_in_the_scan_however_many_ship_tos_they_have(spark, tmp_path):
+    ship_tos = [{"st": st} for st in range(5000)]
+    assignments = [{"account": row["st"]} for row in ship_tos]
+    tables = one_quote() | {"ship_to": ship_tos, "address_book": ship_tos, "quote_customer": assignments}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        served, _ = settle_scope(Delivery(spark, write_delivery(tmp_path, **tables)).open_quotes())
+        assert broadcast_joins(physical_plan(sku_level_terms(served))) == {SELECTED_QUOTES}
