@@ -14,7 +14,7 @@ from pricebook.functions.sql import equals, listed, literal
 from pricebook.operators.catalog import select_products
 from pricebook.operators.feeds import written_since
 from pricebook.operators.groups import best_row
-from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, restrict_to_keys
+from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, never_broadcast, restrict_to_keys
 from pricebook.operators.mutations import audit_values, delete_by_keys, update_matching
 from pricebook.operators.quote_resolution import (
     TERM_KEY,
@@ -132,7 +132,7 @@ def backfill_new_scope(run: Run, since: datetime | None = None) -> DataFrame:
     newcomers = restrict_to_keys(audience, new_ship_tos, ["st"], unique=True).selectExpr("*", "false AS new_terms")
     takers = audience.selectExpr("*", "true AS new_terms").union(newcomers)
     in_new_scope = fan_out_join(terms, takers, [*QUOTE, "new_terms"])
-    missing = delete_by_keys(in_new_scope, run.store.table("quote_price"), QUOTE_KEY)
+    missing = delete_by_keys(in_new_scope, never_broadcast(run.store.table("quote_price")), QUOTE_KEY, unique=True)
     return run.store.append("quote_price", run.stamp(missing))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from pricebook.operators.quote_resolution import settle_scope, sku_level_terms
 from pricebook.plans import cycle
-from pricebook.queries import audits, quotes
+from pricebook.queries import audits, quotes, syncs
 from pricebook.queries.delivery import Delivery
 from pricebook.runtime import session_settings
 from tests.made_up import one_quote, write_delivery
@@ -66,3 +66,9 @@ def test_few_quotes_are_picked_in_the_scan_however_many_ship_tos_they_have(spark
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
         served, _ = settle_scope(Delivery(spark, write_delivery(tmp_path, **tables)).open_quotes())
         assert broadcast_joins(physical_plan(sku_level_terms(served))) == {SELECTED_QUOTES}
+
+
+def test_a_backfill_does_not_broadcast_the_stored_quotes(spark, hostile_dir, written_plans):
+    syncs.backfill_new_scope(spark, hostile_dir)
+    newcomers = {("LeftOuter", "sku"), ("LeftSemi", "st")}
+    assert broadcast_joins(*written_plans) == {PRODUCT_LINES, SELECTED_QUOTES, *newcomers}
