@@ -38,9 +38,14 @@ def refuse_repeated_keys(rows: DataFrame, key: Sequence[str]) -> None:
         raise RepeatedKeyError(f"the rows to merge repeat {number} of their keys, such as {example.asDict()}")
 
 
-def keeps_stored_id(stored: DataFrame, serial: str) -> Column:
-    """A merged row took the place of a stored one. Rows with a new key get a ``serial`` id above all stored ids."""
-    return F.coalesce(F.col(serial) <= stored.selectExpr(f"max({serial})").scalar(), F.lit(False))
+def highest_id(table: DataFrame, serial: str) -> int | None:
+    """The highest ``serial`` id in a table, if it has any. This runs a job."""
+    return table.selectExpr(f"max({serial})").first()[0]
+
+
+def keeps_stored_id(serial: str, highest: int | None) -> Column:
+    """A merged row took the place of a stored one. Rows with a new key get an id above the ``highest`` stored one."""
+    return F.lit(False) if highest is None else F.col(serial) <= highest
 
 
 def delete_by_keys(table: DataFrame, keys: DataFrame, key: Sequence[str], *, unique: bool = False) -> DataFrame:

@@ -68,7 +68,7 @@ def settle_scope(selection: QuoteSelection) -> tuple[QuoteSelection, DataFrame]:
     audience, members = in_parallel(
         selection.headers.sparkSession,
         lambda: scratch_table(quote_audience(selection)),
-        lambda: scratch_table(selection.members),
+        lambda: selection.members if selection.shared else scratch_table(selection.members),
     )
     quotes = scratch_table(audience.select(*QUOTE).distinct())
     return replace(selection, quotes=quotes, members=members), audience
@@ -110,13 +110,13 @@ def count_routes(selection: QuoteSelection) -> DataFrame:
 
 def sku_level_terms(selection: QuoteSelection, within: Sequence[str] = ()) -> DataFrame:
     """The raw terms of the lines that name a tracked SKU, repeats included."""
-    terms = _usable_lines(selection).selectExpr(*TERM_KEY, *within, *RAW_TERMS)
+    terms = _usable_lines(selection.lines, selection.quotes).selectExpr(*TERM_KEY, *within, *RAW_TERMS)
     return restrict_to_keys(terms, never_broadcast(selection.tracked_skus), ["sku"])
 
 
 def line_level_terms(selection: QuoteSelection, within: Sequence[str] = ()) -> DataFrame:
     """The raw terms of the lines that name a product line, repeats included."""
-    lines = _usable_lines(selection).where("ppl IS NOT NULL")
+    lines = _usable_lines(selection.side_lines, selection.quotes).where("ppl IS NOT NULL")
     return lines.selectExpr(*LINE_TERM_KEY, *within, *RAW_TERMS)
 
 
@@ -224,5 +224,5 @@ def _winner(standing: str) -> str:
     return f"IF({all_known(values[criterion.column] for criterion in POLICY)}, struct({terms}), NULL)"
 
 
-def _usable_lines(selection: QuoteSelection) -> DataFrame:
-    return restrict_to_keys(selection.lines.where(is_whole_quantity("raw_quantity")), selection.quotes, QUOTE)
+def _usable_lines(lines: DataFrame, quotes: DataFrame) -> DataFrame:
+    return restrict_to_keys(lines.where(is_whole_quantity("raw_quantity")), quotes, QUOTE)

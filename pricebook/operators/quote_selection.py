@@ -1,5 +1,6 @@
 """What goes into resolving quotes: which lines and headers, for which ship-tos and products."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -18,6 +19,14 @@ from pricebook.sources.schemas import QUOTE
 ROUTE = ["account", "via_parent"]
 
 
+@dataclass(frozen=True)
+class SharedInputs:
+    """What several resolutions need, written once: the members of the product lines, and the ``side_lines``."""
+
+    members: DataFrame
+    side_lines: DataFrame
+
+
 @dataclass(frozen=True)
 class QuoteSelection:
     """The inputs of one resolution. Rows that the ERP repeats are still repeated here.
@@ -32,6 +41,21 @@ class QuoteSelection:
     addresses: DataFrame
     tracked_skus: DataFrame
     members: DataFrame
+    shared: SharedInputs | None = None
+
+    @property
+    def side_lines(self) -> DataFrame:
+        """The lines that name a product line or have a fractional quantity. They are handled apart from the rest."""
+        if self.shared:
+            return self.shared.side_lines
+        return self.lines.where(f"ppl IS NOT NULL OR NOT ({is_whole_quantity('raw_quantity')})")
+
+    def sharing(self, shared: SharedInputs | None, quote_types: Sequence[str]) -> "QuoteSelection":
+        """The same selection, reading any ``shared`` inputs. These may hold more than its own ``quote_types``."""
+        if shared is None:
+            return self
+        own = replace(shared, side_lines=shared.side_lines.where(one_of("quote_type", quote_types)))
+        return replace(self, members=own.members, shared=own)
 
     def limited_to(self, quotes: DataFrame, *, unique: bool = False) -> "QuoteSelection":
         """The same selection for just the given quotes, each with all of its lines."""

@@ -1,15 +1,16 @@
 """Records that outlast a run: what each sync did to each price, and which rejected lines are still open."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pricebook.functions.erp_values import may_decode_from
 from pricebook.functions.sql import listed, literal
 from pricebook.operators.joins import restrict_to_keys, union_all
-from pricebook.operators.mutations import keeps_stored_id, update_matching
+from pricebook.operators.mutations import highest_id, keeps_stored_id, update_matching
 from pricebook.operators.validation import QUOTE_LINE_CHECKS, validate
-from pricebook.plans.quote_sync import sync_dummy_quotes, sync_quotes_full
+from pricebook.plans.quote_sync import share_quote_inputs, sync_dummy_quotes, sync_quotes_full
 from pricebook.plans.run import Run, job
 from pricebook.plans.sync import sync_list_prices
 from pricebook.sources.schemas import AUDIT, LEDGERS, PRICE_TABLES
@@ -17,8 +18,6 @@ from pricebook.sources.tables import scratch_table
 
 REJECTED_LINES = "rejected_lines"
 
-_SYNCS = {"list_price": sync_list_prices, "quote_price": sync_quotes_full, "dummy_quote_price": sync_dummy_quotes}
-
 # What a line must agree in to correct a rejected one. In a struct, nulls are alike.
 _SUBJECT = "struct(quote_number, quote_type, sku, ppl, country, min_order_quantity) AS subject"
 
@@ -31,8 +30,15 @@ def journal_price_changes(run: Run) -> DataFrame:
     this run's entries.
     """
     before = run.store.price_tables()
-    written = run.steps(*_SYNCS.values())
-    entries = union_all(_journal_entries(name, rows, before[name], run.time) for name, rows in zip(_SYNCS, written))
+    highest = {name: run.store.highest_id(name) for name in before}
+    shared = share_quote_inputs(run)
+    syncs = {
+        "list_price": sync_list_prices,
+        "quote_price": partial(sync_quotes_full, shared=shared),
+        "dummy_quote_price": partial(sync_dummy_quotes, shared=shared),
+    }
+    written = zip(syncs, run.steps(*syncs.values()))
+    entries = union_all(_journal_entries(name, rows, before[name], run.time, highest[name]) for name, rows in written)
     return run.store.append("price_journal", entries)
 
 
@@ -68,12 +74,15 @@ def track_rejected_lines(run: Run) -> None:
     run.store.set_mark(REJECTED_LINES, run.time)
 
 
-def _journal_entries(name: str, written: DataFrame, stored: DataFrame, moment: datetime) -> DataFrame:
+def _journal_entries(
+    name: str, written: DataFrame, stored: DataFrame, moment: datetime, highest: int | None = None
+) -> DataFrame:
+    """An entry for each written row. The ``highest`` stored id is looked up unless it is given."""
     serial = PRICE_TABLES[name]
     content = f"struct({listed(column for column in stored.columns if column not in AUDIT.names)})"
     amounts = {"price": "list_price"} if name == "list_price" else {"price": "fixed_price", "discount": "discount"}
     # Inserted rows have no predecessor to look for, and reach the journal without a shuffle.
-    replaces = keeps_stored_id(stored, serial)
+    replaces = keeps_stored_id(serial, highest_id(stored, serial) if highest is None else highest)
     replacing = written.where(replaces).join(stored.selectExpr(serial, f"{content} AS old"), serial, "left")
     entries = replacing.unionByName(written.where(~replaces), allowMissingColumns=True).selectExpr(
         "*",

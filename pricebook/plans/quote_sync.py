@@ -29,6 +29,7 @@ from pricebook.operators.quote_resolution import (
 )
 from pricebook.operators.quote_selection import (
     QuoteSelection,
+    SharedInputs,
     fractional_quantities,
     line_changed,
     select_dummy_quotes,
@@ -43,9 +44,9 @@ _ASSIGNMENT = [*QUOTE, "st"]
 
 
 @job
-def sync_quotes_full(run: Run) -> DataFrame:
+def sync_quotes_full(run: Run, shared: SharedInputs | None = None) -> DataFrame:
     """Upsert the terms of all open, active quotes and return them. Nothing is deleted and the mark stays."""
-    selection = selected_quotes(run)
+    selection = selected_quotes(run).sharing(shared, run.rules.quote_types)
     return _store_quotes(run, selection, run.stamp(resolve_quotes(selection)), touched=None)
 
 
@@ -62,13 +63,14 @@ def sync_quotes_incremental(run: Run) -> None:
 
 
 @job
-def sync_dummy_quotes(run: Run) -> DataFrame:
+def sync_dummy_quotes(run: Run, shared: SharedInputs | None = None) -> DataFrame:
     """Upsert the default price list, whose rows are identified without their ship-to, and return those rows."""
     since = run.store.mark(DUMMY_SYNC)
     selection = select_dummy_quotes(run.erp, run.store.table("product"), run.today, since, run.rules)
+    selection = selection.sharing(shared, run.rules.dummy_quote_types)
     written, _ = run.together(
         lambda: run.store.merge("dummy_quote_price", run.stamp(resolve_quotes(selection)), QUOTED_ITEM),
-        lambda: run.store.set_aside("dummy_quote_line", fractional_quantities(selection.lines)),
+        lambda: run.store.set_aside("dummy_quote_line", fractional_quantities(selection.side_lines)),
     )
     run.store.set_mark(DUMMY_SYNC, run.time)
     return written
@@ -194,6 +196,19 @@ def selected_quotes(run: Run, since: datetime | None = None) -> QuoteSelection:
     return select_quotes(run.erp, run.store.table("product"), run.store.table("ship_to"), run.today, since, run.rules)
 
 
+def share_quote_inputs(run: Run, since: datetime | None = None) -> SharedInputs | None:
+    """Work out once what a quote sync from ``since`` and the sync of the default price list both need.
+
+    Each would otherwise scan all lines once for those that name a product line and once for those to set aside.
+    Syncs that start from different moments take different lines, and share nothing.
+    """
+    if since != run.store.mark(DUMMY_SYNC):
+        return None
+    quote_types = tuple(dict.fromkeys([*run.rules.quote_types, *run.rules.dummy_quote_types]))
+    both = selected_quotes(replace(run, rules=replace(run.rules, quote_types=quote_types)), since)
+    return SharedInputs(*run.together(lambda: scratch_table(both.members), lambda: scratch_table(both.side_lines)))
+
+
 def daily_starts(since: datetime, last: datetime) -> list[datetime]:
     """The moments after ``since``, a day apart and in order, that end with ``last``."""
     days = -((since - last) // timedelta(days=1))
@@ -220,7 +235,7 @@ def _changed_quotes(run: Run, since: datetime) -> tuple[QuoteSelection, DataFram
 def _store_quotes(run: Run, selection: QuoteSelection, changes: DataFrame, touched: DataFrame | None) -> DataFrame:
     written, _ = run.together(
         lambda: run.store.merge("quote_price", changes, QUOTE_KEY, within=touched),
-        lambda: run.store.set_aside("quote_line", fractional_quantities(selection.lines)),
+        lambda: run.store.set_aside("quote_line", fractional_quantities(selection.side_lines)),
     )
     return written
 

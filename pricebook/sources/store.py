@@ -4,6 +4,7 @@ No data is ever overwritten. An update writes new Parquet files and ends by savi
 the current ones, together with any new marks. All of its tables, feeds and marks therefore change at once.
 """
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,15 +15,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.sql import all_known, listed
-from pricebook.operators.joins import restrict_to_keys, union_all
-from pricebook.operators.mutations import delete_by_keys, keeps_stored_id, refuse_repeated_keys
+from pricebook.operators.joins import restrict_to_keys
+from pricebook.operators.mutations import delete_by_keys, highest_id, keeps_stored_id, refuse_repeated_keys
 from pricebook.runtime import in_parallel
 from pricebook.sources.csv_feed import read_csv_feed, write_csv_feed
 from pricebook.sources.feed_addresses import FeedAddresses
 from pricebook.sources.files import Folder
 from pricebook.sources.manifest import Manifests
 from pricebook.sources.schemas import CLUSTERING, FEEDS, LEDGERS, PAIRED_FILES, PRICE_TABLES, STORE_TABLES
-from pricebook.sources.tables import conform, empty_table, read_snapshot_table, read_table, write_table
+from pricebook.sources.tables import conform, empty_table, read_snapshot_table, read_table, scratch_table, write_table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -147,12 +148,22 @@ class Draft(StoreView):
         super().__init__(store.spark, store.root, store.snapshot, store.outputs, store.marks)
         self.version = store.version + 1
         self.new_feeds: list[str] = []
+        self._highest_ids: dict[tuple, int | None] = {}
+        self._finding_ids = threading.Lock()
 
     @contextmanager
     def update(self) -> Iterator["Draft"]:
         """A job that runs as a step of another one joins its update."""
         yield self
 
+    def highest_id(self, name: str) -> int | None:
+        """The highest serial id in a price table, if any. The table is scanned for it again only after a change."""
+        with self._finding_ids:
+            state = (name, self.has_written(name), *self.outputs.get(f"tables/{name}", []))
+            if state not in self._highest_ids:
+                self._highest_ids[state] = highest_id(self.table(name), PRICE_TABLES[name])
+            return self._highest_ids[state]
+
     def write(self, **tables: DataFrame) -> None:
         """Replace the named tables."""
         writes = [partial(self._write_files, name, _clustered(name, rows)) for name, rows in tables.items()]
@@ -199,9 +210,10 @@ class Draft(StoreView):
         written = self._read(name, added)
         if added and seen.get["repeats"]:
             refuse_repeated_keys(written, key)
-        replaced = written.where(keeps_stored_id(stored, serial)).select(*key)
+        replaced = written.where(keeps_stored_id(serial, self.highest_id(name))).select(*key)
         if name in CLUSTERING and not self.has_written(name):
-            staying = _side_by_side(name, stored, replaced, key, _stays="bool_and(_own)").where("_stays")
+            # Cutting ranges reads its input twice, so the keys are first picked out of the written rows.
+            staying = _side_by_side(name, stored, scratch_table(replaced), key, _stays="bool_and(_own)").where("_stays")
             kept = self._write_files(name, staying)
         else:
             kept = self._revised_files(name, *_deletion(replaced, key))
@@ -264,9 +276,9 @@ class Draft(StoreView):
         column = PRICE_TABLES[name]
         sharing = [table for table, serial in PRICE_TABLES.items() if serial == column]
         step = len(sharing)
-        stored = union_all(self.table(table).selectExpr(column) for table in sharing)
-        start = stored.selectExpr(f"(coalesce(max({column}), 0) DIV {step} + 1) * {step} + {sharing.index(name)}")
-        fresh = start.scalar() + F.expr(f"monotonically_increasing_id() * {step}")
+        highest = max((found for found in map(self.highest_id, sharing) if found is not None), default=0)
+        start = f"({highest}L DIV {step} + 1) * {step} + {sharing.index(name)}"
+        fresh = F.expr(f"{start} + monotonically_increasing_id() * {step}")
         return rows.withColumn(column, F.coalesce("kept_id", fresh) if "kept_id" in rows.columns else fresh)
 
 
