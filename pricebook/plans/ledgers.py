@@ -13,6 +13,7 @@ from pricebook.operators.validation import QUOTE_LINE_CHECKS, validate
 from pricebook.plans.quote_sync import share_quote_inputs, sync_dummy_quotes, sync_quotes_full
 from pricebook.plans.run import Run, job
 from pricebook.plans.sync import sync_list_prices
+from pricebook.runtime import releasing_shuffles
 from pricebook.sources.schemas import AUDIT, LEDGERS, PRICE_TABLES
 from pricebook.sources.tables import scratch_table
 
@@ -31,15 +32,10 @@ def journal_price_changes(run: Run) -> DataFrame:
     """
     before = run.store.price_tables()
     highest = {name: run.store.highest_id(name) for name in before}
-    shared = share_quote_inputs(run)
-    syncs = {
-        "list_price": sync_list_prices,
-        "quote_price": partial(sync_quotes_full, shared=shared),
-        "dummy_quote_price": partial(sync_dummy_quotes, shared=shared),
-    }
-    written = zip(syncs, run.steps(*syncs.values()))
-    entries = union_all(_journal_entries(name, rows, before[name], run.time, highest[name]) for name, rows in written)
-    return run.store.append("price_journal", entries)
+    with releasing_shuffles(run.store.spark):
+        written = _sync_price_tables(run)
+        entries = [_journal_entries(name, written[name], before[name], run.time, highest[name]) for name in written]
+        return run.store.append("price_journal", union_all(entries))
 
 
 @job
@@ -74,6 +70,17 @@ def track_rejected_lines(run: Run) -> None:
     run.store.set_mark(REJECTED_LINES, run.time)
 
 
+def _sync_price_tables(run: Run) -> dict[str, DataFrame]:
+    """Sync the three price tables at the same time, and return the written rows by table name."""
+    shared = share_quote_inputs(run)
+    syncs = {
+        "list_price": sync_list_prices,
+        "quote_price": partial(sync_quotes_full, shared=shared),
+        "dummy_quote_price": partial(sync_dummy_quotes, shared=shared),
+    }
+    return dict(zip(syncs, run.steps(*syncs.values())))
+
+
 def _journal_entries(
     name: str, written: DataFrame, stored: DataFrame, moment: datetime, highest: int | None = None
 ) -> DataFrame:
