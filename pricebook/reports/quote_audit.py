Resolve only affected keys in quotes_lost_to_repeats

Symptom: quotes_lost_to_repeats shuffled about nine times the size of its input.
Fix: find the repeated lines first, and resolve only the lines that compete with them and the quotes with a repeated header or route. Lines are looked up by quote in slices, which spreads a huge quote over several tasks. No broadcast is forced.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1233 -> 974 s, shuffle 6.38 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.66 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 235 -> 120 MB; at 6 GB of input CPU 4490 -> 2965 s, shuffle 40.73 -> 22.44 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 9.77 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1279 -> 942 s, shuffle 5.30 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.58 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -17,6 +17,7 @@ from pricebook.operators.joins import balanced_join, fan_out_join, flag_keys, ne
 from pricebook.operators.quote_resolution import (
     LINE_TERM_KEY,
     POLICY,
+    RAW_TERMS,
     TERM_KEY,
     count_routes,
     decode_terms,
@@ -41,6 +42,11 @@ from pricebook.sources.tables import scratch_table
 _AMOUNTS = ("discount", "fixed_price")
 _PERIOD = ("effective_date", "expiration_date")
 
+# What a line gives terms for. Its ``item`` is the code of a SKU or of a product line.
+_ITEM_KEY = ["item", *QUOTE, "raw_quantity"]
+# Lines are looked up by quote in slices, so that those of one huge quote do not meet in one task.
+_SLICES = 16
+
 # The stages of the funnel, and for each the criteria in which a row must equal the leader to be left.
 _CRITERIA = [criterion.column for criterion in POLICY]
 _STAGES = (
@@ -88,10 +94,16 @@ def incremental_gaps(changed: QuoteSelection, everything: QuoteSelection) -> Dat
 
 
 def lost_to_repeats(selection: QuoteSelection) -> DataFrame:
-    """The terms that are ``lost``, or become ``other_terms``, because no copy of a repeated candidate is kept."""
-    routes = flag_keys(count_routes(selection), never_broadcast(quote_statuses(selection)), QUOTE, "has_header")
+    """The terms that are ``lost``, or become ``other_terms``, because no copy of a repeated candidate is kept.
+
+    Without a repeat the intended and the actual terms are the same, so only keys that have one are resolved.
+    """
+    quotes = selection.headers.select(*QUOTE).distinct()
+    headers = flag_keys(quotes, never_broadcast(quote_statuses(selection)), QUOTE, "has_header")
+    routes = balanced_join(count_routes(selection), never_broadcast(headers), QUOTE)
     audience = scratch_table(routes.selectExpr(*QUOTE, "st", "has_header AND routes = 1 AS served"))
     selection = replace(selection, members=scratch_table(selection.members))
+    selection = _exposed_to_repeats(selection, audience.where("NOT served").select(*QUOTE).distinct())
     intended = _packed(winning_terms(selection, lambda terms: terms.distinct()), QUOTED_ITEM, _AMOUNTS, "intended")
     actual = _packed(winning_terms(selection), QUOTED_ITEM, _AMOUNTS, "actual")
     # A ship-to whose header or route is repeated loses all terms; the others only those that differ.
@@ -222,6 +234,45 @@ def _packed(rows: DataFrame, key: Sequence[str], values: Sequence[str], name: st
     return rows.selectExpr(*key, f"struct({listed(values)}) AS {name}")
 
 
+def _exposed_to_repeats(selection: QuoteSelection, whole_quotes: DataFrame) -> QuoteSelection:
+    """The selection with just the lines that compete with a repeated line, and all lines of the ``whole_quotes``.
+
+    Other keys may keep some of their lines. None of those is repeated, so they resolve alike under both rules.
+    """
+    lines = selection.lines.selectExpr(
+        *QUOTE, "raw_quantity", *RAW_TERMS, "stack(2, true, sku, false, ppl) AS (is_sku, item)"
+    ).where("item IS NOT NULL")
+    contested = scratch_table(_contested_items(lines, selection.members))
+    own_slice = f"pmod(hash(item), {_SLICES}) AS slice"
+    slices = scratch_table(
+        contested.selectExpr(*QUOTE, own_slice, "false AS whole")
+        .union(whole_quotes.selectExpr(*QUOTE, f"explode(sequence(0, {_SLICES - 1}))", "true"))
+        .groupBy(*QUOTE, "slice")
+        .agg(F.expr("bool_or(whole) AS whole"))
+    )
+    near = balanced_join(lines.selectExpr("*", own_slice), never_broadcast(slices), [*QUOTE, "slice"])
+    exposed = flag_keys(near, never_broadcast(contested), _ITEM_KEY, "contested").where("whole OR contested")
+    named = exposed.selectExpr(
+        *QUOTE, "raw_quantity", *RAW_TERMS, "IF(is_sku, item, NULL) AS sku", "IF(is_sku, NULL, item) AS ppl"
+    )
+    return replace(selection, quotes=slices, lines=scratch_table(named), shared=None)
+
+
+def _contested_items(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``_ITEM_KEY`` of each SKU that a repeated line covers, and of each product line of such a SKU.
+
+    Terms cross the shuffle as a hash. A collision only adds a key, whose lines are then compared in full.
+    """
+    versions = lines.selectExpr(*_ITEM_KEY, "is_sku", f"hash({listed(RAW_TERMS)}) AS version")
+    repeated = scratch_table(count_copies(versions).where("copies > 1").select(*_ITEM_KEY, "is_sku").distinct())
+    own = repeated.where("is_sku").withColumnRenamed("item", "sku")
+    inherited = expand_line_quotes(repeated.where("NOT is_sku").withColumnRenamed("item", "ppl"), members)
+    covered = own.select(*TERM_KEY).union(inherited.select(*TERM_KEY))
+    with_lines = balanced_join(covered, never_broadcast(members.select("sku", "ppl")), ["sku"], "left")
+    items = with_lines.selectExpr(*QUOTE, "raw_quantity", "stack(2, sku, ppl) AS item")
+    return items.where("item IS NOT NULL").distinct()
+
+
 def _stage_counts(terms: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key, its leader's criteria, the number of its ``terms``, and how many each stage leaves."""
     versions = count_copies(terms).selectExpr(*key, *_CRITERIA, "copies")
