@@ -51,13 +51,14 @@ def sync_quotes_full(run: Run, shared: SharedInputs | None = None) -> DataFrame:
 
 
 @job
-def sync_quotes_incremental(run: Run) -> None:
+def sync_quotes_incremental(run: Run, shared: SharedInputs | None = None) -> None:
     """Upsert the terms of the lines changed since the mark, or of all open lines without one.
 
     Only changed lines compete, so a change overwrites stored terms that would have beaten it.
     """
     since = run.store.mark(SYNC)
     selection, touched = (selected_quotes(run), None) if since is None else _changed_quotes(run, since)
+    selection = selection.sharing(shared, run.rules.quote_types)
     _store_quotes(run, selection, run.stamp(resolve_quotes(selection)), touched)
     run.store.set_mark(SYNC, run.time)
 

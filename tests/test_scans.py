@@ -6,8 +6,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pricebook.plans import ledgers, quote_sync
-from pricebook.plans.run import DUMMY_SYNC
+from pricebook.plans import cycle, ledgers, quote_sync, sync
+from pricebook.plans.run import DUMMY_SYNC, SYNC
 from pricebook.queries.delivery import Delivery
 from pricebook.rules import Rules
 from tests.made_up import MARK, one_quote, write_delivery
@@ -49,6 +49,29 @@ def test_the_journal_scans_shared_inputs_once_and_stores_what_separate_syncs_do(
     assert all(expected) and stored_and_rejected_quotes(together) == expected
 
 
+def test_a_first_load_scans_shared_inputs_once(spark, tmp_path, scanned_columns):
+    keys = {"sku": "A", "ship_to": "10"}
+    for kind, key in keys.items():
+        (tmp_path / kind).write_text(key)
+    run = Delivery(spark, write_delivery(tmp_path / "delivery", **one_quote())).first_run()
+    cycle.run_first_load(run, {kind: str(tmp_path / kind) for kind in keys})
+    assert sum("q5qty" in columns for columns in scanned_columns) == 3
+    assert sum("ibsrp3" in columns for columns in scanned_columns) == 1
+    assert [sum(rows.values()) for rows in stored_and_rejected_quotes(run)] == [1, 0, 0, 0]
+
+
+def test_a_sync_from_a_mark_stores_what_its_steps_do_alone(spark, hostile_dir):
+    together, apart = (replace(Delivery(spark, hostile_dir).next_run(), rules=OVERLAPPING_TYPES) for _ in range(2))
+    assert together.store.mark(SYNC) == together.store.mark(DUMMY_SYNC) == MARK
+    sync.run_sync(together)
+
+    with apart.store.update() as draft:
+        replace(apart, store=draft).steps(sync.sync_product_status, sync.sync_ship_to_status)
+        replace(apart, store=draft).steps(quote_sync.sync_quotes_incremental, quote_sync.sync_dummy_quotes)
+    expected = stored_and_rejected_quotes(apart)
+    assert all(expected) and stored_and_rejected_quotes(together) == expected
+
+
 def test_syncs_from_different_moments_share_nothing(spark, tmp_path):
     run = Delivery(spark, write_delivery(tmp_path, **one_quote())).first_run()
     with run.store.update() as draft:
