@@ -9,7 +9,7 @@ from pricebook.operators import catalog, list_prices, ship_tos
 from pricebook.operators.joins import never_broadcast
 from pricebook.plans.quote_sync import share_quote_inputs, sync_dummy_quotes, sync_quotes_incremental
 from pricebook.plans.run import SYNC, Run, job
-from pricebook.runtime import checkpoint
+from pricebook.runtime import checkpoint, releasing_shuffles
 from pricebook.sources.schemas import LIST_PRICE_KEY
 
 log = logging.getLogger(__name__)
@@ -22,9 +22,10 @@ def run_sync(run: Run) -> None:
     The statuses come first, because they decide whose prices are wanted.
     """
     run.steps(sync_product_status, sync_ship_to_status)
-    shared = share_quote_inputs(run, run.store.mark(SYNC))
-    quote_syncs = [partial(step, shared=shared) for step in (sync_quotes_incremental, sync_dummy_quotes)]
-    run.steps(*quote_syncs, sync_list_prices, _log_scope)
+    with releasing_shuffles(run.store.spark):
+        shared = share_quote_inputs(run, run.store.mark(SYNC))
+        quote_syncs = [partial(step, shared=shared) for step in (sync_quotes_incremental, sync_dummy_quotes)]
+        run.steps(*quote_syncs, sync_list_prices, _log_scope)
 
 
 @job

@@ -3,7 +3,9 @@
 from pathlib import Path
 from time import sleep
 
-from pricebook.plans import ledgers
+import pytest
+
+from pricebook.plans import ledgers, sync
 from pricebook.queries.delivery import Delivery
 
 
@@ -33,3 +35,13 @@ def shuffle_files_left_by(job, run):
 
 def test_the_journal_leaves_no_shuffle_files(spark, hostile_dir):
     assert not shuffle_files_left_by(ledgers.journal_price_changes, Delivery(spark, hostile_dir).first_run())
+
+
+@pytest.fixture
+def without_status_steps(monkeypatch):
+    for step in ("sync_product_status", "sync_ship_to_status"):
+        monkeypatch.setattr(sync, step, lambda run: None)
+
+
+def test_the_price_steps_of_a_sync_leave_no_shuffle_files(spark, hostile_dir, without_status_steps):
+    assert not shuffle_files_left_by(sync.run_sync, Delivery(spark, hostile_dir).first_run())
