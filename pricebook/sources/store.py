@@ -212,8 +212,10 @@ class Draft(StoreView):
             refuse_repeated_keys(written, key)
         replaced = written.where(keeps_stored_id(serial, self.highest_id(name))).select(*key)
         if name in CLUSTERING and not self.has_written(name):
-            # Cutting ranges reads its input twice, so the keys are first picked out of the written rows.
-            staying = _side_by_side(name, stored, scratch_table(replaced), key, _stays="bool_and(_own)").where("_stays")
+            # Cutting ranges reads its input twice, so a large update first picks the keys out of its written rows.
+            if within is None:
+                replaced = scratch_table(replaced)
+            staying = _side_by_side(name, stored, replaced, key, _stays="bool_and(_own)").where("_stays")
             kept = self._write_files(name, staying)
         else:
             kept = self._revised_files(name, *_deletion(replaced, key))
